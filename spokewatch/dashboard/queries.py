@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewatch.dashboard import charts, filters, views
+from spokewatch.schema import TABLE_NAME
 from spokewatch.sources.dataset import read_table, read_thefts
 from spokewatch.sources.scratch import scratch_path
 from spokewatch.sources.table import Table
@@ -12,13 +13,13 @@ from spokewatch.sources.table import Table
 
 def publish_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the six summary views and return their rows, stacked."""
-    read_thefts(spark, data_dir).createOrReplaceTempView(views.TABLE_NAME)
+    read_thefts(spark, data_dir).createOrReplaceTempView(TABLE_NAME)
     return views.stack_views(views.create_summary_views(spark))
 
 
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the master view and return its rows."""
-    read_thefts(spark, data_dir).createOrReplaceTempView(views.TABLE_NAME)
+    read_thefts(spark, data_dir).createOrReplaceTempView(TABLE_NAME)
     return views.create_master_view(spark)
 
 

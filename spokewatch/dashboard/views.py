@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewatch.functions.classify import brand, season, time_of_day
 from spokewatch.functions.measures import AVERAGE_COST, RECOVERED, RECOVERY_RATE, THEFTS, percent
 from spokewatch.functions.sql import identifier, literal, named
-from spokewatch.schema import STUDY_YEARS, Years
+from spokewatch.schema import STUDY_YEARS, TABLE_NAME, Years
 
-TABLE_NAME = "reported_thefts"
 MASTER_VIEW = "vw_master_table"
 
 # The columns of the reporting table that the master view shows as they are.

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from spokewatch.dashboard.views import TABLE_NAME
 from spokewatch.operators.joins import broadcast_if_small
 from spokewatch.operators.merge import latest, new_rows
-from spokewatch.schema import REPORTING_NAMES, SchemaError, require_columns
+from spokewatch.schema import REPORTING_NAMES, TABLE_NAME, SchemaError, require_columns
 from spokewatch.sources.table import Table
 
 # Of two staged rows, the one that is greater in these columns is the later.

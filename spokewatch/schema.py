@@ -51,6 +51,9 @@ REQUIRED_COLUMNS = ("occ_date", "lat_wgs84", "long_wgs84")
 # The columns that the reporting table names differently from a cleaned record.
 REPORTING_NAMES = {"premises_type": "premises", "long_wgs84": "longitude", "lat_wgs84": "latitude"}
 
+# The name under which SQL, and so every view, finds the reporting table.
+TABLE_NAME = "reported_thefts"
+
 
 class Years(NamedTuple):
     """A span of calendar years, both ends included."""

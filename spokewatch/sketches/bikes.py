@@ -50,6 +50,8 @@ def frequent_models(thefts: DataFrame, min_share: float = 0.001) -> DataFrame:
         thefts.where(filled("bike_make", "bike_model"))
         .groupBy(*named(merge_group=f"spark_partition_id() % {_MERGE_GROUPS}"))
         .agg(*named(thefts=THEFTS, sketch=f"approx_top_k_accumulate({pair}, {tracked})"))
+        # All in one group, because Spark fails to combine sketches in a task that has none.
+        .groupBy(*named(everything=f"merge_group div {_MERGE_GROUPS}"))
         .agg(*named(total_rows="sum(thefts)", sketch=f"approx_top_k_combine(sketch, {tracked})"))
         .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {listed}))")
         .where(f"count * {share.denominator} >= total_rows * {share.numerator}")

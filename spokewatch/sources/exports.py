@@ -20,7 +20,7 @@ from spokewatch.functions.sql import literal, named
 from spokewatch.functions.text import column_name
 from spokewatch.operators.cleaning import pick_fields, read_values
 from spokewatch.operators.joins import broadcast_if_small
-from spokewatch.schema import RECORD_COLUMNS
+from spokewatch.schema import EXPORT_COLUMNS, RECORD_COLUMNS
 from spokewatch.sources import files
 from spokewatch.sources.scratch import materialize
 
@@ -37,6 +37,7 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+_BOM = "\N{BYTE ORDER MARK}"
 _FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
 
@@ -65,8 +66,14 @@ def chunk_arrivals(arrivals: DataFrame) -> DataFrame:
     """The chunks of one batch of :func:`stream_arrivals`."""
     if "csv_text" in arrivals.columns:
         return chunk_texts(arrivals)
-    paths = [files.escape_glob(row.file_id) for row in arrivals.collect()]
-    return chunk_files(arrivals.sparkSession, paths)
+    # Spark delivers a file several times over if its name looks like a pattern.
+    paths = {files.escape_glob(row.file_id) for row in arrivals.collect()}
+    return chunk_files(arrivals.sparkSession, sorted(paths))
+
+
+def blank_arrivals(spark: SparkSession, path: str) -> list[str]:
+    """The ``file_id`` of each file of zero bytes at ``path``, which no stream ever delivers."""
+    return [] if _is_table(path) else files.empty_files(spark, path)
 
 
 def chunk_texts(texts: DataFrame) -> DataFrame:
@@ -90,7 +97,7 @@ def chunk_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     texts = (
         spark.read.text(list(paths), wholetext=True)
         .where(small)
-        .select(*named(file_id=_FILE_PATH, csv_text="trim(LEADING '﻿' FROM value)"))
+        .select(*named(file_id=_FILE_PATH, csv_text=f"regexp_replace(value, '^{_BOM}', '')"))
     )
     large = spark.read.text(list(paths), lineSep="\n").where(f"NOT ({small})")
     chunks = chunk_texts(texts)
@@ -104,17 +111,28 @@ def split_records(chunks: DataFrame) -> DataFrame:
     return lines.select(*kept, *named(fields=_fields("line")))
 
 
+def read_raw_records(chunks: DataFrame) -> DataFrame:
+    """Every record as text under the standard column names, whatever its file's header.
+
+    Short records are filled with empty text, and columns that a file lacks are null.
+    """
+    return _by_column(chunks.where("size(lines) > 0"), EXPORT_COLUMNS).select(*EXPORT_COLUMNS)
+
+
 def read_records(chunks: DataFrame) -> DataFrame:
     """``file_id``, ``is_record`` and the typed columns of every record.
 
-    Short records are filled with empty text. Absent columns are null, and so is everything in the
-    one row that stands for a file without records.
+    A file without records gives one row that is no record, and null in all its columns.
     """
+    return read_values(_by_column(chunks, RECORD_COLUMNS))
+
+
+def _by_column(chunks: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = f"transform(header, name -> {column_name('name')})"
     records = split_records(chunks.select("file_id", "lines", *named(names=names)))
     values = "slice(concat(fields, array_repeat('', size(names) - size(fields))), 1, size(names))"
     rows = records.select("file_id", "names", *named(is_record="fields IS NOT NULL", values=values))
-    return read_values(pick_fields(rows, RECORD_COLUMNS))
+    return pick_fields(rows, columns)
 
 
 def _chunk_lines(text: DataFrame) -> DataFrame:

@@ -23,6 +23,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The visible files of zero bytes that match a glob pattern or lie in a folder that does."""
+    system, path = _locate(spark, pattern)
+    found = (
+        status.getPath()
+        for match in system.globStatus(path) or ()
+        for status in system.listStatus(match.getPath())
+        if status.getLen() == 0 and status.isFile()
+    )
+    return [file.toString() for file in found if not file.getName().startswith(("_", "."))]
+
+
 def require(spark: SparkSession, pattern: str) -> None:
     """Raise ``FileNotFoundError`` if nothing exists at a path or glob pattern."""
     system, path = _locate(spark, pattern)

@@ -136,7 +136,7 @@ class Table:
         with_commit = StructType([*schema.fields, StructField("commit", StringType())])
         reader = self._format.reader(self.spark, with_commit).option("basePath", self.path)
         rows = reader.load([files.escape_glob(commit.path) for commit in commits])
-        return rows.select(with_commit.names) if self._partition_by else rows
+        return rows if rows.columns == with_commit.names else rows.select(with_commit.names)
 
 
 class KeyedTable(Table):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from spokewatch.sources.messages import decode
 from spokewatch.sources.scratch import cached
 from spokewatch.sources.table import Table
 from spokewatch.sources.topic import LOG_SCHEMA, Topic
-from spokewatch.streaming.job import DEFAULT_GROUP, StreamJob
+from spokewatch.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
+DEFAULT_GROUP = "cleaner"
+
 
 @dataclass
 class ConsumerReport:
@@ -47,7 +50,9 @@ class CleaningConsumer(StreamJob):
         group: str = DEFAULT_GROUP,
         csv_output: str | None = None,
     ) -> None:
-        super().__init__(spark, output, group)
+        super().__init__(spark, output)
+        self.group = group
+        self.checkpoint = self.path(f"checkpoint-{quote(group, safe='')}")
         schema = ddl(RECORD_TYPES)
         self.records = Table(spark, self.path("records"), schema)
         self.csv_copy = Table(spark, csv_output or self.path("csv"), schema, file_format=CSV)

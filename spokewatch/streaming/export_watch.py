@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokewatch.functions.sql import named
 from spokewatch.operators.cleaning import usable
 from spokewatch.schema import RECORD_COLUMNS, RECORD_TYPES, ddl
-from spokewatch.sources.exports import chunk_arrivals, read_records, stream_arrivals
+from spokewatch.sources.exports import blank_arrivals, chunk_arrivals, read_records, stream_arrivals
 from spokewatch.sources.scratch import cached
 from spokewatch.sources.table import Table
 from spokewatch.streaming.job import StreamJob
@@ -29,6 +29,12 @@ class ExportWatcher(StreamJob):
     def run(self, exports: str) -> None:
         """Load the files at ``exports`` that no earlier run has loaded."""
         self.drain(stream_arrivals(self.spark, exports))
+        blanks = [(file_id, 0, 0, 0, None, None) for file_id in blank_arrivals(self.spark, exports)]
+        if blanks:
+            entries = self.spark.createDataFrame(blanks, _LOG_SCHEMA)
+            unlogged = entries.join(self.load_log.read(), "file_id", "left_anti")
+            if not unlogged.isEmpty():
+                self.load_log.append(unlogged)
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         """Append the files' distinct records, then log the files, empty ones too."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +11,6 @@ from spokewatch.sources import files
 from spokewatch.sources.table import KeyedTable
 from spokewatch.sources.topic import Topic
 
-DEFAULT_GROUP = "default"
-
 _STATE_SETTINGS = {
     # State is never evicted, so it is kept on disk rather than on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,7 +23,7 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables, and the position of each consumer ``group``, below ``output``.
+    """A job that keeps its tables, and its position in the input, below ``output``.
 
     Spark moves the position only after a batch has been written, and repeats a batch that failed.
     Every write carries the batch's tag, so the repeat skips the writes that had finished.
@@ -34,10 +31,10 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, output: str, group: str = DEFAULT_GROUP) -> None:
+    def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = str(output)
-        self.group = group
+        self.checkpoint = self.path("checkpoint")
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, tag: str) -> None:
@@ -61,7 +58,7 @@ class StreamJob(ABC):
 
         writer = (
             stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.path(f"checkpoint-{quote(self.group, safe='')}"))
+            .option("checkpointLocation", self.checkpoint)
             .trigger(availableNow=True)
             .foreachBatch(write)
         )
@@ -81,7 +78,7 @@ class TopicJob(StreamJob):
         return messages
 
     def run(self, topic: Topic) -> None:
-        """Read the messages that the group hasn't read yet, and stop when none is left."""
+        """Read the messages that no earlier run has read, and stop when none is left."""
         self.drain(self.prepare(topic.stream(self.spark)))
 
 

@@ -12,7 +12,7 @@ from spokewatch.operators.ranks import with_previous
 from spokewatch.schema import RECORD_TYPES, ddl
 from spokewatch.sources.messages import SENDING_ORDER, numbered_records
 from spokewatch.sources.table import KeyedTable, Table
-from spokewatch.streaming.job import DEFAULT_GROUP, AggregatingJob, TopicJob
+from spokewatch.streaming.job import AggregatingJob, TopicJob
 
 _LATEST_COLUMNS = (
     "_id",
@@ -152,8 +152,8 @@ class StatusChanges(TopicJob):
 class RecoveryAlerts(TopicJob):
     """Raises one alert per bike that the topic reports as recovered and ``thefts`` as still stolen."""
 
-    def __init__(self, thefts: DataFrame, output: str, group: str = DEFAULT_GROUP) -> None:
-        super().__init__(thefts.sparkSession, output, group)
+    def __init__(self, thefts: DataFrame, output: str) -> None:
+        super().__init__(thefts.sparkSession, output)
         self.thefts = thefts
         schema = "_id bigint, notified_at timestamp_ntz, stolen_on date, stored_value double"
         self.alerts = KeyedTable(self.spark, self.path("alerts"), schema, ["_id"])

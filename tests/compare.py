@@ -5,11 +5,16 @@ from importlib import import_module
 from pathlib import Path
 
 import duckdb
+import pytest
 
 from spokewatch.catalog import all_queries
 
 QUERIES = all_queries()
 
+in_every_folder = pytest.mark.parametrize(
+    "folder", ["data_dir", "awkward_dir", "empty_dir"], indirect=True
+)
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -44,14 +49,15 @@ def rows(frame):
     return [tuple(row) for row in frame.collect()]
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, tolerance=1e-11):
     """The same rows in any order. Doubles may differ by what the order of summing explains."""
     actual, expected = (
         sorted(map(tuple, side.collect() if hasattr(side, "collect") else side), key=_order)
         for side in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_alike, got, wanted)), f"{got} != {wanted}"
+        pairs = zip(got, wanted, strict=True)
+        assert all(_alike(*pair, tolerance) for pair in pairs), f"{got} != {wanted}"
     assert len(actual) == len(expected)
 
 
@@ -69,7 +75,7 @@ def _order(row):
     ]
 
 
-def _alike(got, wanted):
+def _alike(got, wanted, tolerance):
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-11)
+        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted

@@ -1,10 +1,14 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from contextlib import ExitStack
+from itertools import count
 
 import pytest
 
-from spokewatch.session import build_session
+from spokewatch.session import build_session, overridden
+from spokewatch.sources import files
+from tests import samples
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +37,52 @@ def data_root():
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward():
+    return samples.awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward):
+    return samples.write_data_dir(tmp_path_factory.mktemp("awkward"), awkward)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return samples.write_data_dir(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def folder(request):
+    """The data folder that a test's parameter names."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change SQL settings until the test ends."""
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(overridden(spark, values))
+
+
+@pytest.fixture
+def interrupted(monkeypatch):
+    """Run a job that dies as soon as a number of its table writes have finished."""
+    write_text = files.write_text
+
+    def run(job, after_writes):
+        finished = count(1)
+
+        def dying(spark, location, text):
+            if after_writes:
+                write_text(spark, location, text)
+            if location.endswith("_FINISHED") and next(finished) >= after_writes:
+                raise OSError("the store is gone")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="the store is gone"):
+            patch.setattr(files, "write_text", dying)
+            job()
+
+    return run

@@ -1,0 +1,33 @@
+"""Dates in human spellings."""
+
+from datetime import datetime
+
+from spokewatch.functions.sql_checks import cleaned
+from spokewatch.quality.free_dates import read_free_form_dates
+from tests import samples
+from tests.compare import QUERIES, assert_same_rows, connect
+
+
+def test_human_spellings_are_read_month_first_and_never_from_the_clock(spark):
+    expected = [
+        (" 2020-02-03 ", datetime(2020, 2, 3), "standard"),
+        ("3rd of May 2019, 5pm", datetime(2019, 5, 3, 17), "free_form"),
+        ("Sun, 10 Mar 2024 02:30:00 +0100", datetime(2024, 3, 10, 2, 30), "free_form"),
+        ("02.03.2020", datetime(2020, 2, 3), "free_form"),
+        ("13-2-2020", datetime(2020, 2, 13), "free_form"),
+        ("20200203T101112", datetime(2020, 2, 3, 10, 11, 12), "free_form"),
+        ("Feb 2015", datetime(2015, 2, 1), "month_only"),
+        ("2017", datetime(2017, 1, 1), "year_only"),
+        *[(text, None, "unreadable") for text in ("May 3", "10:30", "2019-02-30", "n/a", "9" * 40)],
+        *[(text, None, "missing") for text in (None, "", "\t")],
+    ]
+    records = [samples.raw(occ_date=text, report_date=text) for text, _, _ in expected]
+    dates = read_free_form_dates(samples.frame(spark, "export_rows", records * 2))
+    assert_same_rows(dates, [("1", *reading, *reading) for reading in expected * 2])
+
+
+def test_standard_spellings_are_read_as_the_cleaner_reads_them(spark, data_dir):
+    dates = QUERIES["read_free_form_dates"].run(spark, data_dir)
+    strict = connect(data_dir).execute(f"SELECT _id, {cleaned('occ_date')} FROM export_rows")
+    standard = dates.selectExpr("_id", "IF(occ_date_reading = 'standard', occ_date, NULL)")
+    assert_same_rows(standard, strict.fetchall())
