@@ -130,15 +130,21 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     archive_runs(read_path(spark, args.staged), args.output)
 
 
+def _create(spark: SparkSession, args: Namespace) -> None:
+    """Start the reporting table from existing thefts."""
+    ReportingTable(spark, args.table, by_year=args.by_year).create(read_path(spark, args.records))
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Append the cleaned records that the reporting table lacks."""
     cleaned = read_archive(spark, args.records) if args.archive else read_path(spark, args.records)
-    print(f"added {ReportingTable(spark, args.table).load(cleaned).count()} records")
+    table = ReportingTable(spark, args.table, by_year=args.by_year)
+    print(f"added {table.load(cleaned).count()} records")
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge staged runs into the reporting table by record number; rejects go to the output."""
-    table = ReportingTable(spark, args.table)
+    table = ReportingTable(spark, args.table, by_year=args.by_year)
     table.upsert(read_path(spark, args.staged), rejects=Table(spark, args.output))
 
 
@@ -231,9 +237,12 @@ def _parser() -> argparse.ArgumentParser:
     clean = command("clean", _clean, "records", "output")
     clean.add_argument("--csv", action="store_true", help="read CSV exports instead of Parquet")
     command("archive", _archive, "staged", "output")
+    create = command("create", _create, "records", "table")
     load = command("load", _load, "records", "table")
     load.add_argument("--archive", action="store_true", help="read the records from a CSV archive")
-    command("upsert", _upsert, "staged", "table", "output")
+    upsert = command("upsert", _upsert, "staged", "table", "output")
+    for writer in (create, load, upsert):
+        writer.add_argument("--by-year", action="store_true", help="the table has a folder per year")
     command("history", _history, "staged", "output")
     command("refresh", _refresh, "staged", "table", "output")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokewatch.functions.classify import season, time_of_day
 from spokewatch.functions.measures import THEFTS, ratio
 from spokewatch.functions.sql import named
-from spokewatch.operators.joins import join_null_safe
+from spokewatch.operators.joins import join_lookup, join_on
 from spokewatch.sources.scratch import materialize
 
 # Each filtered column, and the name of the list of values that a viewer chooses for it.
@@ -104,14 +104,14 @@ def request_totals(thefts: DataFrame, requests: DataFrame) -> DataFrame:
         covered = covered.withColumn(column, F.explode(values)).drop(values)
         # Values that no theft has are dropped at once, before further lists multiply them.
         occurring = cells.selectExpr(f"explode(array({column}, NULL)) AS {column}").distinct()
-        covered = join_null_safe(covered, occurring, [column], "left_semi")
+        covered = join_on(covered, occurring, [column], "left_semi", null_safe=True)
 
     answers = (
-        join_null_safe(covered, cube, ["open_mask", *FILTERS])
+        join_on(covered, cube, ["open_mask", *FILTERS], null_safe=True)
         .groupBy("selection")
         .agg(*named(**_SUMS))
     )
-    return asked.join(answers, "selection", "left").select(
+    return join_lookup(asked, answers, ["selection"], "left").select(
         "request_id",
         *named(
             theft_count="coalesce(theft_count, 0)",

@@ -82,5 +82,5 @@ def json_object(text: str, schema: str = "map<string, string>") -> str:
     first of two array elements, which fails unless the object is all there is.
     """
     pair = f"from_json(concat('[', {text}, ',null]'), 'array<{schema}>', {_STRICT_JSON})"
-    first = "IF(size(pair) = 2 AND get(pair, 1) IS NULL, get(pair, 0), NULL)"
-    return f"transform(array({pair}), pair -> {first})[0]"
+    complete = f"filter(array({pair}), pair -> size(pair) = 2 AND get(pair, 1) IS NULL)"
+    return f"get(get({complete}, 0), 0)"

@@ -5,15 +5,17 @@ from __future__ import annotations
 from spokewatch.functions.sql import literal
 
 # The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
-    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+_ASCII_SPACE = "\t\n\v\f\r "
+WHITE_SPACE = _ASCII_SPACE + "".join(
+    map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 
 def strip(value: str) -> str:
     """``value`` without the Unicode white space around it; ``trim`` removes only spaces."""
-    return f"btrim({value}, {literal(WHITE_SPACE)})"
+    # The time goes into searching the characters, so plain ASCII text gets the short list.
+    is_ascii = f"length({value}) = octet_length({value})"
+    return f"btrim({value}, IF({is_ascii}, {literal(_ASCII_SPACE)}, {literal(WHITE_SPACE)}))"
 
 
 def fold(value: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from spokewatch.functions.geo import EARTH_RADIUS_M, VALID_POINT
 from spokewatch.functions.measures import THEFTS
 from spokewatch.functions.sql import named
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.joins import join_lookup
 from spokewatch.operators.merge import latest
 from spokewatch.sources.scratch import materialize
 
@@ -77,7 +77,7 @@ def _measure(sites: DataFrame, candidates: DataFrame) -> DataFrame:
     )
     offset = "sqrt(east * east + north * north)"
     return (
-        sites.join(broadcast_if_small(candidates.select("*", *axes)), "division")
+        join_lookup(sites, candidates.select("*", *axes), ["division"])
         .select("*", *local)
         # Null for a theft at the candidate, which has no direction.
         .select("*", *named(offset=f"IF({offset} < {_SAME_PLACE}, NULL, {offset})"))

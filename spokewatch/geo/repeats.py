@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from spokewatch.functions.geo import EARTH_RADIUS_M, VALID_POINT
 from spokewatch.functions.measures import THEFTS
 from spokewatch.functions.sql import named
-from spokewatch.operators.joins import broadcast_if_small
-from spokewatch.sources.scratch import materialize
+from spokewatch.operators.joins import join_lookup
+from spokewatch.sources.scratch import checkpointed, materialize
 
 # A bucket with more place-days than this is subdivided rather than searched one by one.
 MAX_BUCKET_SIZE = 2048
@@ -75,14 +75,16 @@ def near_repeats(thefts: DataFrame, radius_m: float = 200, days: int = 14) -> Da
     box_size = radius_m / 2
     parts = []
     while box_size > _MARGIN_M:
-        crowded = filed.groupBy("bucket").count().where(f"count > {MAX_BUCKET_SIZE}")
+        sizes = filed.groupBy("bucket").count()
+        crowded = checkpointed(sizes.where(f"count > {MAX_BUCKET_SIZE}").drop("count"))
         if crowded.isEmpty():
             break
-        crowded = broadcast_if_small(crowded.select("bucket"))
-        ordinary = (side.join(crowded, "bucket", "left_anti") for side in (seekers, filed))
+        ordinary, dense = (
+            [join_lookup(side, crowded, ["bucket"], how) for side in (seekers, filed)]
+            for how in ("left_anti", "left_semi")
+        )
         parts.append(_search(*ordinary, chord, days))
-        seekers, filed = (side.join(crowded, "bucket", "left_semi") for side in (seekers, filed))
-        enclosed, filed, seekers = _subdivide(seekers, filed, box_size, chord, days)
+        enclosed, filed, seekers = _subdivide(*dense, box_size, chord, days)
         parts.append(enclosed)
         box_size /= 4
     parts.append(_search(seekers, filed, chord, days))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from spokewatch.functions.geo import VALID_POINT
 from spokewatch.functions.measures import THEFTS
 from spokewatch.functions.sql import named
+from spokewatch.operators.layout import in_fixed_order
 from spokewatch.sources.scratch import materialize
 
 MAX_PASSES = 300
-SITES_PER_TASK = 500_000
 
 # Centres are kept to about a centimetre, which hides the order in which Spark adds doubles.
 _DECIMALS = 7
@@ -74,11 +74,8 @@ def settle(sites: DataFrame, centres: Sequence[Position], tolerance: float) -> l
 
 
 def _fit(sites: DataFrame, positions: int, zones: int, tolerance: float, seed: int) -> list[Position]:
-    # K-means draws its start by partition and row, so both are made to follow from the data alone.
-    points = (
-        sites.repartition(math.ceil(positions / SITES_PER_TASK), "latitude", "longitude")
-        .sortWithinPartitions("latitude", "longitude")
-        .select(array_to_vector(F.array("latitude", "longitude")).alias("features"), "thefts")
+    points = in_fixed_order(sites, ["latitude", "longitude"], positions).select(
+        array_to_vector(F.array("latitude", "longitude")).alias("features"), "thefts"
     )
     k_means = KMeans(k=zones, weightCol="thefts", seed=seed, tol=tolerance / 2, maxIter=MAX_PASSES)
     centres = [_rounded(centre) for centre in k_means.fit(points).clusterCenters()]

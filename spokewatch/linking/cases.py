@@ -8,6 +8,8 @@ from spokewatch.functions.geo import VALID_POINT
 from spokewatch.functions.sql import named
 from spokewatch.functions.text import filled
 from spokewatch.operators.components import connected_components, link_members
+from spokewatch.operators.joins import join_lookup
+from spokewatch.sources.scratch import materialize
 
 _BIKE = ("bike_make", "bike_model", "bike_colour")
 
@@ -18,17 +20,21 @@ def rereported_cases(thefts: DataFrame) -> DataFrame:
     Two incidents are linked if they report a bike of the same make, model and colour at the same
     position at most a day apart, and a case is all that such links connect. Every report enters
     the two two-day spans that hold its date, so linked reports always share a span.
+
+    Nearly all reports are alone in their spans. A first pass over hashes finds the few that aren't,
+    and only those are shuffled and compared in full.
     """
-    spans = thefts.where(f"{VALID_POINT} AND {filled('event_unique_id', *_BIKE)}").selectExpr(
-        "event_unique_id",
-        "latitude",
-        "longitude",
-        *_BIKE,
-        "explode(array(date(occ_date) - 1, date(occ_date))) AS span",
+    keys = ("latitude", "longitude", *_BIKE, "span")
+    spans = (
+        thefts.where(f"{VALID_POINT} AND {filled('event_unique_id', *_BIKE)}")
+        .selectExpr("*", "explode(array(date(occ_date) - 1, date(occ_date))) AS span")
+        .select("event_unique_id", *keys, *named(key_hash=f"xxhash64({', '.join(keys)})"))
     )
-    links = link_members(spans, "event_unique_id", ["latitude", "longitude", *_BIKE, "span"])
+    shared = spans.groupBy("key_hash").count().where("count > 1").drop("count")
+    suspects = materialize(join_lookup(spans, shared, ["key_hash"], "left_semi"))
+    links = link_members(suspects, "event_unique_id", ["key_hash", *keys])
     members = connected_components(links)
     cases = members.groupBy("component").agg(*named(case_id="min(node)", case_events="count(*)"))
-    return members.join(cases, "component").selectExpr(
+    return join_lookup(members, cases, ["component"]).selectExpr(
         "node AS event_unique_id", "case_id", "case_events"
     )

@@ -8,6 +8,7 @@ from spokewatch.functions.measures import THEFTS
 from spokewatch.functions.sql import named
 from spokewatch.functions.text import digest, filled, fold
 from spokewatch.operators.components import connected_components, link_members
+from spokewatch.operators.joins import join_lookup
 from spokewatch.operators.merge import latest
 from spokewatch.sources.scratch import materialize
 
@@ -68,7 +69,7 @@ def spelling_groups(thefts: DataFrame, min_length: int = 5) -> DataFrame:
             group_thefts="sum(theft_count)",
         )
     )
-    return members.join(groups, "component").drop("component")
+    return join_lookup(members, groups, ["component"]).drop("component")
 
 
 def _makes(thefts: DataFrame) -> DataFrame:

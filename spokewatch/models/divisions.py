@@ -9,8 +9,9 @@ from spokewatch.functions.measures import THEFTS
 from spokewatch.functions.sql import named
 from spokewatch.functions.text import filled
 from spokewatch.models.training import NothingToLearnError, split_by_time
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.joins import join_lookup
 from spokewatch.schema import STUDY_YEARS
+from spokewatch.sources.scratch import checkpointed
 
 # The finest cells are about 50 metres wide. Shifting their coordinates right by each of these
 # numbers of bits gives the coarser grids, of which the last is one cell for the whole globe.
@@ -35,7 +36,7 @@ def infer_missing_divisions(thefts: DataFrame, check_from: int = STUDY_YEARS.las
     training, others = split_by_time(points, filled("division"), check_from)
 
     votes = training.groupBy(*_FINEST_CELL, "division").agg(*named(votes=THEFTS))
-    winners = broadcast_if_small(
+    winners = checkpointed(
         _in_all_grids(votes)
         .groupBy(*_CELL, "division")
         .agg(*named(votes="sum(votes)"))
@@ -52,12 +53,11 @@ def infer_missing_divisions(thefts: DataFrame, check_from: int = STUDY_YEARS.las
         raise NothingToLearnError("there are no thefts to learn from")
 
     predictions = (
-        _in_all_grids(others.select(*_FINEST_CELL).distinct())
-        .join(winners, list(_CELL))
+        join_lookup(_in_all_grids(others.select(*_FINEST_CELL).distinct()), winners, _CELL)
         .groupBy(*_FINEST_CELL)
         .agg(*named(predicted_division="min_by(winner, shift)"))
     )
-    return others.join(broadcast_if_small(predictions), list(_FINEST_CELL)).select(
+    return join_lookup(others, predictions, list(_FINEST_CELL)).select(
         "_id", "row_role", "latitude", "longitude", "division", "predicted_division"
     )
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
@@ -12,10 +10,9 @@ from spokewatch.functions.classify import price_band, season, time_of_day
 from spokewatch.functions.measures import RECOVERED, THEFTS, percent, ratio
 from spokewatch.functions.sql import named
 from spokewatch.models.training import NothingToLearnError
+from spokewatch.operators.layout import in_fixed_order
 from spokewatch.sources.scratch import materialize
 
-COMBINATIONS_PER_TASK = 10_000
-
 _TRAITS = {
     "season": season(),
     "day_type": "IF(weekday(occ_date) < 5, 'Weekday', 'Weekend')",
@@ -48,11 +45,9 @@ def theft_profiles(thefts: DataFrame, profiles: int = 8, seed: int = 42) -> Data
     if not count:
         raise NothingToLearnError("there are no thefts to learn from")
 
-    # K-means draws its start by partition and row, so both are made to follow from the data alone.
-    ordered = combinations.repartition(math.ceil(count / COMBINATIONS_PER_TASK), *_TRAITS)
     hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=2**12)
     k_means = KMeans(k=profiles, weightCol="thefts", predictionCol="profile", seed=seed)
-    model = k_means.fit(hasher.transform(ordered.sortWithinPartitions(*_TRAITS)))
+    model = k_means.fit(hasher.transform(in_fixed_order(combinations, list(_TRAITS), count)))
     return _describe(model.transform(hasher.transform(combinations)), total)
 
 

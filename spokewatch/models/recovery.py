@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from spokewatch.functions.classify import season, time_of_day
+from spokewatch.functions.classify import time_of_day
 from spokewatch.functions.sql import named
 from spokewatch.models.training import Traits
 
@@ -20,7 +20,6 @@ _TRAITS = Traits(
         "offence": "primary_offence",
         "division": "division",
         "premises": "premises",
-        "season": season(),
         "time_of_day": time_of_day(),
         "type": "bike_type",
         "cost": "IF(bike_cost > 0, rint(2 * log2(least(greatest(bike_cost, 100), 8000) / 600)) / 4, 0)",

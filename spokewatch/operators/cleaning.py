@@ -7,13 +7,13 @@ steps but the removal of repeats work row by row, so they serve streams as well
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from spokewatch.functions.parsing import typed
-from spokewatch.functions.sql import all_present, identifier, literal, named
+from spokewatch.functions.sql import all_present, identifier, literal
 from spokewatch.functions.text import normalize_name, strip
+from spokewatch.operators.projection import evaluated_once, select_wide
 from spokewatch.schema import GEOMETRY_COLUMN, RECORD_TYPES, REQUIRED_COLUMNS, SchemaError
 
 
@@ -26,24 +26,13 @@ def normalize_columns(raw: DataFrame) -> DataFrame:
     return raw.toDF(*names)
 
 
-def pick_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace the parallel arrays ``names`` and ``values`` by one text column for each of ``columns``.
-
-    The last of several fields with one name wins, and an absent name gives null.
-    """
-    others = [identifier(name) for name in rows.columns if name not in ("names", "values")]
-    backwards = rows.selectExpr(*others, "reverse(names) AS names", "reverse(`values`) AS `values`")
-    fields = [f"get(`values`, int(array_position(names, '{c}')) - 1) AS {c}" for c in columns]
-    return backwards.selectExpr(*others, *fields)
-
-
 def read_values(raw: DataFrame) -> DataFrame:
     """Strip every record column, read its dates and numbers, and upper-case its text."""
     kept = {name: identifier(name) for name in raw.columns if name != GEOMETRY_COLUMN}
     ruled = [name for name in kept if name in RECORD_TYPES]
-    stripped = raw.select(*named(**kept | {name: strip(f"string({name})") for name in ruled}))
+    stripped = select_wide(raw, kept | {name: strip(f"string({name})") for name in ruled})
     values = kept | {name: typed(name, RECORD_TYPES[name]) for name in ruled}
-    return evaluated_once(stripped.select(*named(**values)))
+    return evaluated_once(select_wide(stripped, values))
 
 
 def usable(records: DataFrame) -> str:
@@ -82,12 +71,3 @@ def count_missing(records: DataFrame) -> tuple[int, dict[str, int]]:
     counts = [f"count({identifier(name)})" for name in records.columns]
     total, *present = records.selectExpr("count(*)", *counts).first()
     return total, {name: total - count for name, count in zip(records.columns, present)}
-
-
-def evaluated_once(frame: DataFrame) -> DataFrame:
-    """The same rows, behind a barrier that filters are not pushed through.
-
-    Pushing a filter below a projection copies the projection's expressions into it, which would
-    parse every value again for each mention of it.
-    """
-    return frame.selectExpr("inline(array(struct(*)))")

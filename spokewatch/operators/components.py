@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spokewatch.functions.sql import named
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.joins import join_lookup
 from spokewatch.sources.scratch import materialize
 
 # Once no more edges than this are left, one task finishes faster than further passes would.
@@ -33,8 +33,7 @@ def link_members(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
         .where("hub <> last")
         .drop("last")
     )
-    joined = rows.join(broadcast_if_small(hubs), list(keys))
-    return joined.selectExpr(f"{node} AS a", "hub AS b")
+    return join_lookup(rows, hubs, keys).selectExpr(f"{node} AS a", "hub AS b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,18 +46,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edges.count() > MAX_FINISHING_EDGES:
         merged = _merge_targets(edges, seed=len(merges))
         merges.append(merged)
-        edges = _simplified(
-            edges.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
-            .selectExpr("new_a AS a", "new_b AS b")
-        )
+        for end in ("a", "b"):
+            edges = join_lookup(edges, merged.toDF(end, f"new_{end}"), [end])
+        edges = _simplified(edges.selectExpr("new_a AS a", "new_b AS b"))
     labels = _finish(edges)
     for merged in reversed(merges):
-        labels = materialize(
-            merged.join(labels.toDF("target", "component"), "target", "left").selectExpr(
-                "node", "coalesce(component, target) AS component"
-            )
-        )
+        labelled = join_lookup(merged, labels.toDF("target", "component"), ["target"], "left")
+        labels = materialize(labelled.selectExpr("node", "coalesce(component, target) AS component"))
     return labels
 
 

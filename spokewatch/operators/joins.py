@@ -1,4 +1,4 @@
-"""Joins whose smaller side is usually small, but grows with the data."""
+"""Join many rows, of which one key may hold a large share, to a lookup that grows with the data."""
 
 from __future__ import annotations
 
@@ -7,31 +7,65 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewatch.functions.sql import identifier
-from spokewatch.sources.scratch import materialize
+from spokewatch.functions.sql import identifier, named
+from spokewatch.sources.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# A key is hot if it has this share of a sample of the rows. At most its inverse can be.
+HOT_SHARE = 0.002
+SAMPLE_SHARE = 0.05
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Compute a flat ``frame`` once, measure it, and mark it for broadcast only if it is small.
 
-    Left to adaptive execution, the large side of a join is often shuffled before the small side
-    turns out to fit in memory. A frame that is too large comes back unmarked: it is joined by
-    shuffle, and adaptive execution splits the hot keys.
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows`` to a flat ``lookup`` with few rows per key.
+
+    The lookup is computed once and measured. If it is small it is broadcast, and ``rows`` don't
+    move; left to adaptive execution, they would often be shuffled before that turned out. If it is
+    large, both sides are shuffled, and the hot keys of ``rows`` are salted across all tasks.
     """
-    stored = materialize(frame)
-    texts = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
-    widths = [f"coalesce(octet_length({identifier(name)}), 0)" for name in texts]
-    row_bytes = " + ".join([f"{8 * (len(stored.columns) + 1)}L", *widths])
-    (size,) = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    lookup = checkpointed(lookup)
+    if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return join_on(rows, F.broadcast(lookup), keys, how, null_safe)
 
+    is_hot = _is_hot(rows, keys)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The salt comes from the task, so it splits exact copies too, and is the same on a retry.
+    rows = rows.select("*", *named(salt=f"IF({is_hot}, spark_partition_id() % {salts}, 0)"))
+    lookup = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS salt")
+    return join_on(rows, lookup.hint("merge"), [*keys, "salt"], how, null_safe).drop("salt")
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Join on equal keys, where null equals null. The result has the left side's keys."""
-    other = {key: f"other_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other[key]}" for key in keys)
+    """Join on equal keys, keeping the left columns in place. If ``null_safe``, null equals null."""
+    other = {key: f"right_{key}" for key in keys}
+    equals = "<=>" if null_safe else "="
+    condition = " AND ".join(f"{key} {equals} {other[key]}" for key in keys)
     return left.join(right.withColumnsRenamed(other), F.expr(condition), how).drop(*other.values())
+
+
+def _size_in_bytes(frame: DataFrame) -> int:
+    texts = [name for name, kind in frame.dtypes if kind in ("string", "binary")]
+    widths = [f"coalesce(octet_length({identifier(name)}), 0)" for name in texts]
+    row_bytes = " + ".join([f"{8 * (len(frame.columns) + 1)}L", *widths])
+    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+
+
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A condition that holds for every hot key of ``rows``, and harmlessly for a few others."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    sample = rows.select(*named(key_hash=key_hash)).sample(SAMPLE_SHARE, seed=0)
+    (hashes,) = sample.freqItems(["key_hash"], HOT_SHARE).first()
+    return f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"

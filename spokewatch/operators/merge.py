@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewatch.functions.sql import identifier, named
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.joins import join_lookup
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: str) -> DataFrame:
@@ -31,8 +31,8 @@ def new_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """
     columns = [identifier(name) for name in stored.columns]
     row_hash = f"xxhash64({', '.join(columns)}) AS row_hash"
-    hashes = broadcast_if_small(incoming.selectExpr(row_hash).distinct())
-    suspects = stored.selectExpr("*", row_hash).join(hashes, "row_hash", "left_semi")
+    hashes = incoming.selectExpr(row_hash).distinct()
+    suspects = join_lookup(stored.selectExpr("*", row_hash), hashes, ["row_hash"], "left_semi")
     return (
         incoming.selectExpr(*columns, "false AS is_stored")
         .union(suspects.selectExpr(*columns, "true AS is_stored"))

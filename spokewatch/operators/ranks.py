@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewatch.functions.sql import named
-from spokewatch.operators.joins import broadcast_if_small, join_null_safe
+from spokewatch.operators.joins import join_lookup
 
 
 def values_at_ranks(
@@ -40,7 +40,7 @@ def values_at_ranks(
     within = f"PARTITION BY {group}, bucket ORDER BY {', '.join(order)}"
     through = f"start + sum(count) OVER ({within})"
     return (
-        join_null_safe(rows, broadcast_if_small(buckets), bucketed)
+        join_lookup(rows, buckets, bucketed, null_safe=True)
         .groupBy(*bucketed, "start", "total", *order)
         .count()
         .select(*keys, *order, *named(below=f"{through} - count", through=through), "total")

@@ -1,18 +1,91 @@
-"""Group counts together with their grand total."""
+"""Count thefts by group, either from single thefts or from totals that were condensed before."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-from spokewatch.functions.measures import THEFTS, percent
+from spokewatch.functions.measures import AVERAGE_COST, RECOVERED, STILL_STOLEN, THEFTS, percent, ratio
 from spokewatch.functions.sql import named
+from spokewatch.sources.scratch import materialize
 
 # A group's percentage of all rows, over the columns that ``tally`` returns.
 SHARE = percent("theft_count", "total")
 
 
+class Measures(NamedTuple):
+    """The aggregates that the standard reports are made of, and the test for a real price."""
+
+    thefts: str
+    recovered: str
+    still_stolen: str
+    average_cost: str
+    lowest_cost: str
+    highest_cost: str
+    is_priced: str
+
+    @property
+    def recovery_rate(self) -> str:
+        """The percentage of the thefts that was recovered."""
+        return percent(self.recovered, self.thefts)
+
+
+_OF_THEFTS = Measures(
+    thefts=THEFTS,
+    recovered=RECOVERED,
+    still_stolen=STILL_STOLEN,
+    average_cost=AVERAGE_COST,
+    lowest_cost="min(bike_cost)",
+    highest_cost="max(bike_cost)",
+    is_priced="bike_cost > 0",
+)
+_OF_CONDENSED = Measures(
+    thefts="sum(condensed_thefts)",
+    recovered="sum(IF(status = 'RECOVERED', condensed_thefts, 0))",
+    still_stolen="sum(IF(status = 'STOLEN', condensed_thefts, 0))",
+    average_cost=ratio("sum(total_cost)", "sum(costed)"),
+    lowest_cost="min(lowest_cost)",
+    highest_cost="max(highest_cost)",
+    is_priced="is_priced",
+)
+
+
+def measures_of(rows: DataFrame) -> Measures:
+    """How to aggregate ``rows``, which are thefts or one of the results of :func:`condense`."""
+    return _OF_CONDENSED if "condensed_thefts" in rows.columns else _OF_THEFTS
+
+
+def condense(thefts: DataFrame, *key_sets: Sequence[str]) -> list[DataFrame]:
+    """Partial totals of the thefts by each set of keys, all from one scan.
+
+    A report gives the same result over these as over the thefts, provided that the set has every
+    column that the report groups or filters by. ``is_priced`` may be among the keys.
+    """
+    keys = sorted({key for key_set in key_sets for key in key_set})
+    totals = materialize(
+        thefts.select("*", *named(is_priced=_OF_THEFTS.is_priced))
+        .groupingSets(key_sets, *keys)
+        .agg(
+            *named(
+                key_set="grouping_id()",
+                condensed_thefts=THEFTS,
+                costed="count(bike_cost)",
+                total_cost="sum(bike_cost)",
+                lowest_cost="min(bike_cost)",
+                highest_cost="max(bike_cost)",
+            )
+        )
+    )
+
+    def totals_by(key_set: Sequence[str]) -> DataFrame:
+        absent = {key: 1 << bit for bit, key in enumerate(reversed(keys)) if key not in key_set}
+        return totals.where(f"key_set = {sum(absent.values())}").drop("key_set", *absent)
+
+    return [totals_by(key_set) for key_set in key_sets]
+
+
 def grand_totals(groups: DataFrame, *measures: str) -> Column:
     """The sums of ``measures`` over all groups, as a struct that any row can refer to.
 
@@ -26,11 +99,11 @@ def grand_totals(groups: DataFrame, *measures: str) -> Column:
 def tally(
     rows: DataFrame, keys: Sequence[str | Column], shown: str | None = None, **measures: str
 ) -> DataFrame:
-    """One row per group with ``theft_count``, ``measures`` and ``total``, the count of all rows.
+    """One row per group with ``theft_count``, ``measures`` and ``total``, the count of all thefts.
 
     Groups that fail the condition ``shown`` are left out but still count toward the total.
     """
-    groups = rows.groupBy(*keys).agg(*named(theft_count=THEFTS, **measures))
+    groups = rows.groupBy(*keys).agg(*named(theft_count=measures_of(rows).thefts, **measures))
     total = grand_totals(groups, "theft_count", *measures)["theft_count"]
     groups = groups.withColumn("total", total)
     if shown is None:

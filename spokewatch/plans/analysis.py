@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from spokewatch.functions.sql import array_of, literal, named
+from spokewatch.operators.totals import condense
 from spokewatch.reports import bikes, divisions, places, temporal
 from spokewatch.schema import STUDY_YEARS, Years, require_columns
 from spokewatch.sources import files
@@ -56,27 +57,38 @@ class AnalysisSettings:
 
 
 def standard_reports(thefts: DataFrame, settings: AnalysisSettings) -> dict[str, DataFrame]:
-    """The fifteen reports by name. Nothing is computed yet."""
+    """The fifteen reports by name.
+
+    The fourteen that count share one scan of the thefts, which runs here. Only the list of the
+    most valuable bikes reads the table again.
+    """
     require_columns(thefts, NEEDED_COLUMNS)
+    by_calendar, by_location, by_premises, by_make = condense(
+        thefts,
+        ["occ_year", "occ_dow", "bike_colour"],
+        ["occ_hour", "location_type", "division", "status"],
+        ["occ_month", "premises", "status", "bike_type", "is_priced"],
+        ["bike_make", "status"],
+    )
     return {
-        "thefts_by_year": temporal.thefts_by_year(thefts, settings.years),
-        "thefts_by_month": temporal.thefts_by_month(thefts),
-        "thefts_by_weekday": temporal.thefts_by_weekday(thefts),
-        "peak_hours": temporal.peak_hours(thefts, settings.top_hours),
-        "top_premises": places.top_premises(thefts, settings.top_premises),
-        "location_type_risk": places.location_type_risk(thefts),
-        "division_recovery": divisions.division_recovery(thefts),
-        "top_makes": bikes.top_makes(thefts, settings.top_makes),
-        "top_colours": bikes.top_colours(thefts, settings.top_colours),
-        "bike_type_values": bikes.bike_type_values(thefts),
+        "thefts_by_year": temporal.thefts_by_year(by_calendar, settings.years),
+        "thefts_by_month": temporal.thefts_by_month(by_premises),
+        "thefts_by_weekday": temporal.thefts_by_weekday(by_calendar),
+        "peak_hours": temporal.peak_hours(by_location, settings.top_hours),
+        "top_premises": places.top_premises(by_premises, settings.top_premises),
+        "location_type_risk": places.location_type_risk(by_location),
+        "division_recovery": divisions.division_recovery(by_location),
+        "top_makes": bikes.top_makes(by_make, settings.top_makes),
+        "top_colours": bikes.top_colours(by_calendar, settings.top_colours),
+        "bike_type_values": bikes.bike_type_values(by_premises),
         "high_value_thefts": bikes.high_value_thefts(
             thefts, settings.high_value, settings.top_values
         ),
-        "time_location_risk": places.time_location_risk(thefts, settings.top_risks),
-        "seasonal_premises_risk": places.seasonal_premises_risk(thefts, settings.small_group),
-        "year_over_year": temporal.year_over_year(thefts, settings.years),
+        "time_location_risk": places.time_location_risk(by_location, settings.top_risks),
+        "seasonal_premises_risk": places.seasonal_premises_risk(by_premises, settings.small_group),
+        "year_over_year": temporal.year_over_year(by_calendar, settings.years),
         "recovery_factors": places.recovery_factors(
-            thefts, settings.small_group, settings.top_recoveries
+            by_location, settings.small_group, settings.top_recoveries
         ),
     }
 
@@ -87,7 +99,7 @@ def run_reports(
     """Replace each report's table below ``output``, and return the size of each stored result.
 
     All reports read the files that ``thefts`` listed when it was opened, so a load that finishes
-    meanwhile shows in none of them. Each scans only the few columns it needs.
+    meanwhile shows in none of them.
     """
     spark = thefts.sparkSession
     reports = standard_reports(thefts, settings)

@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokewatch.operators.joins import broadcast_if_small
 from spokewatch.schema import RECORD_COLUMNS, RECORD_TYPES, ddl, require_columns
 from spokewatch.sources.formats import CSV
 
@@ -32,13 +32,13 @@ def archive_runs(staged: DataFrame, path: str) -> int:
     writer = CSV.writer(rows).partitionBy("run_id")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
 
-    runs = broadcast_if_small(staged.select("run_id").distinct())
-    expected = staged.count()
-    found = read_archive(staged.sparkSession, path).join(runs, "run_id", "left_semi").count()
+    expected = _rows_per_run(staged)
+    written = read_archive(staged.sparkSession, path).where(F.col("run_id").isin(list(expected)))
+    found = _rows_per_run(written)
     if found != expected:
-        raise ArchiveError(f"wrote {expected} rows to {path} but read back {found}")
-    log.info("archived %d rows in %s", found, path)
-    return found
+        raise ArchiveError(f"wrote {expected} rows per run to {path} but read back {found}")
+    log.info("archived these rows per run in %s: %s", path, found)
+    return sum(found.values())
 
 
 def read_archive(
@@ -46,3 +46,7 @@ def read_archive(
 ) -> DataFrame:
     """All archived records with their ``run_id``. A file that doesn't fit the schema is an error."""
     return CSV.reader(spark, schema).load(path).select("run_id", *RECORD_COLUMNS)
+
+
+def _rows_per_run(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("run_id").count().collect())

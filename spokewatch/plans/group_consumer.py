@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewatch.functions.sql import all_present, named
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.joins import join_lookup
 from spokewatch.schema import RECORD_COLUMNS, RECORD_TYPES, REQUIRED_COLUMNS, ddl
 from spokewatch.sources import files
 from spokewatch.sources.messages import decode
@@ -40,7 +40,8 @@ class GroupConsumer:
         how a group is rewound. Positions move only after the records are stored, so a failed run
         reads its messages again, and the table's check for repeats absorbs them.
         """
-        messages = topic.read(self.spark).join(self._starts(commits), "partition_id", "left")
+        starts = self._starts(commits)
+        messages = join_lookup(topic.read(self.spark), starts, ["partition_id"], "left")
         unread = "coalesce(msg_offset >= resumed_from, true)"
         # Messages that were read before stay, unparsed, so that their partition is still reported.
         marked = messages.select(
@@ -65,7 +66,7 @@ class GroupConsumer:
         columns = ("group_name", "partition_id", "next_offset")
         handed_over = commits.selectExpr(*columns, "false AS own", "commit_id")
         own = self.positions.read().selectExpr(*columns, "true", "0L")
-        return broadcast_if_small(
+        return (
             handed_over.union(own)
             .where(F.col("group_name") == self.group)
             .groupBy("partition_id")

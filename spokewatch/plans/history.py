@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewatch.functions.measures import RECOVERED, THEFTS, percent
 from spokewatch.functions.sql import named
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.joins import join_lookup
 from spokewatch.operators.merge import latest
 from spokewatch.sources.scratch import materialize
 from spokewatch.sources.table import KeyedTable, Table
@@ -59,7 +59,7 @@ def division_figures_by_run(thefts: DataFrame, staged: DataFrame) -> DataFrame:
     """
     numbered = staged.where("_id IS NOT NULL")
     first_runs = numbered.groupBy("_id").agg(*named(leaves="min(run_id)"))
-    stored = thefts.join(broadcast_if_small(first_runs), "_id", "left").selectExpr(
+    stored = join_lookup(thefts, first_runs, ["_id"], "left").selectExpr(
         "division", "status", "CAST(NULL AS bigint) AS enters", "leaves"
     )
     versions = _last_of_each_run(numbered.select("_id", "run_id", "line_no", "division", "status"))

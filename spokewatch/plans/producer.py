@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from spokewatch.functions.parsing import json_object
 from spokewatch.functions.sql import named
-from spokewatch.functions.text import column_name
-from spokewatch.operators.cleaning import pick_fields
+from spokewatch.operators.fields import name_index, pick_fields
 from spokewatch.sources.exports import read_chunks
 from spokewatch.sources.messages import encode
 from spokewatch.sources.topic import FolderTopic, Topic
@@ -39,8 +38,8 @@ def describe_published(spark: SparkSession, topic: FolderTopic) -> DataFrame:
         *named(
             field_count="size(entries)",
             value_chars="bigint(length(array_join(map_values(entries), '')))",
-            names=f"transform(map_keys(entries), key -> {column_name('key')})",
-            values="map_values(entries)",
+            names=name_index("map_keys(entries)"),
+            texts="map_values(entries)",
         ),
     )
     return pick_fields(unpacked, ["_id"]).withColumnRenamed("_id", "record_id")

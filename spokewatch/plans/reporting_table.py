@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.joins import join_lookup
 from spokewatch.operators.merge import latest, new_rows
 from spokewatch.schema import REPORTING_NAMES, TABLE_NAME, SchemaError, require_columns
 from spokewatch.sources.table import Table
@@ -16,11 +16,17 @@ STAGING_ORDER = ("run_id", "line_no")
 
 
 class ReportingTable:
-    """Thefts stored by year at ``path``, and registered as ``name`` after every change."""
+    """Thefts stored at ``path``, and registered as ``name`` after every change.
 
-    def __init__(self, spark: SparkSession, path: str, name: str = TABLE_NAME) -> None:
+    ``by_year`` gives each year its own folders, which speeds up filters on a few years but makes
+    every write shuffle its rows. Open a table the same way each time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, name: str = TABLE_NAME, by_year: bool = False
+    ) -> None:
         self.name = name
-        self.table = Table(spark, path, partition_by="occ_year")
+        self.table = Table(spark, path, partition_by="occ_year" if by_year else None)
 
     def register(self) -> DataFrame:
         """Make the current rows available to SQL under the table's name, and return them."""
@@ -70,8 +76,8 @@ class ReportingTable:
         rejects.append_new(staged.where("_id IS NULL"))
 
         winners = latest(records, ["_id"], STAGING_ORDER).drop("line_no")
-        replaced = broadcast_if_small(records.select("_id").distinct())
-        untouched = stored.join(replaced, "_id", "left_anti").select(stored.columns)
+        replaced = records.select("_id").distinct()
+        untouched = join_lookup(stored, replaced, ["_id"], "left_anti")
         self.table.replace(
             untouched.unionByName(
                 winners.withColumnRenamed("run_id", "source_run"), allowMissingColumns=True

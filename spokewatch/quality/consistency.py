@@ -82,5 +82,6 @@ def _date_part_checks(prefix: str) -> Iterator[_Check]:
         f"{prefix}_dow": f"get({array_of(WEEKDAYS)}, weekday({day}))",
     }
     for column, expected in names.items():
-        yield _Check(column, f"{column} <> '' AND {fold(column)} <> {expected}", column, expected)
+        fails = f"{column} NOT IN ('', {expected}) AND {fold(column)} <> {expected}"
+        yield _Check(column, fails, column, expected)
     yield _Check(f"{prefix}_hour", f"{prefix}_hour NOT BETWEEN 0 AND 23", f"{prefix}_hour")

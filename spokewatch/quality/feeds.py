@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from spokewatch.functions.parsing import json_object
 from spokewatch.functions.sql import array_of, named, one_of
 from spokewatch.functions.text import column_name, digest
+from spokewatch.operators.joins import join_lookup
 from spokewatch.schema import EXPORT_COLUMNS
 from spokewatch.sources.exports import chunk_texts, split_records
 from spokewatch.sources.scratch import materialize
@@ -36,7 +37,7 @@ def audit_exports(exports: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     known = array_of(EXPORT_COLUMNS)
-    return audited.join(originals, "content", "left").select(
+    return join_lookup(audited, originals, ["content"], "left").select(
         "file_id",
         *named(header_fields="size(names)"),
         "records",

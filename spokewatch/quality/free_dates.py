@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from spokewatch.functions.parsing import timestamp
 from spokewatch.functions.sql import named
 from spokewatch.functions.text import strip
-from spokewatch.operators.cleaning import evaluated_once, normalize_columns
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.cleaning import normalize_columns
+from spokewatch.operators.joins import join_lookup
+from spokewatch.operators.projection import evaluated_once
+from spokewatch.sources.scratch import checkpointed
 
 DATE_COLUMNS = ("occ_date", "report_date")
 
@@ -38,7 +40,7 @@ def read_free_form_dates(raw: DataFrame) -> DataFrame:
     rows = evaluated_once(rows.select("*", *named(**standard)))
 
     leftovers = ", ".join(f"IF({name} IS NULL, {name}_spelling, NULL)" for name in DATE_COLUMNS)
-    readings = broadcast_if_small(
+    readings = checkpointed(
         rows.selectExpr(f"explode(array({leftovers})) AS spelling")
         .where("spelling <> ''")
         .distinct()
@@ -47,7 +49,8 @@ def read_free_form_dates(raw: DataFrame) -> DataFrame:
     )
     for name in DATE_COLUMNS:
         spelling, value, reading = f"{name}_spelling", f"{name}_lenient", f"{name}_reading"
-        rows = rows.join(readings.toDF(spelling, value, reading), spelling, "left").withColumns(
+        rows = join_lookup(rows, readings.toDF(spelling, value, reading), [spelling], "left")
+        rows = rows.withColumns(
             {
                 name: F.expr(f"coalesce({name}, CAST({value} AS timestamp_ntz))"),
                 reading: F.expr(f"IF({name} IS NULL, coalesce({reading}, 'missing'), 'standard')"),

@@ -8,7 +8,8 @@ from spokewatch.functions.measures import percent
 from spokewatch.functions.parsing import json_object, real_number, typed
 from spokewatch.functions.sql import first_label, identifier, literal, named
 from spokewatch.functions.text import strip
-from spokewatch.operators.cleaning import evaluated_once, normalize_columns, read_values, usable
+from spokewatch.operators.cleaning import normalize_columns, read_values, usable
+from spokewatch.operators.projection import evaluated_once, select_wide
 from spokewatch.schema import RECORD_TYPES, REQUIRED_COLUMNS
 from spokewatch.sources.scratch import materialize
 
@@ -67,16 +68,13 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     """Each date or number spelling that is read as null, with its share of the column's values."""
     raw = normalize_columns(raw)
     parsed = [name for name in raw.columns if RECORD_TYPES.get(name, "string") != "string"]
-    stripped = raw.select(*named(**{name: strip(name) for name in parsed}))
-    # Readable values gather under a null spelling, which is what the shares are taken of.
-    cells = ", ".join(
-        f"struct({literal(name)} AS column_name, {name} <> '' AS present,"
-        f" IF({typed(name, RECORD_TYPES[name])} IS NULL, {name}, NULL) AS raw_value)"
-        for name in parsed
-    )
+    stripped = select_wide(raw.fillna(""), {name: strip(name) for name in parsed})
+    # Readable values become null and so gather in one group, which counts toward the shares.
+    unread = {name: f"IF({typed(name, RECORD_TYPES[name])} IS NULL, {name}, NULL)" for name in parsed}
     spellings = materialize(
-        stripped.selectExpr(f"inline(array({cells}))")
-        .where("present")
+        select_wide(stripped, unread)
+        .unpivot([], None, "column_name", "raw_value")
+        .where("raw_value IS DISTINCT FROM ''")
         .groupBy("column_name", "raw_value")
         .agg(*named(occurrences="count(*)"))
     )

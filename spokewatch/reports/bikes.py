@@ -5,28 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewatch.functions.measures import AVERAGE_COST, RECOVERED, RECOVERY_RATE, THEFTS
+from spokewatch.functions.measures import RECOVERED, THEFTS
 from spokewatch.functions.sql import first_label, named
 from spokewatch.functions.text import filled
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.joins import join_lookup
 from spokewatch.operators.ranks import values_at_ranks
-from spokewatch.operators.totals import SHARE, tally
+from spokewatch.operators.totals import SHARE, measures_of, tally
 from spokewatch.schema import STUDY_YEARS, Years
 
-_TYPED_AND_PRICED = "bike_type IS NOT NULL AND bike_cost > 0"
-
 
 def top_makes(thefts: DataFrame, limit: int = 15) -> DataFrame:
     """The most stolen makes as recorded, codes unmapped, with average value and recoveries."""
+    measure = measures_of(thefts)
     return (
         thefts.where("bike_make NOT IN ('', 'UNKNOWN')")
         .groupBy("bike_make")
         .agg(
             *named(
-                times_stolen=THEFTS,
-                avg_value=AVERAGE_COST,
-                recovered=RECOVERED,
-                recovery_rate=RECOVERY_RATE,
+                times_stolen=measure.thefts,
+                avg_value=measure.average_cost,
+                recovered=measure.recovered,
+                recovery_rate=measure.recovery_rate,
             )
         )
         .orderBy(F.desc("times_stolen"), "bike_make")
@@ -47,15 +46,16 @@ def top_colours(thefts: DataFrame, limit: int = 10) -> DataFrame:
 
 def bike_type_values(thefts: DataFrame) -> DataFrame:
     """Count and average, lowest and highest value per type, of the bikes with a real price."""
+    measure = measures_of(thefts)
     return (
-        thefts.where(_TYPED_AND_PRICED)
+        thefts.where(f"bike_type IS NOT NULL AND {measure.is_priced}")
         .groupBy("bike_type")
         .agg(
             *named(
-                theft_count=THEFTS,
-                avg_value=AVERAGE_COST,
-                min_value="double(min(bike_cost))",
-                max_value="double(max(bike_cost))",
+                theft_count=measure.thefts,
+                avg_value=measure.average_cost,
+                min_value=f"double({measure.lowest_cost})",
+                max_value=f"double({measure.highest_cost})",
             )
         )
         .orderBy(F.desc("theft_count"), "bike_type")
@@ -130,7 +130,7 @@ def cost_outliers(thefts: DataFrame, spreads: int = 3) -> DataFrame:
 
     The quartiles are exact: the smallest costs that a quarter and three quarters don't exceed.
     """
-    priced = thefts.where(_TYPED_AND_PRICED)
+    priced = thefts.where("bike_type IS NOT NULL AND bike_cost > 0")
 
     def holds(quarters: int) -> str:
         return f"(below * 4 < total * {quarters} AND through * 4 >= total * {quarters})"
@@ -149,7 +149,7 @@ def cost_outliers(thefts: DataFrame, spreads: int = 3) -> DataFrame:
     )
     amounts = {name: f"double({name})" for name in ("bike_cost", "q1", "q3", "upper_fence")}
     return (
-        priced.join(broadcast_if_small(fences), "bike_type")
+        join_lookup(priced, fences, ["bike_type"])
         .where("bike_cost > upper_fence")
         .select("_id", "bike_type", "bike_make", *named(**amounts))
     )

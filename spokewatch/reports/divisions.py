@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewatch.functions.measures import RECOVERED, RECOVERY_RATE, STILL_STOLEN, THEFTS, percent
+from spokewatch.functions.measures import RECOVERED, RECOVERY_RATE, THEFTS, percent
 from spokewatch.functions.sql import named
+from spokewatch.operators.totals import measures_of
 from spokewatch.schema import STUDY_YEARS, Years
 
 # A day is unusual if it has at least SPIKE_MINIMUM thefts, and exceeds the mean of the
@@ -18,15 +19,16 @@ SPIKE_DEVIATIONS = 3
 
 def division_recovery(thefts: DataFrame) -> DataFrame:
     """Recovered and still stolen bikes per division, best recovery rate first."""
+    measure = measures_of(thefts)
     return (
         thefts.where("division IS NOT NULL")
         .groupBy("division")
         .agg(
             *named(
-                total_thefts=THEFTS,
-                recovered=RECOVERED,
-                still_stolen=STILL_STOLEN,
-                recovery_rate_percent=RECOVERY_RATE,
+                total_thefts=measure.thefts,
+                recovered=measure.recovered,
+                still_stolen=measure.still_stolen,
+                recovery_rate_percent=measure.recovery_rate,
             )
         )
         .orderBy(F.desc("recovery_rate_percent"), "division")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spokewatch.functions.measures import RECOVERED, THEFTS
 from spokewatch.functions.sql import named
-from spokewatch.operators.cleaning import evaluated_once
+from spokewatch.operators.projection import evaluated_once
 from spokewatch.sources.scratch import materialize
 
 TRAITS = ("bike_type", "bike_make", "bike_colour", "premises", "division", "occ_dow")

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewatch.functions.classify import day_or_night, season
-from spokewatch.functions.measures import AVERAGE_COST, RECOVERED, RECOVERY_RATE, THEFTS
 from spokewatch.functions.sql import all_present, named
-from spokewatch.operators.totals import SHARE, tally
+from spokewatch.operators.totals import SHARE, measures_of, tally
 
 
 def top_premises(thefts: DataFrame, limit: int = 15) -> DataFrame:
     """The premises with the most thefts, their share of all that name one, and their recoveries."""
+    measure = measures_of(thefts)
     placed = thefts.where("premises IS NOT NULL")
     keys = named(neighborhood="premises")
     return (
-        tally(placed, keys, recovered=RECOVERED, recovery_rate=RECOVERY_RATE)
+        tally(placed, keys, recovered=measure.recovered, recovery_rate=measure.recovery_rate)
         .withColumn("percentage", F.expr(SHARE))
         .select("neighborhood", "theft_count", "percentage", "recovered", "recovery_rate")
         .orderBy(F.desc("theft_count"), "neighborhood")
@@ -26,9 +26,10 @@ def top_premises(thefts: DataFrame, limit: int = 15) -> DataFrame:
 
 def location_type_risk(thefts: DataFrame) -> DataFrame:
     """Thefts, their share and the average stated value per location type, busiest first."""
+    measure = measures_of(thefts)
     placed = thefts.where("location_type IS NOT NULL")
     return (
-        tally(placed, ["location_type"], avg_bike_value=AVERAGE_COST)
+        tally(placed, ["location_type"], avg_bike_value=measure.average_cost)
         .select("location_type", "theft_count", *named(percentage=SHARE), "avg_bike_value")
         .orderBy(F.desc("theft_count"), "location_type")
     )
@@ -48,11 +49,12 @@ def time_location_risk(thefts: DataFrame, limit: int = 15) -> DataFrame:
 
 def seasonal_premises_risk(thefts: DataFrame, more_than: int = 50) -> DataFrame:
     """Pairs of premises and month with many thefts. Text that names no month counts as fall."""
+    measure = measures_of(thefts)
     keys = ("premises", "occ_month")
     return (
         thefts.where(all_present(keys))
         .groupBy(*keys)
-        .agg(*named(theft_count=THEFTS))
+        .agg(*named(theft_count=measure.thefts))
         .where(F.col("theft_count") > more_than)
         .select("*", *named(season=season(otherwise="Fall")))
         .orderBy(F.desc("theft_count"), *keys)
@@ -61,11 +63,12 @@ def seasonal_premises_risk(thefts: DataFrame, more_than: int = 50) -> DataFrame:
 
 def recovery_factors(thefts: DataFrame, more_than: int = 50, limit: int = 20) -> DataFrame:
     """The pairs of location type and division with the best recovery rates, small ones aside."""
+    measure = measures_of(thefts)
     keys = ("location_type", "division")
     return (
         thefts.where(all_present(keys))
         .groupBy(*keys)
-        .agg(*named(total_thefts=THEFTS, recovered=RECOVERED, recovery_rate=RECOVERY_RATE))
+        .agg(*named(total_thefts=measure.thefts, recovered=measure.recovered, recovery_rate=measure.recovery_rate))
         .where(F.col("total_thefts") > more_than)
         .orderBy(F.desc("recovery_rate"), *keys)
         .limit(limit)

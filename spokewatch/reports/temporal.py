@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewatch.functions.classify import time_period
-from spokewatch.functions.measures import AVERAGE_COST, THEFTS, percent
+from spokewatch.functions.measures import percent
 from spokewatch.functions.sql import named
-from spokewatch.operators.totals import SHARE, tally
+from spokewatch.operators.totals import SHARE, measures_of, tally
 from spokewatch.schema import STUDY_YEARS, Years
 
 
@@ -23,10 +23,11 @@ def thefts_by_year(thefts: DataFrame, years: Years = STUDY_YEARS) -> DataFrame:
 
 def thefts_by_month(thefts: DataFrame) -> DataFrame:
     """Thefts and the average stated value per month name over all years, busiest first."""
+    measure = measures_of(thefts)
     return (
         thefts.where("occ_month IS NOT NULL")
         .groupBy("occ_month")
-        .agg(*named(theft_count=THEFTS, avg_bike_value=AVERAGE_COST))
+        .agg(*named(theft_count=measure.thefts, avg_bike_value=measure.average_cost))
         .orderBy(F.desc("theft_count"), "occ_month")
     )
 
@@ -42,10 +43,11 @@ def thefts_by_weekday(thefts: DataFrame) -> DataFrame:
 
 def peak_hours(thefts: DataFrame, limit: int = 10) -> DataFrame:
     """The hours with the most thefts, each with its period of the day."""
+    measure = measures_of(thefts)
     return (
         thefts.where("occ_hour IS NOT NULL")
         .groupBy(*named(hour_of_day="occ_hour"))
-        .agg(*named(theft_count=THEFTS))
+        .agg(*named(theft_count=measure.thefts))
         .select("*", *named(time_period=time_period("hour_of_day")))
         .orderBy(F.desc("theft_count"), "hour_of_day")
         .limit(limit)
@@ -54,11 +56,12 @@ def peak_hours(thefts: DataFrame, limit: int = 10) -> DataFrame:
 
 def year_over_year(thefts: DataFrame, years: Years = STUDY_YEARS) -> DataFrame:
     """Each year's change from the nearest earlier year that has thefts, even across a gap."""
+    measure = measures_of(thefts)
     change = "thefts - previous"
     return (
         thefts.where(years.cover("occ_year"))
         .groupBy("occ_year")
-        .agg(*named(thefts=THEFTS))
+        .agg(*named(thefts=measure.thefts))
         # The window sees one row per year of the span.
         .select("*", *named(previous="lag(thefts) OVER (ORDER BY occ_year)"))
         .select(

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewatch.functions.sql import literal, named
-from spokewatch.functions.text import column_name
-from spokewatch.operators.cleaning import pick_fields, read_values
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.cleaning import read_values
+from spokewatch.operators.fields import name_index, pick_fields
+from spokewatch.operators.joins import join_lookup
 from spokewatch.schema import EXPORT_COLUMNS, RECORD_COLUMNS
 from spokewatch.sources import files
 from spokewatch.sources.scratch import materialize
@@ -128,10 +128,9 @@ def read_records(chunks: DataFrame) -> DataFrame:
 
 
 def _by_column(chunks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    names = f"transform(header, name -> {column_name('name')})"
-    records = split_records(chunks.select("file_id", "lines", *named(names=names)))
-    values = "slice(concat(fields, array_repeat('', size(names) - size(fields))), 1, size(names))"
-    rows = records.select("file_id", "names", *named(is_record="fields IS NOT NULL", values=values))
+    records = split_records(chunks.select("file_id", "lines", *named(names=name_index("header"))))
+    texts = "slice(concat(fields, array_repeat('', size(names) - size(fields))), 1, size(names))"
+    rows = records.select("file_id", "names", *named(is_record="fields IS NOT NULL", texts=texts))
     return pick_fields(rows, columns)
 
 
@@ -159,7 +158,7 @@ def _chunk_lines(text: DataFrame) -> DataFrame:
 
     so_far = "earlier + sum(odd) OVER (PARTITION BY file_id, split ORDER BY line_no) - odd"
     placed = materialize(
-        lines.join(broadcast_if_small(splits), ["file_id", "split"])
+        join_lookup(lines, splits, ["file_id", "split"])
         .withColumn("so_far", F.expr(so_far))
         .selectExpr(
             "file_id",
@@ -178,7 +177,7 @@ def _chunk_lines(text: DataFrame) -> DataFrame:
     headers = records.groupBy("file_id").agg(*named(top="min(place)", header="min_by(line, place)"))
     header = _fields(f"get({_records('header')}, 0)")
     return (
-        records.join(broadcast_if_small(headers), "file_id")
+        join_lookup(records, headers, ["file_id"])
         .where("place > top")
         .select("file_id", *named(header=header, lines=_records("line")))
     )

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from spokewatch.functions.parsing import json_object
 from spokewatch.functions.sql import all_present, named
-from spokewatch.functions.text import column_name
-from spokewatch.operators.cleaning import pick_fields, read_values
+from spokewatch.operators.cleaning import read_values
+from spokewatch.operators.fields import name_index, pick_fields
+from spokewatch.operators.projection import evaluated_once
 from spokewatch.schema import RECORD_COLUMNS, REQUIRED_COLUMNS
 from spokewatch.sources.exports import split_records
 
@@ -31,7 +32,7 @@ def encode(chunks: DataFrame) -> DataFrame:
         .select("file_id", "slots", "lines", *named(keys="transform(slots, slot -> header[slot])"))
     )
     values = "transform(slots, slot -> coalesce(get(fields, slot), ''))"
-    return split_records(laid_out).select(
+    return evaluated_once(split_records(laid_out)).select(
         *named(payload=f"to_json(map_from_arrays(keys, {values}))", origin="string(file_id)")
     )
 
@@ -40,14 +41,17 @@ def decode_text(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``readable``, whether the payload is a JSON object, and its ``columns`` as raw text.
 
     Keys name columns the way file headers do. Values that aren't strings count as their JSON text.
+    Only unreadable messages keep their payload.
     """
+    others = [name for name in messages.columns if name != "payload"]
     parsed = messages.select("*", *named(entries=json_object("payload")))
     unpacked = named(
+        payload="IF(entries IS NULL, payload, NULL)",
         readable="entries IS NOT NULL",
-        names=f"transform(map_keys(entries), key -> {column_name('key')})",
-        values="map_values(entries)",
+        names=name_index("map_keys(entries)"),
+        texts="map_values(entries)",
     )
-    return pick_fields(parsed.select(*messages.columns, *unpacked), columns)
+    return pick_fields(parsed.select(*others, *unpacked), columns)
 
 
 def decode(messages: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:

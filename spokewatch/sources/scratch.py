@@ -29,6 +29,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize` and cheaper to write, but of a size that the optimizer must guess."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while a block runs several actions on it."""

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.joins import join_lookup
 from spokewatch.operators.merge import latest, new_rows
 from spokewatch.sources import files
 from spokewatch.sources.formats import PARQUET, FileFormat
@@ -129,7 +129,7 @@ class Table:
         if not commits:
             if self._schema is None:
                 raise FileNotFoundError(f"no table at {self.path}")
-            return self._format.reader(self.spark, self._schema).load([])
+            return self.spark.createDataFrame([], self._schema).limit(0)
         if schema is None:
             stored = files.read_text(self.spark, files.join(commits[-1].path, _SCHEMA))
             schema = StructType.fromJson(json.loads(stored))
@@ -162,8 +162,7 @@ class KeyedTable(Table):
         commits = self._live(before)
         rows = self._read(commits)
         if commits:
-            found = rows.join(broadcast_if_small(wanted.distinct()), wanted.columns, "left_semi")
-            rows = found.select(rows.columns)
+            rows = join_lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
         return self._settle(rows, commits)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:

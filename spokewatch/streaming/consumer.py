@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokewatch.operators.cleaning import count_missing, usable
 from spokewatch.schema import RECORD_COLUMNS, RECORD_TYPES, ddl
@@ -68,8 +67,7 @@ class CleaningConsumer(StreamJob):
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         """Parse the batch once, and send each message to the table that it belongs in."""
-        decoded = decode(batch).withColumn("payload", F.expr("IF(readable, NULL, payload)"))
-        with cached(decoded):
+        with cached(decode(batch)) as decoded:
             counts = "count(*)", "count_if(NOT readable)", f"count_if({usable(decoded)})"
             consumed, unreadable, cleaned = decoded.selectExpr(*counts).first()
             if unreadable:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewatch.functions.sql import all_present, named
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.joins import join_lookup
 from spokewatch.schema import REQUIRED_COLUMNS
 from spokewatch.sources.messages import decode, numbered_records
 from spokewatch.sources.table import KeyedTable, Table
@@ -109,8 +109,8 @@ class HighValueWindows(TopicJob):
         )
         members = self._in_windows(added)
         if self.sightings.exists(before=tag):
-            touched = broadcast_if_small(members.select("window_start").distinct())
-            members = self._in_windows(self._around(added)).join(touched, "window_start")
+            touched = members.select("window_start").distinct()
+            members = join_lookup(self._in_windows(self._around(added)), touched, ["window_start"])
         figures = named(bikes="count(DISTINCT _id)", max_cost="max(cost)")
         self.windows.upsert(members.groupBy("window_start", "division").agg(*figures), tag)
 

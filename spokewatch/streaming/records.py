@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from spokewatch.functions.measures import RECOVERED, STILL_STOLEN, percent
 from spokewatch.functions.sql import named
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.joins import join_lookup
 from spokewatch.operators.merge import latest
 from spokewatch.operators.ranks import with_previous
 from spokewatch.schema import RECORD_TYPES, ddl
 from spokewatch.sources.messages import SENDING_ORDER, numbered_records
+from spokewatch.sources.scratch import checkpointed
 from spokewatch.sources.table import KeyedTable, Table
 from spokewatch.streaming.job import AggregatingJob, TopicJob
 
@@ -121,8 +122,8 @@ class StatusChanges(TopicJob):
         added = self.statuses.append(stated.select("_id", "status", *SENDING_ORDER), tag)
         timeline = added.selectExpr("*", "true AS is_new")
         if self.statuses.exists(before=tag):
-            mentioned = broadcast_if_small(added.select("_id").distinct())
-            earlier = self.statuses.read(before=tag).join(mentioned, "_id", "left_semi")
+            mentioned = added.select("_id").distinct()
+            earlier = join_lookup(self.statuses.read(before=tag), mentioned, ["_id"], "left_semi")
             timeline = timeline.union(earlier.selectExpr("*", "false"))
         linked = with_previous(
             timeline,
@@ -160,7 +161,7 @@ class RecoveryAlerts(TopicJob):
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         """Store new alerts. A late message can only move an alert's time back."""
-        reported = broadcast_if_small(
+        reported = checkpointed(
             numbered_records(batch, "status")
             .where("status = 'RECOVERED'")
             .groupBy("_id")
@@ -173,7 +174,7 @@ class RecoveryAlerts(TopicJob):
         )
         raised = self.alerts.lookup(reported.select("_id")).selectExpr("_id", "notified_at AS known")
         self.alerts.upsert(
-            self.thefts.join(reported, "_id")
+            join_lookup(self.thefts, reported, ["_id"])
             .groupBy("_id", "notified_at")
             .agg(*case)
             .join(raised, "_id", "left")

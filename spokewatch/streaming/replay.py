@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from spokewatch.functions.sql import named
 from spokewatch.functions.text import digest
-from spokewatch.operators.joins import broadcast_if_small
+from spokewatch.operators.joins import join_lookup
 from spokewatch.sources.scratch import cached
 from spokewatch.sources.table import Table
 from spokewatch.streaming.job import TopicJob
@@ -40,9 +40,8 @@ class ReplayFilter(TopicJob):
         with cached(payloads):
             fresh = payloads.select("digest", "payload")
             if self.passed.exists():
-                arriving = broadcast_if_small(payloads.select("digest"))
-                seen = self.passed.read().join(arriving, "digest", "left_semi")
-                fresh = fresh.join(broadcast_if_small(seen.select("digest")), "digest", "left_anti")
+                seen = join_lookup(self.passed.read(), fresh.select("digest"), ["digest"], "left_semi")
+                fresh = join_lookup(fresh, seen.select("digest"), ["digest"], "left_anti")
             self.passed.append(fresh, tag)
             self.deliveries.append(payloads.drop("payload"), tag)
 

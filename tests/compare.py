@@ -1,6 +1,8 @@
 """Compare Spark results with expected rows and with DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from importlib import import_module
 from pathlib import Path
 
@@ -49,6 +51,23 @@ def rows(frame):
     return [tuple(row) for row in frame.collect()]
 
 
+def final_plan(frame):
+    """The physical plan as it ran, without the plans that adaptive execution started from."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    kept, skipped_from = [], None
+    for line in printed.getvalue().splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
+        if skipped_from is not None and depth <= skipped_from:
+            skipped_from = None
+        if skipped_from is None and "== Initial Plan ==" in line:
+            skipped_from = depth
+        if skipped_from is None:
+            kept.append(line)
+    return "\n".join(kept)
+
+
 def assert_same_rows(actual, expected, tolerance=1e-11):
     """The same rows in any order. Doubles may differ by what the order of summing explains."""
     actual, expected = (

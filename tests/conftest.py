@@ -6,6 +6,7 @@ from itertools import count
 
 import pytest
 
+from spokewatch.operators import joins
 from spokewatch.session import build_session, overridden
 from spokewatch.sources import files
 from tests import samples
@@ -16,7 +17,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -67,6 +68,13 @@ def settings(spark):
         yield lambda values: stack.enter_context(overridden(spark, values))
 
 
+@pytest.fixture
+def without_broadcasts(monkeypatch, settings):
+    """Make every join take the path that it takes when both its sides are large."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture
 def interrupted(monkeypatch):
     """Run a job that dies as soon as a number of its table writes have finished."""

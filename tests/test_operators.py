@@ -8,7 +8,8 @@ import pytest
 from spokewatch.operators import components, joins
 from spokewatch.operators.merge import latest, new_rows
 from spokewatch.operators.ranks import values_at_ranks, with_previous
-from tests.compare import assert_same_rows, rows
+from spokewatch.session import overridden
+from tests.compare import assert_same_rows, final_plan, rows
 
 
 def brute_force_components(edges):
@@ -80,13 +81,26 @@ def test_new_rows_compares_in_full_where_hashes_agree(spark):
     assert_same_rows(new_rows(incoming, stored), [(None, "a"), ("b", None)])
 
 
-def test_only_measured_small_frames_are_marked_for_broadcast(spark, monkeypatch, capsys):
+def test_only_a_lookup_that_measures_small_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
 
-    def is_marked(width):
-        frame = spark.range(10).selectExpr(f"repeat('x', {width}) AS text")
-        joins.broadcast_if_small(frame).explain(extended=True)
-        return "strategy=broadcast" in capsys.readouterr().out
+    def plan(width):
+        lookup = spark.range(10).selectExpr("id", f"repeat('x', {width}) AS text")
+        return final_plan(joins.join_lookup(spark.range(99), lookup, ["id"]))
 
-    assert is_marked(10)
-    assert not is_marked(2000)
+    assert "BroadcastHashJoin" in plan(10)
+    assert "Broadcast" not in plan(2000)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_plain_result_and_splits_hot_keys(spark, without_broadcasts, how):
+    facts = spark.range(0, 24_000, 1, 16).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
+    )
+    lookup = spark.range(0, 24_000, 2).selectExpr("id AS key", "-id AS value")
+    joined = joins.join_lookup(facts, lookup, ["key"], how)
+    assert_same_rows(joined, facts.join(lookup, "key", how))
+
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        placed = rows(joined.selectExpr("key", "spark_partition_id()"))
+    assert max(Counter(placed).values()) <= 8000 / 2

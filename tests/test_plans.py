@@ -91,7 +91,7 @@ def test_the_archive_notices_lost_rows(staged, tmp_path, monkeypatch):
 def test_loading_in_any_order_or_twice_gives_the_same_table(
     spark, thefts, staged, awkward_dir, tmp_path, interrupted
 ):
-    table = ReportingTable(spark, tmp_path, name="loaded")
+    table = ReportingTable(spark, tmp_path, name="loaded", by_year=True)
     table.create(thefts)
     interrupted(lambda: table.load(staged), after_writes=0)
     table.load(staged.where("run_id > 2"))
