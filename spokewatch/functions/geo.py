@@ -17,3 +17,12 @@ def grid_cell(cells_per_degree: int | str) -> dict[str, str]:
         "cell_y": f"int(floor(latitude * {cells_per_degree}))",
         "cell_x": f"int(floor(longitude * {cells_per_degree}))",
     }
+
+
+def in_space(radius: float) -> dict[str, str]:
+    """``x``, ``y`` and ``z`` of a point on a globe, where poles and date line are nothing special."""
+    return {
+        "x": f"{radius} * cos(radians(latitude)) * cos(radians(longitude))",
+        "y": f"{radius} * cos(radians(latitude)) * sin(radians(longitude))",
+        "z": f"{radius} * sin(radians(latitude))",
+    }

@@ -8,8 +8,9 @@ from the slope and curvature found there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokewatch.functions.geo import EARTH_RADIUS_M, VALID_POINT
+from spokewatch.functions.geo import EARTH_RADIUS_M, VALID_POINT, in_space
 from spokewatch.functions.measures import THEFTS
 from spokewatch.functions.sql import named
 from spokewatch.operators.joins import join_lookup
@@ -18,6 +19,8 @@ from spokewatch.sources.scratch import materialize
 
 MAX_PASSES = 200
 
+_BASE = ("base_latitude", "base_longitude")
+
 # Closer than this angle, a few micrometres, a theft counts as being at the candidate.
 _SAME_PLACE = 1e-12
 
@@ -26,27 +29,26 @@ _NET_PULL = "(hypot(pull_east, pull_north) - hold)"
 
 
 def patrol_bases(thefts: DataFrame, tolerance: float = 0.001) -> DataFrame:
-    """Each division's best base, whose mean great-circle distance is within ``tolerance`` of the least.
+    """Each division's base, whose mean great-circle distance is within ``tolerance`` of the least.
 
     The true optimum lies within twice the mean distance of any candidate, and the mean distance is
     convex on the scale of a city. A division is therefore settled once the slope at its candidate
-    is safely below half the tolerance.
+    is safely below half the tolerance, or once no step gains more than rounding noise.
     """
     sites = materialize(
         thefts.where(f"division IS NOT NULL AND {VALID_POINT}")
         .groupBy("division", "latitude", "longitude")
         .agg(*named(thefts=THEFTS))
-        .select("*", *named(**_unit_vector("latitude", "longitude")))
+        .select("*", *named(**in_space(radius=1)))
     )
-    best = materialize(_best(_measure(sites, _starting_points(sites))))
+    best = _best(_measure(sites, _starting_points(sites)))
     for _ in range(MAX_PASSES):
-        unsettled = best.where(f"{_NET_PULL} > {0.4 * tolerance}D * theft_count")
+        unsettled = best.where(f"is_new AND {_NET_PULL} > {0.4 * tolerance}D * theft_count")
         if unsettled.isEmpty():
-            mean_km = f"distance / theft_count * {EARTH_RADIUS_M / 1000}D"
-            return best.select(
-                "division", "theft_count", "base_latitude", "base_longitude", *named(mean_km=mean_km)
-            )
-        best = materialize(_best(_measure(sites, _next_candidates(unsettled)).unionByName(best)))
+            mean_km = named(mean_km=f"distance / theft_count * {EARTH_RADIUS_M / 1000}D")
+            return best.select("division", "theft_count", *_BASE, *mean_km)
+        measured = _measure(sites, _next_candidates(unsettled))
+        best = _best(measured.union(best.withColumn("is_new", F.lit(False))))
     raise RuntimeError(f"some divisions did not settle within {MAX_PASSES} passes")
 
 
@@ -55,14 +57,24 @@ def _starting_points(sites: DataFrame) -> DataFrame:
 
     Starting in every square keeps a few misplaced points from dragging the start out of town.
     """
-    squares = sites.groupBy("division", *named(row="floor(latitude / 30)", col="floor(longitude / 30)"))
-    mean = "struct(sum(latitude * thefts) / sum(thefts), sum(longitude * thefts) / sum(thefts))"
-    busiest = "max_by(struct(latitude, longitude), struct(thefts, latitude, longitude))"
-    return _candidates(squares.agg(*named(mean=mean, busiest=busiest)), "mean", "busiest")
+    square = named(square_y="floor(latitude / 30)", square_x="floor(longitude / 30)")
+    mean = _place("sum(latitude * thefts) / sum(thefts)", "sum(longitude * thefts) / sum(thefts)")
+    busiest = f"max_by({_place('latitude', 'longitude')}, struct(thefts, latitude, longitude))"
+    return (
+        sites.groupBy("division", *square)
+        .agg(*named(places=f"array({mean}, {busiest})"))
+        .selectExpr("division", "inline(places)")
+        .distinct()
+    )
 
 
 def _measure(sites: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The total distance in radians from each candidate to the thefts, with its derivatives."""
+    """The total distance in radians from each distinct candidate to its division's thefts.
+
+    ``pull`` is the downhill slope of that total and ``bend`` its curvature, toward east and north.
+    ``hold`` counts the thefts at the candidate itself, and the ``magnet`` is the position that
+    pulls hardest for its distance.
+    """
     axes = named(
         sin_lat="sin(radians(base_latitude))",
         cos_lat="cos(radians(base_latitude))",
@@ -70,20 +82,22 @@ def _measure(sites: DataFrame, candidates: DataFrame) -> DataFrame:
         cos_lon="cos(radians(base_longitude))",
     )
     outward = "(x * cos_lon + y * sin_lon)"
-    local = named(
+    as_seen = named(
         east="y * cos_lon - x * sin_lon",
         north=f"z * cos_lat - {outward} * sin_lat",
         up=f"z * sin_lat + {outward} * cos_lat",
     )
+    # Null for a theft at the candidate, which has no direction.
     offset = "sqrt(east * east + north * north)"
+    offset = f"IF({offset} < {_SAME_PLACE}, NULL, {offset})"
+    bearing = named(angle="atan2(coalesce(offset, 0), up)", e="east / offset", n="north / offset")
     return (
         join_lookup(sites, candidates.select("*", *axes), ["division"])
-        .select("*", *local)
-        # Null for a theft at the candidate, which has no direction.
-        .select("*", *named(offset=f"IF({offset} < {_SAME_PLACE}, NULL, {offset})"))
-        .select("*", *named(angle="atan2(coalesce(offset, 0), up)", e="east / offset", n="north / offset"))
+        .select("*", *as_seen)
+        .select("*", *named(offset=offset))
+        .select("*", *bearing)
         .select("*", *named(stiffness="IF(offset IS NULL, NULL, thefts / angle)"))
-        .groupBy("division", "candidate", "base_latitude", "base_longitude")
+        .groupBy("division", *_BASE)
         .agg(
             *named(
                 theft_count="sum(thefts)",
@@ -96,64 +110,61 @@ def _measure(sites: DataFrame, candidates: DataFrame) -> DataFrame:
                 bend_across="-sum(stiffness * e * n)",
                 magnet_latitude="max_by(latitude, stiffness)",
                 magnet_longitude="max_by(longitude, stiffness)",
+                is_new="true",
             )
         )
-        .drop("candidate")
     )
 
 
 def _best(measured: DataFrame) -> DataFrame:
-    return latest(measured, ["division"], order=["-distance", "base_latitude", "base_longitude"])
+    """Each division's best candidate. A new one must win by more than rounding noise."""
+    merit = "-distance * IF(is_new, 1 + 1e-13, 1)"
+    return materialize(latest(measured, ["division"], order=[merit, *_BASE]))
 
 
 def _next_candidates(best: DataFrame) -> DataFrame:
-    """Weiszfeld's step, which always descends; Newton's, which is fast; and the theft that pulls most.
+    """Weiszfeld's step, which always descends; parts of Newton's, which is fast; and the magnet.
 
-    The last matters because the optimum often lies exactly on a busy corner, which the steps would
-    only creep toward.
+    The magnet matters because the optimum often lies exactly on a busy corner, which the steps
+    would only creep toward.
     """
-    weiszfeld = f"{_NET_PULL} / hypot(pull_east, pull_north) / (bend_east + bend_north)"
     # A little extra curvature keeps Newton's step defined where the thefts lie on one line.
-    damping = "1e-9 * (bend_east + bend_north)"
-    ee, nn = f"(bend_east + {damping})", f"(bend_north + {damping})"
-    determinant = f"({ee} * {nn} - bend_across * bend_across)"
-    free = f"{_NET_PULL} / hypot(pull_east, pull_north)"
+    stiffness = "(bend_east + bend_north)"
+    forces = named(
+        east=f"pull_east * {_NET_PULL} / hypot(pull_east, pull_north)",
+        north=f"pull_north * {_NET_PULL} / hypot(pull_east, pull_north)",
+        ee=f"bend_east + 1e-9 * {stiffness}",
+        nn=f"bend_north + 1e-9 * {stiffness}",
+    )
+    determinant = "(ee * nn - bend_across * bend_across)"
     newton = named(
-        newton_east=f"{free} * ({nn} * pull_east - bend_across * pull_north) / {determinant}",
-        newton_north=f"{free} * ({ee} * pull_north - bend_across * pull_east) / {determinant}",
+        newton_east=f"(nn * east - bend_across * north) / {determinant}",
+        newton_north=f"(ee * north - bend_across * east) / {determinant}",
     )
     reach = "least(1, 2 * distance / theft_count / hypot(newton_east, newton_north))"
-    steps = [f"struct({weiszfeld} * pull_east AS east, {weiszfeld} * pull_north AS north)"] + [
-        f"struct({part} * {reach} * newton_east AS east, {part} * {reach} * newton_north AS north)"
+    steps = [f"struct(east / {stiffness} AS e, north / {stiffness} AS n)"] + [
+        f"struct({part} * reach * newton_east AS e, {part} * reach * newton_north AS n)"
         for part in (1, 0.4, 0.1, 0.02)
     ]
-    moved = f"transform(array({', '.join(steps)}), step -> {_moved('step.east', 'step.north')})"
-    magnet = "struct(magnet_latitude AS base_latitude, magnet_longitude AS base_longitude)"
+    moved = f"transform(array({', '.join(steps)}), step -> {_moved('step.e', 'step.n')})"
+    places = f"array_append({moved}, {_place('magnet_latitude', 'magnet_longitude')})"
     return (
-        best.select("*", *newton)
-        .selectExpr("division", f"posexplode(array_append({moved}, {magnet})) AS (candidate, place)")
-        .select("division", "candidate", "place.*")
+        best.select("*", *forces)
+        .select("*", *newton)
+        .select("*", *named(reach=reach))
+        .selectExpr("division", f"inline(array_distinct({places}))")
     )
 
 
-def _candidates(rows: DataFrame, *places: str) -> DataFrame:
-    typed = [f"CAST({p} AS struct<base_latitude: double, base_longitude: double>)" for p in places]
-    listed = rows.selectExpr("division", f"inline(array({', '.join(typed)}))")
-    return listed.distinct().selectExpr("*", "0 AS candidate")
-
-
-def _unit_vector(latitude: str, longitude: str) -> dict[str, str]:
-    return {
-        "x": f"cos(radians({latitude})) * cos(radians({longitude}))",
-        "y": f"cos(radians({latitude})) * sin(radians({longitude}))",
-        "z": f"sin(radians({latitude}))",
-    }
-
-
 def _moved(east: str, north: str) -> str:
     """The base after a step along the plane that touches the globe there."""
     sin_lat, cos_lat = "sin(radians(base_latitude))", "cos(radians(base_latitude))"
     outward, height = f"({cos_lat} - {north} * {sin_lat})", f"({sin_lat} + {north} * {cos_lat})"
-    latitude = f"degrees(atan2({height}, hypot({outward}, {east})))"
-    longitude = f"pmod(base_longitude + degrees(atan2({east}, {outward})) + 180, 360) - 180"
+    return _place(
+        f"degrees(atan2({height}, hypot({outward}, {east})))",
+        f"pmod(base_longitude + degrees(atan2({east}, {outward})) + 180, 360) - 180",
+    )
+
+
+def _place(latitude: str, longitude: str) -> str:
     return f"struct({latitude} AS base_latitude, {longitude} AS base_longitude)"

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from spokewatch.functions.geo import EARTH_RADIUS_M, VALID_POINT
+from spokewatch.functions.geo import EARTH_RADIUS_M, VALID_POINT, in_space
 from spokewatch.functions.measures import THEFTS
 from spokewatch.functions.sql import named
 from spokewatch.operators.joins import join_lookup
@@ -62,13 +62,7 @@ def near_repeats(thefts: DataFrame, radius_m: float = 200, days: int = 14) -> Da
     the boxes on the rim are opened in turn. The counts are exact, yet a crowded square never
     yields all its pairs.
     """
-    latitude, longitude = "radians(latitude)", "radians(longitude)"
-    in_space = named(
-        x=f"{EARTH_RADIUS_M} * cos({latitude}) * cos({longitude})",
-        y=f"{EARTH_RADIUS_M} * cos({latitude}) * sin({longitude})",
-        z=f"{EARTH_RADIUS_M} * sin({latitude})",
-    )
-    sites = materialize(_place_days(thefts).select("*", *in_space))
+    sites = materialize(_place_days(thefts).select("*", *named(**in_space(EARTH_RADIUS_M))))
     chord = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
 
     filed, seekers = _file_and_aim(sites, radius_m, days)

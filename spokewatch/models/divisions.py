@@ -13,47 +13,38 @@ from spokewatch.operators.joins import join_lookup
 from spokewatch.schema import STUDY_YEARS
 from spokewatch.sources.scratch import checkpointed
 
-# The finest cells are about 50 metres wide. Shifting their coordinates right by each of these
+# The finest cells are about 25 metres wide. Shifting their coordinates right by each of these
 # numbers of bits gives the coarser grids, of which the last is one cell for the whole globe.
-_CELLS_PER_DEGREE = 2048
-_SHIFTS = (0, 1, 2, 3, 4, 5, 6, 8, 12, 20)
+_CELLS_PER_DEGREE = 4096
+_SHIFTS = (1, 2, 3, 4, 5, 6, 8, 12, 22)
 
 _FINEST_CELL = {
     "fine_y": f"int(floor((latitude + 90) * {_CELLS_PER_DEGREE}))",
     "fine_x": f"int(floor((longitude + 180) * {_CELLS_PER_DEGREE}))",
 }
-_CELL = ("shift", "cell_y", "cell_x")
+_IN_ALL_GRIDS = f"explode(array{_SHIFTS}) AS shift"
+
+# A block is two by two cells of one grid, named by its north-eastern cell. Blocks overlap.
+_BLOCK = ("shift", "y", "x")
 
 
 def infer_missing_divisions(thefts: DataFrame, check_from: int = STUDY_YEARS.last) -> DataFrame:
     """A ``predicted_division`` for valid points without one, and for recent ones as a check.
 
-    Known thefts vote in nested grids. A position takes the winner of the finest cell around it
-    that leads by at least two votes, so borders are sharp where thefts are dense, one misfiled
-    theft decides nothing, and a new position falls back on its wider surroundings.
+    Known thefts vote in map blocks of many sizes. A position takes the winner of the smallest block
+    centred on it that leads by at least two votes. So borders are sharp where thefts are dense, one
+    misfiled theft decides nothing, and a new position falls back on its wider surroundings.
     """
     points = thefts.where(VALID_POINT).select("*", *named(**_FINEST_CELL))
     training, others = split_by_time(points, filled("division"), check_from)
-
-    votes = training.groupBy(*_FINEST_CELL, "division").agg(*named(votes=THEFTS))
-    winners = checkpointed(
-        _in_all_grids(votes)
-        .groupBy(*_CELL, "division")
-        .agg(*named(votes="sum(votes)"))
-        .groupBy(*_CELL)
-        .agg(
-            *named(
-                winner="min_by(division, struct(-votes, division))",
-                margin="2 * max(votes) - sum(votes)",
-            )
-        )
-        .where(f"margin >= 2 OR shift = {_SHIFTS[-1]}")
-    )
+    winners = checkpointed(_winners(training))
     if winners.isEmpty():
-        raise NothingToLearnError("there are no thefts to learn from")
+        raise NothingToLearnError
 
+    centred = {a: f"shiftright(fine_{a} + shiftleft(1, shift - 1), shift)" for a in ("y", "x")}
+    asked = others.select(*_FINEST_CELL).distinct().selectExpr("*", _IN_ALL_GRIDS)
     predictions = (
-        join_lookup(_in_all_grids(others.select(*_FINEST_CELL).distinct()), winners, _CELL)
+        join_lookup(asked.select("*", *named(**centred)), winners, _BLOCK)
         .groupBy(*_FINEST_CELL)
         .agg(*named(predicted_division="min_by(winner, shift)"))
     )
@@ -62,7 +53,26 @@ def infer_missing_divisions(thefts: DataFrame, check_from: int = STUDY_YEARS.las
     )
 
 
-def _in_all_grids(cells: DataFrame) -> DataFrame:
-    return cells.selectExpr("*", f"explode(array{_SHIFTS}) AS shift").select(
-        "*", *named(cell_y="shiftright(fine_y, shift)", cell_x="shiftright(fine_x, shift)")
+def _winners(training: DataFrame) -> DataFrame:
+    """The division of each block that has a clear one. The whole globe always has."""
+    votes = named(votes="sum(votes)")
+    cell = named(y="shiftright(fine_y, shift)", x="shiftright(fine_x, shift)")
+    return (
+        training.groupBy("division", *_FINEST_CELL)
+        .agg(*named(votes=THEFTS))
+        .selectExpr("*", _IN_ALL_GRIDS)
+        .groupBy("division", "shift", *cell)
+        .agg(*votes)
+        .selectExpr("*", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (dy, dx)")
+        .groupBy("division", "shift", *named(y="y + dy", x="x + dx"))
+        .agg(*votes)
+        .groupBy(*_BLOCK)
+        .agg(
+            *named(
+                winner="min_by(division, struct(-votes, division))",
+                margin="2 * max(votes) - sum(votes)",
+            )
+        )
+        .where(f"margin >= 2 OR shift = {_SHIFTS[-1]}")
+        .drop("margin")
     )

@@ -1,10 +1,19 @@
-"""Typical kinds of theft, found from time, place and bike together."""
+"""Typical kinds of theft, found from time, place and bike together.
+
+Clustering the traits directly would mostly split thefts by season and weekday, whether or not those
+go with anything else. Correspondence analysis therefore first finds the directions in which traits
+occur together more often than by chance, and k-means clusters along those.
+"""
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spokewatch.functions.classify import price_band, season, time_of_day
 from spokewatch.functions.measures import RECOVERED, THEFTS, percent, ratio
@@ -13,6 +22,12 @@ from spokewatch.models.training import NothingToLearnError
 from spokewatch.operators.layout import in_fixed_order
 from spokewatch.sources.scratch import materialize
 
+DIRECTIONS = 5
+
+# Rarer values of a trait are too uncertain to shape the directions. Their thefts are placed by
+# their other traits. This also bounds the table of co-occurrences that is collected.
+MIN_SHARE = 0.01
+
 _TRAITS = {
     "season": season(),
     "day_type": "IF(weekday(occ_date) < 5, 'Weekday', 'Weekend')",
@@ -31,7 +46,7 @@ def theft_profiles(thefts: DataFrame, profiles: int = 8, seed: int = 42) -> Data
     value of each trait. ``description`` names the three values that most set it apart from the
     city. K-means runs on the distinct combinations of traits, weighted by their thefts.
     """
-    combinations = materialize(
+    kinds = materialize(
         thefts.groupBy(*named(**_TRAITS)).agg(
             *named(
                 thefts=THEFTS,
@@ -41,14 +56,66 @@ def theft_profiles(thefts: DataFrame, profiles: int = 8, seed: int = 42) -> Data
             )
         )
     )
-    count, total = combinations.selectExpr("count(*)", "sum(thefts)").first()
+    count, total = kinds.selectExpr("count(*)", "sum(thefts)").first()
     if not count:
-        raise NothingToLearnError("there are no thefts to learn from")
+        raise NothingToLearnError
+
+    values, together = _co_occurrences(kinds, total)
+    placed = _placed(kinds, values, _coordinates(together))
+    k_means = KMeans(k=profiles, weightCol="thefts", predictionCol="profile", seed=seed, tol=0.01)
+    model = k_means.fit(in_fixed_order(placed, list(_TRAITS), count))
+    return _describe(model.transform(placed), total)
+
+
+def _co_occurrences(kinds: DataFrame, total: int) -> tuple[list[tuple[str, str]], np.ndarray]:
+    """The common pairs of trait and value, and the share of thefts that has each two of them."""
+
+    def shares(rows: DataFrame, size: int, at_least: float) -> dict[tuple, float]:
+        groups = rows.groupingSets(list(combinations(_TRAITS, size)), *_TRAITS)
+        found = groups.agg(*named(share=f"sum(thefts) / {total}")).where(f"share >= {at_least}")
+        return {
+            tuple((trait, row[trait]) for trait in _TRAITS if row[trait] is not None): row.share
+            for row in found.collect()
+        }
+
+    singles = shares(kinds, 1, MIN_SHARE)
+    values = sorted(value for (value,) in singles)
+    common = {trait: F.when(_place_in(values, trait) > 0, F.col(trait)) for trait in _TRAITS}
+    together = np.diag([singles[(value,)] for value in values])
+    for pair, share in shares(kinds.withColumns(common), 2, 0).items():
+        if len(pair) == 2:
+            one, other = map(values.index, pair)
+            together[one, other] = together[other, one] = share
+    return values, together
+
+
+def _coordinates(together: np.ndarray) -> np.ndarray:
+    """Each value's place on the strongest directions, which count by how far they exceed chance."""
+    share = np.diag(together)
+    by_chance = np.outer(share, share)
+    strengths, directions = np.linalg.eigh((together - by_chance) / np.sqrt(by_chance))
+    # Unrelated traits have a strength of 1. They keep a little weight, in case there is no more.
+    weights = np.sqrt(np.maximum(strengths[-DIRECTIONS:] - 1, 0.01))
+    return directions[:, -DIRECTIONS:] * weights / np.sqrt(share)[:, np.newaxis]
+
+
+def _placed(kinds: DataFrame, values: list[tuple[str, str]], coordinates: np.ndarray) -> DataFrame:
+    """``kinds`` with ``features``: the sum of the coordinates of their values."""
+
+    def along(direction: np.ndarray) -> str:
+        table = f"array(0D, {', '.join(f'{number:.6f}D' for number in direction)})"
+        return " + ".join(f"get({table}, place_of_{trait})" for trait in _TRAITS)
+
+    places = {f"place_of_{trait}": _place_in(values, trait) for trait in _TRAITS}
+    features = array_to_vector(F.expr(f"array({', '.join(map(along, coordinates.T))})"))
+    return kinds.withColumns(places).select(*kinds.columns, features.alias("features"))
+
 
-    hasher = FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=2**12)
-    k_means = KMeans(k=profiles, weightCol="thefts", predictionCol="profile", seed=seed)
-    model = k_means.fit(hasher.transform(in_fixed_order(combinations, list(_TRAITS), count)))
-    return _describe(model.transform(hasher.transform(combinations)), total)
+def _place_in(values: list[tuple[str, str]], trait: str) -> Column:
+    """The place of a row's value of ``trait`` among the sorted ``values``, from 1; 0 if it is rare."""
+    own = F.lit([value for name, value in values if name == trait]).cast("array<string>")
+    place = F.array_position(own, F.col(trait)).cast("int")
+    return F.when(place > 0, place + sum(name < trait for name, _ in values)).otherwise(0)
 
 
 def _describe(members: DataFrame, total: int) -> DataFrame:

@@ -17,6 +17,9 @@ from spokewatch.sources.scratch import materialize
 class NothingToLearnError(ValueError):
     """No theft is fit to train a model."""
 
+    def __init__(self) -> None:
+        super().__init__("there are no thefts to learn from")
+
 
 class Split(NamedTuple):
     """The thefts that a gap-filling model learns from, and all others with their ``row_role``."""
@@ -63,7 +66,7 @@ class Traits:
         rows = materialize(grouped.agg(*named(weight=THEFTS, **measures)))
         (total,) = rows.selectExpr("sum(weight)").first()
         if not total:
-            raise NothingToLearnError("there are no thefts to learn from")
+            raise NothingToLearnError
         return self._hasher().transform(rows), total
 
     def before(self, *stages) -> PipelineModel:
