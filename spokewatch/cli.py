@@ -25,6 +25,7 @@ from spokewatch.plans.group_consumer import GroupConsumer
 from spokewatch.plans.history import extend_history, history_table, refresh_division_view
 from spokewatch.plans.producer import publish_exports
 from spokewatch.plans.reporting_table import ReportingTable
+from spokewatch.quality.free_dates import standardize_dates
 from spokewatch.schema import STUDY_YEARS, TABLE_NAME, Years
 from spokewatch.session import build_session
 from spokewatch.sources.dataset import read_path
@@ -88,7 +89,15 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Clean the topic's unread messages into a table and a CSV copy."""
-    CleaningConsumer(spark, args.output, args.group, args.csv_output).run(open_topic(args.topic))
+    consumer = CleaningConsumer(
+        spark,
+        args.output,
+        args.group,
+        csv_output=args.csv_output,
+        extra_columns=args.keep,
+        free_form_dates=args.free_form_dates,
+    )
+    consumer.run(open_topic(args.topic))
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
@@ -122,7 +131,7 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
         raw = read_raw_records(read_chunks(spark, args.records))
     else:
         raw = read_path(spark, args.records)
-    clean_into(raw, Table(spark, args.output))
+    clean_into(standardize_dates(raw) if args.free_form_dates else raw, Table(spark, args.output))
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -161,7 +170,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Store the fifteen standard reports."""
-    chosen = {field.name: getattr(args, field.name) for field in dataclasses.fields(AnalysisSettings)}
+    fields = dataclasses.fields(AnalysisSettings)
+    chosen = {field.name: getattr(args, field.name) for field in fields}
     settings = AnalysisSettings(**chosen | {"years": Years(*args.years)})
     _show(run_reports(read_path(spark, args.table), args.output, settings), args)
 
@@ -226,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     consume = command("consume", _consume, "topic", "output")
     consume.add_argument("--group", default=DEFAULT_GROUP, help="the consumer group")
     consume.add_argument("--csv-output", help="where the CSV copy goes, such as an object store")
+    consume.add_argument("--keep", nargs="+", default=[], help="further message keys to store")
     resume = command("resume", _resume, "topic", "commits", "output")
     resume.add_argument("--group", required=True, help="the consumer group")
     watch = command("watch", _watch, "exports", "output")
@@ -236,13 +247,15 @@ def _parser() -> argparse.ArgumentParser:
 
     clean = command("clean", _clean, "records", "output")
     clean.add_argument("--csv", action="store_true", help="read CSV exports instead of Parquet")
+    for cleaner in (consume, clean):
+        cleaner.add_argument("--free-form-dates", action="store_true", help="read human dates too")
     command("archive", _archive, "staged", "output")
     create = command("create", _create, "records", "table")
     load = command("load", _load, "records", "table")
     load.add_argument("--archive", action="store_true", help="read the records from a CSV archive")
     upsert = command("upsert", _upsert, "staged", "table", "output")
     for writer in (create, load, upsert):
-        writer.add_argument("--by-year", action="store_true", help="the table has a folder per year")
+        writer.add_argument("--by-year", action="store_true", help="keep a folder per year")
     command("history", _history, "staged", "output")
     command("refresh", _refresh, "staged", "table", "output")
 
@@ -251,7 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     for field in dataclasses.fields(AnalysisSettings):
         if field.name != "years":
             option = "--" + field.name.replace("_", "-")
-            reports.add_argument(option, type=int, default=field.default, help="default %(default)s")
+            reports.add_argument(option, type=int, default=field.default, help="(%(default)s)")
     command("sql", _sql, "table", "statement")
     command("train", _train, "table", "model")
     command("score", _score, "table", "model", "output")

@@ -63,7 +63,9 @@ PUBLISH_DASHBOARD_VIEWS = "UNION ALL".join(
             avg_value=AVERAGE_COST,
             recovered=RECOVERED,
         ),
-        _view("vw_division_performance", "division", recovered=RECOVERED, recovery_rate=RECOVERY_RATE),
+        _view(
+            "vw_division_performance", "division", recovered=RECOVERED, recovery_rate=RECOVERY_RATE
+        ),
     ]
 )
 

@@ -93,7 +93,9 @@ def create_summary_views(
             " FROM by_premises"
         ),
         "vw_yearly_trends": summary("occ_year", years.cover("occ_year"), total_thefts=THEFTS),
-        "vw_monthly_patterns": summary("occ_month", theft_count=THEFTS, avg_bike_value=AVERAGE_COST),
+        "vw_monthly_patterns": summary(
+            "occ_month", theft_count=THEFTS, avg_bike_value=AVERAGE_COST
+        ),
         "vw_bike_brands": summary(
             "bike_make",
             "bike_make NOT IN ('', 'UNKNOWN')",

@@ -60,7 +60,7 @@ def time_of_day(hour: str = "occ_hour") -> str:
 
 
 def time_period(hour: str = "occ_hour") -> str:
-    """The peak-hour report's part of the day, whose evening is an hour later than the dashboard's."""
+    """The peak-hour report's part of the day. Its evening is an hour later than the dashboard's."""
     spans = {
         "Morning (6am-12pm)": (6, 11),
         "Afternoon (12pm-6pm)": (12, 17),

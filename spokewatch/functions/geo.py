@@ -20,7 +20,7 @@ def grid_cell(cells_per_degree: int | str) -> dict[str, str]:
 
 
 def in_space(radius: float) -> dict[str, str]:
-    """``x``, ``y`` and ``z`` of a point on a globe, where poles and date line are nothing special."""
+    """``x``, ``y`` and ``z`` of a point on a globe, free of the seams at poles and date line."""
     return {
         "x": f"{radius} * cos(radians(latitude)) * cos(radians(longitude))",
         "y": f"{radius} * cos(radians(latitude)) * sin(radians(longitude))",

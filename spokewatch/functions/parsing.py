@@ -53,14 +53,15 @@ def real_number(text: str) -> str:
 
 
 def whole_number(text: str, kind: str) -> str:
-    """Read a decimal that is whole and fits the integer type ``kind``: ``7.0`` and ``7e0`` are 7."""
-    exact = f"try_cast({text} AS decimal(38, 18))"
+    """Read a decimal that is whole, such as ``7.0``, and fits the integer type ``kind``."""
+    exact = "try_cast(text AS decimal(38, 18))"
+    is_whole = f"text RLIKE '{_MODEST_DECIMAL}' AND try_cast(text AS double) % 1 = 0"
+    # The rare spellings are read in a lambda, for which Spark needn't generate any code.
+    unusual = f"text -> IF({is_whole} AND {exact} % 1 = 0, try_cast({exact} AS {kind}), NULL)"
     return f"""CASE
         WHEN {text} RLIKE '{_PLAINLY_WHOLE}'
             THEN try_cast(substring_index({text}, '.', 1) AS {kind})
-        WHEN {text} RLIKE '{_MODEST_DECIMAL}'
-                AND try_cast({text} AS double) % 1 = 0 AND {exact} % 1 = 0
-            THEN try_cast({exact} AS {kind})
+        ELSE get(transform(array({text}), {unusual}), 0)
         END"""
 
 

@@ -67,7 +67,8 @@ def cleaned(column: str) -> str:
     is_number = rf"regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
     if kind == "double":
         return f"CASE WHEN {is_number} AND isfinite({number}) THEN {number} END"
-    return f"CASE WHEN {is_number} AND {number} = floor({number}) THEN TRY_CAST({number} AS {kind}) END"
+    is_whole = f"{is_number} AND {number} = floor({number})"
+    return f"CASE WHEN {is_whole} THEN TRY_CAST({number} AS {kind}) END"
 
 
 def _date(text: str) -> str:

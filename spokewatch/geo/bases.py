@@ -15,7 +15,7 @@ from spokewatch.functions.measures import THEFTS
 from spokewatch.functions.sql import named
 from spokewatch.operators.joins import join_lookup
 from spokewatch.operators.merge import latest
-from spokewatch.sources.scratch import materialize
+from spokewatch.sources.scratch import checkpointed, materialize
 
 MAX_PASSES = 200
 
@@ -119,7 +119,7 @@ def _measure(sites: DataFrame, candidates: DataFrame) -> DataFrame:
 def _best(measured: DataFrame) -> DataFrame:
     """Each division's best candidate. A new one must win by more than rounding noise."""
     merit = "-distance * IF(is_new, 1 + 1e-13, 1)"
-    return materialize(latest(measured, ["division"], order=[merit, *_BASE]))
+    return checkpointed(latest(measured, ["division"], order=[merit, *_BASE]))
 
 
 def _next_candidates(best: DataFrame) -> DataFrame:

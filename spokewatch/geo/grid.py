@@ -18,7 +18,7 @@ from spokewatch.sources.scratch import materialize
 
 
 def map_grid(thefts: DataFrame, zoom_levels: Sequence[int] = (10, 100, 1000)) -> DataFrame:
-    """Thefts, recoveries and their mean position per occupied cell, at each cells-per-degree level."""
+    """Thefts, recoveries and mean position per occupied cell. Levels are cells per degree."""
     return (
         thefts.where(VALID_POINT)
         .withColumn("cells_per_degree", F.explode(F.lit(list(zoom_levels))))

@@ -171,7 +171,7 @@ def _subdivide(
     nearest = f"sqrt({_squared_length('greatest(min_{0} - {0}, {0} - max_{0}, 0)')})"
     farthest = f"sqrt({_squared_length('greatest(max_{0} - {0}, {0} - min_{0})')})"
     is_enclosed = f"{nearest} > 0 AND {farthest} < {chord - _MARGIN_M}D"
-    visits = seekers.join(materialize(boxes), ["bucket", "theft_day"])
+    visits = join_lookup(seekers, boxes, ["bucket", "theft_day"])
     enclosed = visits.where(is_enclosed).selectExpr(*_PLACE_DAY, "0L", "0L", "earlier")
     opened = visits.where(f"{nearest} <= {chord + _MARGIN_M}D AND NOT ({is_enclosed})")
     return (

@@ -73,7 +73,9 @@ def settle(sites: DataFrame, centres: Sequence[Position], tolerance: float) -> l
     raise RuntimeError(f"the zones did not settle within {MAX_PASSES} passes")
 
 
-def _fit(sites: DataFrame, positions: int, zones: int, tolerance: float, seed: int) -> list[Position]:
+def _fit(
+    sites: DataFrame, positions: int, zones: int, tolerance: float, seed: int
+) -> list[Position]:
     points = in_fixed_order(sites, ["latitude", "longitude"], positions).select(
         array_to_vector(F.array("latitude", "longitude")).alias("features"), "thefts"
     )

@@ -54,7 +54,7 @@ def spelling_groups(thefts: DataFrame, min_length: int = 5) -> DataFrame:
         .selectExpr(
             "node",
             "gap",
-            "explode(array_distinct(array(make, left(make, gap) || substr(make, gap + 2)))) AS rest",
+            "explode(array(make, left(make, gap) || substr(make, gap + 2))) AS rest",
         )
         .select("node", "gap", *named(rest=digest("rest")))
     )
@@ -78,7 +78,7 @@ def _makes(thefts: DataFrame) -> DataFrame:
 
 
 def _follow(rules: DataFrame) -> DataFrame:
-    """For each rule's ``make``, the ``target`` reached after ``hops``, and whether it ``ended`` there.
+    """Each rule's ``make``, the ``target`` after ``hops``, and whether the chain ``ended`` there.
 
     This is pointer jumping: a chain is extended by the whole chain that starts at its target, so
     the number of passes grows with the logarithm of the longest chain.

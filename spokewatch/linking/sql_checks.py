@@ -45,7 +45,7 @@ WITH RECURSIVE reports AS (
     SELECT DISTINCT event_unique_id AS node, latitude, longitude, bike_make, bike_model,
         bike_colour, occ_date::DATE AS day
     FROM thefts
-    WHERE {VALID_POINT} AND node <> '' AND bike_make <> '' AND bike_model <> '' AND bike_colour <> ''
+    WHERE {VALID_POINT} AND '' NOT IN (node, bike_make, bike_model, bike_colour)
 ), links AS MATERIALIZED (
     SELECT l.node AS a, r.node AS b
     FROM reports l JOIN reports r USING (latitude, longitude, bike_make, bike_model, bike_colour)

@@ -66,7 +66,7 @@ def forecast_monthly_thefts(thefts: DataFrame, year: int = STUDY_YEARS.last) ->
 def forecast_city(history: np.ndarray) -> np.ndarray:
     """The next twelve months of a city from its counts by year and month, oldest year first.
 
-    The last year's total is carried on by a damped linear trend, and spread like all years together.
+    The last year's total is carried on by a damped trend, and spread like all years together.
     """
     totals = np.trim_zeros(history.sum(axis=1)[-TREND_YEARS:], "f")
     if not totals.size:

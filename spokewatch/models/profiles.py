@@ -112,7 +112,7 @@ def _placed(kinds: DataFrame, values: list[tuple[str, str]], coordinates: np.nda
 
 
 def _place_in(values: list[tuple[str, str]], trait: str) -> Column:
-    """The place of a row's value of ``trait`` among the sorted ``values``, from 1; 0 if it is rare."""
+    """The place of a row's ``trait`` among the sorted ``values``, from 1; 0 if it is rare."""
     own = F.lit([value for name, value in values if name == trait]).cast("array<string>")
     place = F.array_position(own, F.col(trait)).cast("int")
     return F.when(place > 0, place + sum(name < trait for name, _ in values)).otherwise(0)
@@ -136,7 +136,8 @@ def _describe(members: DataFrame, total: int) -> DataFrame:
         "format_string('%s %s (%.0f%%, city %.0f%%)',"
         " replace(trait, '_', ' '), value, 100 * share, 100 * city_share)"
     )
-    remarks = f"sort_array(collect_list(IF(standing <= 3, struct(standing, {remark} AS text), NULL)))"
+    notable = f"IF(standing <= 3, struct(standing, {remark} AS text), NULL)"
+    remarks = f"sort_array(collect_list({notable}))"
     # Every trait covers all of a profile's thefts, so any one of them gives its totals.
     totals = {name: f"{sql} FILTER (WHERE trait = 'season')" for name, sql in _SUMS.items()}
     typical = {

@@ -14,7 +14,9 @@ from spokewatch.models.training import Traits
 # A theft whose outcome is known one way or the other.
 DECIDED = "status IN ('STOLEN', 'RECOVERED')"
 
-# Cost and delay count by their logarithms, in coarse steps. Costs are clipped to a plausible range.
+_PLAUSIBLE_COST = "least(greatest(bike_cost, 100), 8000)"
+
+# Cost and delay count by their logarithms, in coarse steps so that thefts fall into few groups.
 _TRAITS = Traits(
     {
         "offence": "primary_offence",
@@ -22,7 +24,7 @@ _TRAITS = Traits(
         "premises": "premises",
         "time_of_day": time_of_day(),
         "type": "bike_type",
-        "cost": "IF(bike_cost > 0, rint(2 * log2(least(greatest(bike_cost, 100), 8000) / 600)) / 4, 0)",
+        "cost": f"IF(bike_cost > 0, rint(2 * log2({_PLAUSIBLE_COST} / 600)) / 4, 0)",
         "delay": "rint(log2(1 + greatest(datediff(report_date, occ_date), 0))) / 4",
     },
     width=2**14,
@@ -50,6 +52,6 @@ def train_recovery_model(thefts: DataFrame, path: str) -> None:
 
 
 def score_recovery(thefts: DataFrame, path: str) -> DataFrame:
-    """``thefts`` with the ``recovery_chance`` that the model at ``path`` gives, whatever the status."""
+    """``thefts`` with the ``recovery_chance`` that the model at ``path`` gives each of them."""
     chance = vector_to_array("probability")[1].alias("recovery_chance")
     return PipelineModel.load(path).transform(thefts).select(*thefts.columns, chance)

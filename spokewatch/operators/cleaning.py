@@ -47,7 +47,7 @@ def usable_records(raw: DataFrame) -> DataFrame:
 
 
 def clean(raw: DataFrame) -> DataFrame:
-    """The distinct usable records. Versions of one record number that differ in anything all stay."""
+    """The distinct usable records. Versions of one record number that differ at all stay."""
     return usable_records(raw).distinct()
 
 

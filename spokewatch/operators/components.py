@@ -52,7 +52,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = _finish(edges)
     for merged in reversed(merges):
         labelled = join_lookup(merged, labels.toDF("target", "component"), ["target"], "left")
-        labels = materialize(labelled.selectExpr("node", "coalesce(component, target) AS component"))
+        component = named(component="coalesce(component, target)")
+        labels = materialize(labelled.select("node", *component))
     return labels
 
 

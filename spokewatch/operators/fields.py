@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from spokewatch.functions.sql import identifier, one_of
+from spokewatch.functions.sql import identifier, literal, one_of
 from spokewatch.functions.text import column_name
 from spokewatch.operators.projection import select_wide
 from spokewatch.schema import EXPORT_COLUMNS
@@ -20,7 +20,8 @@ def name_index(names: str) -> str:
     case, aren't normalized; and the order is reversed, so that a search meets the last one first.
     """
     plain = one_of("name", [*EXPORT_COLUMNS, *map(str.upper, EXPORT_COLUMNS)])
-    return f"reverse(transform({names}, name -> xxhash64(IF({plain}, name, {column_name('name')}))))"
+    hashed = f"xxhash64(IF({plain}, name, {column_name('name')}))"
+    return f"reverse(transform({names}, name -> {hashed}))"
 
 
 def pick_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,7 +32,7 @@ def pick_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def from_end(spelling: str) -> str:
         # Position 0 means absent, and wraps around to far beyond the first field.
-        return f"pmod(array_position(names, xxhash64('{spelling}')) - 1, {2**30})"
+        return f"pmod(array_position(names, xxhash64({literal(spelling)})) - 1, {2**30})"
 
     def field(column: str) -> str:
         last = f"least({from_end(column)}, {from_end(column.upper())})"

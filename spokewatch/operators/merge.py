@@ -1,4 +1,4 @@
-"""Combine new rows with stored ones. Both operations aggregate, so hot keys shrink on the map side."""
+"""Combine new rows with stored ones. Both ways aggregate, so hot keys shrink before the shuffle."""
 
 from __future__ import annotations
 

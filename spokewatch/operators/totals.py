@@ -7,7 +7,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-from spokewatch.functions.measures import AVERAGE_COST, RECOVERED, STILL_STOLEN, THEFTS, percent, ratio
+from spokewatch.functions.measures import (
+    AVERAGE_COST,
+    RECOVERED,
+    STILL_STOLEN,
+    THEFTS,
+    percent,
+    ratio,
+)
 from spokewatch.functions.sql import named
 from spokewatch.sources.scratch import materialize
 

@@ -44,7 +44,7 @@ def archive_runs(staged: DataFrame, path: str) -> int:
 def read_archive(
     spark: SparkSession, path: str, schema: StructType | str = ARCHIVE_SCHEMA
 ) -> DataFrame:
-    """All archived records with their ``run_id``. A file that doesn't fit the schema is an error."""
+    """All archived records with their ``run_id``. A file that doesn't fit is an error."""
     return CSV.reader(spark, schema).load(path).select("run_id", *RECORD_COLUMNS)
 
 

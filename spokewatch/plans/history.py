@@ -9,7 +9,7 @@ from spokewatch.functions.measures import RECOVERED, THEFTS, percent
 from spokewatch.functions.sql import named
 from spokewatch.operators.joins import join_lookup
 from spokewatch.operators.merge import latest
-from spokewatch.sources.scratch import materialize
+from spokewatch.sources.scratch import checkpointed
 from spokewatch.sources.table import KeyedTable, Table
 
 _BY_RUN = "OVER (PARTITION BY _id ORDER BY run_id)"
@@ -70,41 +70,33 @@ def division_figures_by_run(thefts: DataFrame, staged: DataFrame) -> DataFrame:
         .agg(*named(thefts=THEFTS, recovered=RECOVERED))
     )
     # Stored rows enter under a null run, which sorts before all others.
-    moves = "stack(2, enters, 1, leaves, IF(leaves IS NULL, 0, -1)) AS (since, sign)"
-    by_run = "OVER (PARTITION BY division ORDER BY since)"
-    levels = (
-        stays.selectExpr("division", "thefts", "recovered", moves)
-        .groupBy("division", "since")
-        .agg(*named(thefts="sum(sign * thefts)", recovered="sum(sign * recovered)"))
-        .select(
-            "division",
-            "since",
-            *named(
-                until=f"lead(since) {by_run}",
-                total_thefts=f"sum(thefts) {by_run}",
-                recovered=f"sum(recovered) {by_run}",
-            ),
-        )
+    moves = checkpointed(stays).selectExpr(
+        "division",
+        "thefts",
+        "recovered",
+        "stack(2, enters, 1, leaves, IF(leaves IS NULL, 0, -1)) AS (run_id, sign)",
     )
-    # A division's figures also hold for the following runs that don't touch it.
-    runs = staged.selectExpr("collect_set(run_id)").scalar()
-    holds = "coalesce(run >= since, true) AND coalesce(run < until, true)"
+    # A division also has figures after the runs that don't touch it.
+    runs = staged.select("run_id").distinct().selectExpr("collect_list(run_id)").scalar()
+    idle = moves.select("division").distinct().withColumn("runs", runs)
+    so_far = "OVER (PARTITION BY division ORDER BY run_id)"
     return (
-        levels.where("total_thefts > 0")
-        .withColumn("runs", runs)
-        .selectExpr(
-            f"explode(filter(runs, run -> {holds})) AS run_id",
+        moves.union(idle.selectExpr("division", "0L", "0L", "explode(runs)", "0"))
+        .groupBy("run_id", "division")
+        .agg(*named(thefts="sum(sign * thefts)", found="sum(sign * recovered)"))
+        .select(
+            "run_id",
             "division",
-            "total_thefts",
-            "recovered",
-            f"{percent('recovered', 'total_thefts')} AS recovery_rate",
+            *named(total_thefts=f"sum(thefts) {so_far}", recovered=f"sum(found) {so_far}"),
         )
+        .where("run_id IS NOT NULL AND total_thefts > 0")
+        .select("*", *named(recovery_rate=percent("recovered", "total_thefts")))
     )
 
 
 def refresh_division_view(thefts: DataFrame, staged: DataFrame, view: Table) -> DataFrame:
     """Store the figures after the latest run as ``view``, and return those after every run."""
-    figures = materialize(division_figures_by_run(thefts, staged))
+    figures = checkpointed(division_figures_by_run(thefts, staged))
     (last_run,) = staged.selectExpr("max(run_id)").first()
     if last_run is not None:
         view.replace(figures.where(F.col("run_id") == last_run).drop("run_id"))

@@ -34,7 +34,8 @@ def date_field_mismatches(thefts: DataFrame) -> DataFrame:
     ]
     findings = ", ".join(
         f"IF({check.fails}, struct('{check.column}' AS column_name,"
-        f" string({check.stored}) AS stored_value, string({check.expected}) AS expected_value), NULL)"
+        f" string({check.stored}) AS stored_value,"
+        f" string({check.expected}) AS expected_value), NULL)"
         for check in checks
     )
     return (

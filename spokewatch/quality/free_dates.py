@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewatch.functions.parsing import timestamp
-from spokewatch.functions.sql import named
+from spokewatch.functions.sql import identifier, named
 from spokewatch.functions.text import strip
 from spokewatch.operators.cleaning import normalize_columns
 from spokewatch.operators.joins import join_lookup
@@ -31,15 +32,34 @@ def read_free_form_dates(raw: DataFrame) -> DataFrame:
     Standard spellings are read in Spark. Python sees each other spelling once, however many
     records have it.
     """
-    rows = normalize_columns(raw).select(
-        "_id",
-        *named(**{f"{name}_text": name for name in DATE_COLUMNS}),
-        *named(**{f"{name}_spelling": strip(name) for name in DATE_COLUMNS}),
-    )
-    standard = {name: timestamp(f"{name}_spelling") for name in DATE_COLUMNS}
-    rows = evaluated_once(rows.select("*", *named(**standard)))
+    rows = _with_readings(normalize_columns(raw).select("_id", *DATE_COLUMNS), DATE_COLUMNS)
+    parts = ("{0} AS {0}_text", "{0}_value AS {0}", "{0}_reading")
+    return rows.selectExpr("_id", *(part.format(name) for name in DATE_COLUMNS for part in parts))
+
+
+def standardize_dates(raw: DataFrame) -> DataFrame:
+    """Respell the free-form dates of raw records, so that cleaning can read them.
+
+    Dates that name only a month or year are left alone, since reports would take a made-up day for
+    a real one.
+    """
+    raw = normalize_columns(raw)
+    dates = [name for name in DATE_COLUMNS if name in raw.columns]
+    if not dates:
+        return raw
+    columns = {name: identifier(name) for name in raw.columns}
+    for name in dates:
+        columns[name] = f"IF({name}_reading = 'free_form', left(string({name}_value), 19), {name})"
+    return _with_readings(raw, dates).select(*named(**columns))
+
+
+def _with_readings(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """Add ``<name>_value`` and ``<name>_reading`` for each of the text columns ``dates``."""
+    spellings = {f"{name}_spelling": strip(name) for name in dates}
+    standard = {f"{name}_standard": timestamp(f"{name}_spelling") for name in dates}
+    rows = evaluated_once(rows.select("*", *named(**spellings)).select("*", *named(**standard)))
 
-    leftovers = ", ".join(f"IF({name} IS NULL, {name}_spelling, NULL)" for name in DATE_COLUMNS)
+    leftovers = ", ".join(f"IF({name}_standard IS NULL, {name}_spelling, NULL)" for name in dates)
     readings = checkpointed(
         rows.selectExpr(f"explode(array({leftovers})) AS spelling")
         .where("spelling <> ''")
@@ -47,17 +67,16 @@ def read_free_form_dates(raw: DataFrame) -> DataFrame:
         .select("spelling", _read_leniently(F.col("spelling")).alias("lenient"))
         .select("spelling", "lenient.*")
     )
-    for name in DATE_COLUMNS:
-        spelling, value, reading = f"{name}_spelling", f"{name}_lenient", f"{name}_reading"
-        rows = join_lookup(rows, readings.toDF(spelling, value, reading), [spelling], "left")
-        rows = rows.withColumns(
-            {
-                name: F.expr(f"coalesce({name}, CAST({value} AS timestamp_ntz))"),
-                reading: F.expr(f"IF({name} IS NULL, coalesce({reading}, 'missing'), 'standard')"),
-            }
-        )
-    parts = [f"{name}{part}" for name in DATE_COLUMNS for part in ("_text", "", "_reading")]
-    return rows.select("_id", *parts)
+    for name in dates:
+        lookup = readings.toDF(f"{name}_spelling", f"{name}_lenient", f"{name}_kind")
+        otherwise = f"coalesce({name}_kind, 'missing')"
+        outcome = {
+            f"{name}_value": f"coalesce({name}_standard, CAST({name}_lenient AS timestamp_ntz))",
+            f"{name}_reading": f"IF({name}_standard IS NULL, {otherwise}, 'standard')",
+        }
+        rows = join_lookup(rows, lookup, [f"{name}_spelling"], "left")
+        rows = rows.select("*", *named(**outcome))
+    return rows
 
 
 def _read_leniently(spelling: Column) -> Column:

@@ -1,15 +1,15 @@
-"""What cleaning drops or blanks in raw records, and what could be saved."""
+"""What cleaning drops or blanks in raw records."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from spokewatch.functions.measures import percent
-from spokewatch.functions.parsing import json_object, real_number, typed
-from spokewatch.functions.sql import first_label, identifier, literal, named
+from spokewatch.functions.parsing import typed
+from spokewatch.functions.sql import identifier, named
 from spokewatch.functions.text import strip
 from spokewatch.operators.cleaning import normalize_columns, read_values, usable
-from spokewatch.operators.projection import evaluated_once, select_wide
+from spokewatch.operators.projection import select_wide
 from spokewatch.schema import RECORD_TYPES, REQUIRED_COLUMNS
 from spokewatch.sources.scratch import materialize
 
@@ -70,7 +70,8 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     parsed = [name for name in raw.columns if RECORD_TYPES.get(name, "string") != "string"]
     stripped = select_wide(raw.fillna(""), {name: strip(name) for name in parsed})
     # Readable values become null and so gather in one group, which counts toward the shares.
-    unread = {name: f"IF({typed(name, RECORD_TYPES[name])} IS NULL, {name}, NULL)" for name in parsed}
+    values = {name: typed(name, RECORD_TYPES[name]) for name in parsed}
+    unread = {name: f"IF({value} IS NULL, {name}, NULL)" for name, value in values.items()}
     spellings = materialize(
         select_wide(stripped, unread)
         .unpivot([], None, "column_name", "raw_value")
@@ -85,37 +86,3 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
         .join(totals.hint("broadcast"), "column_name")
         .select(*spellings.columns, *named(percentage=percent("occurrences", "total")))
     )
-
-
-def geometry_mismatches(raw: DataFrame, tolerance: float = 0.00001) -> DataFrame:
-    """Records whose coordinates are missing, swapped or elsewhere, going by their GeoJSON."""
-    raw = normalize_columns(raw)
-    shape = json_object("geometry", "struct<type: string, coordinates: variant>")
-    # Written out again as compact JSON, a position shows plainly whether it starts with numbers.
-    positions = """CASE shape.type
-        WHEN 'Point' THEN '[' || to_json(shape.coordinates)
-        WHEN 'MultiPoint' THEN to_json(shape.coordinates) END"""
-    first = literal(r"^\[\[(-?[0-9][0-9.eE+-]*),(-?[0-9][0-9.eE+-]*)[,\]]")
-
-    def coordinate(place: int) -> str:
-        return f"try_cast(regexp_extract(positions, {first}, {place}) AS double)"
-
-    def at(longitude: str, latitude: str) -> str:
-        gaps = f"abs({longitude} - geo_long)", f"abs({latitude} - geo_lat)"
-        return " AND ".join(f"{gap} <= {tolerance:e}" for gap in gaps)
-
-    stated = ("long_wgs84", "lat_wgs84")
-    located = (
-        raw.select("_id", *named(shape=shape, **{name: strip(name) for name in stated}))
-        .select("_id", *named(positions=positions, **{name: real_number(name) for name in stated}))
-        .transform(evaluated_once)
-        .where(f"positions RLIKE {first}")
-        .select("_id", *stated, *named(geo_long=coordinate(1), geo_lat=coordinate(2)))
-    )
-    verdicts = {
-        "restorable": "long_wgs84 IS NULL OR lat_wgs84 IS NULL",
-        "swapped": at("lat_wgs84", "long_wgs84"),
-    }
-    return located.where(f"({at('long_wgs84', 'lat_wgs84')}) IS NOT TRUE").select(
-        "*", *named(verdict=first_label(verdicts, "different"))
-    )

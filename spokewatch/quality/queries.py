@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewatch.operators.cleaning import clean, missing_values
-from spokewatch.quality import consistency, feeds, free_dates, losses
+from spokewatch.quality import consistency, feeds, free_dates, geometry, losses, repair
 from spokewatch.schema import REQUIRED_COLUMNS
 from spokewatch.sources.dataset import read_export_rows, read_table, read_thefts
 from spokewatch.sources.scratch import scratch_path
@@ -41,6 +41,11 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("_id", "event_unique_id", *REQUIRED_COLUMNS, *verdict)
 
 
+def repair_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropped records whose date or position can be restored from their other fields."""
+    return repair.repair_records(losses.rejected_records(read_export_rows(spark, data_dir)))
+
+
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of dates and numbers that cleaning reads as null."""
     return losses.unreadable_values(read_export_rows(spark, data_dir))
@@ -58,7 +63,7 @@ def date_field_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geometry_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records whose coordinates disagree with their GeoJSON."""
-    return losses.geometry_mismatches(read_export_rows(spark, data_dir))
+    return geometry.geometry_mismatches(read_export_rows(spark, data_dir))
 
 
 def reconcile_export_with_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,29 +98,51 @@ DATE_FIELD_MISMATCHES = "UNION ALL".join(
     ]
 )
 
-GEOMETRY_MISMATCHES = f"""
-WITH shapes AS MATERIALIZED (
-    SELECT _id, {cleaned("long_wgs84")} AS x, {cleaned("lat_wgs84")} AS y,
+_LOCATED = f"""shapes AS MATERIALIZED (
+    SELECT _id AS raw_id, {", ".join(f"{cleaned(name)} AS {name}" for name in RECORD_TYPES)},
         CASE WHEN json_valid(geometry) THEN CASE json_extract_string(geometry, '$.type')
             WHEN 'Point' THEN json_extract(geometry, '$.coordinates')
             WHEN 'MultiPoint' THEN json_extract(geometry, '$.coordinates[0]') END END AS place
     FROM export_rows
-), points AS (
-    SELECT *, TRY_CAST(place ->> '$[0]' AS DOUBLE) AS gx, TRY_CAST(place ->> '$[1]' AS DOUBLE) AS gy
+), located AS (
+    SELECT *, long_wgs84 AS x, lat_wgs84 AS y,
+        json_type(place, '$[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            AND json_type(place, '$[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT') AS has_point,
+        if(has_point, TRY_CAST(place ->> '$[0]' AS DOUBLE), NULL) AS gx,
+        if(has_point, TRY_CAST(place ->> '$[1]' AS DOUBLE), NULL) AS gy
     FROM shapes
-    WHERE json_type(place, '$[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-        AND json_type(place, '$[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-)
-SELECT _id, x AS long_wgs84, y AS lat_wgs84, gx AS geo_long, gy AS geo_lat, CASE
+)"""
+
+GEOMETRY_MISMATCHES = f"""
+WITH {_LOCATED}
+SELECT raw_id AS _id, long_wgs84, lat_wgs84, gx AS geo_long, gy AS geo_lat, CASE
     WHEN x IS NULL OR y IS NULL THEN 'restorable'
     WHEN abs(x - gx) <= 1e-5 AND abs(y - gy) <= 1e-5 THEN NULL
     WHEN abs(x - gy) <= 1e-5 AND abs(y - gx) <= 1e-5 THEN 'swapped'
     ELSE 'different' END AS verdict
-FROM points WHERE verdict IS NOT NULL
+FROM located WHERE has_point AND verdict IS NOT NULL
+"""
+
+REPAIR_REJECTED_RECORDS = f"""
+WITH {_LOCATED}, rejected AS (
+    SELECT *, try_strptime(occ_year || ' ' || occ_doy, '%Y %j') AS day,
+        occ_date IS NULL AS date_repaired, x IS NULL OR y IS NULL AS position_repaired
+    FROM located WHERE NOT {USABLE}
+), repaired AS (
+    SELECT * REPLACE (
+        coalesce(occ_date, day) AS occ_date, coalesce(x, gx) AS long_wgs84,
+        coalesce(y, gy) AS lat_wgs84
+    )
+    FROM rejected
+    WHERE (NOT date_repaired OR upper(monthname(day)) = occ_month AND day(day) = occ_day)
+        AND (NOT position_repaired OR greatest(abs(x - gx), abs(y - gy), 0) <= 1e-5)
+)
+SELECT DISTINCT {", ".join(RECORD_TYPES)}, date_repaired, position_repaired
+FROM repaired WHERE {USABLE}
 """
 
 _STORIES = """_id, count(*) AS n,
-    list_sort(list(DISTINCT to_json([occ_date::DATE::VARCHAR, division, status])::VARCHAR)) AS story"""
+    list_sort(list(DISTINCT [occ_date::DATE::VARCHAR, division, status])) AS story"""
 
 RECONCILE_EXPORT_WITH_TABLE = f"""
 WITH exported AS (SELECT {_STORIES} FROM {TYPED_EXPORT_ROWS} WHERE {USABLE} GROUP BY 1),

@@ -1,4 +1,4 @@
-"""Reports over the reporting table: when and where bikes are stolen, which ones, and who finds them.
+"""Reports over the reporting table: when, where and which bikes are stolen, and who finds them.
 
 Every report takes the table as a DataFrame. Rows count as they are stored, repeats included, and
 text compares exactly unless a report says otherwise. Ties at the cut of a top list go to the

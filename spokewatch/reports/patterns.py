@@ -1,7 +1,7 @@
 """Combinations of traits that are common among thefts.
 
 This is the Apriori method in three passes: frequent values, frequent pairs of them, and then only
-those larger combinations whose pairs are all frequent. At most ``1 / min_share`` values of a column,
+larger combinations whose pairs are all frequent. At most ``1 / min_share`` values of a column,
 or of a pair of columns, can be frequent, which bounds what is collected between the passes.
 
 A theft's frequent values are packed into one integer, a field of bits per trait. A combination is
@@ -45,7 +45,7 @@ def frequent_theft_patterns(
     frequent = _frequent_values(thefts, needed)
 
     packed = sum(
-        F.shiftleft(F.coalesce(F.array_position(_texts(values), F.col(trait)), F.lit(0)), _shift(trait))
+        F.shiftleft(F.zeroifnull(F.array_position(_texts(values), F.col(trait))), _shift(trait))
         for trait, values in frequent.items()
     )
     profiles = materialize(
@@ -84,7 +84,7 @@ def _frequent_values(thefts: DataFrame, needed: int) -> dict[str, dict[str, int]
         .collect()
     )
     rows.sort(key=lambda row: (-row.thefts, row.value))
-    return {trait: {row.value: row.thefts for row in rows if row.trait == trait} for trait in TRAITS}
+    return {name: {row.value: row.thefts for row in rows if row.trait == name} for name in TRAITS}
 
 
 def _frequent_pairs(profiles: DataFrame, needed: int) -> list[int]:

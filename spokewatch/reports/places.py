@@ -68,7 +68,13 @@ def recovery_factors(thefts: DataFrame, more_than: int = 50, limit: int = 20) ->
     return (
         thefts.where(all_present(keys))
         .groupBy(*keys)
-        .agg(*named(total_thefts=measure.thefts, recovered=measure.recovered, recovery_rate=measure.recovery_rate))
+        .agg(
+            *named(
+                total_thefts=measure.thefts,
+                recovered=measure.recovered,
+                recovery_rate=measure.recovery_rate,
+            )
+        )
         .where(F.col("total_thefts") > more_than)
         .orderBy(F.desc("recovery_rate"), *keys)
         .limit(limit)

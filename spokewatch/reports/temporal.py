@@ -84,7 +84,9 @@ def report_delays(thefts: DataFrame) -> DataFrame:
     histogram = thefts.where("premises IS NOT NULL").groupBy("premises", *keys).count()
     timely = "sum(IF(delay >= 0, count, 0))"
     group = "PARTITION BY premises, theft_year"
-    running = named(through=f"{timely} OVER ({group} ORDER BY delay)", total=f"{timely} OVER ({group})")
+    running = named(
+        through=f"{timely} OVER ({group} ORDER BY delay)", total=f"{timely} OVER ({group})"
+    )
 
     def percentile(share: int) -> str:
         return f"min(delay) FILTER (WHERE delay >= 0 AND through * 100 >= total * {share})"

@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from spokewatch.functions.sql import identifier
+
 # The columns of a cleaned record, in the publisher's order, with the type each is read as.
 RECORD_TYPES = {
     "_id": "bigint",
@@ -76,7 +78,7 @@ class SchemaError(ValueError):
 
 def ddl(types: Mapping[str, str]) -> str:
     """The schema string for columns given as a mapping from name to type."""
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return ", ".join(f"{identifier(name)} {kind}" for name, kind in types.items())
 
 
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:

@@ -14,6 +14,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column costs more than running a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets streams and repeated jobs reuse generated code instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark removes its own checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

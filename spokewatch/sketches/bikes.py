@@ -37,7 +37,7 @@ def cost_percentiles(
 
 
 def frequent_models(thefts: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """The pairs of make and model that account for at least ``min_share`` of the thefts naming both.
+    """The pairs of make and model with at least ``min_share`` of the thefts that name both.
 
     Each task keeps a frequent-items sketch of fixed size, so the long tail of free text is never
     shuffled. Counts are never too low, and too high by less than half of ``min_share``.

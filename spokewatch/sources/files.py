@@ -76,6 +76,12 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def delete_on_exit(spark: SparkSession, location: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    system, path = _locate(spark, location)
+    system.deleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

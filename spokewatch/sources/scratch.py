@@ -22,15 +22,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and continue from a written copy.
 
     This cuts the lineage of iterative jobs, survives the loss of executors, and gives the
-    optimizer a true size and a columnar source for whatever follows.
+    optimizer a true size and a columnar source for whatever follows. The copy lasts as long as the
+    application.
     """
     path = scratch_path(frame.sparkSession, "step")
     frame.write.parquet(path)
+    files.delete_on_exit(frame.sparkSession, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize` and cheaper to write, but of a size that the optimizer must guess."""
+    """Like :func:`materialize` and cheaper to write, but the optimizer must guess its size."""
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_folder(frame.sparkSession))

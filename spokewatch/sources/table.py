@@ -93,8 +93,10 @@ class Table:
         return [old.path for old in self._attempts() if old.number < newest and old not in live]
 
     def _attempts(self) -> list[Commit]:
-        pattern = files.join(files.escape_glob(self.path), "commit=*")
-        return [Commit.at(folder) for folder in files.matching(self.spark, pattern)]
+        entries = files.matching(self.spark, files.join(files.escape_glob(self.path), "[!_.]*"))
+        if not all(map(_FOLDER.search, entries)):
+            raise ValueError(f"{self.path} holds other files, which a table there would hide")
+        return [Commit.at(folder) for folder in entries]
 
     def _commits(self) -> list[Commit]:
         pattern = files.join(files.escape_glob(self.path), "commit=*", _FINISHED)

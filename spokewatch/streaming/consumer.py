@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewatch.operators.cleaning import count_missing, usable
-from spokewatch.schema import RECORD_COLUMNS, RECORD_TYPES, ddl
+from spokewatch.functions.sql import identifier
+from spokewatch.functions.text import normalize_name
+from spokewatch.operators.cleaning import count_missing, read_values, usable
+from spokewatch.quality.free_dates import standardize_dates
+from spokewatch.schema import EXPORT_COLUMNS, RECORD_TYPES, ddl
 from spokewatch.sources.formats import CSV
-from spokewatch.sources.messages import decode
-from spokewatch.sources.scratch import cached
+from spokewatch.sources.messages import decode_text
+from spokewatch.sources.scratch import cached, materialize
 from spokewatch.sources.table import Table
 from spokewatch.sources.topic import LOG_SCHEMA, Topic
 from spokewatch.streaming.job import StreamJob
@@ -40,6 +44,9 @@ class CleaningConsumer(StreamJob):
     Repeats are recognized against the table itself, so that also holds for a new group. Besides
     ``records`` the job writes a CSV copy, to ``csv_output`` if given, and keeps the payloads that
     aren't JSON objects in ``unreadable``.
+
+    ``extra_columns`` names further message keys to keep, as untouched text; give the same ones on
+    every run. ``free_form_dates`` reads human dates as well as the standard spellings.
     """
 
     def __init__(
@@ -47,12 +54,18 @@ class CleaningConsumer(StreamJob):
         spark: SparkSession,
         output: str,
         group: str = DEFAULT_GROUP,
+        *,
         csv_output: str | None = None,
+        extra_columns: Sequence[str] = (),
+        free_form_dates: bool = False,
     ) -> None:
         super().__init__(spark, output)
         self.group = group
         self.checkpoint = self.path(f"checkpoint-{quote(group, safe='')}")
-        schema = ddl(RECORD_TYPES)
+        extras = (name for name in map(normalize_name, extra_columns) if name not in EXPORT_COLUMNS)
+        self._types = RECORD_TYPES | dict.fromkeys(extras, "string")
+        self._free_form_dates = free_form_dates
+        schema = ddl(self._types)
         self.records = Table(spark, self.path("records"), schema)
         self.csv_copy = Table(spark, csv_output or self.path("csv"), schema, file_format=CSV)
         self.unreadable = Table(spark, self.path("unreadable"), LOG_SCHEMA)
@@ -67,13 +80,17 @@ class CleaningConsumer(StreamJob):
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         """Parse the batch once, and send each message to the table that it belongs in."""
-        with cached(decode(batch)) as decoded:
+        texts = decode_text(batch, list(self._types))
+        if self._free_form_dates:
+            texts = standardize_dates(materialize(texts))
+        with cached(read_values(texts)) as decoded:
             counts = "count(*)", "count_if(NOT readable)", f"count_if({usable(decoded)})"
             consumed, unreadable, cleaned = decoded.selectExpr(*counts).first()
             if unreadable:
                 self.unreadable.append_new(decoded.where("NOT readable").select(batch.columns), tag)
             if cleaned:
-                self._store(decoded.where(usable(decoded)).select(*RECORD_COLUMNS), tag)
+                records = decoded.where(usable(decoded)).select(*map(identifier, self._types))
+                self._store(records, tag)
         self._report.consumed += consumed
         self._report.unreadable += unreadable
         self._report.cleaned += cleaned

@@ -101,7 +101,7 @@ class AggregatingJob(TopicJob):
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         """Store the changed groups."""
         if self.table.has_write(tag):
-            # The state store advances only when the batch is computed, even if it is stored already.
+            # The state store advances only when the batch is computed, stored already or not.
             batch.write.format("noop").mode("append").save()
         self.store(batch, tag)
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, run to the end of a data folder's topic or exports from a fresh checkpoint."""
+"""The streaming jobs, run from a fresh checkpoint to the end of a data folder's input."""
 
 from __future__ import annotations
 

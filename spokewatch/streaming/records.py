@@ -151,7 +151,7 @@ class StatusChanges(TopicJob):
 
 
 class RecoveryAlerts(TopicJob):
-    """Raises one alert per bike that the topic reports as recovered and ``thefts`` as still stolen."""
+    """Raises one alert per bike that the topic calls recovered and ``thefts`` still stolen."""
 
     def __init__(self, thefts: DataFrame, output: str) -> None:
         super().__init__(thefts.sparkSession, output)
@@ -172,7 +172,8 @@ class RecoveryAlerts(TopicJob):
             stolen_on="date(min(occ_date))",
             stored_value="double(max(bike_cost))",
         )
-        raised = self.alerts.lookup(reported.select("_id")).selectExpr("_id", "notified_at AS known")
+        raised = self.alerts.lookup(reported.select("_id"))
+        raised = raised.selectExpr("_id", "notified_at AS known")
         self.alerts.upsert(
             join_lookup(self.thefts, reported, ["_id"])
             .groupBy("_id", "notified_at")

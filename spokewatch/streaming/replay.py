@@ -40,13 +40,16 @@ class ReplayFilter(TopicJob):
         with cached(payloads):
             fresh = payloads.select("digest", "payload")
             if self.passed.exists():
-                seen = join_lookup(self.passed.read(), fresh.select("digest"), ["digest"], "left_semi")
+                arriving = fresh.select("digest")
+                seen = join_lookup(self.passed.read(), arriving, ["digest"], "left_semi")
                 fresh = join_lookup(fresh, seen.select("digest"), ["digest"], "left_anti")
             self.passed.append(fresh, tag)
             self.deliveries.append(payloads.drop("payload"), tag)
 
     def result(self) -> DataFrame:
         """Each distinct payload with its number of copies, and its first and last sending."""
-        totals = named(copies="sum(copies)", first_sent="min(first_sent)", last_sent="max(last_sent)")
+        totals = named(
+            copies="sum(copies)", first_sent="min(first_sent)", last_sent="max(last_sent)"
+        )
         counted = self.deliveries.read().groupBy("digest").agg(*totals)
         return self.passed.read().join(counted, "digest").drop("digest")

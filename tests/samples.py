@@ -96,7 +96,8 @@ def staged(run_id, line_no, **values):
 
 def raw(**values):
     """A usable raw record, but for ``values``."""
-    return {"_id": "1", "occ_date": "2020-07-01", "lat_wgs84": "41.3", "long_wgs84": "-52.3"} | values
+    usable = {"_id": "1", "occ_date": "2020-07-01", "lat_wgs84": "41.3", "long_wgs84": "-52.3"}
+    return usable | values
 
 
 def message(offset, payload, seconds=0, partition=0):
@@ -110,7 +111,7 @@ def message(offset, payload, seconds=0, partition=0):
 
 
 def awkward_tables(seed=7):
-    """All inputs, small but full of nulls, repeats, ties, edge values and keys with a third of the rows."""
+    """All inputs, small but full of nulls, repeats, ties, edge values and hot keys."""
     chance = random.Random(seed)
     stored = [_awkward_theft(chance) for _ in range(900)]
     stored += [theft(_id=3, bike_type="ROAD", bike_cost=500, premises="", occ_month="SEPT")] * 450
@@ -218,6 +219,8 @@ def _awkward_raw(chance):
         "occ_date": pick(dates * 4 + bad_dates),
         "occ_year": pick(["2020", "2021.0", ""]),
         "occ_month": pick([None, "", "July", "december", "Sept"]),
+        "occ_day": pick(["1", "1", "32"]),
+        "occ_doy": pick(["183", "182", "336", ""]),
         "occ_hour": pick(numbers + bad_numbers),
         "report_date": pick(dates + bad_dates),
         "division": pick([None, "", "dv01", "DV03"]),

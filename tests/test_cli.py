@@ -34,7 +34,8 @@ def test_publish_consume_load_and_query_a_view(run, tmp_path):
     assert "added 2 records" in run("load", tmp_path / "cleaned" / "records", tmp_path / "table")
     printed = run("sql", tmp_path / "table", "SELECT * FROM vw_division_performance")
     assert "|DV01|2|1|50.0|" in printed.replace(" ", "")
-    assert "|DV01|2|1|1|50.0|" in run("follow", "recovery", tmp_path / "topic", tmp_path / "live").replace(" ", "")
+    printed = run("follow", "recovery", tmp_path / "topic", tmp_path / "live")
+    assert "|DV01|2|1|1|50.0|" in printed.replace(" ", "")
 
 
 def test_clean_csv_files_directly(spark, run, tmp_path):
@@ -47,7 +48,8 @@ def test_load_the_table_from_the_archive(spark, run, awkward_dir, tmp_path):
     staged = table_path(awkward_dir, "staged_thefts")
     distinct = read_path(spark, staged).drop("run_id", "line_no").distinct().count()
     run("archive", staged, tmp_path / "lake")
-    assert f"added {distinct} records" in run("load", "--archive", tmp_path / "lake", tmp_path / "t")
+    printed = run("load", "--archive", tmp_path / "lake", tmp_path / "table")
+    assert f"added {distinct} records" in printed
 
 
 def test_named_queries_are_listed_and_can_be_stored(spark, run, awkward_dir, tmp_path):

@@ -139,10 +139,12 @@ def test_the_chain_recovers_from_a_stop_and_feeds_the_reports(
     result = end_to_end.run_chain(spark, inbox, output)
     expected = dashboard_totals(texts)
     assert_same_rows(result.totals, expected)
-    sent, held = sum(len(parse(text)[1]) for text in texts.values()), sum(row[4] for row in expected)
+    sent = sum(len(parse(text)[1]) for text in texts.values())
+    held = sum(row[4] for row in expected)
     assert list(result.stage_rows.values()) == [sent, sent, 0, held, held]
     report = QUERIES["division_recovery"].run(spark, output).collect()
-    assert sum(row.total_thefts for row in report) == sum(r[4] for r in expected if r[1] is not None)
+    in_divisions = sum(row[4] for row in expected if row[1] is not None)
+    assert sum(row.total_thefts for row in report) == in_divisions
 
 
 @pytest.mark.parametrize("whole_file_bytes", [2**20, 3000, 0])
@@ -151,7 +153,8 @@ def test_files_on_disk_read_alike_whole_and_in_splits(
 ):
     monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", whole_file_bytes)
     settings({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"})
-    texts = texts_of(awkward_dir) | {1: 'a,"b\nc"\n1,"' + "longer than a split\n\n" * 900 + '"\n2,3'}
+    texts = texts_of(awkward_dir)
+    texts[1] = 'a,"b\nc"\n1,"' + "longer than a split\n\n" * 900 + '"\n2,3'
     expected = Counter(
         canonical(dict(labelled(header, record)))
         for header, records in map(parse, texts.values())
@@ -168,7 +171,8 @@ def test_a_stray_quote_is_text_in_a_small_file_and_an_error_in_a_split_one(
 ):
     inbox = write_files(tmp_path, {1: 'bike_model,status\n29" WHEELS,"a, b"\nPLAIN,c\n'})
     records = exports.read_raw_records(exports.read_chunks(spark, inbox))
-    assert_same_rows(records.select("bike_model", "status"), [('29" WHEELS', "a, b"), ("PLAIN", "c")])
+    expected = [('29" WHEELS', "a, b"), ("PLAIN", "c")]
+    assert_same_rows(records.select("bike_model", "status"), expected)
     monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", 0)
     with pytest.raises(Exception, match="unbalanced quotes"):
         exports.read_chunks(spark, inbox)

@@ -33,7 +33,8 @@ def test_dates_are_read_in_every_known_spelling_and_no_other(spark):
         "12/12/2020 01:12:00 Pm": datetime(2020, 12, 12, 13, 12),
         "1/2/2020 11:59:59 am": datetime(2020, 1, 2, 11, 59, 59),
     }
-    unreadable = [None, "", "2017", "Feb 2015", "2019-02-30", "2020-1-2", "2020/01/02", "13/13/2020"]
+    unreadable = [None, "", "2017", "Feb 2015", "2019-02-30", "13/13/2020"]
+    unreadable += ["2020-1-2", "2020/01/02"]
     unreadable += ["2020-01-02 24:00:00", "2020-01-02 00:00:60", "2020-01-02T03:04:05Z"]
     unreadable += ["13/2/2020 1:00:00 PM", "1/2/2020 0:00:00 AM", "1/2/2020 13:00:00 PM", "1/2/20"]
     expected = readable | dict.fromkeys(unreadable)
@@ -42,7 +43,7 @@ def test_dates_are_read_in_every_known_spelling_and_no_other(spark):
 
 def test_real_numbers_are_finite_decimals(spark):
     readable = {"+300": 300.0, ".5": 0.5, "5.": 5.0, "-1.25E3": -1250.0, "0.125": 0.125}
-    unreadable = [None, "", ".", "5d", "1f", "nan", "inf", "1e999", "0x1A", "1,200", "$4", "1e", "٣"]
+    unreadable = [None, "", *". 5d 1f nan inf 1e999 0x1A 1,200 $4 1e ٣".split()]
     expected = readable | dict.fromkeys(unreadable)
     assert evaluate(spark, parsing.real_number("v"), expected) == expected
 
@@ -66,7 +67,8 @@ def test_record_numbers_keep_digits_that_a_double_would_lose(spark):
 
 
 def test_only_one_whole_json_object_is_read(spark):
-    readable = {"{}": {}, ' {"a": 1, "b": [true], "c": null}\n': {"a": "1", "b": "[true]", "c": None}}
+    mixed = ' {"a": 1, "b": [true], "c": null}\n'
+    readable = {"{}": {}, mixed: {"a": "1", "b": "[true]", "c": None}}
     unreadable = [None, "", "null", "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', "{}{}", "{},{}"]
     unreadable += ["{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
     expected = readable | dict.fromkeys(unreadable)
@@ -129,11 +131,13 @@ def test_quotients_round_halves_away_from_zero_exactly(spark):
     def rounded(value):
         return float(value.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
-    for n, d, quotient, share in frame.selectExpr("*", ratio("n", "d"), percent("n", "d")).collect():
+    computed = frame.selectExpr("*", ratio("n", "d"), percent("n", "d"))
+    for n, d, quotient, share in computed.collect():
         assert (quotient, share) == (rounded(Decimal(n) / d), rounded(Decimal(100 * n) / d))
     assert evaluate(spark, ratio("1", "v"), [0, None]) == {0: None, None: None}
 
 
 def test_quoting(spark):
     text = "it's a `back\\slash`"
-    assert spark.sql(f"SELECT {literal(text)} AS {identifier(text)}").first().asDict() == {text: text}
+    selected = spark.sql(f"SELECT {literal(text)} AS {identifier(text)}")
+    assert selected.first().asDict() == {text: text}

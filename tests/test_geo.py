@@ -180,6 +180,8 @@ def test_the_sample_depends_on_its_seed_and_not_on_the_order_of_the_rows(spark,
 
 
 def test_every_row_is_equally_likely_to_be_sampled(spark):
-    records = [theft(_id=number, division=f"D{n}") for n in range(1500) for number in (1, 1, 1, 2, 3)]
+    numbers = (1, 1, 1, 2, 3)
+    records = [theft(_id=number, division=f"D{n}") for n in range(1500) for number in numbers]
     drawn = Counter(row["_id"] for row in sample_points(thefts(spark, records), 2).collect())
-    assert [drawn[number] / 3000 for number in (1, 2, 3)] == pytest.approx([0.6, 0.2, 0.2], abs=0.03)
+    shares = [drawn[number] / 3000 for number in (1, 2, 3)]
+    assert shares == pytest.approx([0.6, 0.2, 0.2], abs=0.03)

@@ -35,7 +35,8 @@ def test_aliases_are_followed_to_the_end_of_any_chain(spark, length):
 def test_spellings_link_by_single_edits_of_code_points(spark):
     long_make = "VELO" * 300
     proposals = dict.fromkeys(["ZORVA", "ZORVÉ", "🚲ZORVA", "ZORVAS", "ZORRVAS", "XORRVAS"], "ZORVA")
-    proposals |= {"ZROVA": "ZROVA", "ZORV": "ZORV", long_make: long_make, long_make + "S": long_make}
+    proposals |= {"ZROVA": "ZROVA", "ZORV": "ZORV"}
+    proposals |= dict.fromkeys([long_make, long_make + "S"], long_make)
     table = thefts(spark, [theft(bike_make=make) for make in [*proposals, " zorva"]])
     assert_same_rows(spelling_groups(table).select("make", "proposed_make"), proposals.items())
 

@@ -25,7 +25,8 @@ def run(name, spark, folder):
 
 
 def scalar(folder, measure, condition):
-    return connect(folder).execute(f"SELECT {measure} FROM thefts WHERE {condition}").fetchall()[0][0]
+    found = connect(folder).execute(f"SELECT {measure} FROM thefts WHERE {condition}")
+    return found.fetchall()[0][0]
 
 
 def test_recovery_chances_rank_well_and_are_calibrated(spark, scaled_dir):
@@ -49,10 +50,12 @@ def test_a_stored_model_scores_odd_rows_whatever_their_status(spark, awkward_dir
 
 def test_cost_estimates_beat_the_median(spark, scaled_dir):
     estimates = run("estimate_missing_costs", spark, scaled_dir)
-    median = scalar(scaled_dir, "median(bike_cost::DOUBLE)", "bike_cost > 0 AND year(occ_date) < 2024")
+    trained_on = "bike_cost > 0 AND year(occ_date) < 2024"
+    median = scalar(scaled_dir, "median(bike_cost::DOUBLE)", trained_on)
     check = estimates[estimates.row_role == "check"]
     assert len(check) == scalar(scaled_dir, "count(*)", "bike_cost > 0 AND year(occ_date) >= 2024")
-    assert len(estimates) - len(check) == scalar(scaled_dir, "count(*)", "(bike_cost > 0) IS NOT TRUE")
+    unknown = scalar(scaled_dir, "count(*)", "(bike_cost > 0) IS NOT TRUE")
+    assert len(estimates) - len(check) == unknown
     assert (np.isfinite(estimates.estimated_cost) & (estimates.estimated_cost > 0)).all()
     error = np.log(check.estimated_cost / check.bike_cost).abs().mean()
     assert error <= 0.75 * np.log(median / check.bike_cost).abs().mean()
@@ -61,8 +64,10 @@ def test_cost_estimates_beat_the_median(spark, scaled_dir):
 def test_most_bike_types_are_inferred(spark, scaled_dir):
     inferred = run("infer_missing_bike_types", spark, scaled_dir)
     check = inferred[inferred.row_role == "check"]
-    assert len(inferred) - len(check) == scalar(scaled_dir, "count(*)", "coalesce(bike_type, '') = ''")
-    seen = scalar(scaled_dir, "list(DISTINCT bike_type)", "bike_type <> '' AND year(occ_date) < 2024")
+    unknown = scalar(scaled_dir, "count(*)", "coalesce(bike_type, '') = ''")
+    assert len(inferred) - len(check) == unknown
+    trained_on = "bike_type <> '' AND year(occ_date) < 2024"
+    seen = scalar(scaled_dir, "list(DISTINCT bike_type)", trained_on)
     assert inferred.predicted_type.isin(seen).all()
     assert (check.predicted_type == check.bike_type).mean() >= 0.5
 
@@ -101,7 +106,11 @@ def test_held_out_values_influence_no_prediction(spark, awkward_dir, model, colu
 
 @pytest.mark.parametrize(
     "model",
-    [bikes.estimate_missing_costs, bikes.infer_missing_bike_types, divisions.infer_missing_divisions],
+    [
+        bikes.estimate_missing_costs,
+        bikes.infer_missing_bike_types,
+        divisions.infer_missing_divisions,
+    ],
 )
 def test_a_model_without_training_rows_says_so(spark, model):
     with pytest.raises(NothingToLearnError):
@@ -110,7 +119,8 @@ def test_a_model_without_training_rows_says_so(spark, model):
 
 def test_the_forecast_beats_repeating_last_year(spark, scaled_dir):
     months = run("forecast_monthly_thefts", spark, scaled_dir)
-    listed = scalar(scaled_dir, "count(DISTINCT division)", "division <> '' AND year(occ_date) < 2024")
+    earlier = "division <> '' AND year(occ_date) < 2024"
+    listed = scalar(scaled_dir, "count(DISTINCT division)", earlier)
     assert len(months) == 12 * listed and (months.forecast >= 0).all()
     for column, year in (("actual", 2024), ("last_year", 2023)):
         in_july = f"division <> '' AND year(occ_date) = {year} AND month(occ_date) = 7"
@@ -145,5 +155,6 @@ def test_profiles_find_planted_groups(spark):
     records = [theft(occ_month=month, **commuters) for month in ("MAY", "JULY", None)] * 20
     records += [theft(occ_month=month, **burglaries) for month in ("MAY", "JULY")] * 20
     larger, smaller = theft_profiles(thefts(spark, records), profiles=2).collect()
-    assert (larger.theft_count, larger.typical_premises, larger.avg_bike_value) == (60, "STATION", 300)
+    assert (larger.theft_count, larger.avg_bike_value) == (60, 300)
+    assert larger.typical_premises == "STATION"
     assert "premises HOUSE (100%, city 40%)" in smaller.description

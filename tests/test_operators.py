@@ -43,7 +43,8 @@ def test_a_large_group_is_linked_by_a_star_and_not_by_all_pairs(spark):
 
 def test_values_at_ranks_finds_exact_tertiles_with_ties_and_a_null_group(spark):
     chance = random.Random(3)
-    data = [(chance.choice([None, "a", "b"]), chance.choice([50, chance.randrange(99)])) for _ in range(700)]
+    pick = chance.choice
+    data = [(pick([None, "a", "b"]), pick([50, chance.randrange(99)])) for _ in range(700)]
     data.append(("alone", 4))
     tertiles = values_at_ranks(
         spark.createDataFrame(data, "key string, value int"),
@@ -70,14 +71,17 @@ def test_with_previous_equals_a_plain_lag(spark):
 
 
 def test_the_latest_row_wins_whole_with_its_nulls(spark):
-    frame = spark.createDataFrame([("x", 1, 1), (None, 1, 2), ("y", 2, 1)], "v string, k int, n int")
-    assert_same_rows(latest(frame, ["k"], ["n"], seen="count(*)"), [(None, 1, 2, 2), ("y", 2, 1, 1)])
+    versions = [("x", 1, 1), (None, 1, 2), ("y", 2, 1)]
+    frame = spark.createDataFrame(versions, "v string, k int, n int")
+    winners = latest(frame, ["k"], ["n"], seen="count(*)")
+    assert_same_rows(winners, [(None, 1, 2, 2), ("y", 2, 1, 1)])
 
 
 def test_new_rows_compares_in_full_where_hashes_agree(spark):
     # Spark's hash skips nulls, so ("a", None) and (None, "a") hash alike.
     stored = spark.createDataFrame([("a", None), ("a", None), ("b", "")], "x string, y string")
-    incoming = spark.createDataFrame([("a", None), (None, "a"), (None, "a"), ("b", None)], stored.schema)
+    arriving = [("a", None), (None, "a"), (None, "a"), ("b", None)]
+    incoming = spark.createDataFrame(arriving, stored.schema)
     assert_same_rows(new_rows(incoming, stored), [(None, "a"), ("b", None)])
 
 

@@ -78,7 +78,8 @@ def test_archiving_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert store(samples.staged(2, 1, _id=21), samples.staged(3, 1, _id=30)) == 2
     archived = archive.read_archive(spark, str(tmp_path))
     assert_same_rows(archived.select("run_id", "_id"), [(1, 10), (2, 21), (3, 30)])
-    assert rows(archived.where("_id = 10").select("occ_date", "lat_wgs84")) == [(*precise.values(),)]
+    exact = archived.where("_id = 10").selectExpr("occ_date", "lat_wgs84 AS latitude")
+    assert exact.first().asDict() == precise
 
 
 def test_the_archive_notices_lost_rows(staged, tmp_path, monkeypatch):
@@ -98,7 +99,8 @@ def test_loading_in_any_order_or_twice_gives_the_same_table(
     table.create(thefts)
     table.load(staged.where("run_id <= 2"))
     assert table.load(staged).count() == 0
-    expected = f"SELECT * REPLACE (bike_cost::DOUBLE AS bike_cost) FROM thefts UNION ALL {sql_checks.LOAD_REPORT_TABLE}"
+    held = "SELECT * REPLACE (bike_cost::DOUBLE AS bike_cost) FROM thefts"
+    expected = f"{held} UNION ALL {sql_checks.LOAD_REPORT_TABLE}"
     assert_matches_sql(plain_cost(spark.table("loaded")), expected, awkward_dir)
 
 

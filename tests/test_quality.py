@@ -1,9 +1,11 @@
-"""Dates in human spellings."""
+"""Reading human dates and repairing rejected records. The broken values are made up."""
 
 from datetime import datetime
 
 from spokewatch.functions.sql_checks import cleaned
 from spokewatch.quality.free_dates import read_free_form_dates
+from spokewatch.quality.losses import rejected_records
+from spokewatch.quality.repair import repair_records
 from tests import samples
 from tests.compare import QUERIES, assert_same_rows, connect
 
@@ -31,3 +33,23 @@ def test_standard_spellings_are_read_as_the_cleaner_reads_them(spark, data_dir):
     strict = connect(data_dir).execute(f"SELECT _id, {cleaned('occ_date')} FROM export_rows")
     standard = dates.selectExpr("_id", "IF(occ_date_reading = 'standard', occ_date, NULL)")
     assert_same_rows(standard, strict.fetchall())
+
+
+def test_records_are_repaired_only_from_fields_that_agree(spark):
+    undated = {"occ_date": "n/a", "occ_year": "2020", "occ_month": "March", "occ_day": "1"}
+    unplaced = {"lat_wgs84": "", "geometry": '{"type": "Point", "coordinates": [-52.3, 41.5]}'}
+    records = [
+        samples.raw(_id="1", occ_doy="61", **undated),
+        samples.raw(_id="2", occ_doy="60", **undated),
+        samples.raw(_id="3", **unplaced),
+        samples.raw(_id="4", long_wgs84="-52.4", **unplaced),
+        samples.raw(_id="5"),
+    ]
+    repaired = repair_records(rejected_records(samples.frame(spark, "export_rows", records)))
+    assert_same_rows(
+        repaired.select("_id", "occ_date", "lat_wgs84", "date_repaired", "position_repaired"),
+        [
+            (1, datetime(2020, 3, 1), 41.3, True, False),
+            (3, datetime(2020, 7, 1), 41.5, False, True),
+        ],
+    )

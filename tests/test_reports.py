@@ -61,7 +61,8 @@ def test_a_spike_must_exceed_three_deviations_of_the_days_before_the_span(spark,
     new_year = datetime(2020, 1, 1)
     # Two thefts every other day have a mean of one and a standard deviation of one.
     days = [new_year - timedelta(days=back) for back in range(1, 29, 2)] * 2 + [new_year] * count
-    records = [theft(occ_date=day) for day in days] + [theft(division="OLD", occ_date=datetime(1999, 1, 1))]
+    records = [theft(occ_date=day) for day in days]
+    records.append(theft(division="OLD", occ_date=datetime(1999, 1, 1)))
     series = divisions.daily_division_trend(thefts(spark, records), Years(2020, 2020))
     assert series.count() == 2 * 366
     assert rows(series.where("is_spike").select("theft_day")) == spikes
@@ -78,7 +79,8 @@ def test_patterns_need_their_minimum_count_and_report_lift(spark):
 def test_every_dashboard_filter_is_optional(spark):
     table = thefts(spark, [theft(occ_hour=7), theft(division="it's"), theft(division=None)])
     assert filters.drill_down(table).count() == filters.drill_down(table, divisions=[]).count() == 3
-    assert filters.drill_down(table, divisions=["it's", "DV01"], times_of_day=["Night"]).count() == 1
+    chosen = filters.drill_down(table, divisions=["it's", "DV01"], times_of_day=["Night"])
+    assert chosen.count() == 1
 
 
 def test_views_have_their_own_columns_and_show_later_loads(spark, tmp_path):

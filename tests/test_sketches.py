@@ -12,7 +12,8 @@ from tests.compare import QUERIES, connect, in_every_folder, rows
 def assert_close_distinct_counts(estimated, exact):
     """Both are rows of two keys, a row count and a distinct count."""
     estimated, exact = ({row[:2]: row[2:] for row in side} for side in (estimated, exact))
-    assert {key: row[0] for key, row in estimated.items()} == {k: row[0] for k, row in exact.items()}
+    assert estimated.keys() == exact.keys()
+    assert all(estimated[key][0] == count for key, (count, _) in exact.items())
     misses = [(abs(estimated[key][1] - true), true) for key, (_, true) in exact.items()]
     assert all(miss <= max(2, 0.15 * true) for miss, true in misses)
     assert sum(miss <= max(2, 0.05 * true) for miss, true in misses) >= 0.95 * len(misses)
@@ -69,7 +70,8 @@ def test_cost_percentiles(spark, folder):
     assert len(estimated) == len(groups)
     for kind, year, count, *estimates in estimated:
         costs = groups[kind, year]
-        assert count == len(costs) and estimates == sorted(estimates) and set(estimates) <= set(costs)
+        assert count == len(costs)
+        assert estimates == sorted(estimates) and set(estimates) <= set(costs)
         for percentile, estimate in zip(PERCENTILES, estimates):
             assert bisect_left(costs, estimate) <= (percentile + 1) / 100 * count + 1
             assert bisect_right(costs, estimate) >= (percentile - 1) / 100 * count - 1

@@ -57,6 +57,13 @@ def test_failed_and_unfinished_writes_are_invisible(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
+def test_a_table_is_not_started_among_other_files(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(ValueError, match="other files"):
+        Table(spark, tmp_path / "plain").append(spark.range(1))
+    assert read_path(spark, str(tmp_path / "plain")).count() == 3
+
+
 def test_later_upserts_override_earlier_ones_across_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
     table.upsert(spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], SCHEMA), "one")
@@ -97,8 +104,9 @@ def test_topics_are_opened_by_location():
 
 
 def test_messages_survive_the_columns_of_the_kafka_connector(spark):
-    sent = to_kafka_rows(spark.createDataFrame([('{"é": "🚲"}', "7")], "payload string, origin string"))
-    assert sent.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
+    sent = to_kafka_rows(spark.createDataFrame([('{"é": "🚲"}', "7")], ["payload", "origin"]))
+    headers = "array<struct<key:string,value:binary>>"
+    assert sent.dtypes == [("value", "binary"), ("headers", headers)]
     received = sent.selectExpr(
         "*", "3 AS `partition`", "9L AS `offset`", "TIMESTAMP '2025-03-09 02:30:00Z' AS `timestamp`"
     )

@@ -1,7 +1,7 @@
 """Streaming results don't depend on batching, arrival order, restarts or failed writes."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -90,6 +90,17 @@ def test_the_consumer_reports_copies_and_sets_aside(spark, tmp_path, feed):
         assert copy.read_text().startswith("_id,event_unique_id,")
 
 
+def test_the_consumer_can_keep_further_keys_and_read_human_dates(spark, tmp_path, feed):
+    human = raw(occ_date="3rd of May 2019, 5pm") | {"Ward Code": " w7"}
+    topic = feed.deliver(message(0, human), message(1, raw(occ_date="May 2019")), message(2, raw()))
+    consumer = CleaningConsumer(
+        spark, tmp_path / "output", extra_columns=["ward code"], free_form_dates=True
+    )
+    consumer.run(topic)
+    expected = [(datetime(2019, 5, 3, 17), " w7"), (datetime(2020, 7, 1), None)]
+    assert_same_rows(consumer.result().select("occ_date", "ward_code"), expected)
+
+
 def test_neither_an_idle_run_nor_a_new_group_changes_the_records(spark, tmp_path, feed):
     output = tmp_path / "output"
     CleaningConsumer(spark, output).run(feed.deliver(message(0, raw()), message(1, None)))
