@@ -13,8 +13,10 @@ from spokewatch.functions.sql import named
 from spokewatch.operators.joins import join_lookup
 from spokewatch.sources.scratch import checkpointed, materialize
 
-# A bucket with more place-days than this is subdivided rather than searched one by one.
+# A bucket with more place-days than this is subdivided rather than searched one by one. The
+# boxes cut from it get a lower limit, since a circle's rim crosses many more of them.
 MAX_BUCKET_SIZE = 2048
+MAX_BOX_SIZE = 256
 
 # Distances closer than this many metres to the radius are never decided for a whole box at once,
 # and boxes aren't cut finer.
@@ -66,11 +68,11 @@ def near_repeats(thefts: DataFrame, radius_m: float = 200, days: int = 14) -> Da
     chord = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
 
     filed, seekers = _file_and_aim(sites, radius_m, days)
-    box_size = radius_m / 2
+    box_size, limit = radius_m / 2, MAX_BUCKET_SIZE
     parts = []
     while box_size > _MARGIN_M:
         sizes = filed.groupBy("bucket").count()
-        crowded = checkpointed(sizes.where(f"count > {MAX_BUCKET_SIZE}").drop("count"))
+        crowded = checkpointed(sizes.where(f"count > {limit}").drop("count"))
         if crowded.isEmpty():
             break
         ordinary, dense = (
@@ -80,7 +82,7 @@ def near_repeats(thefts: DataFrame, radius_m: float = 200, days: int = 14) -> Da
         parts.append(_search(*ordinary, chord, days))
         enclosed, filed, seekers = _subdivide(*dense, box_size, chord, days)
         parts.append(enclosed)
-        box_size /= 4
+        box_size, limit = box_size / 4, MAX_BOX_SIZE
     parts.append(_search(seekers, filed, chord, days))
 
     sums = {name: f"sum({name})" for name in ("theft_count", "prior_here", "prior_nearby")}

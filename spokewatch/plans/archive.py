@@ -27,9 +27,7 @@ def archive_runs(staged: DataFrame, path: str) -> int:
     exactly: nulls and empty texts stay distinct, and nothing is trimmed or rounded.
     """
     require_columns(staged, ("run_id", *RECORD_COLUMNS))
-    # Rebalancing gives each run few files and still splits a run that is very large.
-    rows = staged.select("run_id", *RECORD_COLUMNS).hint("rebalance", "run_id")
-    writer = CSV.writer(rows).partitionBy("run_id")
+    writer = CSV.writer(staged.select("run_id", *RECORD_COLUMNS)).partitionBy("run_id")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
 
     expected = _rows_per_run(staged)

@@ -12,6 +12,11 @@ from spokewatch.sources.messages import decode, numbered_records
 from spokewatch.sources.table import KeyedTable, Table
 from spokewatch.streaming.job import AggregatingJob, TopicJob
 
+_BURST_SCHEMA = (
+    "partition_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, messages bigint,"
+    " min_offset bigint, max_offset bigint"
+)
+
 
 class IngestStats(AggregatingJob):
     """Counts the messages of each hour by what cleaning does with them."""
@@ -44,35 +49,57 @@ class IngestStats(AggregatingJob):
 class ProducerBursts(AggregatingJob):
     """Splits each partition into bursts wherever it was silent for longer than ``idle_seconds``.
 
-    A late message can join two bursts, so every batch replaces the whole result. The length of the
-    feed in time bounds its size, not the number of messages.
+    Messages are first counted in slots of that length, within which no burst can end. A session
+    window would gather a busy partition's messages in one task; its slots are bounded by the clock.
+    A late message can join two bursts, so every batch replaces the stored ``bursts``.
     """
 
     idle_seconds = 30
 
-    output_mode = "complete"
-    table_name = "bursts"
-    schema = (
-        "partition_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, messages bigint,"
-        " min_offset bigint, max_offset bigint"
-    )
-    key = ("partition_id", "burst_start")
+    table_name = "slots"
+    schema = f"slot timestamp_ntz, {_BURST_SCHEMA}"
+    key = ("slot", "partition_id")
+
+    @property
+    def bursts(self) -> Table:
+        """The bursts as of the latest batch."""
+        return Table(self.spark, self.path("bursts"), _BURST_SCHEMA)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        """Bursts are session windows, which stay joined across a gap of exactly the limit."""
-        measures = named(
-            burst_start="min(sent_at)",
-            burst_end="max(sent_at)",
-            messages="count(*)",
-            min_offset="min(msg_offset)",
-            max_offset="max(msg_offset)",
+        """Each slot's messages, summed up like a burst."""
+        measures = {
+            "burst_start": "min(sent_at)",
+            "burst_end": "max(sent_at)",
+            "messages": "count(*)",
+            "min_offset": "min(msg_offset)",
+            "max_offset": "max(msg_offset)",
+        }
+        return (
+            messages.groupBy(F.window("sent_at", f"{self.idle_seconds} seconds"), "partition_id")
+            .agg(*named(**measures))
+            .selectExpr("window.start AS slot", "partition_id", *measures)
         )
-        session = F.session_window("sent_at", f"{self.idle_seconds} seconds")
-        return messages.groupBy("partition_id", session).agg(*measures).drop("session_window")
 
     def store(self, groups: DataFrame, tag: str) -> None:
-        """Replace the stored bursts."""
-        self.table.replace(groups, tag)
+        """Store the changed slots, and join all slots that follow each other closely enough."""
+        self.table.upsert(groups, tag)
+        by_time = "OVER (PARTITION BY partition_id ORDER BY slot)"
+        opens = f"burst_start - lag(burst_end) {by_time} > INTERVAL {self.idle_seconds} SECONDS"
+        joined = named(
+            burst_start="min(burst_start)",
+            burst_end="max(burst_end)",
+            messages="sum(messages)",
+            min_offset="min(min_offset)",
+            max_offset="max(max_offset)",
+        )
+        slots = self.table.read().select("*", *named(opens=opens))
+        numbered = slots.select("*", *named(burst=f"count_if(opens) {by_time}"))
+        bursts = numbered.groupBy("partition_id", "burst").agg(*joined).drop("burst")
+        self.bursts.replace(bursts, tag)
+
+    def result(self) -> DataFrame:
+        """One row per burst, the last one included."""
+        return self.bursts.read()
 
 
 class HighValueWindows(TopicJob):

@@ -64,6 +64,7 @@ def test_near_repeats_in_crowds_at_the_pole_and_on_the_date_line(
     spark, tmp_path, monkeypatch, bucket_size
 ):
     monkeypatch.setattr(repeats, "MAX_BUCKET_SIZE", bucket_size)
+    monkeypatch.setattr(repeats, "MAX_BOX_SIZE", bucket_size)
     chance = random.Random(6)
     places = [
         lambda: (chance.gauss(41.3, 0.0012), chance.gauss(-52.3, 0.0012)),
