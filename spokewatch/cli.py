@@ -153,7 +153,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge staged runs into the reporting table by record number; rejects go to the output."""
-    table = ReportingTable(spark, args.table, by_year=args.by_year)
+    table = ReportingTable(spark, args.table)
     table.upsert(read_path(spark, args.staged), rejects=Table(spark, args.output))
 
 
@@ -253,9 +253,9 @@ def _parser() -> argparse.ArgumentParser:
     create = command("create", _create, "records", "table")
     load = command("load", _load, "records", "table")
     load.add_argument("--archive", action="store_true", help="read the records from a CSV archive")
-    upsert = command("upsert", _upsert, "staged", "table", "output")
-    for writer in (create, load, upsert):
-        writer.add_argument("--by-year", action="store_true", help="keep a folder per year")
+    command("upsert", _upsert, "staged", "table", "output")
+    for writer in (create, load):
+        writer.add_argument("--by-year", action="store_true", help="partition a new table by year")
     command("history", _history, "staged", "output")
     command("refresh", _refresh, "staged", "table", "output")
 

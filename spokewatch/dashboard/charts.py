@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from spokewatch.functions.classify import (
@@ -49,12 +51,12 @@ def monthly_series(thefts: DataFrame, years: Years = STUDY_YEARS) -> DataFrame:
     )
 
 
-def bar_counts(thefts: DataFrame) -> DataFrame:
-    """One bar per division, premises and bike type, null included, with its share and rank."""
+def bar_counts(thefts: DataFrame, dimensions: Sequence[str] = BAR_DIMENSIONS) -> DataFrame:
+    """One bar per value of each of the text columns, null included, with its share and rank."""
     total = "sum(theft_count) OVER (PARTITION BY dimension)"
     rank = "rank() OVER (PARTITION BY dimension ORDER BY theft_count DESC)"
     return (
-        thefts.select(*BAR_DIMENSIONS)
+        thefts.select(*dimensions)
         .unpivot([], None, "dimension", "label")
         .groupBy("dimension", "label")
         .agg(*named(theft_count=THEFTS))

@@ -46,9 +46,13 @@ def usable_records(raw: DataFrame) -> DataFrame:
     return records.where(usable(records))
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """The distinct usable records. Versions of one record number that differ at all stay."""
-    return usable_records(raw).distinct()
+def clean(raw: DataFrame, empty_as_null: bool = False) -> DataFrame:
+    """The distinct usable records. Versions of one record number that differ at all stay.
+
+    Empty text is a value of its own, as the reports expect, unless ``empty_as_null``.
+    """
+    records = usable_records(raw)
+    return (records.replace("", None) if empty_as_null else records).distinct()
 
 
 def missing_values(records: DataFrame) -> DataFrame:

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewatch.functions.sql import all_present, named
+from spokewatch.functions.sql import named
+from spokewatch.operators.cleaning import usable
 from spokewatch.operators.joins import join_lookup
-from spokewatch.schema import RECORD_COLUMNS, RECORD_TYPES, REQUIRED_COLUMNS, ddl
+from spokewatch.schema import RECORD_COLUMNS, RECORD_TYPES, ddl
 from spokewatch.sources import files
 from spokewatch.sources.messages import decode
-from spokewatch.sources.scratch import cached, materialize
+from spokewatch.sources.scratch import cached, checkpointed
 from spokewatch.sources.table import KeyedTable, Table
 from spokewatch.sources.topic import Topic
 
+_PROGRESS = ("partition_id", "resumed_from", "consumed", "kept", "next_offset")
+
 
 class GroupConsumer:
     """Cleans the messages that a group has not read yet.
@@ -40,27 +43,38 @@ class GroupConsumer:
         how a group is rewound. Positions move only after the records are stored, so a failed run
         reads its messages again, and the table's check for repeats absorbs them.
         """
-        starts = self._starts(commits)
-        messages = join_lookup(topic.read(self.spark), starts, ["partition_id"], "left")
-        unread = "coalesce(msg_offset >= resumed_from, true)"
-        # Messages that were read before stay, unparsed, so that their partition is still reported.
-        marked = messages.select(
-            "partition_id",
-            "msg_offset",
-            "resumed_from",
-            *named(unread=unread, payload=f"IF({unread}, payload, NULL)"),
+        # A first pass over the offsets alone fixes the work, and lets the second skip old files.
+        messages = topic.read(self.spark)
+        unread = "FILTER (WHERE coalesce(msg_offset >= resumed_from, true))"
+        spans = checkpointed(
+            join_lookup(messages, self._starts(commits), ["partition_id"], "left")
+            .groupBy("partition_id", "resumed_from")
+            .agg(
+                *named(
+                    consumed=f"count(*) {unread}",
+                    first_offset=f"min(msg_offset) {unread}",
+                    next_offset=f"coalesce(max(msg_offset) {unread} + 1, resumed_from)",
+                )
+            )
+        )
+        (lowest,) = spans.selectExpr("min(first_offset)").first()
+        if lowest is None:
+            return spans.withColumn("kept", F.expr("0L")).select(*_PROGRESS)
+
+        kept = self._store(messages.where(F.col("msg_offset") >= lowest), spans)
+        moved = spans.where("consumed > 0").withColumn("group_name", F.lit(self.group))
+        self.positions.upsert(moved.select("group_name", "partition_id", "next_offset"))
+        return spans.join(kept, "partition_id", "left").fillna({"kept": 0}).select(*_PROGRESS)
+
+    def _store(self, messages: DataFrame, spans: DataFrame) -> DataFrame:
+        """Store the usable records within the spans, and return their number on each partition."""
+        unread = join_lookup(messages, spans, ["partition_id"]).where(
+            "msg_offset >= first_offset AND msg_offset < next_offset"
         )
-        kept = all_present(REQUIRED_COLUMNS)
-        reached = "coalesce(max(msg_offset) FILTER (WHERE unread) + 1, resumed_from)"
-        counts = named(consumed="count_if(unread)", kept=f"count_if({kept})", next_offset=reached)
-        with cached(decode(marked).drop("payload")) as decoded:
-            progress = materialize(decoded.groupBy("partition_id", "resumed_from").agg(*counts))
-            moved = progress.where("consumed > 0")
-            if not moved.isEmpty():
-                self.records.append_new(decoded.where(kept).select(*RECORD_COLUMNS))
-                group = F.lit(self.group).alias("group_name")
-                self.positions.upsert(moved.select(group, "partition_id", "next_offset"))
-        return progress
+        records = decode(unread.select("partition_id", "payload"))
+        with cached(records.where(usable(records))) as kept:
+            self.records.append_new(kept.select(*RECORD_COLUMNS))
+            return checkpointed(kept.groupBy("partition_id").agg(*named(kept="count(*)")))
 
     def _starts(self, commits: DataFrame) -> DataFrame:
         columns = ("group_name", "partition_id", "next_offset")

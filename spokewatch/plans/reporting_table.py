@@ -18,8 +18,8 @@ STAGING_ORDER = ("run_id", "line_no")
 class ReportingTable:
     """Thefts stored at ``path``, and registered as ``name`` after every change.
 
-    ``by_year`` gives each year its own folders, which speeds up filters on a few years but makes
-    every write shuffle its rows. Open a table the same way each time.
+    A table that is started ``by_year`` gives each year its own folders, which speeds up filters on
+    a few years but makes every write shuffle its rows.
     """
 
     def __init__(
@@ -65,8 +65,8 @@ class ReportingTable:
 
         The latest staged row of a number replaces all its stored rows, in whatever year they are,
         and ``source_run`` says which run it came from. Rows without a number go to ``rejects``.
-        Runs must be merged in rising order. A table that doesn't exist yet starts from
-        ``initial``, which saves copying those rows only to rewrite them.
+        A run never undoes a later one that was merged before it. A table that doesn't exist yet
+        starts from ``initial``, which saves copying those rows only to rewrite them.
         """
         require_columns(staged, STAGING_ORDER)
         stored = self.table.read() if initial is None or self.table.exists() else initial
@@ -74,6 +74,8 @@ class ReportingTable:
             staged.withColumnsRenamed(REPORTING_NAMES), stored.drop("source_run"), STAGING_ORDER
         ).where("_id IS NOT NULL")
         rejects.append_new(staged.where("_id IS NULL"))
+        if "source_run" in stored.columns:
+            records = _not_overtaken(records, stored)
 
         winners = latest(records, ["_id"], STAGING_ORDER).drop("line_no")
         replaced = records.select("_id").distinct()
@@ -86,6 +88,14 @@ class ReportingTable:
         return self.register()
 
 
+def _not_overtaken(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged ``records`` of which ``stored`` has no version from a later run."""
+    (oldest,) = records.selectExpr("min(run_id)").first()
+    later = stored.where(F.col("source_run") > oldest).select("_id", "source_run")
+    compared = join_lookup(records, later, ["_id"], "left")
+    return compared.where("coalesce(run_id >= source_run, true)").drop("source_run")
+
+
 def _conformed(records: DataFrame, stored: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """``records`` in the column order of ``stored``, or a :class:`SchemaError` if they differ.
 

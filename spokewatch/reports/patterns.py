@@ -57,18 +57,21 @@ def frequent_theft_patterns(
         .agg(*named(theft_count="sum(theft_count)", recovered="sum(recovered)"))
         .where(f"theft_count >= {needed}")
     )
-
-    fields = {trait: f"int(shiftright(code, {_shift(trait)}) & {_MAX_VALUES})" for trait in TRAITS}
-    shares = [
-        f"get(array({', '.join(map(str, [total, *counts.values()]))}), {fields[trait]}) / {total}"
-        for trait, counts in frequent.items()
-    ]
+    return _spelled_out(patterns, frequent, total)
+
+
+def _spelled_out(patterns: DataFrame, frequent: dict[str, dict[str, int]], total: int) -> DataFrame:
+    """Unpack each code into its traits. A field holds a value's place from 1, or 0 for no trait."""
+    values, fixed, by_chance = [], [], []
+    for trait, counts in frequent.items():
+        field = f"int(shiftright(code, {_shift(trait)}) & {_MAX_VALUES})"
+        values.append(F.get(_texts(counts), F.expr(f"{field} - 1")).alias(trait))
+        fixed.append(f"int({field} > 0)")
+        thefts_by_place = ", ".join(map(str, [total, *counts.values()]))
+        by_chance.append(f"(get(array({thefts_by_place}), {field}) / {total})")
+    lift = f"theft_count / {total} / ({' * '.join(by_chance)})"
     return patterns.select(
-        *[F.get(_texts(frequent[t]), F.expr(f"{fields[t]} - 1")).alias(t) for t in TRAITS],
-        *named(traits=" + ".join(f"int({field} > 0)" for field in fields.values())),
-        "theft_count",
-        "recovered",
-        *named(lift=f"theft_count / {total} / ({' * '.join(f'({share})' for share in shares)})"),
+        *values, *named(traits=" + ".join(fixed)), "theft_count", "recovered", *named(lift=lift)
     )
 
 

@@ -17,11 +17,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from spokewatch.operators.joins import join_lookup
 from spokewatch.operators.merge import latest, new_rows
+from spokewatch.schema import SchemaError
 from spokewatch.sources import files
 from spokewatch.sources.formats import PARQUET, FileFormat
 
 _FINISHED = "_FINISHED"
-_SCHEMA = "_schema.json"
+_LAYOUT = "_layout.json"
 _FOLDER = re.compile(r"/commit=(\d+)_(append|replace)_([^/]*)$")
 
 
@@ -44,7 +45,8 @@ class Table:
     """A folder of rows that grows by appends or is replaced as a whole.
 
     A write may carry a tag, such as the identity of a micro-batch. Repeating a tagged write
-    changes nothing. ``schema`` gives the columns that the table has before its first write.
+    changes nothing. ``schema`` gives the columns that the table has before its first write, and
+    that write fixes ``partition_by``.
     """
 
     def __init__(
@@ -112,29 +114,41 @@ class Table:
         return live
 
     def _write(self, rows: DataFrame, mode: str, tag: str) -> DataFrame:
-        done = [commit for commit in self._commits() if commit.tag == tag] if tag else []
+        commits = self._commits()
+        done = [commit for commit in commits if tag and commit.tag == tag]
         if done:
             return self._read(done).drop("commit")
+
+        partition_by = self._partition_by
+        if commits:
+            schema, partition_by = self._layout(commits[-1])
+            if mode == "append" and rows.schema.simpleString() != schema.simpleString():
+                raise SchemaError(f"{self.path} takes only rows of {schema.simpleString()}")
         number = max((attempt.number for attempt in self._attempts()), default=0) + 1
         folder = files.join(self.path, f"commit={number:010d}_{mode}_{tag}")
-        if self._partition_by:
+        if partition_by:
             # Rebalancing gives each partition few files and still splits one that is very large.
-            balanced = rows.hint("rebalance", self._partition_by)
-            self._format.writer(balanced).partitionBy(self._partition_by).save(folder)
+            balanced = rows.hint("rebalance", partition_by)
+            self._format.writer(balanced).partitionBy(partition_by).save(folder)
         else:
             self._format.writer(rows).save(folder)
-        files.write_text(self.spark, files.join(folder, _SCHEMA), rows.schema.json())
+
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": partition_by}
+        files.write_text(self.spark, files.join(folder, _LAYOUT), json.dumps(layout))
         files.write_text(self.spark, files.join(folder, _FINISHED), "")
         return self._read([Commit.at(folder)], rows.schema).drop("commit")
 
+    def _layout(self, commit: Commit) -> tuple[StructType, str | None]:
+        layout = json.loads(files.read_text(self.spark, files.join(commit.path, _LAYOUT)))
+        return StructType.fromJson(layout["schema"]), layout["partition_by"]
+
     def _read(self, commits: Sequence[Commit], schema: StructType | None = None) -> DataFrame:
         if not commits:
             if self._schema is None:
                 raise FileNotFoundError(f"no table at {self.path}")
             return self.spark.createDataFrame([], self._schema).limit(0)
         if schema is None:
-            stored = files.read_text(self.spark, files.join(commits[-1].path, _SCHEMA))
-            schema = StructType.fromJson(json.loads(stored))
+            schema, _ = self._layout(commits[-1])
         with_commit = StructType([*schema.fields, StructField("commit", StringType())])
         reader = self._format.reader(self.spark, with_commit).option("basePath", self.path)
         rows = reader.load([files.escape_glob(commit.path) for commit in commits])

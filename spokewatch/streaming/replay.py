@@ -11,45 +11,49 @@ from spokewatch.sources.scratch import cached
 from spokewatch.sources.table import Table
 from spokewatch.streaming.job import TopicJob
 
+_COUNTS = "copies bigint, first_sent timestamp_ntz, last_sent timestamp_ntz"
+
 
 class ReplayFilter(TopicJob):
-    """Writes each distinct payload once to ``passed``, and counts its copies in ``deliveries``.
+    """Writes each distinct payload once to ``passed``, and counts how often it is sent.
 
     Payloads compare as exact text, and are remembered for good by their digests.
     """
 
     @property
     def passed(self) -> Table:
-        """The payloads that were passed on."""
-        return Table(self.spark, self.path("passed"), "digest binary, payload string")
+        """The payloads that were passed on, with their copies in the batch that first had them."""
+        return Table(self.spark, self.path("passed"), f"digest binary, payload string, {_COUNTS}")
 
     @property
-    def deliveries(self) -> Table:
-        """How often and when each batch delivered each payload."""
-        schema = "digest binary, copies bigint, first_sent timestamp_ntz, last_sent timestamp_ntz"
-        return Table(self.spark, self.path("deliveries"), schema)
+    def resends(self) -> Table:
+        """The copies that later batches had."""
+        return Table(self.spark, self.path("resends"), f"digest binary, {_COUNTS}")
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
-        """Pass on the batch's payloads that no earlier batch had."""
+        """Pass on the batch's payloads that no earlier batch had, and count the others."""
         payloads = (
             batch.where("payload IS NOT NULL")
             .groupBy("payload")
             .agg(*named(copies="count(*)", first_sent="min(sent_at)", last_sent="max(sent_at)"))
             .select(*named(digest=digest("payload")), "*")
         )
+        if not self.passed.exists(before=tag):
+            self.passed.append(payloads, tag)
+            return
         with cached(payloads):
-            fresh = payloads.select("digest", "payload")
-            if self.passed.exists():
-                arriving = fresh.select("digest")
-                seen = join_lookup(self.passed.read(), arriving, ["digest"], "left_semi")
-                fresh = join_lookup(fresh, seen.select("digest"), ["digest"], "left_anti")
-            self.passed.append(fresh, tag)
-            self.deliveries.append(payloads.drop("payload"), tag)
+            earlier = self.passed.read(before=tag).select("digest")
+            resent = join_lookup(earlier, payloads.drop("payload"), ["digest"])
+            seen = self.resends.append(resent, tag).select("digest")
+            self.passed.append(join_lookup(payloads, seen, ["digest"], "left_anti"), tag)
 
     def result(self) -> DataFrame:
         """Each distinct payload with its number of copies, and its first and last sending."""
+        later = named(more="sum(copies)", earliest="min(first_sent)", latest="max(last_sent)")
         totals = named(
-            copies="sum(copies)", first_sent="min(first_sent)", last_sent="max(last_sent)"
+            copies="copies + coalesce(more, 0)",
+            first_sent="least(first_sent, earliest)",
+            last_sent="greatest(last_sent, latest)",
         )
-        counted = self.deliveries.read().groupBy("digest").agg(*totals)
-        return self.passed.read().join(counted, "digest").drop("digest")
+        resent = self.resends.read().groupBy("digest").agg(*later)
+        return self.passed.read().join(resent, "digest", "left").select("payload", *totals)

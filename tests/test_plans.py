@@ -45,6 +45,12 @@ def test_cleaning_renames_skips_absent_rules_and_keeps_unknown_columns(spark, tm
     assert rows(table.read()) == [(datetime(2020, 7, 1), None, " w1")]
 
 
+def test_empty_text_differs_from_null_unless_asked(spark):
+    raw = spark.createDataFrame([(" ",), (None,)], "status string")
+    assert_same_rows(clean(raw), [("",), (None,)])
+    assert_same_rows(clean(raw, empty_as_null=True), [(None,)])
+
+
 def test_cleaning_refuses_columns_that_normalize_alike(spark):
     with pytest.raises(SchemaError, match="occ_date"):
         clean(spark.createDataFrame([("a", "b")], ["Occ Date", "occ_date "]))
@@ -96,6 +102,7 @@ def test_loading_in_any_order_or_twice_gives_the_same_table(
     table.create(thefts)
     interrupted(lambda: table.load(staged), after_writes=0)
     table.load(staged.where("run_id > 2"))
+    table = ReportingTable(spark, tmp_path, name="loaded")
     table.create(thefts)
     table.load(staged.where("run_id <= 2"))
     assert table.load(staged).count() == 0
@@ -126,7 +133,7 @@ def test_merging_run_by_run_or_twice_gives_the_same_table(
     interrupted(lambda: table.upsert(staged, rejects), after_writes=1)
     assert_same_rows(table.register(), earlier)
 
-    for runs in (staged.where("run_id > 1"), staged):
+    for runs in (staged.where("run_id > 1"), staged, staged.where("run_id = 1")):
         merged = plain_cost(table.upsert(runs, rejects))
         assert_matches_sql(merged, sql_checks.UPSERT_REPORT_TABLE, awkward_dir)
     assert_same_rows(rejects.read(), staged.where("_id IS NULL"))

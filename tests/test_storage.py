@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from spokewatch.schema import SchemaError
 from spokewatch.sources.dataset import read_path
 from spokewatch.sources.scratch import materialize, scratch_path
 from spokewatch.sources.table import KeyedTable, Table
@@ -64,6 +65,13 @@ def test_a_table_is_not_started_among_other_files(spark, tmp_path):
     assert read_path(spark, str(tmp_path / "plain")).count() == 3
 
 
+def test_an_append_with_other_columns_is_refused(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.append(spark.range(1))
+    with pytest.raises(SchemaError, match="id:bigint"):
+        table.append(spark.range(1).selectExpr("string(id) AS id"))
+
+
 def test_later_upserts_override_earlier_ones_across_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
     table.upsert(spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], SCHEMA), "one")
