@@ -4,7 +4,7 @@ import pytest
 
 from spokewatch import cli
 from spokewatch.sources.dataset import read_path, table_path
-from tests.compare import QUERIES, rows
+from tests.compare import QUERIES, assert_same_rows, rows
 
 # Made-up records: one sent twice, one recovered, and one without a date.
 EXPORT = """ _ID,Occ Date,DIVISION,STATUS,LAT_WGS84,LONG_WGS84
@@ -52,6 +52,43 @@ def test_load_the_table_from_the_archive(spark, run, awkward_dir, tmp_path):
     assert f"added {distinct} records" in printed
 
 
+def test_create_merge_and_report(spark, run, awkward_dir, tmp_path):
+    table, staged = tmp_path / "table", table_path(awkward_dir, "staged_thefts")
+    run("create", table_path(awkward_dir, "thefts"), table, "--by-year")
+    run("refresh", staged, table, tmp_path / "view")
+    run("upsert", staged, table, tmp_path / "rejects")
+    run("reports", table, tmp_path / "reports", "--years", 2023, 2024, "--top-hours", 3)
+
+    def stored(*names):
+        return read_path(spark, str(tmp_path.joinpath(*names)))
+
+    assert stored("reports", "year_over_year").count() == 2
+    assert stored("reports", "peak_hours").count() == 3
+    assert_same_rows(stored("reports", "division_recovery").drop("still_stolen"), stored("view"))
+
+
+@pytest.mark.parametrize(
+    ("command", "inputs", "result"),
+    [
+        (["resume", "--group", "cleaner-main"], ["topic_messages", "group_commits"], "records"),
+        (["watch"], ["export_files"], "load_log"),
+        (["alert"], ["topic_messages", "thefts"], "alerts"),
+        (["history"], ["staged_thefts"], ""),
+    ],
+)
+def test_jobs_store_their_results(spark, run, data_dir, tmp_path, command, inputs, result):
+    run(*command, *(table_path(data_dir, name) for name in inputs), tmp_path)
+    assert not read_path(spark, str(tmp_path / result)).isEmpty()
+
+
+def test_train_once_and_score_later(spark, run, awkward_dir, tmp_path):
+    thefts = table_path(awkward_dir, "thefts")
+    run("train", thefts, tmp_path / "model")
+    run("score", thefts, tmp_path / "model", tmp_path / "scored")
+    scored = read_path(spark, str(tmp_path / "scored")).where("recovery_chance BETWEEN 0 AND 1")
+    assert scored.count() == read_path(spark, thefts).count()
+
+
 def test_named_queries_are_listed_and_can_be_stored(spark, run, awkward_dir, tmp_path):
     assert len(run("list").splitlines()) == len(QUERIES)
     run("query", "peak_hours", awkward_dir, "--output", tmp_path)
