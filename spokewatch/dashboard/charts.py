@@ -52,7 +52,7 @@ def monthly_series(thefts: DataFrame, years: Years = STUDY_YEARS) -> DataFrame:
 
 
 def bar_counts(thefts: DataFrame, dimensions: Sequence[str] = BAR_DIMENSIONS) -> DataFrame:
-    """One bar per value of each of the text columns, null included, with its share and rank."""
+    """One bar per value of each category column, null included, with its share and rank."""
     total = "sum(theft_count) OVER (PARTITION BY dimension)"
     rank = "rank() OVER (PARTITION BY dimension ORDER BY theft_count DESC)"
     return (

@@ -21,6 +21,10 @@ TREND_DAMPING = 0.8
 # In a division's share of the city, each year counts this much against the year after it.
 SHARE_DECAY = 0.35
 
+# A division's month teaches the model no more than this multiple of its median over the years, so
+# that one freak event or faulty load isn't taken for a trend or a season.
+FREAK_FACTOR = 3
+
 
 def forecast_monthly_thefts(thefts: DataFrame, year: int = STUDY_YEARS.last) -> DataFrame:
     """Twelve forecasts for each division with earlier thefts, beside the actual and last year's.
@@ -30,15 +34,18 @@ def forecast_monthly_thefts(thefts: DataFrame, year: int = STUDY_YEARS.last) ->
     """
     # Everything older than the model looks at gathers in one year, which keeps its division listed.
     age = f"least({year:d} - year(occ_date), {SEASON_YEARS + 1})"
+    teaches = f"age BETWEEN 1 AND {SEASON_YEARS}"
+    usual = f"median(IF({teaches}, thefts, NULL)) OVER (PARTITION BY division, month_no)"
     monthly = materialize(
         thefts.where(f"{filled('division')} AND year(occ_date) <= {year:d}")
         .groupBy("division", *named(age=age, month_no="month(occ_date)"))
         .agg(*named(thefts=THEFTS))
+        .select("*", *named(lesson=f"IF({teaches}, least(thefts, {FREAK_FACTOR} * {usual}), 0)"))
     )
 
     history = np.zeros((SEASON_YEARS, 12))
-    recent = monthly.where(f"age BETWEEN 1 AND {SEASON_YEARS}")
-    for row in recent.groupBy("age", "month_no").agg(*named(thefts="sum(thefts)")).collect():
+    city = monthly.where(teaches).groupBy("age", "month_no").agg(*named(thefts="sum(lesson)"))
+    for row in city.collect():
         history[-row.age, row.month_no - 1] = row.thefts
     city_weight = history.sum(axis=1) @ SHARE_DECAY ** np.arange(SEASON_YEARS, 0, -1)
     per_weight = forecast_city(history) / city_weight if city_weight else np.zeros(12)
@@ -47,7 +54,7 @@ def forecast_monthly_thefts(thefts: DataFrame, year: int = STUDY_YEARS.last) ->
         months = (f"sum(IF(age = {age} AND month_no = {n}, thefts, 0))" for n in range(1, 13))
         return f"array({', '.join(months)})"
 
-    weight = f"sum(IF(age BETWEEN 1 AND {SEASON_YEARS}, thefts * pow({SHARE_DECAY}, age), 0))"
+    weight = f"sum(lesson * pow({SHARE_DECAY}, age))"
     return (
         monthly.groupBy("division")
         .agg(*named(weight=weight, oldest="max(age)", actual=counts_at(0), last_year=counts_at(1)))

@@ -15,9 +15,28 @@ from tests.compare import QUERIES, assert_same_rows, connect, rows
 from tests.samples import theft, thefts
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1"])
-def scaled_dir(request, data_root):
-    return os.path.join(data_root, request.param)
+@pytest.fixture(scope="module")
+def flooded_dir(data_dir, tmp_path_factory):
+    """The thefts with one ordinary row loaded again until its copies are a third of the table."""
+    folder = tmp_path_factory.mktemp("flooded")
+    connect(data_dir).execute(
+        f"""COPY (
+            WITH chosen AS (
+                FROM thefts
+                WHERE year(occ_date) = 2022 AND status = 'STOLEN' AND division = 'DV01'
+                    AND bike_make = 'OT' AND bike_type <> '' AND bike_cost > 0
+                ORDER BY _id LIMIT 1
+            )
+            FROM thefts
+            UNION ALL SELECT chosen.* FROM chosen, (FROM thefts LIMIT 50%)
+        ) TO '{folder / "thefts.parquet"}'"""
+    )
+    return str(folder)
+
+
+@pytest.fixture(params=["sf0.01", "sf0.1", "flooded"])
+def scaled_dir(request, data_root, flooded_dir):
+    return flooded_dir if request.param == "flooded" else os.path.join(data_root, request.param)
 
 
 def run(name, spark, folder):
