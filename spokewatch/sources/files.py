@@ -12,6 +12,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme and from the root, so that it means the same on any machine."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches only ``path``; Spark's readers take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -57,11 +63,16 @@ def streamable(spark: SparkSession, location: str) -> str:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file. Fails if it exists."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file. Fails if it exists."""
     system, path = _locate(spark, location)
     stream = system.create(path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
