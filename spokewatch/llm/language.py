@@ -89,7 +89,7 @@ class LanguageModel:
         for rows, bounds, buckets in _subwords(texts):
             counts[rows] += np.diff(bounds)
             for total, table in zip(sums, tables):
-                total[rows] += np.add.reduceat(table.take(buckets), bounds[:-1])
+                total[rows] += np.add.reduceat(table.take(buckets), bounds[:-1], dtype=float)
         counts = counts.clip(min=1)
         return (sums[:-1] / counts).T, sums[-1] / counts, counts
 
@@ -222,7 +222,9 @@ def _train(texts: pa.Array, labels: np.ndarray, languages: Sequence[str]) -> Lan
 
     seen = np.zeros(2**BUCKET_BITS, np.float32)
     seen[buckets] = 1
-    return LanguageModel(tuple(languages), weights.T @ embeddings, seen)
+    # Multiples of 1/1024 add up exactly, so a score doesn't depend on how texts fall into blocks.
+    logits = np.round(weights.T @ embeddings * 1024) / 1024
+    return LanguageModel(tuple(languages), logits, seen)
 
 
 def _calibrated(

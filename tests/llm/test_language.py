@@ -44,6 +44,7 @@ def test_odd_texts_and_unknown_scripts(spark, model):
 
     assert [found[n][1:] for n in range(3)] == [("und", 0.0, True)] * 3
     assert [(found[n].lang, found[n].rejected) for n in (3, 4)] == [("rare", False), ("two", False)]
+    assert found[None].score == found[3].score
     assert found[9].rejected and found[9].lang in LETTERS
     kept = language.drop_rejected(docs, model)
     assert_same_rows(kept, docs.where("doc_id IN (3, 4) OR doc_id IS NULL"))
