@@ -139,7 +139,8 @@ def index_pages(records: DataFrame) -> DataFrame:
     responses = index.where("record_type = 'response'")
     originals = responses.selectExpr(
         "record_id AS refers_to", "page_id AS original", "payload_bytes", "payload_digest"
-    ).distinct()
+    )
+    originals = written(originals.distinct())
     revisits = index.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to")
     shown = ("page_id", "payload_bytes", "payload_digest", "record_type")
     return responses.selectExpr(*shown, "bigint(NULL) AS refers_to").union(
