@@ -25,8 +25,9 @@ ENTRIES_PER_CELL = 16
 MAX_CENTROIDS = 1024
 LLOYD_ROUNDS = 15
 
-# A task holds about this many entries and queries at a time.
-ENTRIES_PER_SHARD = 8192
+# A task holds one shard of entries and one block of queries at a time. Within these limits, shards
+# are sized to give every task one.
+MIN_SHARD_ENTRIES, MAX_SHARD_ENTRIES = 512, 16384
 QUERIES_PER_BLOCK = 8192
 
 CALIBRATION_QUERIES = 200
@@ -111,14 +112,18 @@ class MultiIndex:
         both = exact.join(self.search(queries, k), ["query_id", "vec_id"], "left")
         return both.selectExpr("coalesce(avg(int(rank IS NOT NULL)), 1)").first()[0]
 
+    def _shard_size(self) -> int:
+        tasks = int(self.entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return min(max(self.cell_sizes.sum() // tasks + 1, MIN_SHARD_ENTRIES), MAX_SHARD_ENTRIES)
+
     def _sharded(self) -> DataFrame:
         """The entries by shard. Cells lie end to end, so a crowded one spans many shards."""
-        sizes, starts = self.cell_sizes, bounds_of(self.cell_sizes)
+        sizes, starts, shard_size = self.cell_sizes, bounds_of(self.cell_sizes), self._shard_size()
 
         @F.arrow_udf("long")
         def shard(cells: pa.Array, hashes: pa.Array) -> pa.Array:
             cells = cells.to_numpy()
-            return pa.array((starts[cells] + hashes.to_numpy() % sizes[cells]) // ENTRIES_PER_SHARD)
+            return pa.array((starts[cells] + hashes.to_numpy() % sizes[cells]) // shard_size)
 
         return self.entries.withColumn("shard", shard("cell", F.xxhash64("vec_id")))
 
@@ -126,6 +131,7 @@ class MultiIndex:
         """Each query once for every shard that holds cells of its traversal, with those cells."""
         codebooks, sizes, bounds = self.codebooks, self.cell_sizes, bounds_of(self.cell_sizes)
         wanted = max(self.share * sizes.sum(), MIN_CANDIDATES_PER_NEIGHBOUR * k)
+        shard_size = self._shard_size()
 
         def visited(query: np.ndarray) -> np.ndarray:
             cells, found = [], 0
@@ -141,8 +147,8 @@ class MultiIndex:
         def probe(rows: Iterator[tuple]) -> Iterator[tuple]:
             for vec_id, query in rows:
                 cells = visited(query)
-                first = bounds[cells] // ENTRIES_PER_SHARD
-                spans = (bounds[cells + 1] - 1) // ENTRIES_PER_SHARD - first + 1
+                first = bounds[cells] // shard_size
+                spans = (bounds[cells + 1] - 1) // shard_size - first + 1
                 shards, cuts = np.unique(ranges(first, spans), return_index=True)
                 for shard, own in zip(shards, np.split(np.repeat(cells, spans), cuts[1:])):
                     yield vec_id, query, own, shard

@@ -24,7 +24,7 @@ def test_the_traversal_yields_every_cell_once_by_summed_distance():
 
 
 def test_clusters_need_a_small_share_and_a_pile_of_copies_is_spread(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "ENTRIES_PER_SHARD", 200)
+    monkeypatch.setattr(neighbours, "MAX_SHARD_ENTRIES", 200)
     monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 25)
     chance = np.random.default_rng(2)
     points = chance.normal(size=(40, 9))[chance.integers(40, size=3000)]
