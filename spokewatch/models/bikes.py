@@ -50,7 +50,9 @@ def estimate_missing_costs(thefts: DataFrame, check_from: int = STUDY_YEARS.last
         regParam=_PRIOR_STRENGTH / total,
         standardization=False,
         solver="l-bfgs",
-        maxIter=30,
+        # The fit ends when the loss stops falling, never on a count of passes.
+        maxIter=2**31 - 1,
+        tol=1e-6,
     )
     estimates = traits.before(regression.fit(examples)).transform(others)
     return estimates.selectExpr(

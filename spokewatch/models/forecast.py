@@ -12,18 +12,17 @@ from spokewatch.functions.text import filled
 from spokewatch.schema import STUDY_YEARS
 from spokewatch.sources.scratch import materialize
 
-# How many years before the forecast shape the seasons and the trend, and how much of the trend is
-# expected to continue.
-SEASON_YEARS = 10
-TREND_YEARS = 5
-TREND_DAMPING = 0.8
-
-# In a division's share of the city, each year counts this much against the year after it.
+# How much each year counts against the year after it: in the seasons, in the trend, and in a
+# division's share of the city. Every earlier year counts.
+SEASON_DECAY = 0.95
+TREND_DECAY = 0.6
 SHARE_DECAY = 0.35
 
-# A division's month teaches the model no more than this multiple of its median over the years, so
-# that one freak event or faulty load isn't taken for a trend or a season.
-FREAK_FACTOR = 3
+# How much of the trend is expected to continue.
+TREND_DAMPING = 0.5
+
+# A month that is this many typical errors away from the fit counts half.
+HALF_TRUST_ERRORS = 4
 
 
 def forecast_monthly_thefts(thefts: DataFrame, year: int = STUDY_YEARS.last) -> DataFrame:
@@ -32,33 +31,35 @@ def forecast_monthly_thefts(thefts: DataFrame, year: int = STUDY_YEARS.last) ->
     A single division's months are mostly noise, so the trend and the seasons are learned from the
     whole city, and a division gets its recent share of that. Only thefts before ``year`` are used.
     """
-    # Everything older than the model looks at gathers in one year, which keeps its division listed.
-    age = f"least({year:d} - year(occ_date), {SEASON_YEARS + 1})"
-    teaches = f"age BETWEEN 1 AND {SEASON_YEARS}"
-    usual = f"median(IF({teaches}, thefts, NULL)) OVER (PARTITION BY division, month_no)"
     monthly = materialize(
         thefts.where(f"{filled('division')} AND year(occ_date) <= {year:d}")
-        .groupBy("division", *named(age=age, month_no="month(occ_date)"))
+        .groupBy("division", *named(age=f"{year:d} - year(occ_date)", month_no="month(occ_date)"))
         .agg(*named(thefts=THEFTS))
-        .select("*", *named(lesson=f"IF({teaches}, least(thefts, {FREAK_FACTOR} * {usual}), 0)"))
     )
 
-    history = np.zeros((SEASON_YEARS, 12))
-    city = monthly.where(teaches).groupBy("age", "month_no").agg(*named(thefts="sum(lesson)"))
-    for row in city.collect():
-        history[-row.age, row.month_no - 1] = row.thefts
-    city_weight = history.sum(axis=1) @ SHARE_DECAY ** np.arange(SEASON_YEARS, 0, -1)
+    # The calendar bounds the city's months.
+    city = monthly.where("age > 0").groupBy("age", "month_no").sum("thefts").collect()
+    history = np.zeros((max((row.age for row in city), default=1), 12))
+    for age, month_no, count in city:
+        history[-age, month_no - 1] = count
+    weights = trust(history) * _by_age(SHARE_DECAY, history)
+    city_weight = (weights * history).sum()
     per_weight = forecast_city(history) / city_weight if city_weight else np.zeros(12)
+    month_weights = thefts.sparkSession.createDataFrame(
+        [(age, month_no, float(weights[-age, month_no - 1])) for age, month_no, _ in city],
+        "age int, month_no int, month_weight double",
+    )
 
     def counts_at(age: int) -> str:
         months = (f"sum(IF(age = {age} AND month_no = {n}, thefts, 0))" for n in range(1, 13))
         return f"array({', '.join(months)})"
 
-    weight = f"sum(lesson * pow({SHARE_DECAY}, age))"
+    weight = "sum(thefts * month_weight)"
     return (
-        monthly.groupBy("division")
-        .agg(*named(weight=weight, oldest="max(age)", actual=counts_at(0), last_year=counts_at(1)))
-        .where("oldest > 0")
+        monthly.join(F.broadcast(month_weights), ["age", "month_no"], "left")
+        .groupBy("division")
+        .agg(*named(weight=weight, actual=counts_at(0), last_year=counts_at(1)))
+        .where("weight IS NOT NULL")
         .select("*", F.posexplode(F.lit(per_weight.tolist())).alias("month", "per_weight"))
         .selectExpr(
             "division",
@@ -73,10 +74,43 @@ def forecast_monthly_thefts(thefts: DataFrame, year: int = STUDY_YEARS.last) ->
 def forecast_city(history: np.ndarray) -> np.ndarray:
     """The next twelve months of a city from its counts by year and month, oldest year first.
 
-    The last year's total is carried on by a damped trend, and spread like all years together.
+    The last year's level is carried on by a damped trend, and spread by the seasons.
     """
-    totals = np.trim_zeros(history.sum(axis=1)[-TREND_YEARS:], "f")
-    if not totals.size:
+    if not history.any():
         return np.zeros(12)
-    slope = np.polyfit(np.arange(totals.size), totals, 1)[0] if totals.size > 2 else 0.0
-    return max(totals[-1] + TREND_DAMPING * slope, 0.0) * history.sum(axis=0) / history.sum()
+    history = history[history.any(axis=1).argmax() :]
+    levels, seasons = _fit(history, trust(history))
+    emphasis = np.sqrt(_by_age(TREND_DECAY, history)[:, 0])
+    slope = np.polyfit(np.arange(levels.size), levels, 1, w=emphasis)[0] if levels.size > 2 else 0.0
+    return max(levels[-1] + TREND_DAMPING * slope, 0.0) * seasons
+
+
+def trust(history: np.ndarray) -> np.ndarray:
+    """A weight above 0 and up to 1 for each month, which falls the further it is from the usual.
+
+    The usual is found by medians, so one freak event or faulty load isn't taken for a trend or a
+    season. Errors are measured on square roots, where the noise of counts is even.
+    """
+    roots = np.sqrt(history + 0.375)
+    levels = np.median(roots, axis=1, keepdims=True)
+    by_size = np.broadcast_to(levels**2, roots.shape)
+    seasons = np.quantile(roots / levels, 0.5, axis=0, weights=by_size, method="inverted_cdf")
+    errors = np.abs(roots - np.median(roots / seasons, axis=1, keepdims=True) * seasons)
+    typical = max(np.quantile(errors, 0.68, weights=by_size, method="inverted_cdf"), 0.5)
+    return 1 / (1 + (errors / (HALF_TRUST_ERRORS * typical)) ** 4)
+
+
+def _fit(history: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The yearly levels and monthly shares whose products best explain the weighted counts."""
+    recent = weights * _by_age(SEASON_DECAY, history)
+    seasons = np.full(12, 1 / 12)
+    while True:
+        levels = (weights * history).sum(axis=1) / (weights @ seasons)
+        shares = (recent * history).sum(axis=0) / (levels @ recent)
+        seasons, previous = shares / shares.sum(), seasons
+        if not np.abs(seasons - previous).max() > 1e-9:
+            return levels, seasons
+
+
+def _by_age(decay: float, history: np.ndarray) -> np.ndarray:
+    return decay ** np.arange(len(history))[::-1, np.newaxis]

@@ -7,8 +7,6 @@ occur together more often than by chance, and k-means clusters along those.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -24,9 +22,14 @@ from spokewatch.sources.scratch import materialize
 
 DIRECTIONS = 5
 
-# Rarer values of a trait are too uncertain to shape the directions. Their thefts are placed by
-# their other traits. This also bounds the table of co-occurrences that is collected.
-MIN_SHARE = 0.01
+# Each trait's commonest values have a coordinate of their own, and all others share further ones by
+# their hash. That bounds the table of co-occurrences whatever the data.
+OWN_SLOTS = 100
+SHARED_SLOTS = 28
+
+# A value counts as if this many more thefts had it that go with nothing, which pulls the
+# coordinates of rare values towards the middle.
+PRIOR_THEFTS = 50
 
 _TRAITS = {
     "season": season(),
@@ -60,62 +63,74 @@ def theft_profiles(thefts: DataFrame, profiles: int = 8, seed: int = 42) -> Data
     if not count:
         raise NothingToLearnError
 
-    values, together = _co_occurrences(kinds, total)
-    placed = _placed(kinds, values, _coordinates(together))
+    slotted = _with_slots(kinds)
+    slots, together = _co_occurrences(slotted, total)
+    placed = _placed(slotted, slots, _coordinates(slots, together, total))
     k_means = KMeans(k=profiles, weightCol="thefts", predictionCol="profile", seed=seed, tol=0.01)
     model = k_means.fit(in_fixed_order(placed, list(_TRAITS), count))
     return _describe(model.transform(placed), total)
 
 
-def _co_occurrences(kinds: DataFrame, total: int) -> tuple[list[tuple[str, str]], np.ndarray]:
-    """The common pairs of trait and value, and the share of thefts that has each two of them."""
+def _with_slots(kinds: DataFrame) -> DataFrame:
+    """Add ``slots``, an array with the slot of each trait's value."""
+    rank = "row_number() OVER (PARTITION BY trait ORDER BY thefts DESC, value)"
+    commonest = (
+        kinds.unpivot("thefts", list(_TRAITS), "trait", "value")
+        .groupBy("trait", "value")
+        .agg(*named(thefts="sum(thefts)"))
+        .select("trait", *named(rank=rank), "value")
+        .where(f"rank <= {OWN_SLOTS}")
+        .collect()
+    )
+
+    def slot(trait: str) -> Column:
+        values = F.lit([value for name, _, value in sorted(commonest) if name == trait])
+        place = F.array_position(values, F.col(trait)).cast("int")
+        return F.when(place > 0, place - 1).otherwise(OWN_SLOTS + F.pmod(F.hash(trait), SHARED_SLOTS))
+
+    return kinds.withColumn("slots", F.array(*map(slot, _TRAITS)))
 
-    def shares(rows: DataFrame, size: int, at_least: float) -> dict[tuple, float]:
-        groups = rows.groupingSets(list(combinations(_TRAITS, size)), *_TRAITS)
-        found = groups.agg(*named(share=f"sum(thefts) / {total}")).where(f"share >= {at_least}")
-        return {
-            tuple((trait, row[trait]) for trait in _TRAITS if row[trait] is not None): row.share
-            for row in found.collect()
-        }
 
-    singles = shares(kinds, 1, MIN_SHARE)
-    values = sorted(value for (value,) in singles)
-    common = {trait: F.when(_place_in(values, trait) > 0, F.col(trait)) for trait in _TRAITS}
-    together = np.diag([singles[(value,)] for value in values])
-    for pair, share in shares(kinds.withColumns(common), 2, 0).items():
-        if len(pair) == 2:
-            one, other = map(values.index, pair)
-            together[one, other] = together[other, one] = share
-    return values, together
+def _co_occurrences(slotted: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of trait number and slot that occur, and the share of thefts with each two."""
+    pairs = (
+        slotted.selectExpr("*", "posexplode(slots) AS (trait, slot)")
+        .selectExpr("*", "posexplode(slots) AS (other_trait, other_slot)")
+        .groupBy("trait", "slot", "other_trait", "other_slot")
+        .sum("thefts")
+    )
+    counts = np.array(pairs.collect())
+    slots, places = np.unique(counts[:, :4].reshape(-1, 2), axis=0, return_inverse=True)
+    together = np.zeros((len(slots), len(slots)))
+    together[places[::2], places[1::2]] = counts[:, 4] / total
+    return slots, together
 
 
-def _coordinates(together: np.ndarray) -> np.ndarray:
-    """Each value's place on the strongest directions, which count by how far they exceed chance."""
+def _coordinates(slots: np.ndarray, together: np.ndarray, total: int) -> np.ndarray:
+    """Each slot's place on the strongest directions, which count by how far they exceed chance."""
     share = np.diag(together)
-    by_chance = np.outer(share, share)
-    strengths, directions = np.linalg.eigh((together - by_chance) / np.sqrt(by_chance))
-    # Unrelated traits have a strength of 1. They keep a little weight, in case there is no more.
-    weights = np.sqrt(np.maximum(strengths[-DIRECTIONS:] - 1, 0.01))
-    return directions[:, -DIRECTIONS:] * weights / np.sqrt(share)[:, np.newaxis]
+    scale = np.sqrt(share + PRIOR_THEFTS / total)
+    across_traits = slots[:, :1] != slots[:, 0]
+    excess = across_traits * (together - np.outer(share, share)) / np.outer(scale, scale)
+    strengths, directions = np.linalg.eigh(excess)
+    # Unrelated traits have no strength. They keep a little weight, in case there is no more.
+    weights = np.sqrt(np.maximum(strengths[-DIRECTIONS:], 0.01))
+    return directions[:, -DIRECTIONS:] * weights / scale[:, np.newaxis]
 
 
-def _placed(kinds: DataFrame, values: list[tuple[str, str]], coordinates: np.ndarray) -> DataFrame:
-    """``kinds`` with ``features``: the sum of the coordinates of their values."""
+def _placed(slotted: DataFrame, slots: np.ndarray, coordinates: np.ndarray) -> DataFrame:
+    """Replace ``slots`` by ``features``, the sum of their coordinates."""
 
     def along(direction: np.ndarray) -> str:
-        table = f"array(0D, {', '.join(f'{number:.6f}D' for number in direction)})"
-        return " + ".join(f"get({table}, place_of_{trait})" for trait in _TRAITS)
+        terms = []
+        for trait in range(len(_TRAITS)):
+            own = slots[:, 0] == trait
+            table = ", ".join(f"{n:.6f}D" for n in np.bincount(slots[own, 1], direction[own]))
+            terms.append(f"array({table})[slots[{trait}]]")
+        return " + ".join(terms)
 
-    places = {f"place_of_{trait}": _place_in(values, trait) for trait in _TRAITS}
     features = array_to_vector(F.expr(f"array({', '.join(map(along, coordinates.T))})"))
-    return kinds.withColumns(places).select(*kinds.columns, features.alias("features"))
-
-
-def _place_in(values: list[tuple[str, str]], trait: str) -> Column:
-    """The place of a row's ``trait`` among the sorted ``values``, from 1; 0 if it is rare."""
-    own = F.lit([value for name, value in values if name == trait]).cast("array<string>")
-    place = F.array_position(own, F.col(trait)).cast("int")
-    return F.when(place > 0, place + sum(name < trait for name, _ in values)).otherwise(0)
+    return slotted.withColumn("features", features).drop("slots")
 
 
 def _describe(members: DataFrame, total: int) -> DataFrame:

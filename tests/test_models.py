@@ -2,6 +2,8 @@
 
 import os
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -161,6 +163,21 @@ def test_the_city_forecast_follows_trend_and_season_and_stops_at_zero():
     assert not forecast.forecast_city(np.outer([90, 40, 1], season)).any()
 
 
+def test_a_freak_month_hardly_moves_the_forecast():
+    steady = np.outer([30] * 5, np.arange(1, 13))
+    freak = steady.copy()
+    freak[-1, 3] += 5000
+    assert forecast.forecast_city(freak) == pytest.approx(forecast.forecast_city(steady), rel=0.01)
+
+
+def test_thefts_of_any_age_teach_the_forecast(spark):
+    records = [theft(occ_date=datetime(year, 7, 1)) for year in range(2005, 2024)] * 3
+    records += [theft(occ_date=datetime(2005, 7, 1), division="OLD")]
+    months = forecast.forecast_monthly_thefts(thefts(spark, records))
+    july = dict(rows(months.where("month_no = 7").select("division", "forecast")))
+    assert july["DV01"] == pytest.approx(3, rel=0.01) and july["OLD"] > 0
+
+
 def test_profiles_cover_all_thefts(spark, data_dir):
     profiles = run("theft_profiles", spark, data_dir)
     assert list(profiles.profile_no) == list(range(1, 9))
@@ -177,3 +194,11 @@ def test_profiles_find_planted_groups(spark):
     assert (larger.theft_count, larger.avg_bike_value) == (60, 300)
     assert larger.typical_premises == "STATION"
     assert "premises HOUSE (100%, city 40%)" in smaller.description
+
+
+def test_profiles_place_rare_values_too(spark):
+    records = [theft(premises="HOUSE", bike_type="ROAD")] * 500
+    records += [theft(premises=f"RARE {n}", bike_type="ROAD", occ_hour=8) for n in range(150)]
+    records += [theft(premises="FERRY", bike_type="TANDEM")] * 5
+    profiles = theft_profiles(thefts(spark, records), profiles=3)
+    assert rows(profiles.select("profile_no", "theft_count")) == [(1, 500), (2, 150), (3, 5)]
