@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from spokewatch.functions.classify import season, time_of_day
 from spokewatch.functions.measures import THEFTS, ratio
 from spokewatch.functions.sql import named
-from spokewatch.operators.joins import join_lookup, join_on
-from spokewatch.sources.scratch import materialize
+from spokewatch.functions.text import digest
+from spokewatch.operators.joins import join_lookup
 
 # Each filtered column, and the name of the list of values that a viewer chooses for it.
 FILTERS = {
@@ -23,9 +23,6 @@ FILTERS = {
     "time_of_day": "times_of_day",
 }
 
-# What a filter adds to ``open_mask`` when it is left open: 32 for the first down to 1.
-_OPEN_BITS = {column: 1 << place for place, column in enumerate(reversed(FILTERS))}
-
 _SUMS = {name: f"sum({name})" for name in ("theft_count", "recovered", "costed", "total_cost")}
 
 _DRILL_DOWN_COLUMNS = (
@@ -78,36 +75,33 @@ def filter_cube(thefts: DataFrame) -> DataFrame:
 def request_totals(thefts: DataFrame, requests: DataFrame) -> DataFrame:
     """Thefts, recoveries and average value under each viewer's selection of filter values.
 
-    Requests never meet thefts. Equal selections are answered once: a selection is spelled out as
-    the cube cells that it covers, and these are looked up by equality. The work for a selection
-    thus depends on how many values it lists, not on the size of the table.
+    Requests never meet thefts, and equal selections are answered once. A selection looks up the
+    totals of its years and tests them against its other lists, so the product of its lists is never
+    spelled out. Its work is bounded by the combinations that occur.
     """
-    # An open filter becomes a list of one null, which is how the cube marks it too.
-    is_open = {column: f"coalesce(size({values}), 0) <= 0" for column, values in FILTERS.items()}
+    # An open filter becomes null. A list of nothing but nulls becomes empty, and matches nothing.
     lists = {
-        values: f"IF({is_open[column]}, array(NULL), array_distinct(array_compact({values})))"
-        for column, values in FILTERS.items()
+        values: f"IF(size({values}) > 0, sort_array(array_distinct(array_compact({values}))), NULL)"
+        for values in FILTERS.values()
     }
-    open_mask = " + ".join(f"IF({is_open[c]}, {bit}, 0)" for c, bit in _OPEN_BITS.items())
-    asked = requests.select(
-        "request_id",
-        *named(open_mask=open_mask, **{name: f"sort_array({sql})" for name, sql in lists.items()}),
-    ).select("*", *named(selection=f"to_json(struct(open_mask, {', '.join(lists)}))"))
-
-    masks = [row.open_mask for row in asked.select("open_mask").distinct().collect()]
-    subsets = [[c for c in FILTERS if not mask & _OPEN_BITS[c]] for mask in masks or [0]]
-    cells = materialize(_cells(thefts))
-    cube = cells.groupingSets(subsets, *FILTERS).agg(*named(open_mask="grouping_id()", **_SUMS))
-
-    covered = asked.drop("request_id").distinct()
-    for column, values in FILTERS.items():
-        covered = covered.withColumn(column, F.explode(values)).drop(values)
-        # Values that no theft has are dropped at once, before further lists multiply them.
-        occurring = cells.selectExpr(f"explode(array({column}, NULL)) AS {column}").distinct()
-        covered = join_on(covered, occurring, [column], "left_semi", null_safe=True)
-
+    asked = requests.select("request_id", *named(**lists))
+    asked = asked.select("*", *named(selection=digest(f"to_json(struct({', '.join(lists)}))")))
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    selections = asked.drop("request_id").distinct().repartition(tasks, "selection")
+    by_year = selections.selectExpr("*", "explode(coalesce(occ_years, array(NULL))) AS year")
+
+    # Every cell counts under its year, and under null for the selections that leave the year open.
+    others = [column for column in FILTERS if column != "occ_year"]
+    cells = (
+        _cells(thefts)
+        .selectExpr("*", "explode(array_distinct(array(occ_year, NULL))) AS year")
+        .groupBy("year", *others)
+        .agg(*named(**_SUMS))
+    )
+    passes = (f"({FILTERS[c]} IS NULL OR array_contains({FILTERS[c]}, {c}))" for c in others)
     answers = (
-        join_on(covered, cube, ["open_mask", *FILTERS], null_safe=True)
+        join_lookup(by_year, cells, ["year"], null_safe=True)
+        .where(" AND ".join(passes))
         .groupBy("selection")
         .agg(*named(**_SUMS))
     )
