@@ -19,21 +19,21 @@ from spokewatch.dashboard.views import create_master_view, create_summary_views
 from spokewatch.models.recovery import score_recovery, train_recovery_model
 from spokewatch.plans.analysis import AnalysisSettings, run_reports
 from spokewatch.plans.archive import archive_runs, read_archive
-from spokewatch.plans.cleaner import clean_into
+from spokewatch.plans.cleaner import clean_into, merge_exports
+from spokewatch.plans.database import ReportingDatabase
 from spokewatch.plans.end_to_end import run_chain
 from spokewatch.plans.group_consumer import GroupConsumer
 from spokewatch.plans.history import extend_history, history_table, refresh_division_view
 from spokewatch.plans.producer import publish_exports
 from spokewatch.plans.reporting_table import ReportingTable
-from spokewatch.quality.free_dates import standardize_dates
 from spokewatch.schema import STUDY_YEARS, TABLE_NAME, Years
 from spokewatch.session import build_session
+from spokewatch.sources import files
 from spokewatch.sources.dataset import read_path
-from spokewatch.sources.exports import read_chunks, read_raw_records
-from spokewatch.sources.table import Table
-from spokewatch.sources.topic import open_topic
+from spokewatch.sources.table import DistinctTable, Table
+from spokewatch.sources.topic import FolderTopic, open_topic
 from spokewatch.streaming import monitors, records
-from spokewatch.streaming.consumer import DEFAULT_GROUP, CleaningConsumer
+from spokewatch.streaming.consumer import DEFAULT_GROUP, DEFAULT_IDLE_SECONDS, CleaningConsumer
 from spokewatch.streaming.export_watch import ExportWatcher
 from spokewatch.streaming.replay import ReplayFilter
 
@@ -52,6 +52,7 @@ _ARGUMENTS = {
     "topic": "kafka://host:port/name, or a folder that stands in for the topic",
     "output": "the folder that the job writes to",
     "table": "the reporting table",
+    "database": "the name of the database in Spark's catalog",
     "staged": "cleaned records with run_id and line_no",
     "records": "the records to read",
     "commits": "a table of the offsets that consumer groups have committed",
@@ -94,10 +95,13 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
         args.output,
         args.group,
         csv_output=args.csv_output,
-        extra_columns=args.keep,
+        keep_unknown=args.keep_unknown,
         free_form_dates=args.free_form_dates,
     )
-    consumer.run(open_topic(args.topic))
+    topic = open_topic(args.topic)
+    if args.idle and isinstance(topic, FolderTopic):
+        files.make_folder(spark, topic.path)
+    consumer.run_until_idle(topic, args.idle)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
@@ -127,11 +131,11 @@ def _alert(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean raw text records into a table."""
+    table = Table(spark, args.output)
     if args.csv:
-        raw = read_raw_records(read_chunks(spark, args.records))
+        merge_exports(args.records, table, args.free_form_dates)
     else:
-        raw = read_path(spark, args.records)
-    clean_into(standardize_dates(raw) if args.free_form_dates else raw, Table(spark, args.output))
+        clean_into(read_path(spark, args.records), table, args.free_form_dates)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -154,7 +158,16 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge staged runs into the reporting table by record number; rejects go to the output."""
     table = ReportingTable(spark, args.table)
-    table.upsert(read_path(spark, args.staged), rejects=Table(spark, args.output))
+    table.upsert(read_path(spark, args.staged), rejects=DistinctTable(spark, args.output))
+
+
+def _database(spark: SparkSession, args: Namespace) -> None:
+    """Put thefts and the seven views in the catalog, unless they are there, and load records."""
+    database = ReportingDatabase(spark, args.database)
+    database.set_up(args.output, read_path(spark, args.table))
+    if args.load:
+        database.load(read_path(spark, args.load))
+    _show(database.contents(), args)
 
 
 def _history(spark: SparkSession, args: Namespace) -> None:
@@ -187,7 +200,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _chain(spark: SparkSession, args: Namespace) -> None:
     """Run every stage from CSV exports to the dashboard's totals."""
     topic = open_topic(args.topic) if args.topic else None
-    _show(run_chain(spark, args.exports, args.output, topic).totals, args)
+    options = {"keep_unknown": args.keep_unknown, "free_form_dates": args.free_form_dates}
+    _show(run_chain(spark, args.exports, args.output, topic, **options).totals, args)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -236,7 +250,14 @@ def _parser() -> argparse.ArgumentParser:
     consume = command("consume", _consume, "topic", "output")
     consume.add_argument("--group", default=DEFAULT_GROUP, help="the consumer group")
     consume.add_argument("--csv-output", help="where the CSV copy goes, such as an object store")
-    consume.add_argument("--keep", nargs="+", default=[], help="further message keys to store")
+    consume.add_argument(
+        "--idle",
+        type=float,
+        nargs="?",
+        default=0,
+        const=DEFAULT_IDLE_SECONDS,
+        help="wait for messages, and stop after so many seconds without one (%(const)s)",
+    )
     resume = command("resume", _resume, "topic", "commits", "output")
     resume.add_argument("--group", required=True, help="the consumer group")
     watch = command("watch", _watch, "exports", "output")
@@ -247,8 +268,11 @@ def _parser() -> argparse.ArgumentParser:
 
     clean = command("clean", _clean, "records", "output")
     clean.add_argument("--csv", action="store_true", help="read CSV exports instead of Parquet")
-    for cleaner in (consume, clean):
-        cleaner.add_argument("--free-form-dates", action="store_true", help="read human dates too")
+    for cleaner in (chain, consume, clean):
+        switch = {"action": argparse.BooleanOptionalAction, "default": cleaner is consume}
+        cleaner.add_argument("--free-form-dates", help="read human dates too", **switch)
+        if cleaner is not clean:
+            cleaner.add_argument("--keep-unknown", help="store unknown keys as columns", **switch)
     command("archive", _archive, "staged", "output")
     create = command("create", _create, "records", "table")
     load = command("load", _load, "records", "table")
@@ -256,6 +280,8 @@ def _parser() -> argparse.ArgumentParser:
     command("upsert", _upsert, "staged", "table", "output")
     for writer in (create, load):
         writer.add_argument("--by-year", action="store_true", help="partition a new table by year")
+    database = command("database", _database, "database", "table", "output")
+    database.add_argument("--load", help="cleaned records to append to the database's table")
     command("history", _history, "staged", "output")
     command("refresh", _refresh, "staged", "table", "output")
 

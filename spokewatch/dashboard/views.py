@@ -39,6 +39,9 @@ MASTER_COLUMNS = (
     "longitude",
 )
 
+# The names under which the summary views count thefts.
+THEFT_COUNTS = ("theft_count", "total_thefts", "times_stolen")
+
 # The measures of the stacked views, and the other names under which single views have them.
 _STACKED_TYPES = {
     "theft_count": "bigint",
@@ -55,11 +58,11 @@ _STACKED_NAMES = {
 
 
 def create_master_view(
-    spark: SparkSession, table: str = TABLE_NAME, temporary: bool = True
+    spark: SparkSession, table: str = TABLE_NAME, database: str | None = None
 ) -> DataFrame:
     """Create or replace the view of every theft with its standard brand, season and time of day.
 
-    A view that isn't ``temporary`` is kept in the catalog, which ``table`` must then be in too.
+    The view is temporary, unless it is put in a ``database``, which must then hold ``table`` too.
     """
     columns = {name: name for name in MASTER_COLUMNS} | {
         "bike_cost": "double(bike_cost)",
@@ -67,18 +70,21 @@ def create_master_view(
         "season": season(),
         "time_of_day": time_of_day(),
     }
-    query = f"SELECT {_select_list(columns)} FROM {_table_name(table)}"
-    return _create(spark, MASTER_VIEW, query, temporary)
+    query = f"SELECT {_select_list(columns)} FROM {_qualified(table, database)}"
+    return _create(spark, MASTER_VIEW, query, database)
 
 
 def create_summary_views(
-    spark: SparkSession, table: str = TABLE_NAME, years: Years = STUDY_YEARS, temporary: bool = True
+    spark: SparkSession,
+    table: str = TABLE_NAME,
+    database: str | None = None,
+    years: Years = STUDY_YEARS,
 ) -> dict[str, DataFrame]:
     """Create or replace the six summary views, and return them by name."""
 
     def summary(key: str, condition: str = "true", **measures: str) -> str:
         return (
-            f"SELECT {key}, {_select_list(measures)} FROM {_table_name(table)}"
+            f"SELECT {key}, {_select_list(measures)} FROM {_qualified(table, database)}"
             f" WHERE {key} IS NOT NULL AND {condition} GROUP BY {key}"
         )
 
@@ -107,7 +113,7 @@ def create_summary_views(
             "division", total_thefts=THEFTS, recovered=RECOVERED, recovery_rate=RECOVERY_RATE
         ),
     }
-    return {name: _create(spark, name, query, temporary) for name, query in queries.items()}
+    return {name: _create(spark, name, query, database) for name, query in queries.items()}
 
 
 def stack_views(views: dict[str, DataFrame]) -> DataFrame:
@@ -124,8 +130,9 @@ def stack_views(views: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def _create(spark: SparkSession, name: str, query: str, temporary: bool) -> DataFrame:
-    spark.sql(f"CREATE OR REPLACE {'TEMPORARY ' if temporary else ''}VIEW {name} AS {query}")
+def _create(spark: SparkSession, name: str, query: str, database: str | None) -> DataFrame:
+    name = _qualified(name, database)
+    spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY '}VIEW {name} AS {query}")
     return spark.table(name)
 
 
@@ -133,5 +140,5 @@ def _select_list(columns: dict[str, str]) -> str:
     return ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
 
 
-def _table_name(table: str) -> str:
-    return ".".join(map(identifier, table.split(".")))
+def _qualified(name: str, database: str | None) -> str:
+    return ".".join(map(identifier, [database, name] if database else name.split(".")))

@@ -7,6 +7,11 @@ one format after another costs an exception for every miss.
 
 from __future__ import annotations
 
+import uuid
+
+from spokewatch.functions.free_dates import complete_date
+from spokewatch.functions.sql import bound, literal
+
 _YEAR = "(?!0000)[0-9]{4}"
 _MINUTES_SECONDS = "[0-5][0-9]:[0-5][0-9]"
 _CLOCK = f"([01][0-9]|2[0-3]):{_MINUTES_SECONDS}"
@@ -17,9 +22,13 @@ _YEAR_LAST_WITH_CLOCK = f"{_YEAR_LAST} ((?:0?[1-9]|1[0-2]):{_MINUTES_SECONDS}) [
 _MANTISSA = "[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)"
 _DECIMAL = f"^{_MANTISSA}(?:[eE][+-]?[0-9]++)?$"
 _PLAINLY_WHOLE = "^[+-]?[0-9]++(?:[.]0*+)?$"
-_MODEST_DECIMAL = f"^{_MANTISSA}(?:[eE][+-]?0*[0-9][0-9]?)?$"
+_DECIMAL_PARTS = "^([+-]?)([0-9]*)[.]?([0-9]*)[eE]?(.*)"
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_UP_TO_NUMBER = r"""(?:"(?:[^"\\]++|\\.)*+"|[^"0-9-])*+"""
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,\]}])"
+# A text that no input contains.
+_MARK = f"~{uuid.uuid4().hex}~"
 
 
 def timestamp(text: str) -> str:
@@ -54,21 +63,32 @@ def real_number(text: str) -> str:
 
 def whole_number(text: str, kind: str) -> str:
     """Read a decimal that is whole, such as ``7.0``, and fits the integer type ``kind``."""
-    exact = "try_cast(text AS decimal(38, 18))"
-    is_whole = f"text RLIKE '{_MODEST_DECIMAL}' AND try_cast(text AS double) % 1 = 0"
-    # The rare spellings are read in a lambda, for which Spark needn't generate any code.
-    unusual = f"text -> IF({is_whole} AND {exact} % 1 = 0, try_cast({exact} AS {kind}), NULL)"
+    sign, whole, fraction, exponent = (
+        f"regexp_extract(text, '{_DECIMAL_PARTS}', {part})" for part in range(1, 5)
+    )
+    # The number is its digits without their trailing zeros, followed by so many zeros.
+    shift = f"length({whole}) - length(digits)"
+    from_digits = bound(
+        f"""CASE WHEN digits = '' THEN 0
+            WHEN zeros BETWEEN 0 AND 19
+                THEN try_cast({sign} || digits || repeat('0', int(zeros)) AS {kind}) END""",
+        text=text,
+        digits=f"trim(TRAILING '0' FROM {whole} || {fraction})",
+        zeros=f"double(coalesce(nullif({exponent}, ''), '0')) + {shift}",
+    )
     return f"""CASE
         WHEN {text} RLIKE '{_PLAINLY_WHOLE}'
             THEN try_cast(substring_index({text}, '.', 1) AS {kind})
-        ELSE get(transform(array({text}), {unusual}), 0)
+        WHEN {text} RLIKE '{_DECIMAL}' THEN {from_digits}
         END"""
 
 
-def typed(text: str, kind: str) -> str:
+def typed(text: str, kind: str, free_form_dates: bool = False) -> str:
     """Read ``text`` as a cleaned value of the Spark type ``kind``. Text is upper-cased."""
     if kind == "string":
         return f"upper({text})"
+    if kind == "timestamp_ntz" and free_form_dates:
+        return f"coalesce({timestamp(text)}, {complete_date(text)})"
     if kind == "timestamp_ntz":
         return timestamp(text)
     if kind == "double":
@@ -76,12 +96,31 @@ def typed(text: str, kind: str) -> str:
     return whole_number(text, kind)
 
 
-def json_object(text: str, schema: str = "map<string, string>") -> str:
-    """Read a text that is exactly one valid JSON object.
+def json_object(text: str) -> str:
+    """Read a text that is exactly one valid JSON object, as a map from its keys to text.
+
+    A value that is no string keeps its JSON text. Spark would respell the numbers in it, so they
+    pass through the parser as marked strings.
+    """
+    numbers = literal(rf"\G({_UP_TO_NUMBER})({_JSON_NUMBER})")
+    marked = f"""regexp_replace({text}, {numbers}, '$1"<{_MARK}$2{_MARK}>"')"""
+    unmarked = f"""regexp_replace(value, '"?<{_MARK}|{_MARK}>"?', '')"""
+    with_numbers = f"transform_values({_sole_object(marked)}, (key, value) -> {unmarked})"
+    has_numbers = f"{text} RLIKE {literal(f'^{_UP_TO_NUMBER}[0-9-]')}"
+    return f"IF({has_numbers}, {with_numbers}, {_sole_object(text)})"
+
+
+def json_struct(text: str, schema: str) -> str:
+    """Read a text that is exactly one valid JSON object, as a struct."""
+    return f"IF({_sole_object(text)} IS NULL, NULL, from_json({text}, '{schema}'))"
+
+
+def _sole_object(text: str) -> str:
+    """``from_json`` ignores whatever follows the first value.
 
-    ``from_json`` ignores whatever follows the first value. The text is therefore parsed as the
-    first of two array elements, which fails unless the object is all there is.
+    The text is therefore parsed as the first of two array elements. The second one is met only if
+    the object is all there is, and no text can supply it itself.
     """
-    pair = f"from_json(concat('[', {text}, ',null]'), 'array<{schema}>', {_STRICT_JSON})"
-    complete = f"filter(array({pair}), pair -> size(pair) = 2 AND get(pair, 1) IS NULL)"
-    return f"get(get({complete}, 0), 0)"
+    wrapped = f"""concat('[', {text}, ',{{"{_MARK}":null}}]')"""
+    pair = f"from_json({wrapped}, 'array<map<string, string>>', {_STRICT_JSON})"
+    return bound(f"IF(map_contains_key(get(pair, 1), '{_MARK}'), pair[0], NULL)", pair=pair)

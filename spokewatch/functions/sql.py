@@ -39,6 +39,16 @@ def first_label(conditions: Mapping[str, str], otherwise: str) -> str:
     return f"CASE {branches} ELSE {literal(otherwise)} END"
 
 
+def bound(body: str, **values: str) -> str:
+    """``body`` with each keyword standing for its value, computed once. Later ones see earlier ones.
+
+    Spark generates no code for this, which suits rules that few rows need.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, for ``select``, ``groupBy`` and ``agg``."""
     return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]

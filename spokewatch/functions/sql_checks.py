@@ -56,13 +56,13 @@ def column_name(key: str) -> str:
     return f"replace(lower({stripped(key)}), ' ', '_')"
 
 
-def cleaned(column: str) -> str:
+def cleaned(column: str, free_form_dates: bool = False) -> str:
     """The typed value of a raw text column."""
     text, kind = stripped(column), RECORD_TYPES[column]
     if kind == "string":
         return f"upper(replace({text}, 'ß', 'SS'))"
     if kind == "timestamp_ntz":
-        return _date(f"upper({text})")
+        return _free_form_date(text) if free_form_dates else _date(f"upper({text})")
     number = f"TRY_CAST({text} AS DOUBLE)"
     is_number = rf"regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')"
     if kind == "double":
@@ -86,18 +86,51 @@ def _date(text: str) -> str:
     return f"CASE {branches} END"
 
 
-_TYPED_COLUMNS = ", ".join(f"{cleaned(name)} AS {name}" for name in RECORD_TYPES)
+def _free_form_date(text: str) -> str:
+    """A complete date in any human spelling. Its day and its time are respelled for ``strptime``."""
+    weekday = "((mon|tue|wed|thu|fri|sat|sun|(mon|tues|wednes|thurs|fri|satur|sun)day),? )?"
+    clock = r"\d\d?:\d\d(:\d\d(\.\d{1,6})?(z| utc|[+-]\d\d(:[0-5]\d)?)?)?"
+    clock += r"|(0?[1-9]|1[0-2])(:\d\d){0,2} ?([ap]m|[ap]\.m\.)"
+    whole = f"^{weekday}(.+?)(( at |, | |t)({clock}))?$"
+    day, month, year = r"(\d\d?)(?:st|nd|rd|th)?", r"([a-z]+)\.?", r"(\d{4}|\d\d)"
+    orders = {
+        rf"{day} (?:of )?{month},? {year}": r"\3 \2 \1",
+        rf"{month} {day},? {year}": r"\3 \1 \2",
+        rf"(\d\d?)-([a-z]+)-{year}": r"\3 \2 \1",
+        r"(\d{4})(\d\d)(\d\d)": r"\1 \2 \3",
+    }
+    for mark in ("/", "-", r"\."):
+        orders[rf"(\d{{4}}){mark}(\d\d?){mark}(\d\d?)"] = r"\1 \2 \3"
+        orders[rf"(0?\d|1[0-2]){mark}(\d\d?){mark}{year}"] = r"\3 \1 \2"
+        orders[rf"(\d\d){mark}(\d\d?){mark}{year}"] = r"\3 \2 \1"
+    date = f"regexp_extract(s, '{whole}', 4)"
+    for shape, order in orders.items():
+        date = f"regexp_replace({date}, '^{shape}$', '={order}')"
+    for shape, fix in {r"^=(7[5-9]|[89]\d) ": r"=19\1 ", r"^=(\d\d) ": r"=20\1 "}.items():
+        date = f"regexp_replace({date}, '{shape}', '{fix}')"
+    date = f"try_strptime(replace({date}, 'sept ', 'sep '), ['=%Y %m %d', '=%Y %b %d', '=%Y %B %d'])"
+
+    time = rf"regexp_replace(regexp_extract(s, '{whole}', 7), 'z$| utc$|[+-].*| ', '', 'g')"
+    time = f"coalesce(nullif(replace({time}, '.m.', 'm'), ''), '0:00')"
+    clocks = ["%H:%M", "%H:%M:%S", "%H:%M:%S.%f", "%I%p", "%I:%M%p", "%I:%M:%S%p"]
+    plain = rf"lower(regexp_replace({text}, '[\t-\r\x{{85}}\p{{Z}}]+', ' ', 'g'))"
+    return f"[{date}::DATE + try_strptime({time}, {clocks})::TIME FOR s IN [{plain}]][1]"
+
+
+def _typed_columns(free_form_dates: bool = False) -> str:
+    return ", ".join(f"{cleaned(name, free_form_dates)} AS {name}" for name in RECORD_TYPES)
+
+
 _PICKED_KEYS = ", ".join(
     f"last(value ->> '$' ORDER BY id) FILTER (name = '{name}') AS {name}" for name in RECORD_TYPES
 )
 
-TYPED_EXPORT_ROWS = f"(SELECT {_TYPED_COLUMNS} FROM export_rows)"
+TYPED_EXPORT_ROWS = f"(SELECT {_typed_columns()} FROM export_rows)"
 
 PAYLOAD_OBJECT = """CASE WHEN json_valid(payload) THEN
     CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END"""
 
-TYPED_MESSAGES = f"""(
-    SELECT partition_id, msg_offset, sent_at, readable, {_TYPED_COLUMNS}
+_MESSAGE_TEXTS = f"""(
     FROM (SELECT *, {PAYLOAD_OBJECT} IS NOT NULL AS readable FROM topic_messages)
     LEFT JOIN (
         SELECT partition_id, msg_offset, {_PICKED_KEYS}
@@ -108,6 +141,10 @@ TYPED_MESSAGES = f"""(
         GROUP BY ALL
     ) USING (partition_id, msg_offset)
 )"""
+TYPED_MESSAGES, FREELY_TYPED_MESSAGES = (
+    f"(SELECT partition_id, msg_offset, sent_at, readable, {columns} FROM {_MESSAGE_TEXTS})"
+    for columns in (_typed_columns(), _typed_columns(free_form_dates=True))
+)
 
 
 def reachable(nodes: str, links: str) -> str:

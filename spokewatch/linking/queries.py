@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewatch.linking import cases, makes
+from spokewatch.linking import cases, finds, makes
 from spokewatch.sources.dataset import read_table, read_thefts
 
 
@@ -22,3 +22,8 @@ def make_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def rereported_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents that seem to report the same bike, grouped into cases."""
     return cases.rereported_cases(read_thefts(spark, data_dir))
+
+
+def match_found_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five latest open theft reports that describe each found or seized bike."""
+    return finds.match_found_bikes(read_thefts(spark, data_dir))

@@ -54,3 +54,25 @@ WITH RECURSIVE reports AS (
 SELECT node AS event_unique_id, min(other) AS case_id, count(*) AS case_events
 FROM reach GROUP BY 1 HAVING count(*) > 1
 """
+
+MATCH_FOUND_BIKES = """
+WITH described AS (
+    SELECT _id, upper(trim(bike_make, ' ')) AS make, upper(trim(bike_model, ' ')) AS model,
+        upper(trim(bike_colour, ' ')) AS colour, occ_date::DATE AS day, status,
+        coalesce(primary_offence IN ('FOUND ABANDONED', 'SEIZED IN SEARCH'), false) AS is_find
+    FROM thefts WHERE _id IS NOT NULL AND make <> '' AND model <> '' AND colour <> ''
+), finds AS (
+    SELECT _id AS found_id, make, model, colour, min(day) AS found_on
+    FROM described WHERE is_find GROUP BY ALL
+), losses AS (
+    SELECT _id AS stolen_id, make, model, colour, min(day) AS stolen_on
+    FROM described ANTI JOIN (FROM thefts WHERE status = 'RECOVERED') USING (_id)
+    WHERE NOT is_find AND status = 'STOLEN' GROUP BY ALL
+)
+SELECT found_id, make AS bike_make, model AS bike_model, colour AS bike_colour, found_on,
+    (row_number() OVER (find ORDER BY stolen_on DESC, stolen_id))::INT AS match_rank,
+    stolen_id, stolen_on, count(*) OVER find AS candidates
+FROM finds JOIN losses USING (make, model, colour)
+WHERE stolen_id <> found_id AND stolen_on <= found_on
+WINDOW find AS (PARTITION BY found_id, make, model, colour) QUALIFY match_rank <= 5
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import Counter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokewatch.functions.parsing import typed
 from spokewatch.functions.sql import all_present, identifier, literal
@@ -26,12 +27,12 @@ def normalize_columns(raw: DataFrame) -> DataFrame:
     return raw.toDF(*names)
 
 
-def read_values(raw: DataFrame) -> DataFrame:
+def read_values(raw: DataFrame, free_form_dates: bool = False) -> DataFrame:
     """Strip every record column, read its dates and numbers, and upper-case its text."""
     kept = {name: identifier(name) for name in raw.columns if name != GEOMETRY_COLUMN}
     ruled = [name for name in kept if name in RECORD_TYPES]
     stripped = select_wide(raw, kept | {name: strip(f"string({name})") for name in ruled})
-    values = kept | {name: typed(name, RECORD_TYPES[name]) for name in ruled}
+    values = kept | {name: typed(name, RECORD_TYPES[name], free_form_dates) for name in ruled}
     return evaluated_once(select_wide(stripped, values))
 
 
@@ -40,18 +41,19 @@ def usable(records: DataFrame) -> str:
     return all_present(name for name in REQUIRED_COLUMNS if name in records.columns)
 
 
-def usable_records(raw: DataFrame) -> DataFrame:
+def usable_records(raw: DataFrame, free_form_dates: bool = False) -> DataFrame:
     """The typed records that have a date and a position, repeats included."""
-    records = read_values(normalize_columns(raw))
+    records = read_values(normalize_columns(raw), free_form_dates)
     return records.where(usable(records))
 
 
-def clean(raw: DataFrame, empty_as_null: bool = False) -> DataFrame:
+def clean(raw: DataFrame, empty_as_null: bool = False, free_form_dates: bool = False) -> DataFrame:
     """The distinct usable records. Versions of one record number that differ at all stay.
 
-    Empty text is a value of its own, as the reports expect, unless ``empty_as_null``.
+    Empty text is a value of its own, as the reports expect, unless ``empty_as_null``. With
+    ``free_form_dates``, any human spelling that names a day is a date too.
     """
-    records = usable_records(raw)
+    records = usable_records(raw, free_form_dates)
     return (records.replace("", None) if empty_as_null else records).distinct()
 
 
@@ -72,6 +74,6 @@ def missing_values(records: DataFrame) -> DataFrame:
 
 def count_missing(records: DataFrame) -> tuple[int, dict[str, int]]:
     """The number of records and the number of nulls in each column, for a job's report."""
-    counts = [f"count({identifier(name)})" for name in records.columns]
-    total, *present = records.selectExpr("count(*)", *counts).first()
+    counts = [F.count(identifier(name)) for name in records.columns]
+    total, *present = records.select(F.count("*"), *counts).first()
     return total, {name: total - count for name, count in zip(records.columns, present)}

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spokewatch.functions.sql import identifier, literal, one_of
 from spokewatch.functions.text import column_name
 from spokewatch.operators.projection import select_wide
-from spokewatch.schema import EXPORT_COLUMNS
+from spokewatch.schema import EXPORT_COLUMNS, RECORD_TYPES, SchemaError
+
+# An input with more unknown columns than this is taken for a fault, such as files without headers.
+MAX_UNKNOWN_COLUMNS = 2000
+
+_PLAIN_NAMES = [*EXPORT_COLUMNS, *map(str.upper, EXPORT_COLUMNS)]
 
 
 def name_index(names: str) -> str:
@@ -19,8 +25,7 @@ def name_index(names: str) -> str:
     numbers compare far faster than texts; those already spelled as a column, in lower or upper
     case, aren't normalized; and the order is reversed, so that a search meets the last one first.
     """
-    plain = one_of("name", [*EXPORT_COLUMNS, *map(str.upper, EXPORT_COLUMNS)])
-    hashed = f"xxhash64(IF({plain}, name, {column_name('name')}))"
+    hashed = f"xxhash64(IF({one_of('name', _PLAIN_NAMES)}, name, {column_name('name')}))"
     return f"reverse(transform({names}, name -> {hashed}))"
 
 
@@ -40,3 +45,42 @@ def pick_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     others = {name: identifier(name) for name in rows.columns if name not in ("names", "texts")}
     return select_wide(rows, others | {column: field(column) for column in columns})
+
+
+def unknown_fields(entries: str) -> str:
+    """The ``name`` and ``value`` of those entries of a map that are no standard column."""
+    others = f"filter(map_entries({entries}), field -> NOT {one_of('field.key', _PLAIN_NAMES)})"
+    renamed = f"named_struct('name', {column_name('field.key')}, 'value', field.value)"
+    is_known = one_of("field.name", EXPORT_COLUMNS)
+    return f"filter(transform({others}, field -> {renamed}), field -> NOT {is_known})"
+
+
+def distinct_names(rows: DataFrame, names: str) -> list[str]:
+    """All column names in the arrays ``names``: the standard ones in their order, then the rest."""
+    distinct = rows.select(F.explode(F.expr(names))).distinct()
+    found = {name for (name,) in distinct.take(MAX_UNKNOWN_COLUMNS + len(EXPORT_COLUMNS) + 1)}
+    unknown = sorted(found.difference(EXPORT_COLUMNS))
+    if len(unknown) > MAX_UNKNOWN_COLUMNS:
+        raise SchemaError(f"the input has over {MAX_UNKNOWN_COLUMNS} unknown columns")
+    return [name for name in EXPORT_COLUMNS if name in found] + unknown
+
+
+def unknown_columns(rows: DataFrame, fields: str) -> list[Column]:
+    """A column for each name in the :func:`unknown_fields` column ``fields``. The last one wins."""
+
+    def column(name: str) -> Column:
+        own = F.filter(fields, lambda field: field["name"] == name)
+        return F.try_element_at(own, F.lit(-1))["value"].alias(name)
+
+    return [column(name) for name in distinct_names(rows, f"{fields}.name")]
+
+
+def with_extra_fields(records: DataFrame) -> DataFrame:
+    """Records in one fixed shape: all standard columns, and the others as ``name=value;...``."""
+    standard = [
+        F.col(name) if name in records.columns else F.lit(None).cast(kind).alias(name)
+        for name, kind in RECORD_TYPES.items()
+    ]
+    unknown = sorted(set(records.columns) - set(RECORD_TYPES))
+    pairs = (F.concat(F.lit(f"{name}="), identifier(name)) for name in unknown)
+    return records.select(*standard, F.concat_ws(";", *pairs).alias("extra_fields"))

@@ -1,10 +1,10 @@
-"""Combine new rows with stored ones. Both ways aggregate, so hot keys shrink before the shuffle."""
+"""Combine new rows with stored ones, by key or by their whole content."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewatch.functions.sql import identifier, named
@@ -23,21 +23,27 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures
     )
 
 
-def new_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows of ``incoming`` that ``stored`` lacks. Null equals null.
+def row_digest(rows: DataFrame) -> Column:
+    """The SHA-256 of a row's values under their names, which stands in for the row.
 
-    Stored rows are first narrowed to those that hash like an incoming row, so a small load only
-    scans the table. The hash never decides: rows are then compared in full.
+    Null columns and the order of columns don't count, so it stays valid when a table gains columns.
     """
-    columns = [identifier(name) for name in stored.columns]
-    row_hash = f"xxhash64({', '.join(columns)}) AS row_hash"
-    hashes = incoming.selectExpr(row_hash).distinct()
-    suspects = join_lookup(stored.selectExpr("*", row_hash), hashes, ["row_hash"], "left_semi")
-    return (
-        incoming.selectExpr(*columns, "false AS is_stored")
-        .union(suspects.selectExpr(*columns, "true AS is_stored"))
-        .groupBy(*columns)
-        .agg(F.expr("bool_or(is_stored) AS is_stored"))
-        .where("NOT is_stored")
-        .drop("is_stored")
-    )
+    # Adding zero makes -0.0 the 0.0 that it equals.
+    values = [
+        (F.col(identifier(name)) + 0.0).alias(name) if kind == "double" else identifier(name)
+        for name, kind in sorted(rows.dtypes)
+    ]
+    text = F.to_json(F.struct(*values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(text, 256))
+
+
+def new_rows(incoming: DataFrame, digests: DataFrame, distinct: bool = False) -> DataFrame:
+    """Once each, the rows of ``incoming`` whose :func:`row_digest` isn't among ``digests``.
+
+    Stored rows take part only by their digests. If ``incoming`` is ``distinct``, and few of its rows
+    are stored already, its rows aren't shuffled either.
+    """
+    keyed = incoming.select(row_digest(incoming).alias("digest"), F.struct("*").alias("row"))
+    held = join_lookup(digests.toDF("digest"), keyed.select("digest").distinct(), ["digest"], "semi")
+    fresh = join_lookup(keyed, held.distinct(), ["digest"], "anti").select("row.*")
+    return fresh if distinct else fresh.distinct()

@@ -8,9 +8,9 @@ its group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokewatch.functions.sql import named
 from spokewatch.operators.joins import join_lookup
@@ -49,25 +49,25 @@ def values_at_ranks(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str, values: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    buckets: Sequence[str],
+    values: Sequence[str],
 ) -> DataFrame:
     """Add ``previous``, a struct of the ``values`` in the group's preceding row, or null.
 
-    ``order`` must be unique within a group, and ``bucket`` must never fall as ``order`` rises.
+    ``order`` must be unique within a group. ``buckets`` are ever coarser expressions that never fall
+    as ``order`` rises. A bucket's first row follows the last row of the bucket before it, so only
+    those two go on to the next level.
     """
-    group = ", ".join(keys)
-    within = f"OVER (PARTITION BY {group}, bucket ORDER BY {', '.join(order)})"
     current = f"struct({', '.join(values)})"
-    linked = rows.withColumn("bucket", F.expr(bucket)).select(
-        "*",
-        *named(previous=f"lag({current}) {within}", closes=f"lead(true) {within} IS NULL"),
-    )
-    # A bucket's first row follows the last row of the bucket before it; only those two kinds meet.
-    across = f"OVER (PARTITION BY {group} ORDER BY {', '.join(order)})"
-    openers = (
-        linked.where("previous IS NULL OR closes")
-        .select("*", *named(carried=f"lag({current}) {across}"))
-        .where("previous IS NULL")
-        .selectExpr(*rows.columns, "carried AS previous")
-    )
-    return linked.where("previous IS NOT NULL").select(*rows.columns, "previous").union(openers)
+    pending, settled = rows.selectExpr("*", "true AS opens"), []
+    for level in [*([bucket] for bucket in buckets), []]:
+        within = f"OVER (PARTITION BY {', '.join([*keys, *level])} ORDER BY {', '.join(order)})"
+        links = named(previous=f"lag({current}) {within}", closes=f"lead(true) {within} IS NULL")
+        linked = pending.select("*", *links)
+        settled.append(linked.where("opens AND previous IS NOT NULL" if level else "opens"))
+        ends = linked.where("previous IS NULL OR closes")
+        pending = ends.selectExpr(*rows.columns, "previous IS NULL AS opens")
+    return reduce(DataFrame.union, settled).select(*rows.columns, "previous")

@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokewatch.operators.joins import join_lookup
 from spokewatch.schema import RECORD_COLUMNS, RECORD_TYPES, ddl, require_columns
 from spokewatch.sources.formats import CSV
 
@@ -30,13 +30,16 @@ def archive_runs(staged: DataFrame, path: str) -> int:
     writer = CSV.writer(staged.select("run_id", *RECORD_COLUMNS)).partitionBy("run_id")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(path)
 
-    expected = _rows_per_run(staged)
-    written = read_archive(staged.sparkSession, path).where(F.col("run_id").isin(list(expected)))
-    found = _rows_per_run(written)
-    if found != expected:
-        raise ArchiveError(f"wrote {expected} rows per run to {path} but read back {found}")
-    log.info("archived these rows per run in %s: %s", path, found)
-    return sum(found.values())
+    expected = staged.groupBy("run_id").count()
+    runs = staged.selectExpr("min(run_id)", "max(run_id)").first()
+    archived = read_archive(staged.sparkSession, path)
+    found = archived.where(archived["run_id"].between(*runs)).groupBy("run_id").count()
+    compared = join_lookup(expected, found.toDF("run_id", "found"), ["run_id"], "left")
+    rows, faulty = compared.selectExpr("sum(count)", "min(IF(count = found, NULL, run_id))").first()
+    if faulty is not None:
+        raise ArchiveError(f"run {faulty} in {path} doesn't read back with the rows written")
+    log.info("archived %d rows in %s", rows or 0, path)
+    return rows or 0
 
 
 def read_archive(
@@ -44,7 +47,3 @@ def read_archive(
 ) -> DataFrame:
     """All archived records with their ``run_id``. A file that doesn't fit is an error."""
     return CSV.reader(spark, schema).load(path).select("run_id", *RECORD_COLUMNS)
-
-
-def _rows_per_run(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("run_id").count().collect())

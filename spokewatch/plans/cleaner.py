@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from spokewatch.operators.cleaning import clean, count_missing
+from spokewatch.sources.exports import read_chunks, read_raw_records
+from spokewatch.sources.scratch import cached
 from spokewatch.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -24,9 +26,9 @@ class CleaningReport:
     missing: dict[str, int]
 
 
-def clean_into(raw: DataFrame, table: Table) -> CleaningReport:
+def clean_into(raw: DataFrame, table: Table, free_form_dates: bool = False) -> CleaningReport:
     """Replace ``table`` by the cleaned records of ``raw``. Empty input leaves it as it is."""
-    cleaned = clean(raw)
+    cleaned = clean(raw, free_form_dates=free_form_dates)
     raw_rows = raw.count()
     if raw_rows:
         cleaned = table.replace(cleaned)
@@ -34,3 +36,9 @@ def clean_into(raw: DataFrame, table: Table) -> CleaningReport:
     report = CleaningReport(raw_rows, len(raw.columns), rows, len(cleaned.columns), missing)
     log.info("cleaned into %s: %s", table.path, report)
     return report
+
+
+def merge_exports(exports: str, table: Table, free_form_dates: bool = False) -> CleaningReport:
+    """Clean the CSV exports at a path into ``table``, with every column that any of them has."""
+    with cached(read_chunks(table.spark, exports)) as chunks:
+        return clean_into(read_raw_records(chunks), table, free_form_dates)

@@ -12,13 +12,17 @@ from spokewatch.functions.measures import RECOVERED, THEFTS
 from spokewatch.functions.sql import named
 from spokewatch.plans.producer import publish_exports
 from spokewatch.plans.reporting_table import ReportingTable
+from spokewatch.schema import RECORD_COLUMNS, REPORTING_NAMES
 from spokewatch.sources import files
 from spokewatch.sources.dataset import table_path
+from spokewatch.sources.table import Table
 from spokewatch.sources.topic import FolderTopic, Topic
 from spokewatch.streaming.consumer import CleaningConsumer
 
 log = logging.getLogger(__name__)
 
+_LOADED_THROUGH = "cleaned-"
+
 
 @dataclass(frozen=True)
 class ChainResult:
@@ -29,22 +33,34 @@ class ChainResult:
 
 
 def run_chain(
-    spark: SparkSession, exports: str, output: str, topic: Topic | None = None
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    topic: Topic | None = None,
+    *,
+    keep_unknown: bool = False,
+    free_form_dates: bool = False,
 ) -> ChainResult:
     """Carry the exports at ``exports`` through every stage, keeping all state below ``output``.
 
     After a stop at any stage, run it again. The records are then published a second time, but
     the consumer and the load each add only what they lack, so the result is the same. ``output``
-    ends up as a data folder that the reports can read.
+    ends up as a data folder that the reports can read. The two options are the consumer's; unknown
+    columns stay in the cleaned store.
     """
     topic = topic or FolderTopic(table_path(output, "topic_messages"))
     published = publish_exports(spark, exports, topic)
 
-    consumer = CleaningConsumer(spark, files.join(output, "cleaned"))
+    consumer = CleaningConsumer(
+        spark,
+        files.join(output, "cleaned"),
+        keep_unknown=keep_unknown,
+        free_form_dates=free_form_dates,
+    )
     consumed = consumer.run(topic)
 
     reporting = ReportingTable(spark, table_path(output, "thefts"))
-    loaded = reporting.load(consumer.result())
+    loaded = _load_new_commits(consumer.records, reporting)
 
     master = create_master_view(spark, reporting.name)
     totals = master.groupBy("occ_year", "division", "season", "time_of_day").agg(
@@ -54,8 +70,23 @@ def run_chain(
         "published": published,
         "consumed": consumed.consumed,
         "stored": consumed.stored,
-        "loaded": loaded.count(),
+        "loaded": loaded,
         "master_view": master.count(),
     }
     log.info("rows per stage: %s", stage_rows)
     return ChainResult(totals, stage_rows)
+
+
+def _load_new_commits(cleaned: Table, reporting: ReportingTable) -> int:
+    """Load what the cleaned store has gained since the last load, whose tag says how far it got."""
+    tags = [commit.tag for commit in reporting.table.commits()]
+    done = [int(tag.removeprefix(_LOADED_THROUGH)) for tag in tags if _LOADED_THROUGH in tag]
+    pending = [commit for commit in cleaned.commits() if commit.number > max(done, default=0)]
+    if not pending:
+        reporting.create(cleaned.rows_of([]).withColumnsRenamed(REPORTING_NAMES))
+        return 0
+    records = cleaned.rows_of(pending)
+    # Records that differ only in an unknown column are one record to the reporting table.
+    distinct = len(records.columns) == len(RECORD_COLUMNS)
+    tag = f"{_LOADED_THROUGH}{pending[-1].number}"
+    return reporting.load(records.select(*RECORD_COLUMNS), tag, distinct).count()

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewatch.functions.sql import named
 from spokewatch.operators.cleaning import usable
-from spokewatch.operators.joins import join_lookup
 from spokewatch.schema import RECORD_COLUMNS, RECORD_TYPES, ddl
 from spokewatch.sources import files
 from spokewatch.sources.messages import decode
 from spokewatch.sources.scratch import cached, checkpointed
-from spokewatch.sources.table import KeyedTable, Table
+from spokewatch.sources.table import DistinctTable, KeyedTable
 from spokewatch.sources.topic import Topic
 
-_PROGRESS = ("partition_id", "resumed_from", "consumed", "kept", "next_offset")
-
 
 class GroupConsumer:
     """Cleans the messages that a group has not read yet.
@@ -28,7 +26,7 @@ class GroupConsumer:
     def __init__(self, spark: SparkSession, output: str, group: str) -> None:
         self.spark = spark
         self.group = group
-        self.records = Table(spark, files.join(output, "records"), ddl(RECORD_TYPES))
+        self.records = DistinctTable(spark, files.join(output, "records"), ddl(RECORD_TYPES))
         self.positions = KeyedTable(
             spark,
             files.join(output, "positions"),
@@ -43,38 +41,26 @@ class GroupConsumer:
         how a group is rewound. Positions move only after the records are stored, so a failed run
         reads its messages again, and the table's check for repeats absorbs them.
         """
-        # A first pass over the offsets alone fixes the work, and lets the second skip old files.
-        messages = topic.read(self.spark)
-        unread = "FILTER (WHERE coalesce(msg_offset >= resumed_from, true))"
-        spans = checkpointed(
-            join_lookup(messages, self._starts(commits), ["partition_id"], "left")
-            .groupBy("partition_id", "resumed_from")
-            .agg(
-                *named(
-                    consumed=f"count(*) {unread}",
-                    first_offset=f"min(msg_offset) {unread}",
-                    next_offset=f"coalesce(max(msg_offset) {unread} + 1, resumed_from)",
-                )
-            )
-        )
-        (lowest,) = spans.selectExpr("min(first_offset)").first()
-        if lowest is None:
-            return spans.withColumn("kept", F.expr("0L")).select(*_PROGRESS)
-
-        kept = self._store(messages.where(F.col("msg_offset") >= lowest), spans)
-        moved = spans.where("consumed > 0").withColumn("group_name", F.lit(self.group))
-        self.positions.upsert(moved.select("group_name", "partition_id", "next_offset"))
-        return spans.join(kept, "partition_id", "left").fillna({"kept": 0}).select(*_PROGRESS)
+        committed = dict(self._starts(commits).collect())
+        starts = {partition: committed.get(partition) for partition in topic.partitions(self.spark)}
+        records = decode(topic.read(self.spark, starts).drop("sent_at"))
+        figures = named(read="count(*)", usable=f"count_if({usable(records)})", last="max(msg_offset)")
+        with cached(records):
+            spans = checkpointed(records.groupBy("partition_id").agg(*figures))
+            if not spans.isEmpty():
+                self.records.append_new(records.where(usable(records)).select(*RECORD_COLUMNS))
+                moved = spans.selectExpr("partition_id", "last + 1 AS next_offset")
+                self.positions.upsert(moved.select(F.lit(self.group).alias("group_name"), "*"))
 
-    def _store(self, messages: DataFrame, spans: DataFrame) -> DataFrame:
-        """Store the usable records within the spans, and return their number on each partition."""
-        unread = join_lookup(messages, spans, ["partition_id"]).where(
-            "msg_offset >= first_offset AND msg_offset < next_offset"
+        listed = {"partition_id": list(starts), "resumed_from": list(starts.values())}
+        resumed = pa.table(listed, pa.schema(dict.fromkeys(listed, pa.int64())))
+        progress = named(
+            consumed="coalesce(read, 0)",
+            kept="coalesce(usable, 0)",
+            next_offset="coalesce(last + 1, resumed_from)",
         )
-        records = decode(unread.select("partition_id", "payload"))
-        with cached(records.where(usable(records))) as kept:
-            self.records.append_new(kept.select(*RECORD_COLUMNS))
-            return checkpointed(kept.groupBy("partition_id").agg(*named(kept="count(*)")))
+        partitions = self.spark.createDataFrame(resumed).join(spans, "partition_id", "left")
+        return partitions.select(*listed, *progress)
 
     def _starts(self, commits: DataFrame) -> DataFrame:
         columns = ("group_name", "partition_id", "next_offset")

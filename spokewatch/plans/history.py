@@ -9,6 +9,7 @@ from spokewatch.functions.measures import RECOVERED, THEFTS, percent
 from spokewatch.functions.sql import named
 from spokewatch.operators.joins import join_lookup
 from spokewatch.operators.merge import latest
+from spokewatch.sources import files
 from spokewatch.sources.scratch import checkpointed
 from spokewatch.sources.table import KeyedTable, Table
 
@@ -27,10 +28,18 @@ def history_table(spark: SparkSession, path: str) -> KeyedTable:
 def extend_history(staged: DataFrame, history: KeyedTable) -> None:
     """Begin a new version wherever a run changes a record's status, cost or division.
 
-    A version holds from ``from_run`` until ``to_run``, which is null for the current one. Runs
-    must first be applied in rising order; applying one again changes nothing. Only the records
-    that the runs mention are read and written.
+    A version holds from ``from_run`` until ``to_run``, which is null for the current one. Applying
+    a run again changes nothing, and a new run below one that was applied raises ``ValueError``.
+    Only the records that the runs mention are read and written.
     """
+    applied = Table(history.spark, files.join(history.path, "_runs"), "run_id bigint")
+    new_runs = staged.select("run_id").distinct()
+    if applied.exists():
+        new_runs = checkpointed(new_runs.subtract(applied.read()))
+        (newest,) = applied.read().selectExpr("max(run_id)").first()
+        if late := new_runs.where(F.col("run_id") < newest).first():
+            raise ValueError(f"run {late.run_id} is too late: run {newest} has been applied")
+
     tracked = ("status", "bike_cost", "division")
     sightings = staged.where("_id IS NOT NULL").selectExpr(
         "_id", "run_id", "line_no", "status", "double(bike_cost) AS bike_cost", "division"
@@ -48,6 +57,7 @@ def extend_history(staged: DataFrame, history: KeyedTable) -> None:
             *named(from_run="run_id", to_run=f"lead(run_id) {_BY_RUN}"),
         )
     )
+    applied.append(new_runs)
 
 
 def division_figures_by_run(thefts: DataFrame, staged: DataFrame) -> DataFrame:

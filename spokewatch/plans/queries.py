@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewatch.operators.fields import with_extra_fields
 from spokewatch.plans import analysis, archive, cleaner, history, producer
+from spokewatch.plans.database import ReportingDatabase
 from spokewatch.plans.end_to_end import run_chain
 from spokewatch.plans.group_consumer import GroupConsumer
 from spokewatch.plans.reporting_table import ReportingTable
 from spokewatch.schema import RECORD_TYPES, ddl
 from spokewatch.sources.dataset import read_export_rows, read_table, read_thefts, table_path
 from spokewatch.sources.scratch import scratch_path
-from spokewatch.sources.table import Table
+from spokewatch.sources.table import DistinctTable, Table
 from spokewatch.sources.topic import FolderTopic, dataset_topic
 
 
@@ -37,6 +41,13 @@ def clean_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def merge_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean CSV exports with differing headers into one table that keeps all their columns."""
+    table = Table(spark, scratch_path(spark, "merged"), ddl(RECORD_TYPES))
+    cleaner.merge_exports(table_path(data_dir, "export_files"), table)
+    return with_extra_fields(table.read())
+
+
 def archive_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the staged runs as CSV, and return the files read back."""
     path = scratch_path(spark, "archive")
@@ -54,11 +65,25 @@ def load_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged runs into a copy of the reporting table by record number, and return it."""
     table = ReportingTable(spark, scratch_path(spark, "reporting"))
-    rejects = Table(spark, scratch_path(spark, "rejects"))
+    rejects = DistinctTable(spark, scratch_path(spark, "rejects"))
     staged = read_table(spark, data_dir, "staged_thefts")
     return _with_plain_cost(table.upsert(staged, rejects, initial=read_thefts(spark, data_dir)))
 
 
+def create_reporting_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a database and load it, and return what another session sees before and after."""
+    database = ReportingDatabase(spark, f"bike_reports_{uuid.uuid4().hex}")
+
+    def seen_from_outside(stage: str) -> DataFrame:
+        contents = ReportingDatabase(spark.newSession(), database.name).contents()
+        return spark.createDataFrame(contents.selectExpr(f"'{stage}' AS stage", "*").toArrow())
+
+    database.set_up(scratch_path(spark, "database"), read_thefts(spark, data_dir))
+    created = seen_from_outside("created")
+    database.load(read_table(spark, data_dir, "staged_thefts"))
+    return created.union(seen_from_outside("loaded"))
+
+
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the versions that records go through in the staged runs."""
     table = history.history_table(spark, scratch_path(spark, "history"))

@@ -2,31 +2,43 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from spokewatch.operators.joins import join_lookup
-from spokewatch.operators.merge import latest, new_rows
+from spokewatch.operators.merge import latest
 from spokewatch.schema import REPORTING_NAMES, TABLE_NAME, SchemaError, require_columns
-from spokewatch.sources.table import Table
+from spokewatch.sources import files
+from spokewatch.sources.scratch import checkpointed
+from spokewatch.sources.table import DistinctTable
+
+log = logging.getLogger(__name__)
 
 # Of two staged rows, the one that is greater in these columns is the later.
 STAGING_ORDER = ("run_id", "line_no")
 
+# Neighbouring record numbers share a bucket, so the new records of a run touch few of them.
+BY_RECORD_NUMBER = "pmod(_id div 16384, 4096)"
+
 
 class ReportingTable:
     """Thefts stored at ``path``, and registered as ``name`` after every change.
 
     A table that is started ``by_year`` gives each year its own folders, which speeds up filters on
-    a few years but makes every write shuffle its rows.
+    a few years but makes every write shuffle its rows. Any other is bucketed by record number at
+    its first upsert. Records whose cost the table can't hold exactly go to ``set_aside``.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, name: str = TABLE_NAME, by_year: bool = False
     ) -> None:
         self.name = name
-        self.table = Table(spark, path, partition_by="occ_year" if by_year else None)
+        partition_by = "occ_year" if by_year else None
+        self.table = DistinctTable(spark, path, partition_by=partition_by, ignoring=["source_run"])
+        self.set_aside = DistinctTable(spark, files.join(path, "_set_aside"))
 
     def register(self) -> DataFrame:
         """Make the current rows available to SQL under the table's name, and return them."""
@@ -40,74 +52,83 @@ class ReportingTable:
             self.table.replace(thefts)
         self.register()
 
-    def load(self, cleaned: DataFrame) -> DataFrame:
+    def load(self, cleaned: DataFrame, tag: str = "", distinct: bool = False) -> DataFrame:
         """Append the cleaned records that the table doesn't hold yet, and return them.
 
         A record is held if a stored row equals it in every column, so a changed version of a
-        record number is a new record, and loading the same records again adds nothing.
+        record number is a new record, and loading the same records again adds nothing. Records that
+        are known to be ``distinct`` are spared a shuffle.
         """
         records = cleaned.drop(*STAGING_ORDER).withColumnsRenamed(REPORTING_NAMES)
         if self.table.exists():
-            stored = self.table.read()
-            held = stored.drop("source_run")
-            fresh = new_rows(_conformed(records, held), held)
-            records = stored.limit(0).unionByName(fresh, allowMissingColumns=True)
-        else:
-            records = records.distinct()
-        added = self.table.append(records)
+            records = conformed(records, self.table.read().drop("source_run"), self.set_aside)
+        added = self.table.append_new(records, tag, distinct)
         self.register()
         return added
 
     def upsert(
-        self, staged: DataFrame, rejects: Table, initial: DataFrame | None = None
+        self, staged: DataFrame, rejects: DistinctTable, initial: DataFrame | None = None
     ) -> DataFrame:
         """Merge staged runs by record number, and return the table after the merge.
 
         The latest staged row of a number replaces all its stored rows, in whatever year they are,
         and ``source_run`` says which run it came from. Rows without a number go to ``rejects``.
         A run never undoes a later one that was merged before it. A table that doesn't exist yet
-        starts from ``initial``, which saves copying those rows only to rewrite them.
+        starts from ``initial``, which saves copying those rows only to rewrite them. Only the
+        partitions that lose or gain a row are rewritten.
         """
         require_columns(staged, STAGING_ORDER)
         stored = self.table.read() if initial is None or self.table.exists() else initial
-        records = _conformed(
-            staged.withColumnsRenamed(REPORTING_NAMES), stored.drop("source_run"), STAGING_ORDER
-        ).where("_id IS NOT NULL")
+        records = conformed(staged, stored.drop("source_run"), self.set_aside).dropna(subset="_id")
         rejects.append_new(staged.where("_id IS NULL"))
         if "source_run" in stored.columns:
             records = _not_overtaken(records, stored)
-
         winners = latest(records, ["_id"], STAGING_ORDER).drop("line_no")
-        replaced = records.select("_id").distinct()
-        untouched = join_lookup(stored, replaced, ["_id"], "left_anti")
-        self.table.replace(
-            untouched.unionByName(
-                winners.withColumnRenamed("run_id", "source_run"), allowMissingColumns=True
-            )
-        )
-        return self.register()
+        winners = checkpointed(winners.withColumnRenamed("run_id", "source_run"))
 
+        def merged(rows: DataFrame) -> DataFrame:
+            untouched = join_lookup(rows, winners.select("_id"), ["_id"], "left_anti")
+            return untouched.unionByName(winners, allowMissingColumns=True)
 
-def _not_overtaken(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The staged ``records`` of which ``stored`` has no version from a later run."""
-    (oldest,) = records.selectExpr("min(run_id)").first()
-    later = stored.where(F.col("source_run") > oldest).select("_id", "source_run")
-    compared = join_lookup(records, later, ["_id"], "left")
-    return compared.where("coalesce(run_id >= source_run, true)").drop("source_run")
+        partition_by = self.table.partitioning()
+        if partition_by and self.table.exists():
+            losers = join_lookup(stored, winners.select("_id"), ["_id"], "left_semi")
+            touched = self.table.partitions_of(losers.unionByName(winners, True))
+            self.table.patch(merged(self.table.read(partitions=touched)), touched)
+        else:
+            self.table.replace(merged(stored), partition_by=partition_by or BY_RECORD_NUMBER)
+        return self.register()
 
 
-def _conformed(records: DataFrame, stored: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """``records`` in the column order of ``stored``, or a :class:`SchemaError` if they differ.
+def conformed(cleaned: DataFrame, stored: DataFrame, set_aside: DistinctTable) -> DataFrame:
+    """Cleaned records in the columns of ``stored``, or a :class:`SchemaError` if they differ.
 
     The one conversion made is that of the cost, which cleaning reads as a double and a table may
-    keep as a decimal.
+    keep as a decimal. A record whose cost that would round or overflow goes to ``set_aside``.
     """
+    records = cleaned.withColumnsRenamed(REPORTING_NAMES)
     require_columns(records, stored.columns)
-    if isinstance(records.schema["bike_cost"].dataType, FractionalType):
-        cost = F.col("bike_cost").cast(stored.schema["bike_cost"].dataType)
-        records = records.withColumn("bike_cost", cost)
-    misfits = sorted(set(records.drop(*extra).dtypes) - set(stored.dtypes))
-    if misfits:
+    given, kept = (frame.schema["bike_cost"].dataType for frame in (records, stored))
+    converts = isinstance(given, FractionalType) and given != kept
+    compared = records.drop(*STAGING_ORDER, *["bike_cost"] * converts)
+    if misfits := sorted(set(compared.dtypes) - set(stored.dtypes)):
         listed = ", ".join(f"{name} {kind}" for name, kind in misfits)
         raise SchemaError(f"the reporting table has no such columns: {listed}")
-    return records.select(*stored.columns, *extra)
+
+    if converts:
+        cost = F.col("bike_cost").try_cast(kept)
+        is_exact = cost.cast(given).eqNullSafe(F.col("bike_cost"))
+        inexact = records.where(~is_exact).drop(*STAGING_ORDER)
+        if not inexact.isEmpty():
+            set_aside.append_new(inexact)
+            log.warning("costs that don't fit %s: see %s", kept.simpleString(), set_aside.path)
+        records = records.where(is_exact).withColumn("bike_cost", cost)
+    return records.select(*stored.columns, *(c for c in STAGING_ORDER if c in records.columns))
+
+
+def _not_overtaken(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged ``records`` of which ``stored`` has no version from a later run."""
+    (oldest,) = records.selectExpr("min(run_id)").first()
+    later = stored.where(F.col("source_run") > oldest).select("_id", "source_run")
+    compared = join_lookup(records, later, ["_id"], "left")
+    return compared.where("coalesce(run_id >= source_run, true)").drop("source_run")

@@ -39,6 +39,27 @@ SELECT * {_PLAIN_COST}
 FROM (SELECT * EXCLUDE (run_id, line_no) FROM {_STAGED} EXCEPT SELECT * FROM thefts)
 """
 
+CREATE_REPORTING_DATABASE = f"""
+WITH created AS (FROM thefts), loaded AS MATERIALIZED (FROM thefts UNION ALL {LOAD_REPORT_TABLE})
+""" + "UNION ALL".join(
+    f"""
+SELECT '{stage}' AS stage, '{name}' AS object_name, {columns} AS column_count,
+    count({f"DISTINCT {key}" if key else "*"}) AS row_count, count({key or "*"}) AS thefts_covered
+FROM {stage}
+"""
+    for stage in ("created", "loaded")
+    for name, columns, key in [
+        ("thefts", 29, None),
+        ("vw_master_table", 21, None),
+        ("vw_hourly_thefts", 2, "occ_hour"),
+        ("vw_top_locations", 4, "premises"),
+        ("vw_yearly_trends", 2, "IF(occ_year BETWEEN 2014 AND 2024, occ_year, NULL)"),
+        ("vw_monthly_patterns", 3, "occ_month"),
+        ("vw_bike_brands", 4, "nullif(nullif(bike_make, ''), 'UNKNOWN')"),
+        ("vw_division_performance", 4, "division"),
+    ]
+)
+
 UPSERT_REPORT_TABLE = f"""
 WITH winners AS (
     SELECT * EXCLUDE (run_id, line_no), run_id AS source_run FROM {_STAGED} WHERE _id IS NOT NULL

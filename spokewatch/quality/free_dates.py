@@ -1,101 +1,47 @@
-"""Dates as people write them, beyond the spellings that the publisher normally uses."""
+"""Show how the dates of raw records read when any human spelling is allowed."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime
-
-import pandas as pd
-from dateutil import parser
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from spokewatch.functions.free_dates import complete_date, lacks_year, month_start, year_start
 from spokewatch.functions.parsing import timestamp
-from spokewatch.functions.sql import identifier, named
+from spokewatch.functions.sql import bound, first_label, named
 from spokewatch.functions.text import strip
 from spokewatch.operators.cleaning import normalize_columns
-from spokewatch.operators.joins import join_lookup
-from spokewatch.operators.projection import evaluated_once
-from spokewatch.sources.scratch import checkpointed
 
 DATE_COLUMNS = ("occ_date", "report_date")
 
-
-def read_free_form_dates(raw: DataFrame) -> DataFrame:
-    """Each record's ``_id`` and, for both dates, the raw text, its value and how it was read.
-
-    The reading is ``standard`` for the publisher's own spellings and ``free_form`` for others that
-    name a day, such as ``3rd of May 2019, 5pm``; the month comes first where both orders are
-    possible. ``month_only`` and ``year_only`` dates get the first day of their period, so the
-    result never depends on the day the job runs. The rest is ``missing`` or ``unreadable``.
-
-    Standard spellings are read in Spark. Python sees each other spelling once, however many
-    records have it.
-    """
-    rows = _with_readings(normalize_columns(raw).select("_id", *DATE_COLUMNS), DATE_COLUMNS)
-    parts = ("{0} AS {0}_text", "{0}_value AS {0}", "{0}_reading")
-    return rows.selectExpr("_id", *(part.format(name) for name in DATE_COLUMNS for part in parts))
+_READERS = {
+    "standard": timestamp,
+    "free_form": complete_date,
+    "month_only": month_start,
+    "year_only": year_start,
+}
 
 
-def standardize_dates(raw: DataFrame) -> DataFrame:
-    """Respell the free-form dates of raw records, so that cleaning can read them.
+def read_free_form_dates(raw: DataFrame, key: str = "_id") -> DataFrame:
+    """Each record's ``key`` and, for both dates, the raw text, its value and how it was read.
 
-    Dates that name only a month or year are left alone, since reports would take a made-up day for
-    a real one.
+    The reading is ``standard`` for the publisher's own spellings and ``free_form`` for others that
+    name a day, such as ``3rd of May 2019, 5pm``. ``month_only`` and ``year_only`` dates get the
+    first day of their period. The rest has no value, and is ``no_year``, ``missing`` or
+    ``unreadable``.
     """
-    raw = normalize_columns(raw)
-    dates = [name for name in DATE_COLUMNS if name in raw.columns]
-    if not dates:
-        return raw
-    columns = {name: identifier(name) for name in raw.columns}
-    for name in dates:
-        columns[name] = f"IF({name}_reading = 'free_form', left(string({name}_value), 19), {name})"
-    return _with_readings(raw, dates).select(*named(**columns))
-
-
-def _with_readings(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
-    """Add ``<name>_value`` and ``<name>_reading`` for each of the text columns ``dates``."""
-    spellings = {f"{name}_spelling": strip(name) for name in dates}
-    standard = {f"{name}_standard": timestamp(f"{name}_spelling") for name in dates}
-    rows = evaluated_once(rows.select("*", *named(**spellings)).select("*", *named(**standard)))
-
-    leftovers = ", ".join(f"IF({name}_standard IS NULL, {name}_spelling, NULL)" for name in dates)
-    readings = checkpointed(
-        rows.selectExpr(f"explode(array({leftovers})) AS spelling")
-        .where("spelling <> ''")
-        .distinct()
-        .select("spelling", _read_leniently(F.col("spelling")).alias("lenient"))
-        .select("spelling", "lenient.*")
-    )
-    for name in dates:
-        lookup = readings.toDF(f"{name}_spelling", f"{name}_lenient", f"{name}_kind")
-        otherwise = f"coalesce({name}_kind, 'missing')"
-        outcome = {
-            f"{name}_value": f"coalesce({name}_standard, CAST({name}_lenient AS timestamp_ntz))",
-            f"{name}_reading": f"IF({name}_standard IS NULL, {otherwise}, 'standard')",
-        }
-        rows = join_lookup(rows, lookup, [f"{name}_spelling"], "left")
-        rows = rows.select("*", *named(**outcome))
-    return rows
-
-
-def _read_leniently(spelling: Column) -> Column:
-    # Whatever a text leaves out is taken from a default, so two defaults show what it left out.
-    defaults = datetime(2000, 1, 1), datetime(2004, 3, 10)
-
-    def read(text: str) -> tuple[str | None, str]:
-        try:
-            value, probe = (parser.parse(text, default=day, ignoretz=True) for day in defaults)
-        except (ValueError, ArithmeticError):
-            return None, "unreadable"
-        if value.year != probe.year:
-            return None, "unreadable"
-        if value.month != probe.month:
-            return value.isoformat(), "year_only"
-        return value.isoformat(), "free_form" if value.day == probe.day else "month_only"
-
-    @F.pandas_udf("value string, reading string")
-    def read_all(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(read, texts), columns=["value", "reading"])
-
-    return read_all(spelling)
+    readings = named(**{f"{name}_read": _reading(name) for name in DATE_COLUMNS})
+    rows = normalize_columns(raw).select(key, *DATE_COLUMNS, *readings)
+    parts = ("{0} AS {0}_text", "{0}_read.value AS {0}", "{0}_read.kind AS {0}_reading")
+    return rows.selectExpr(key, *(part.format(name) for name in DATE_COLUMNS for part in parts))
+
+
+def _reading(column: str) -> str:
+    def outcome(value: str, kind: str) -> str:
+        return f"named_struct('value', {value}, 'kind', {kind})"
+
+    attempts = [
+        bound(f"IF(found IS NULL, NULL, {outcome('found', repr(kind))})", found=read("text"))
+        for kind, read in _READERS.items()
+    ]
+    failures = {"missing": "coalesce(text, '') = ''", "no_year": lacks_year("text")}
+    failed = outcome("NULL", first_label(failures, "unreadable"))
+    return bound(f"coalesce({', '.join(attempts)}, {failed})", text=strip(column))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spokewatch.functions.parsing import json_object, real_number
+from spokewatch.functions.parsing import json_struct, real_number
 from spokewatch.functions.sql import first_label, literal, named
 from spokewatch.functions.text import strip
 from spokewatch.operators.cleaning import normalize_columns
@@ -16,7 +16,7 @@ TOLERANCE = 0.00001
 
 def with_geometry_position(raw: DataFrame) -> DataFrame:
     """Replace ``geometry`` by the ``geo_long`` and ``geo_lat`` of its first point, or by nulls."""
-    shape = json_object("geometry", "struct<type: string, coordinates: variant>")
+    shape = json_struct("geometry", "struct<type: string, coordinates: variant>")
     # Written out again as compact JSON, a position shows plainly whether it starts with numbers.
     positions = """CASE shape.type
         WHEN 'Point' THEN '[' || to_json(shape.coordinates)

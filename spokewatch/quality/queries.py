@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewatch.operators.cleaning import clean, missing_values
-from spokewatch.quality import consistency, feeds, free_dates, geometry, losses, repair
+from spokewatch.quality import consistency, drift, feeds, free_dates, geometry, lag, losses, repair
 from spokewatch.schema import REQUIRED_COLUMNS
 from spokewatch.sources.dataset import read_export_rows, read_table, read_thefts
 from spokewatch.sources.scratch import scratch_path
@@ -23,6 +23,18 @@ def message_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.key_census(dataset_topic(data_dir).read(spark))
 
 
+def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each consumer group has not read, and how old the oldest is."""
+    messages = read_table(spark, data_dir, "topic_messages")
+    return lag.group_lag(messages, read_table(spark, data_dir, "group_commits"))
+
+
+def staged_run_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each staged run's mix of values departs from the reporting table's."""
+    staged = read_table(spark, data_dir, "staged_thefts")
+    return drift.run_drift(staged, read_thefts(spark, data_dir))
+
+
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and empty texts left in each column by cleaning."""
     return missing_values(clean(read_export_rows(spark, data_dir)))
@@ -56,6 +68,11 @@ def read_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return free_dates.read_free_form_dates(read_export_rows(spark, data_dir))
 
 
+def read_desk_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both dates of every report taken at the front desk, read as people typed them."""
+    return free_dates.read_free_form_dates(read_table(spark, data_dir, "desk_reports"), "entry_id")
+
+
 def date_field_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored date parts that contradict their record's dates."""
     return consistency.date_field_mismatches(read_thefts(spark, data_dir))

@@ -9,6 +9,7 @@ from spokewatch.functions.sql_checks import (
     percent,
     stripped,
 )
+from spokewatch.quality.drift import GROUPED_COLUMNS
 from spokewatch.schema import EXPORT_COLUMNS, RECORD_TYPES
 
 MESSAGE_KEY_CENSUS = f"""
@@ -152,3 +153,41 @@ SELECT _id, coalesce(exported.n, 0) AS export_count, coalesce(held.n, 0) AS tabl
     WHEN exported.story = held.story THEN 'same' ELSE 'changed' END AS state
 FROM exported FULL JOIN held USING (_id) WHERE _id IS NOT NULL
 """
+
+CONSUMER_GROUP_LAG = """
+WITH positions AS (
+    SELECT group_name, partition_id, arg_max(next_offset, commit_id) AS next_offset
+    FROM group_commits GROUP BY ALL
+), marked AS (
+    SELECT group_name, partition_id, next_offset, max(sent_at) OVER () AS latest,
+        IF(msg_offset < next_offset, NULL, sent_at) AS unread_at
+    FROM (FROM topic_messages, (SELECT DISTINCT group_name FROM group_commits))
+    LEFT JOIN positions USING (group_name, partition_id)
+)
+SELECT group_name, partition_id, next_offset, count(unread_at) AS unread,
+    min(unread_at) AS oldest_sent_at,
+    (epoch_us(max(latest)) - epoch_us(min(unread_at))) // 1000000 AS oldest_age_seconds
+FROM marked GROUP BY GROUPING SETS ((group_name, partition_id, next_offset), (group_name))
+"""
+
+STAGED_RUN_DRIFT = "UNION ALL".join(
+    f"""(
+WITH in_runs AS (
+    SELECT run_id, {column}::VARCHAR AS value, count(*) AS staged, 0 AS stored
+    FROM (SELECT *, premises_type AS premises FROM staged_thefts) GROUP BY ALL
+), in_table AS (
+    SELECT run_id, {column}::VARCHAR, 0, count(*)
+    FROM thefts, (SELECT DISTINCT run_id FROM staged_thefts) GROUP BY ALL
+), counts AS (
+    SELECT run_id, value, sum(staged) AS staged, sum(stored) AS stored,
+        sum(staged) / sum(sum(staged)) OVER by_run
+            - sum(stored) / nullif(sum(sum(stored)) OVER by_run, 0) AS gap
+    FROM (FROM in_runs UNION ALL FROM in_table) GROUP BY 1, 2 WINDOW by_run AS (PARTITION BY run_id)
+)
+SELECT run_id, '{column}' AS column_name, sum(staged)::BIGINT AS run_rows,
+    sum(IF(coalesce(value, '') = '', staged, 0))::BIGINT AS missing,
+    sum(IF(stored = 0, staged, 0))::BIGINT AS unseen, sum(abs(gap)) / 2 AS distance
+FROM counts GROUP BY 1
+)"""
+    for column in GROUPED_COLUMNS
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewatch.sources import files
-from spokewatch.sources.table import Table
+from spokewatch.sources.table import open_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,7 +31,7 @@ def read_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """Plain Parquet files, or the current rows of a table that one of the jobs has stored."""
-    stored = Table(spark, path)
+    stored = open_table(spark, path)
     return stored.read() if stored.exists() else spark.read.parquet(path)
 
 

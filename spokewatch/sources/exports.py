@@ -14,30 +14,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spokewatch.functions.sql import literal, named
+from spokewatch.functions.text import column_name
 from spokewatch.operators.cleaning import read_values
-from spokewatch.operators.fields import name_index, pick_fields
+from spokewatch.operators.fields import distinct_names, name_index, pick_fields
 from spokewatch.operators.joins import join_lookup
-from spokewatch.schema import EXPORT_COLUMNS, RECORD_COLUMNS
+from spokewatch.schema import RECORD_COLUMNS
 from spokewatch.sources import files
 from spokewatch.sources.scratch import materialize
 
 RECORDS_PER_CHUNK = 256
 
-# A file above this size is read in splits by many tasks rather than as one text.
-MAX_WHOLE_FILE_BYTES = 32 * 2**20
-
 # A stream takes no more files than this in one batch, which bounds the list of their names.
 FILES_PER_BATCH = 10_000
 
-# A quote opens a quoted field only at the start of the field. Lines end in LF or CRLF.
+# A quote opens a quoted field only at the start of the field, and one that is never closed runs to
+# the end of the file. Lines end in LF or CRLF.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 
-_BOM = "\N{BYTE ORDER MARK}"
 _FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
 
 
@@ -92,16 +90,22 @@ def chunk_texts(texts: DataFrame) -> DataFrame:
 
 
 def chunk_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The chunks of UTF-8 CSV files of any size."""
-    small = f"_metadata.file_size <= {MAX_WHOLE_FILE_BYTES}"
-    texts = (
-        spark.read.text(list(paths), wholetext=True)
-        .where(small)
-        .select(*named(file_id=_FILE_PATH, csv_text=f"regexp_replace(value, '^{_BOM}', '')"))
+    """The chunks of UTF-8 CSV files of any size, each read in splits by many tasks."""
+    text = "array_join(sort_array(collect_list(struct(split, line_no, line))).line, '')"
+    chunks = materialize(
+        _numbered_lines(spark.read.text(list(paths), lineSep="\n"))
+        .groupBy("file_id", *named(chunk_no=f"record_no div {RECORDS_PER_CHUNK}"))
+        .agg(*named(records=_records(text)))
+    )
+    headers = (
+        chunks.where("size(records) > 0")
+        .groupBy("file_id")
+        .agg(*named(top="min(chunk_no)", header="min_by(records[0], chunk_no)"))
+    )
+    lines = "IF(chunk_no = top, slice(records, 2, size(records)), records)"
+    return join_lookup(chunks, headers, ["file_id"], "left").select(
+        "file_id", *named(header=f"coalesce({_fields('header')}, array())", lines=lines)
     )
-    large = spark.read.text(list(paths), lineSep="\n").where(f"NOT ({small})")
-    chunks = chunk_texts(texts)
-    return chunks if large.isEmpty() else chunks.unionByName(_chunk_lines(large))
 
 
 def split_records(chunks: DataFrame) -> DataFrame:
@@ -112,11 +116,14 @@ def split_records(chunks: DataFrame) -> DataFrame:
 
 
 def read_raw_records(chunks: DataFrame) -> DataFrame:
-    """Every record as text under the standard column names, whatever its file's header.
+    """Every record as text, under the normalized names of all columns that any file has.
 
-    Short records are filled with empty text, and columns that a file lacks are null.
+    Short records are filled with empty text, and columns that a file lacks are null. If no file has
+    a header, the result is empty and has the standard columns.
     """
-    return _by_column(chunks.where("size(lines) > 0"), EXPORT_COLUMNS).select(*EXPORT_COLUMNS)
+    names = f"transform(header, name -> {column_name('name')})"
+    columns = distinct_names(chunks.select("header").distinct(), names) or RECORD_COLUMNS
+    return pick_fields(_indexed(chunks.where("size(lines) > 0")).select("names", "texts"), columns)
 
 
 def read_records(chunks: DataFrame) -> DataFrame:
@@ -124,62 +131,60 @@ def read_records(chunks: DataFrame) -> DataFrame:
 
     A file without records gives one row that is no record, and null in all its columns.
     """
-    return read_values(_by_column(chunks, RECORD_COLUMNS))
+    return read_values(pick_fields(_indexed(chunks), RECORD_COLUMNS))
 
 
-def _by_column(chunks: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _indexed(chunks: DataFrame) -> DataFrame:
     records = split_records(chunks.select("file_id", "lines", *named(names=name_index("header"))))
     texts = "slice(concat(fields, array_repeat('', size(names) - size(fields))), 1, size(names))"
-    rows = records.select("file_id", "names", *named(is_record="fields IS NOT NULL", texts=texts))
-    return pick_fields(rows, columns)
+    return records.select("file_id", "names", *named(is_record="fields IS NOT NULL", texts=texts))
 
 
-def _chunk_lines(text: DataFrame) -> DataFrame:
-    """The chunks of files that are read line by line, in splits. Their quotes must be balanced.
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """Each line with the ``record_no`` of the record of its file that it is part of.
 
-    A record that spans lines starts and ends on a line with an odd number of quotes. The number of
-    such lines so far thus tells whether a line lies in such a record, and in which one. It is
-    summed within each split, and then over the splits of a file.
+    A split doesn't know whether it starts inside a quoted field, so it is worked out for both cases.
+    Chaining the splits of a file, one row each, then tells which case holds.
     """
+    ends_in_quotes = literal(_ENDS_IN_QUOTES)
     lines = text.select(
         *named(
             file_id=_FILE_PATH,
             split="_metadata.file_block_start",
             line_no="monotonically_increasing_id()",
             line="value || '\\n'",
-            odd="(octet_length(value) - octet_length(replace(value, '\"'))) % 2",
-        )
-    )
-    balanced = "sum(odd) OVER (PARTITION BY file_id) % 2 = 0"
-    earlier = "sum(odd) OVER (PARTITION BY file_id ORDER BY split) - odd"
-    checked = f"IF({balanced}, {earlier}, raise_error('unbalanced quotes in ' || file_id))"
-    splits = lines.groupBy("file_id", "split").agg(*named(odd="sum(odd)"))
-    splits = splits.select("file_id", "split", *named(earlier=checked))
-
-    so_far = "earlier + sum(odd) OVER (PARTITION BY file_id, split ORDER BY line_no) - odd"
-    placed = materialize(
-        join_lookup(lines, splits, ["file_id", "split"])
-        .withColumn("so_far", F.expr(so_far))
-        .selectExpr(
-            "file_id",
-            "struct(split, line_no) AS place",
-            "line",
-            "IF(odd = 1 OR so_far % 2 = 1, so_far div 2, NULL) AS spanning",
+            quoted=f"""array(value RLIKE {ends_in_quotes}, '"' || value RLIKE {ends_in_quotes})""",
         )
     )
-    in_order = "array_join(sort_array(collect_list(struct(place, line))).line, '')"
-    joined = (
-        placed.where("spanning IS NOT NULL")
-        .groupBy("file_id", "spanning")
-        .agg(*named(place="min(place)", line=in_order))
+    in_split = "OVER (PARTITION BY file_id, split ORDER BY line_no)"
+    ended = f"array(count_if(NOT quoted[0]) {in_split}, count_if(NOT quoted[1]) {in_split})"
+    lines = _chained(lines, in_split).select("*", *named(ended=ended))
+
+    in_file = "OVER (PARTITION BY file_id ORDER BY split)"
+    at_end = named(quoted="max_by(quoted, line_no)", ended="max_by(ended, line_no)")
+    earlier = f"sum(ended[start]) {in_file} - ended[start]"
+    splits = (
+        _chained(lines.groupBy("file_id", "split").agg(*at_end), in_file)
+        .select("*", *named(start=f"int(lag(quoted[0], 1, false) {in_file})"))
+        .select("file_id", "split", "start", *named(earlier=earlier))
     )
-    records = placed.where("spanning IS NULL AND line NOT IN ('\\n', '\\r\\n')").unionByName(joined)
-    headers = records.groupBy("file_id").agg(*named(top="min(place)", header="min_by(line, place)"))
-    header = _fields(f"get({_records('header')}, 0)")
+    record_no = named(record_no="earlier + ended[start] - int(NOT quoted[start])")
+    return join_lookup(lines, splits, ["file_id", "split"]).select("*", *record_no)
+
+
+def _chained(pieces: DataFrame, window: str) -> DataFrame:
+    """Make ``quoted`` speak of all pieces of a window so far instead of one piece.
+
+    It tells whether text ends inside a quoted field if it starts outside of one, and if it starts
+    inside. A piece thus keeps the state, flips it, or sets it whatever it was.
+    """
+    flipped = f"count_if(quoted[0] AND NOT quoted[1]) {window} % 2 = 1"
+    last_set = f"last(IF(quoted[0] = quoted[1], quoted[0] <> flipped, NULL), true) {window}"
+    quoted = "transform(array(false, true), start -> coalesce(last_set, start) <> flipped)"
     return (
-        join_lookup(records, headers, ["file_id"])
-        .where("place > top")
-        .select("file_id", *named(header=header, lines=_records("line")))
+        pieces.select("*", *named(flipped=flipped))
+        .select("*", *named(last_set=last_set))
+        .select(*pieces.drop("quoted").columns, *named(quoted=quoted))
     )
 
 
@@ -188,9 +193,10 @@ def _records(text: str) -> str:
 
 
 def _fields(record: str) -> str:
-    fields = f"regexp_extract_all({record} || ',', {literal(f'({_FIELD}),')}, 1)"
-    quoted = literal(f'^"({_QUOTED_TEXT})"')
-    unquoted = f"""replace(regexp_replace(field, {quoted}, '$1'), '""', '"')"""
+    fields = f"regexp_extract_all(',' || {record}, {literal(f',({_FIELD})')}, 1)"
+    quoted = literal(f'^"({_QUOTED_TEXT})"?')
+    inside = f"""replace(regexp_extract(field, {quoted}, 1), '""', '"')"""
+    unquoted = f"{inside} || regexp_replace(field, {quoted}, '')"
     return f"""transform({fields}, field -> IF(startswith(field, '"'), {unquoted}, field))"""
 
 

@@ -62,6 +62,12 @@ def streamable(spark: SparkSession, location: str) -> str:
     return f"{folder}{slash}{{{name}}}"
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it exists."""
+    system, path = _locate(spark, location)
+    system.mkdirs(path)
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file. Fails if it exists."""
     write_bytes(spark, location, text.encode())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from spokewatch.functions.parsing import json_object
 from spokewatch.functions.sql import all_present, named
 from spokewatch.operators.cleaning import read_values
-from spokewatch.operators.fields import name_index, pick_fields
+from spokewatch.operators.fields import name_index, pick_fields, unknown_fields
 from spokewatch.operators.projection import evaluated_once
 from spokewatch.schema import RECORD_COLUMNS, REQUIRED_COLUMNS
 from spokewatch.sources.exports import split_records
@@ -37,11 +37,12 @@ def encode(chunks: DataFrame) -> DataFrame:
     )
 
 
-def decode_text(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+def decode_text(messages: DataFrame, columns: Sequence[str], unknown: bool = False) -> DataFrame:
     """Add ``readable``, whether the payload is a JSON object, and its ``columns`` as raw text.
 
     Keys name columns the way file headers do. Values that aren't strings count as their JSON text.
-    Only unreadable messages keep their payload.
+    Only unreadable messages keep their payload. If asked for, ``unknown`` lists the fields that
+    stand for no standard column.
     """
     others = [name for name in messages.columns if name != "payload"]
     parsed = messages.select("*", *named(entries=json_object("payload")))
@@ -51,6 +52,8 @@ def decode_text(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
         names=name_index("map_keys(entries)"),
         texts="map_values(entries)",
     )
+    if unknown:
+        unpacked += named(unknown=unknown_fields("entries"))
     return pick_fields(parsed.select(*others, *unpacked), columns)
 
 

@@ -56,5 +56,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spokewatch-"))
+    folder = tempfile.mkdtemp(prefix="spokewatch-")
+    files.delete_on_exit(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()

@@ -10,13 +10,17 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from spokewatch.functions.sql import identifier
 from spokewatch.operators.joins import join_lookup
-from spokewatch.operators.merge import latest, new_rows
+from spokewatch.operators.merge import latest, new_rows, row_digest
 from spokewatch.schema import SchemaError
 from spokewatch.sources import files
 from spokewatch.sources.formats import PARQUET, FileFormat
@@ -25,6 +29,10 @@ _FINISHED = "_FINISHED"
 _LAYOUT = "_layout.json"
 _FOLDER = re.compile(r"/commit=(\d+)_(append|replace)_([^/]*)$")
 
+# Columns that readers never see. No cleaned column has a space in its name.
+_DIGEST, _WRITE = "row digest", "written in"
+_PARTITION = "part"
+
 
 class Commit(NamedTuple):
     """One write to a table."""
@@ -42,11 +50,11 @@ class Commit(NamedTuple):
 
 
 class Table:
-    """A folder of rows that grows by appends or is replaced as a whole.
+    """A folder of rows that grows by appends, or is replaced as a whole or by partitions.
 
     A write may carry a tag, such as the identity of a micro-batch. Repeating a tagged write
     changes nothing. ``schema`` gives the columns that the table has before its first write, and
-    that write fixes ``partition_by``.
+    that write fixes ``partition_by``, an integer expression with few values.
     """
 
     def __init__(
@@ -61,8 +69,14 @@ class Table:
         self.spark = spark
         self.path = str(path)
         self._schema = schema
-        self._partition_by = partition_by
         self._format = file_format
+        self._first_layout = {"partition_by": partition_by, "patched": []}
+
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        pattern = files.join(files.escape_glob(self.path), "commit=*", _FINISHED)
+        markers = files.matching(self.spark, pattern)
+        return [Commit.at(marker.rpartition("/")[0]) for marker in markers]
 
     def exists(self, before: str | None = None) -> bool:
         """Whether any write has finished, or had before the write tagged ``before``."""
@@ -70,23 +84,44 @@ class Table:
 
     def has_write(self, tag: str) -> bool:
         """Whether the write tagged ``tag`` has finished."""
-        return any(commit.tag == tag for commit in self._commits())
+        return any(commit.tag == tag for commit in self.commits())
+
+    def read(self, before: str | None = None, partitions: Sequence | None = None) -> DataFrame:
+        """The current rows, or those before the write tagged ``before``, of all ``partitions``."""
+        return self.rows_of(self._live(before), partitions)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the write tagged ``before``."""
-        return self._read(self._live(before)).drop("commit")
+    def rows_of(self, commits: Sequence[Commit], partitions: Sequence | None = None) -> DataFrame:
+        """The rows that some writes stored."""
+        return self._read(commits, partitions).drop(_DIGEST, _WRITE)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add ``rows`` and return them as stored."""
+        """Add ``rows`` and return them as stored. A column is null where a write lacked it."""
         return self._write(rows, "append", tag)
 
-    def append_new(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add, once each, those of ``rows`` that the table lacks, and return them as stored."""
-        return self.append(new_rows(rows, self.read()) if self.exists() else rows.distinct(), tag)
-
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str = "", **layout: str) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. They may derive from it."""
-        return self._write(rows, "replace", tag)
+        return self._write(rows, "replace", tag, patched=[], **layout)
+
+    def patch(self, rows: DataFrame, partitions: Sequence) -> None:
+        """Make ``rows`` the whole content of some ``partitions``, and write no others."""
+        self.compact()
+        commits = self.commits()
+        patched = [*self._layout(commits)["patched"], (commits[-1].number, partitions)]
+        self._write(rows, "append", "", patched=patched)
+
+    def compact(self, max_commits: int = 32) -> None:
+        """Rewrite the table in one piece if more than ``max_commits`` writes make it up."""
+        if len(self._live()) > max_commits:
+            self.replace(self.read())
+
+    def partitioning(self) -> str | None:
+        """The expression that the table is partitioned by."""
+        return self._layout(self.commits())["partition_by"]
+
+    def partitions_of(self, rows: DataFrame) -> list | None:
+        """The partitions that ``rows`` fall in, or None if the table has none."""
+        expression = self.partitioning()
+        return expression and [part for (part,) in rows.selectExpr(expression).distinct().collect()]
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and failed writes, which new readers never open."""
@@ -100,78 +135,132 @@ class Table:
             raise ValueError(f"{self.path} holds other files, which a table there would hide")
         return [Commit.at(folder) for folder in entries]
 
-    def _commits(self) -> list[Commit]:
-        pattern = files.join(files.escape_glob(self.path), "commit=*", _FINISHED)
-        markers = files.matching(self.spark, pattern)
-        return [Commit.at(marker.rpartition("/")[0]) for marker in markers]
-
     def _live(self, before: str | None = None) -> list[Commit]:
         live: list[Commit] = []
-        for commit in self._commits():
+        for commit in self.commits():
             if commit.tag == before:
                 break
             live = [commit] if commit.replaces else [*live, commit]
         return live
 
-    def _write(self, rows: DataFrame, mode: str, tag: str) -> DataFrame:
-        commits = self._commits()
-        done = [commit for commit in commits if tag and commit.tag == tag]
-        if done:
-            return self._read(done).drop("commit")
-
-        partition_by = self._partition_by
-        if commits:
-            schema, partition_by = self._layout(commits[-1])
-            if mode == "append" and rows.schema.simpleString() != schema.simpleString():
-                raise SchemaError(f"{self.path} takes only rows of {schema.simpleString()}")
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, mode: str, tag: str, **changes: object) -> DataFrame:
+        commits = self.commits()
+        if done := [commit for commit in commits if tag and commit.tag == tag]:
+            return self.rows_of(done)
+
+        layout = self._layout(commits) | changes
+        if commits and mode == "append":
+            held = self.rows_of(commits[-1:]).limit(0)
+            if any(dict(held.dtypes).get(name, kind) != kind for name, kind in rows.dtypes):
+                raise SchemaError(f"{self.path} holds rows of {held.schema.simpleString()}")
+            rows = held.unionByName(rows, allowMissingColumns=True)
+        rows = self._stored(rows)
+        layout["schema"] = rows.schema.jsonValue()
         number = max((attempt.number for attempt in self._attempts()), default=0) + 1
         folder = files.join(self.path, f"commit={number:010d}_{mode}_{tag}")
-        if partition_by:
+        if layout["partition_by"]:
             # Rebalancing gives each partition few files and still splits one that is very large.
-            balanced = rows.hint("rebalance", partition_by)
-            self._format.writer(balanced).partitionBy(partition_by).save(folder)
+            rows = rows.withColumn(_PARTITION, F.expr(layout["partition_by"]))
+            balanced = rows.hint("rebalance", _PARTITION)
+            self._format.writer(balanced).partitionBy(_PARTITION).save(folder)
         else:
             self._format.writer(rows).save(folder)
 
-        layout = {"schema": rows.schema.jsonValue(), "partition_by": partition_by}
         files.write_text(self.spark, files.join(folder, _LAYOUT), json.dumps(layout))
         files.write_text(self.spark, files.join(folder, _FINISHED), "")
-        return self._read([Commit.at(folder)], rows.schema).drop("commit")
+        return self.rows_of([Commit.at(folder)])
 
-    def _layout(self, commit: Commit) -> tuple[StructType, str | None]:
-        layout = json.loads(files.read_text(self.spark, files.join(commit.path, _LAYOUT)))
-        return StructType.fromJson(layout["schema"]), layout["partition_by"]
+    def _layout(self, commits: Sequence[Commit]) -> dict:
+        """How the last of ``commits`` left the table."""
+        if not commits:
+            return self._first_layout
+        return json.loads(files.read_text(self.spark, files.join(commits[-1].path, _LAYOUT)))
 
-    def _read(self, commits: Sequence[Commit], schema: StructType | None = None) -> DataFrame:
+    def _read(self, commits: Sequence[Commit], partitions: Sequence | None = None) -> DataFrame:
         if not commits:
             if self._schema is None:
                 raise FileNotFoundError(f"no table at {self.path}")
             return self.spark.createDataFrame([], self._schema).limit(0)
-        if schema is None:
-            schema, _ = self._layout(commits[-1])
-        with_commit = StructType([*schema.fields, StructField("commit", StringType())])
-        reader = self._format.reader(self.spark, with_commit).option("basePath", self.path)
+        if self._format != PARQUET:
+            # Only Parquet finds columns by name, so other files are read under their own schema.
+            alike = groupby(commits, lambda commit: self._layout([commit]))
+            parts = (self._scan(list(group), layout) for layout, group in alike)
+            return reduce(lambda old, new: old.unionByName(new, allowMissingColumns=True), parts)
+
+        layout = self._layout(commits)
+        rows = self._scan(commits, layout)
+        if not layout["partition_by"]:
+            return rows.withColumnRenamed("commit", _WRITE) if "key" in layout else rows
+        # Both filters name only folders, so Spark never opens the files that they rule out.
+        wanted = F.lit(True) if partitions is None else _in_partitions(partitions)
+        number = F.substring("commit", 1, 10).cast("long")
+        for last, patched in layout["patched"]:
+            wanted &= ~(_in_partitions(patched) & (number <= last))
+        return rows.where(wanted).drop("commit", _PARTITION)
+
+    def _scan(self, commits: Sequence[Commit], layout: dict) -> DataFrame:
+        schema = StructType.fromJson(layout["schema"])
+        options = {}
+        if layout["partition_by"] or "key" in layout:
+            schema, options = schema.add("commit", "string"), {"basePath": self.path}
+        if layout["partition_by"]:
+            schema = schema.add(_PARTITION, "long")
+        reader = self._format.reader(self.spark, schema).options(**options)
         rows = reader.load([files.escape_glob(commit.path) for commit in commits])
-        return rows if rows.columns == with_commit.names else rows.select(with_commit.names)
+        return rows if rows.columns == schema.names else rows.select(*map(identifier, schema.names))
+
+
+class DistinctTable(Table):
+    """A table that keeps a digest beside each row, to tell new rows without reading the old.
+
+    The columns that it is ``ignoring`` don't make two rows differ.
+    """
+
+    def __init__(self, *args, ignoring: Sequence[str] = (), **options) -> None:
+        super().__init__(*args, **options)
+        self._ignoring = ignoring
+
+    def append_new(self, rows: DataFrame, tag: str = "", distinct: bool = False) -> DataFrame:
+        """Add, once each, those of ``rows`` that the table lacks, and return them as stored."""
+        if not self.exists():
+            return self.append(rows if distinct else rows.distinct(), tag)
+        digests = self._read(self._live(), self.partitions_of(rows)).select(_DIGEST)
+        return self.append(new_rows(rows, digests, distinct), tag)
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_DIGEST, row_digest(rows.drop(*self._ignoring)))
 
 
 class KeyedTable(Table):
     """A table with one row per key, where a later write of a key overrides the earlier ones.
 
     An upsert stores only the rows it is given, so its cost doesn't grow with the table. Readers
-    settle the overrides, and :meth:`compact` settles them for good once they have piled up.
+    settle the overrides, and :meth:`compact` settles them for good once they have piled up. A key
+    is removed by overriding it with a row for which the condition ``shown`` doesn't hold.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None,
+        key: Sequence[str],
+        shown: str = "true",
     ) -> None:
         super().__init__(spark, path, schema)
-        self._key = tuple(key)
+        self._key, self._shown = tuple(key), shown
+        self._first_layout |= {"key": self._key, "shown": shown}
+
+    def read(self, before: str | None = None, among: Column | str = "true") -> DataFrame:
+        """The latest row of every key, optionally as of before the write tagged ``before``.
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The latest row of every key, optionally as of before the write tagged ``before``."""
+        ``among`` narrows the scan. Where it holds for a row, it must hold for all that override it.
+        """
         commits = self._live(before)
-        return self._settle(self._read(commits), commits)
+        return self._settle(self._read(commits).where(among), commits)
 
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """Like :meth:`read`, but only the rows that match ``wanted`` in its key columns."""
@@ -186,12 +275,21 @@ class KeyedTable(Table):
         self.compact()
         return self.append(rows, tag)
 
-    def compact(self, max_commits: int = 32) -> None:
-        """Rewrite the table in one piece if more than ``max_commits`` writes make it up."""
-        if len(self._live()) > max_commits:
-            self.replace(self.read())
-
     def _settle(self, rows: DataFrame, commits: Sequence[Commit]) -> DataFrame:
         if len(commits) > 1:
-            rows = latest(rows, self._key, order=["commit"])
-        return rows.drop("commit")
+            rows = latest(rows, self._key, order=[identifier(_WRITE)])
+        return rows.drop(_WRITE).where(self._shown)
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table at ``path``, to be read in the way that its writer meant."""
+    table = Table(spark, path)
+    layout = table._layout(table.commits())
+    if "key" in layout:
+        return KeyedTable(spark, path, None, layout["key"], layout["shown"])
+    return table
+
+
+def _in_partitions(partitions: Sequence) -> Column:
+    listed = F.col(_PARTITION).isin([part for part in partitions if part is not None])
+    return F.when(F.isnull(_PARTITION), None in partitions).otherwise(listed)

@@ -5,6 +5,8 @@ Either kind is read as rows of ``partition_id``, ``msg_offset``, ``sent_at`` and
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -17,6 +19,7 @@ from spokewatch.sources.dataset import table_path, underfills
 LOG_SCHEMA = "partition_id bigint, msg_offset bigint, sent_at timestamp_ntz, payload string"
 
 _KAFKA_SCHEME = "kafka://"
+_KAFKA_EARLIEST = -2
 
 
 class Topic(Protocol):
@@ -25,8 +28,14 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Append rows of ``payload`` and ``origin``, and return once all of them are written."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that the log holds now."""
+    def partitions(self, spark: SparkSession) -> list[int]:
+        """The log's partitions, sorted."""
+
+    def read(self, spark: SparkSession, starts: Mapping[int, int | None] | None = None) -> DataFrame:
+        """The messages that the log holds now.
+
+        With ``starts``, only those of its partitions, each from its offset or else from the earliest.
+        """
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream that starts at the earliest one."""
@@ -53,9 +62,19 @@ class FolderTopic:
         )
         messages.select(*position, "payload", "origin").write.mode("append").parquet(self.path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that the log holds now."""
+    def partitions(self, spark: SparkSession) -> list[int]:
+        """The partitions that have messages."""
+        return sorted(row[0] for row in self._scan(spark).select("partition_id").distinct().collect())
+
+    def read(self, spark: SparkSession, starts: Mapping[int, int | None] | None = None) -> DataFrame:
+        """The messages that the log holds now. Parquet skips what lies before ``starts``."""
         scan = self._scan(spark)
+        if starts is not None:
+            ranges = [
+                f"partition_id = {partition}" + ("" if at is None else f" AND msg_offset >= {at}")
+                for partition, at in starts.items()
+            ]
+            scan = scan.where(_any_of(ranges))
         return scan.repartition(spark.sparkContext.defaultParallelism) if underfills(scan) else scan
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -87,22 +106,41 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.name}
         to_kafka_rows(messages).write.format("kafka").options(**options).save()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The messages that the brokers retain now."""
-        return from_kafka_rows(spark.read.format("kafka").options(**self._options(spark)).load())
+    def partitions(self, spark: SparkSession) -> list[int]:
+        """The topic's partitions, as the connector's own Kafka client lists them."""
+        settings = {"bootstrap.servers": self.servers}
+        admin = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+        try:
+            described = admin.describeTopics([self.name]).allTopicNames().get()[self.name]
+            return sorted(info.partition() for info in described.partitions())
+        finally:
+            admin.close()
+
+    def read(self, spark: SparkSession, starts: Mapping[int, int | None] | None = None) -> DataFrame:
+        """The messages that the brokers retain now. Nothing before ``starts`` is fetched."""
+        options = self.options(spark, starts)
+        return from_kafka_rows(spark.read.format("kafka").options(**options).load())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream that starts at the earliest retained offsets."""
-        options = self._options(spark) | {"maxOffsetsPerTrigger": str(self.messages_per_batch)}
+        options = self.options(spark) | {"maxOffsetsPerTrigger": str(self.messages_per_batch)}
         return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
 
-    def _options(self, spark: SparkSession) -> dict[str, str]:
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-            # Lets several tasks share one busy partition.
-            "minPartitions": str(spark.sparkContext.defaultParallelism),
+    def options(
+        self, spark: SparkSession, starts: Mapping[int, int | None] | None = None
+    ) -> dict[str, str]:
+        """The options of Spark's Kafka source for reading from ``starts``."""
+        # The number of tasks lets several share one busy partition.
+        tasks = str(spark.sparkContext.defaultParallelism)
+        options = {"kafka.bootstrap.servers": self.servers, "minPartitions": tasks}
+        if starts is None:
+            return options | {"subscribe": self.name, "startingOffsets": "earliest"}
+        offsets = {part: _KAFKA_EARLIEST if at is None else max(at, 0) for part, at in starts.items()}
+        return options | {
+            "assign": json.dumps({self.name: list(starts)}),
+            "startingOffsets": json.dumps({self.name: offsets}),
+            # A group's position may lie before the oldest message that the brokers still retain.
+            "failOnDataLoss": "false",
         }
 
 
@@ -139,5 +177,13 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def _any_of(conditions: Sequence[str]) -> str:
+    """Their disjunction as a balanced tree, which stays shallow however many there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"
+
+
 def _in_utc(instant: str) -> str:
     return f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"

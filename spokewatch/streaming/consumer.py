@@ -4,27 +4,31 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokewatch.functions.sql import identifier
-from spokewatch.functions.text import normalize_name
+from spokewatch.functions.sql import named
 from spokewatch.operators.cleaning import count_missing, read_values, usable
-from spokewatch.quality.free_dates import standardize_dates
-from spokewatch.schema import EXPORT_COLUMNS, RECORD_TYPES, ddl
+from spokewatch.operators.fields import unknown_columns
+from spokewatch.schema import RECORD_COLUMNS, RECORD_TYPES, ddl
 from spokewatch.sources.formats import CSV
 from spokewatch.sources.messages import decode_text
-from spokewatch.sources.scratch import cached, materialize
-from spokewatch.sources.table import Table
+from spokewatch.sources.scratch import cached
+from spokewatch.sources.table import DistinctTable, Table
 from spokewatch.sources.topic import LOG_SCHEMA, Topic
 from spokewatch.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
 DEFAULT_GROUP = "cleaner"
+DEFAULT_IDLE_SECONDS = 30
+
+_PROGRESS = (
+    "group_name string, partition_id bigint, consumed bigint, kept bigint, next_offset bigint"
+)
 
 
 @dataclass
@@ -45,8 +49,9 @@ class CleaningConsumer(StreamJob):
     ``records`` the job writes a CSV copy, to ``csv_output`` if given, and keeps the payloads that
     aren't JSON objects in ``unreadable``.
 
-    ``extra_columns`` names further message keys to keep, as untouched text; give the same ones on
-    every run. ``free_form_dates`` reads human dates as well as the standard spellings.
+    A key that is no standard column becomes a column of untouched text from the batch that first
+    has it, unless ``keep_unknown`` is off. ``free_form_dates`` reads human dates as well as the
+    standard spellings.
     """
 
     def __init__(
@@ -56,41 +61,53 @@ class CleaningConsumer(StreamJob):
         group: str = DEFAULT_GROUP,
         *,
         csv_output: str | None = None,
-        extra_columns: Sequence[str] = (),
-        free_form_dates: bool = False,
+        keep_unknown: bool = True,
+        free_form_dates: bool = True,
     ) -> None:
         super().__init__(spark, output)
         self.group = group
         self.checkpoint = self.path(f"checkpoint-{quote(group, safe='')}")
-        extras = (name for name in map(normalize_name, extra_columns) if name not in EXPORT_COLUMNS)
-        self._types = RECORD_TYPES | dict.fromkeys(extras, "string")
+        self._keep_unknown = keep_unknown
         self._free_form_dates = free_form_dates
-        schema = ddl(self._types)
-        self.records = Table(spark, self.path("records"), schema)
+        schema = ddl(RECORD_TYPES)
+        self.records = DistinctTable(spark, self.path("records"), schema)
         self.csv_copy = Table(spark, csv_output or self.path("csv"), schema, file_format=CSV)
-        self.unreadable = Table(spark, self.path("unreadable"), LOG_SCHEMA)
+        self.unreadable = DistinctTable(spark, self.path("unreadable"), LOG_SCHEMA)
+        self._positions = Table(spark, self.path("positions"), _PROGRESS)
         self._report = ConsumerReport()
 
     def run(self, topic: Topic) -> ConsumerReport:
         """Consume the messages that the group hasn't read yet, and stop when none is left."""
+        return self.run_until_idle(topic, idle_seconds=0)
+
+    def run_until_idle(
+        self, topic: Topic, idle_seconds: float = DEFAULT_IDLE_SECONDS
+    ) -> ConsumerReport:
+        """Keep consuming beside the producer, until no message has come for ``idle_seconds``.
+
+        Time spent on cleaning and writing doesn't count as idle.
+        """
         self._report = ConsumerReport()
-        self.drain(topic.stream(self.spark))
+        self.drain(topic.stream(self.spark), idle_seconds)
         log.info("group %s: %s", self.group, self._report)
         return self._report
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
-        """Parse the batch once, and send each message to the table that it belongs in."""
-        texts = decode_text(batch, list(self._types))
-        if self._free_form_dates:
-            texts = standardize_dates(materialize(texts))
-        with cached(read_values(texts)) as decoded:
-            counts = "count(*)", "count_if(NOT readable)", f"count_if({usable(decoded)})"
-            consumed, unreadable, cleaned = decoded.selectExpr(*counts).first()
+        """Parse the batch once, send each message to its table, and then note the positions."""
+        texts = decode_text(batch, RECORD_COLUMNS, unknown=self._keep_unknown)
+        with cached(read_values(texts, self._free_form_dates)) as decoded:
+            kept = f"count_if({usable(decoded)})"
+            counts = decoded.selectExpr("count(*)", "count_if(NOT readable)", kept)
+            consumed, unreadable, cleaned = counts.first()
             if unreadable:
-                self.unreadable.append_new(decoded.where("NOT readable").select(batch.columns), tag)
+                set_aside = decoded.where("NOT readable").select(batch.columns)
+                self.unreadable.append_new(set_aside, tag)
             if cleaned:
-                records = decoded.where(usable(decoded)).select(*map(identifier, self._types))
-                self._store(records, tag)
+                self._store(decoded.where(usable(decoded)), tag)
+            if consumed:
+                spans = decoded.groupBy(F.lit(self.group).alias("group_name"), "partition_id")
+                figures = named(consumed="count(*)", kept=kept, next_offset="max(msg_offset) + 1")
+                self._positions.append(spans.agg(*figures), tag)
         self._report.consumed += consumed
         self._report.unreadable += unreadable
         self._report.cleaned += cleaned
@@ -99,8 +116,15 @@ class CleaningConsumer(StreamJob):
         """The cleaned table."""
         return self.records.read()
 
-    def _store(self, records: DataFrame, tag: str) -> None:
-        added = self.records.append_new(records, tag)
+    def progress(self) -> DataFrame:
+        """For each partition, the messages that the group has consumed and kept, and its position."""
+        own = self._positions.read().where(F.col("group_name") == self.group)
+        totals = named(consumed="sum(consumed)", kept="sum(kept)", next_offset="max(next_offset)")
+        return own.groupBy("partition_id").agg(*totals)
+
+    def _store(self, decoded: DataFrame, tag: str) -> None:
+        unknown = unknown_columns(decoded, "unknown") if self._keep_unknown else []
+        added = self.records.append_new(decoded.select(*RECORD_COLUMNS, *unknown), tag)
         stored, missing = count_missing(added)
         if stored:
             self.csv_copy.append(added, tag)

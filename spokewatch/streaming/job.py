@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from spokewatch.sources import files
 from spokewatch.sources.table import KeyedTable
 from spokewatch.sources.topic import Topic
 
+# How often a job that waits for input looks for more.
+POLL_SECONDS = 0.5
+
 _STATE_SETTINGS = {
     # State is never evicted, so it is kept on disk rather than on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,24 +50,36 @@ class StreamJob(ABC):
         """Where the job keeps its table ``name``."""
         return files.join(self.output, name)
 
-    def drain(self, stream: DataFrame) -> None:
-        """Write all that ``stream`` has available, batch by batch. A failed write raises."""
+    def drain(self, stream: DataFrame, idle_seconds: float = 0) -> None:
+        """Write all that ``stream`` has available, batch by batch. A failed write raises.
+
+        With ``idle_seconds``, go on until nothing has arrived for that long after the last write.
+        """
+        idle_since = time.monotonic()
 
         def write(batch: DataFrame, batch_id: int) -> None:
+            nonlocal idle_since
             # Batch numbers start again under a new checkpoint; the query's id tells them apart.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.write_batch(batch, f"{query_id}-{batch_id}")
+            idle_since = time.monotonic()
 
+        polling = {"processingTime": f"{POLL_SECONDS} seconds"}
         writer = (
             stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**polling if idle_seconds else {"availableNow": True})
             .foreachBatch(write)
         )
         with overridden(self.spark, _STATE_SETTINGS):
             query = writer.start()
         try:
-            query.awaitTermination()
+            if not idle_seconds:
+                query.awaitTermination()
+            looked_at = idle_since = time.monotonic()
+            while looked_at - idle_since < idle_seconds and not query.awaitTermination(POLL_SECONDS):
+                looked_at = time.monotonic()
+                query.processAllAvailable()
         finally:
             query.stop()
 

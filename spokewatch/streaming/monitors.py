@@ -9,6 +9,7 @@ from spokewatch.functions.sql import all_present, named
 from spokewatch.operators.joins import join_lookup
 from spokewatch.schema import REQUIRED_COLUMNS
 from spokewatch.sources.messages import decode, numbered_records
+from spokewatch.sources.scratch import checkpointed
 from spokewatch.sources.table import KeyedTable, Table
 from spokewatch.streaming.job import AggregatingJob, TopicJob
 
@@ -16,6 +17,21 @@ _BURST_SCHEMA = (
     "partition_id bigint, burst_start timestamp_ntz, burst_end timestamp_ntz, messages bigint,"
     " min_offset bigint, max_offset bigint"
 )
+# A single message as a burst, and how bursts add up to one.
+_LONE_MESSAGE = {
+    "burst_start": "sent_at",
+    "burst_end": "sent_at",
+    "messages": "1L",
+    "min_offset": "msg_offset",
+    "max_offset": "msg_offset",
+}
+_JOINED = {
+    "burst_start": "min(burst_start)",
+    "burst_end": "max(burst_end)",
+    "messages": "sum(messages)",
+    "min_offset": "min(min_offset)",
+    "max_offset": "max(max_offset)",
+}
 
 
 class IngestStats(AggregatingJob):
@@ -46,56 +62,51 @@ class IngestStats(AggregatingJob):
         )
 
 
-class ProducerBursts(AggregatingJob):
+class ProducerBursts(TopicJob):
     """Splits each partition into bursts wherever it was silent for longer than ``idle_seconds``.
 
-    Messages are first counted in slots of that length, within which no burst can end. A session
-    window would gather a busy partition's messages in one task; its slots are bounded by the clock.
-    A late message can join two bursts, so every batch replaces the stored ``bursts``.
+    A batch's messages are first counted in slots of that length, within which no burst can end. A
+    session window would gather a busy partition's messages in one task; its slots are bounded by the
+    time that the batch covers. They are joined with the stored bursts of that time alone.
     """
 
     idle_seconds = 30
 
-    table_name = "slots"
-    schema = f"slot timestamp_ntz, {_BURST_SCHEMA}"
-    key = ("slot", "partition_id")
-
     @property
-    def bursts(self) -> Table:
-        """The bursts as of the latest batch."""
-        return Table(self.spark, self.path("bursts"), _BURST_SCHEMA)
+    def bursts(self) -> KeyedTable:
+        """The bursts. One that was absorbed by an earlier one is overridden by an empty one."""
+        key = ["partition_id", "burst_start"]
+        return KeyedTable(self.spark, self.path("bursts"), _BURST_SCHEMA, key, "messages > 0")
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        """Each slot's messages, summed up like a burst."""
-        measures = {
-            "burst_start": "min(sent_at)",
-            "burst_end": "max(sent_at)",
-            "messages": "count(*)",
-            "min_offset": "min(msg_offset)",
-            "max_offset": "max(msg_offset)",
-        }
-        return (
-            messages.groupBy(F.window("sent_at", f"{self.idle_seconds} seconds"), "partition_id")
-            .agg(*named(**measures))
-            .selectExpr("window.start AS slot", "partition_id", *measures)
-        )
-
-    def store(self, groups: DataFrame, tag: str) -> None:
-        """Store the changed slots, and join all slots that follow each other closely enough."""
-        self.table.upsert(groups, tag)
-        by_time = "OVER (PARTITION BY partition_id ORDER BY slot)"
-        opens = f"burst_start - lag(burst_end) {by_time} > INTERVAL {self.idle_seconds} SECONDS"
-        joined = named(
-            burst_start="min(burst_start)",
-            burst_end="max(burst_end)",
-            messages="sum(messages)",
-            min_offset="min(min_offset)",
-            max_offset="max(max_offset)",
+    def write_batch(self, batch: DataFrame, tag: str) -> None:
+        """Store the bursts that the batch begins, extends or joins."""
+        idle = f"INTERVAL {self.idle_seconds} SECONDS"
+        messages = batch.select("partition_id", *named(**_LONE_MESSAGE))
+        slot = F.window("burst_start", f"{self.idle_seconds} seconds")
+        slots = messages.groupBy(slot, "partition_id").agg(*named(**_JOINED))
+        slots = checkpointed(slots.drop("window"))
+
+        reach = slots.selectExpr(f"min(burst_start) - {idle}", f"max(burst_end) + {idle}")
+        first, last = (F.lit(at and at.isoformat()).cast("timestamp_ntz") for at in reach.first())
+        nearby = (F.col("burst_end") >= first) & (F.col("burst_start") <= last)
+        stored = self.bursts.read(before=tag, among=nearby)
+        pieces = slots.selectExpr("*", "true AS is_new").union(stored.selectExpr("*", "false"))
+
+        by_time = "PARTITION BY partition_id ORDER BY burst_start, is_new"
+        earlier = f"{by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        opens = f"coalesce(burst_start - max(burst_end) OVER ({earlier}) > {idle}, true)"
+        burst = "OVER (PARTITION BY partition_id, burst)"
+        whole = {name: f"{sql} {burst}" for name, sql in _JOINED.items()}
+        whole |= {"burst_start": "burst_start", "messages": f"IF(opens, {whole['messages']}, 0)"}
+        changed = f"bool_or(is_new) {burst} AND (opens OR NOT is_new)"
+        self.bursts.upsert(
+            pieces.select("*", *named(opens=opens))
+            .select("*", *named(burst=f"count_if(opens) OVER ({by_time})"))
+            .select("partition_id", *named(**whole, changed=changed))
+            .where("changed")
+            .drop("changed"),
+            tag,
         )
-        slots = self.table.read().select("*", *named(opens=opens))
-        numbered = slots.select("*", *named(burst=f"count_if(opens) {by_time}"))
-        bursts = numbered.groupBy("partition_id", "burst").agg(*joined).drop("burst")
-        self.bursts.replace(bursts, tag)
 
     def result(self) -> DataFrame:
         """One row per burst, the last one included."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewatch.operators.fields import with_extra_fields
 from spokewatch.sources.dataset import read_thefts, table_path
 from spokewatch.sources.scratch import scratch_path
 from spokewatch.sources.topic import dataset_topic
@@ -16,7 +17,8 @@ from spokewatch.streaming.replay import ReplayFilter
 
 def consume_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic into the cleaned table, and return that table."""
-    return _drained(CleaningConsumer(spark, scratch_path(spark, "consumer")), data_dir)
+    consumer = CleaningConsumer(spark, scratch_path(spark, "consumer"))
+    return with_extra_fields(_drained(consumer, data_dir))
 
 
 def stream_new_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from spokewatch.functions.measures import RECOVERED, STILL_STOLEN, percent
@@ -114,7 +116,8 @@ class StatusChanges(TopicJob):
             "partition_id bigint, msg_offset bigint, _id bigint, old_status string,"
             " new_status string, sent_at timestamp_ntz, previous_sent_at timestamp_ntz"
         )
-        return KeyedTable(self.spark, self.path("changes"), schema, ["partition_id", "msg_offset"])
+        key = ["partition_id", "msg_offset"]
+        return KeyedTable(self.spark, self.path("changes"), schema, key, "old_status <> new_status")
 
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         """Store the changes at the batch's messages and at the messages that follow them."""
@@ -129,7 +132,11 @@ class StatusChanges(TopicJob):
             timeline,
             keys=["_id"],
             order=SENDING_ORDER,
-            bucket="unix_date(date(sent_at)) * 1440L + hour(sent_at) * 60 + minute(sent_at)",
+            # A producer may give all its messages one time, so that is cut by position too.
+            buckets=[
+                "sent_at, partition_id, msg_offset div 65536",
+                "date(sent_at), hour(sent_at), minute(sent_at)",
+            ],
             values=["status", "sent_at", "is_new"],
         )
         self.changes.upsert(
@@ -147,7 +154,7 @@ class StatusChanges(TopicJob):
 
     def result(self) -> DataFrame:
         """One row per message that changed a status."""
-        return self.changes.read().where("old_status <> new_status")
+        return self.changes.read()
 
 
 class RecoveryAlerts(TopicJob):
@@ -159,6 +166,18 @@ class RecoveryAlerts(TopicJob):
         schema = "_id bigint, notified_at timestamp_ntz, stolen_on date, stored_value double"
         self.alerts = KeyedTable(self.spark, self.path("alerts"), schema, ["_id"])
 
+    @cached_property
+    def open_cases(self) -> DataFrame:
+        """The records that are still stolen, stored once when the job's first batch needs them."""
+        case = named(
+            is_open=f"{STILL_STOLEN} > 0 AND {RECOVERED} = 0",
+            stolen_on="date(min(occ_date))",
+            stored_value="double(max(bike_cost))",
+        )
+        cases = self.thefts.where("_id IS NOT NULL").groupBy("_id").agg(*case)
+        table = Table(self.spark, self.path("open_cases"))
+        return table.replace(cases.where("is_open").drop("is_open"))
+
     def write_batch(self, batch: DataFrame, tag: str) -> None:
         """Store new alerts. A late message can only move an alert's time back."""
         reported = checkpointed(
@@ -167,20 +186,12 @@ class RecoveryAlerts(TopicJob):
             .groupBy("_id")
             .agg(*named(notified_at="min(sent_at)"))
         )
-        case = named(
-            is_open=f"{STILL_STOLEN} > 0 AND {RECOVERED} = 0",
-            stolen_on="date(min(occ_date))",
-            stored_value="double(max(bike_cost))",
-        )
         raised = self.alerts.lookup(reported.select("_id"))
-        raised = raised.selectExpr("_id", "notified_at AS known")
         self.alerts.upsert(
-            join_lookup(self.thefts, reported, ["_id"])
-            .groupBy("_id", "notified_at")
-            .agg(*case)
-            .join(raised, "_id", "left")
-            .where("is_open AND coalesce(notified_at < known, true)")
-            .drop("is_open", "known"),
+            join_lookup(self.open_cases, reported, ["_id"])
+            .join(raised.selectExpr("_id", "notified_at AS known"), "_id", "left")
+            .where("coalesce(notified_at < known, true)")
+            .select("_id", "notified_at", "stolen_on", "stored_value"),
             tag,
         )
 

@@ -1,12 +1,31 @@
 """The final results of the streaming jobs restated for DuckDB, as independent checks."""
 
-from spokewatch.functions.sql_checks import RECOVERED, RECOVERY_RATE, STOLEN, TYPED_MESSAGES, USABLE
+from spokewatch.functions.sql_checks import (
+    FREELY_TYPED_MESSAGES,
+    PAYLOAD_OBJECT,
+    RECOVERED,
+    RECOVERY_RATE,
+    STOLEN,
+    TYPED_MESSAGES,
+    USABLE,
+    column_name,
+)
+from spokewatch.schema import EXPORT_COLUMNS
 
 _NUMBERED = f"(FROM {TYPED_MESSAGES} WHERE {USABLE} AND _id IS NOT NULL)"
 
 CONSUME_CLEAN_STORE = f"""
-SELECT DISTINCT * EXCLUDE (partition_id, msg_offset, sent_at, readable)
-FROM {TYPED_MESSAGES} WHERE {USABLE}
+WITH unknown AS (
+    SELECT partition_id, msg_offset, {column_name("key")} AS name,
+        last(value ->> '$' ORDER BY id) AS text
+    FROM topic_messages, json_each({PAYLOAD_OBJECT}) WHERE name NOT IN {EXPORT_COLUMNS} GROUP BY ALL
+), extras AS (
+    SELECT partition_id, msg_offset, string_agg(name || '=' || text, ';' ORDER BY name) AS listed
+    FROM unknown GROUP BY ALL
+)
+SELECT DISTINCT * EXCLUDE (partition_id, msg_offset, sent_at, readable, listed),
+    coalesce(listed, '') AS extra_fields
+FROM {FREELY_TYPED_MESSAGES} LEFT JOIN extras USING (partition_id, msg_offset) WHERE {USABLE}
 """
 
 STREAM_REPLAY_FILTER = """

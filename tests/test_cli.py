@@ -1,5 +1,7 @@
 """The command line, from CSV files to a dashboard view."""
 
+from datetime import datetime
+
 import pytest
 
 from spokewatch import cli
@@ -44,6 +46,21 @@ def test_clean_csv_files_directly(spark, run, tmp_path):
     assert sorted(rows(read_path(spark, str(tmp_path / "cleaned")).select("_id"))) == [(1,), (2,)]
 
 
+def test_cleaning_csv_keeps_unknown_columns_and_skips_absent_rules(spark, run, tmp_path):
+    (tmp_path / "export.csv").write_text("_id,occ_date,Ward,names\n1,3 May 2019, w7,x\n2,,w8,y\n")
+    run("clean", "--csv", "--free-form-dates", tmp_path / "export.csv", tmp_path / "cleaned")
+    (record,) = read_path(spark, str(tmp_path / "cleaned")).collect()
+    assert record.asDict() == dict(_id=1, occ_date=datetime(2019, 5, 3), names="x", ward=" w7")
+
+
+def test_a_database_is_set_up_and_loaded(spark, run, awkward_dir, tmp_path):
+    thefts, staged = (table_path(awkward_dir, name) for name in ("thefts", "staged_thefts"))
+    assert "vw_master_table" in run("database", "commanded", thefts, tmp_path, "--load", staged)
+    added = QUERIES["load_report_table"].run(spark, awkward_dir).count()
+    master = spark.newSession().table("commanded.vw_master_table")
+    assert master.count() == read_path(spark, thefts).count() + added
+
+
 def test_load_the_table_from_the_archive(spark, run, awkward_dir, tmp_path):
     staged = table_path(awkward_dir, "staged_thefts")
     distinct = read_path(spark, staged).drop("run_id", "line_no").distinct().count()
@@ -68,17 +85,28 @@ def test_create_merge_and_report(spark, run, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("command", "inputs", "result"),
+    ("command", "inputs", "result", "query"),
     [
-        (["resume", "--group", "cleaner-main"], ["topic_messages", "group_commits"], "records"),
-        (["watch"], ["export_files"], "load_log"),
-        (["alert"], ["topic_messages", "thefts"], "alerts"),
-        (["history"], ["staged_thefts"], ""),
+        ("watch", ["export_files"], "load_log", "stream_new_export_files"),
+        ("alert", ["topic_messages", "thefts"], "alerts", "stream_recovery_alerts"),
+        ("history", ["staged_thefts"], "", "record_history"),
     ],
 )
-def test_jobs_store_their_results(spark, run, data_dir, tmp_path, command, inputs, result):
-    run(*command, *(table_path(data_dir, name) for name in inputs), tmp_path)
-    assert not read_path(spark, str(tmp_path / result)).isEmpty()
+def test_a_job_run_twice_stores_what_its_query_returns(
+    spark, run, data_dir, tmp_path, command, inputs, result, query
+):
+    for _ in range(2):
+        run(command, *(table_path(data_dir, name) for name in inputs), tmp_path)
+    stored = read_path(spark, str(tmp_path / result))
+    assert not stored.isEmpty()
+    assert_same_rows(stored, QUERIES[query].run(spark, data_dir))
+
+
+def test_a_group_without_commits_resumes_from_the_start(spark, run, awkward_dir, tmp_path):
+    topic, commits = (table_path(awkward_dir, name) for name in ("topic_messages", "group_commits"))
+    run("resume", "--group", "newcomer", topic, commits, tmp_path / "resumed")
+    run("consume", "--no-keep-unknown", "--no-free-form-dates", topic, tmp_path / "consumed")
+    assert_same_rows(*(read_path(spark, f"{tmp_path}/{n}/records") for n in ("resumed", "consumed")))
 
 
 def test_train_once_and_score_later(spark, run, awkward_dir, tmp_path):

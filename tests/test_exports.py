@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import random
 from collections import Counter
 
 import duckdb
@@ -37,17 +38,21 @@ def normalized(header):
     return [name.strip().lower().replace(" ", "_") for name in header]
 
 
-def typed_records(texts):
+def typed_records(texts, with_extras=False):
     """A DuckDB connection with the table ``records``: every record of the files, cleaned."""
     records = []
     for file_id, text in texts.items():
         header, lines = parse(text)
         records += [dict(labelled(normalized(header), line), file_id=file_id) for line in lines]
-    schema = pa.schema({"file_id": pa.int64()} | dict.fromkeys(RECORD_COLUMNS, pa.string()))
+    for record in records:
+        unknown = sorted(set(record) - {"file_id", *EXPORT_COLUMNS}) if with_extras else []
+        record["extras"] = ";".join(f"{name}={record[name]}" for name in unknown)
+    names = dict.fromkeys([*RECORD_COLUMNS, "extras"], pa.string())
+    schema = pa.schema({"file_id": pa.int64()} | names)
     connection = duckdb.connect()
     connection.register("raw", pa.Table.from_pylist(records, schema))
     columns = ", ".join(f"{cleaned(name)} AS {name}" for name in RECORD_COLUMNS)
-    return connection.execute(f"CREATE TABLE records AS SELECT file_id, {columns} FROM raw")
+    return connection.execute(f"CREATE TABLE records AS SELECT file_id, {columns}, extras FROM raw")
 
 
 def dashboard_totals(texts):
@@ -146,13 +151,27 @@ def test_the_chain_recovers_from_a_stop_and_feeds_the_reports(
     in_divisions = sum(row[4] for row in expected if row[1] is not None)
     assert sum(row.total_thefts for row in report) == in_divisions
 
+    offered, load = [], ReportingTable.load
 
-@pytest.mark.parametrize("whole_file_bytes", [2**20, 3000, 0])
-def test_files_on_disk_read_alike_whole_and_in_splits(
-    spark, awkward_dir, tmp_path, monkeypatch, settings, whole_file_bytes
+    def noting(table, records, *options):
+        offered.append(records.count())
+        return load(table, records, *options)
+
+    monkeypatch.setattr(ReportingTable, "load", noting)
+    later = write_files(tmp_path / "later", {1: "occ_date,lat_wgs84,long_wgs84\n1/1/1999,1,2"})
+    assert end_to_end.run_chain(spark, later, output).stage_rows["master_view"] == held + 1
+    assert offered == [1]
+
+
+def in_splits(size):
+    return {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "1"}
+
+
+@pytest.mark.parametrize("split_bytes", [2**20, 4000])
+def test_files_on_disk_read_alike_in_splits_of_any_size(
+    spark, awkward_dir, tmp_path, settings, split_bytes
 ):
-    monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", whole_file_bytes)
-    settings({"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"})
+    settings(in_splits(split_bytes))
     texts = texts_of(awkward_dir)
     texts[1] = 'a,"b\nc"\n1,"' + "longer than a split\n\n" * 900 + '"\n2,3'
     expected = Counter(
@@ -166,16 +185,24 @@ def test_files_on_disk_read_alike_whole_and_in_splits(
     assert Counter(canonical(row.payload) for row in topic.read(spark).collect()) == expected
 
 
-def test_a_stray_quote_is_text_in_a_small_file_and_an_error_in_a_split_one(
-    spark, tmp_path, monkeypatch
-):
-    inbox = write_files(tmp_path, {1: 'bike_model,status\n29" WHEELS,"a, b"\nPLAIN,c\n'})
-    records = exports.read_raw_records(exports.read_chunks(spark, inbox))
-    expected = [('29" WHEELS', "a, b"), ("PLAIN", "c")]
-    assert_same_rows(records.select("bike_model", "status"), expected)
-    monkeypatch.setattr(exports, "MAX_WHOLE_FILE_BYTES", 0)
-    with pytest.raises(Exception, match="unbalanced quotes"):
-        exports.read_chunks(spark, inbox)
+@pytest.mark.parametrize("split_bytes", [2**20, 61])
+def test_stray_quotes_read_as_in_python_at_any_split_size(spark, tmp_path, settings, split_bytes):
+    chance = random.Random(1)
+    noise = ['"', '"', '""', ",", ",", "x", "\n", "\r\n"]
+    texts = {n: "a,b,c\n" + "".join(chance.choices(noise, k=500)) + "\n" for n in range(3)}
+    inches = '1,29" WHEELS,STOLEN\n2,"line one\nline two",STOLEN\n'
+    texts |= {3: "a,b,c\n" + (inches + '3,26" BMX,STOLEN\n') * 3, 4: "\n" * 300 + "a,b,c\n" + inches}
+    settings(in_splits(split_bytes))
+    records = exports.read_raw_records(exports.read_chunks(spark, write_files(tmp_path, texts)))
+    expected = [(record + ["", ""])[:3] for text in texts.values() for record in parse(text)[1]]
+    assert_same_rows(records, expected)
+
+
+@in_every_folder
+def test_merged_files_keep_their_unknown_columns(spark, folder):
+    distinct = f"SELECT DISTINCT * EXCLUDE (file_id) FROM records WHERE {USABLE}"
+    expected = typed_records(texts_of(folder), with_extras=True).execute(distinct).fetchall()
+    assert_same_rows(QUERIES["merge_export_files"].run(spark, folder), expected)
 
 
 def test_a_missing_input_fails_before_anything_is_sent(spark, tmp_path):

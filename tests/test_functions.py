@@ -51,6 +51,9 @@ def test_real_numbers_are_finite_decimals(spark):
 def test_whole_numbers_must_be_whole_and_fit_their_type(spark):
     readable = {"7": 7, "+007": 7, "-7.00": -7, "7.": 7, ".7e1": 7, "1.25E3": 1250, ".0": 0}
     unreadable = [None, "", "7.5", "1e-30", "1e-999999999", "2147483648", "3e10", "7d", "--"]
+    readable |= {"0e100": 0, "-0.0e-99999999999": 0, "7" + "0" * 120 + "e-120": 7}
+    readable |= {"0." + "0" * 199 + "5e200": 5, "-21474836.48e2": -(2**31), "100e-2": 1}
+    unreadable += ["7.0000000000000000001", "1e99999999999", "e5"]
     expected = readable | dict.fromkeys(unreadable)
     assert evaluate(spark, parsing.whole_number("v", "int"), expected) == expected
 
@@ -70,7 +73,11 @@ def test_only_one_whole_json_object_is_read(spark):
     mixed = ' {"a": 1, "b": [true], "c": null}\n'
     readable = {"{}": {}, mixed: {"a": "1", "b": "[true]", "c": None}}
     unreadable = [None, "", "null", "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', "{}{}", "{},{}"]
-    unreadable += ["{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    unreadable += ["{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": "b"},null] junk']
+    unreadable += ['{"a": 01}', '{"a": 1.}', '{"a": -}', '{"a": 1 2}', "{1: 2}", '{"a": 1},{}] x']
+    numbers = r'{"a":1.50, "b": 1e3, "c": "x\": 1.0,", "d": [-0.10], "e": 9007199254740993.0 }'
+    texts = ["1.50", "1e3", 'x": 1.0,', "[-0.10]", "9007199254740993.0"]
+    readable[numbers] = dict(zip("abcde", texts))
     expected = readable | dict.fromkeys(unreadable)
     assert evaluate(spark, parsing.json_object("v"), expected) == expected
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from spokewatch.operators import components, joins
-from spokewatch.operators.merge import latest, new_rows
+from spokewatch.operators.merge import latest, new_rows, row_digest
 from spokewatch.operators.ranks import values_at_ranks, with_previous
 from spokewatch.session import overridden
 from tests.compare import assert_same_rows, final_plan, rows
@@ -66,7 +66,7 @@ def test_with_previous_equals_a_plain_lag(spark):
     ]
     frame = spark.createDataFrame(data, "key int, step int, value string")
     plain = frame.selectExpr("*", "lag(struct(value)) OVER (PARTITION BY key ORDER BY step)")
-    bucketed = with_previous(frame, ["key"], ["step"], "step div 25", ["value"])
+    bucketed = with_previous(frame, ["key"], ["step"], ["step div 5", "step div 25"], ["value"])
     assert Counter(rows(bucketed)) == Counter(rows(plain))
 
 
@@ -77,12 +77,22 @@ def test_the_latest_row_wins_whole_with_its_nulls(spark):
     assert_same_rows(winners, [(None, 1, 2, 2), ("y", 2, 1, 1)])
 
 
-def test_new_rows_compares_in_full_where_hashes_agree(spark):
-    # Spark's hash skips nulls, so ("a", None) and (None, "a") hash alike.
+def test_new_rows_tells_nulls_and_empty_texts_in_any_column_apart(spark):
     stored = spark.createDataFrame([("a", None), ("a", None), ("b", "")], "x string, y string")
     arriving = [("a", None), (None, "a"), (None, "a"), ("b", None)]
     incoming = spark.createDataFrame(arriving, stored.schema)
-    assert_same_rows(new_rows(incoming, stored), [(None, "a"), ("b", None)])
+    fresh = new_rows(incoming, stored.select(row_digest(stored)))
+    assert_same_rows(fresh, [(None, "a"), ("b", None)])
+
+
+def test_a_row_digest_follows_values_and_not_layout(spark):
+    def digest(*columns):
+        row = spark.range(1).selectExpr(*columns)
+        return row.select(row_digest(row)).first()[0]
+
+    noon = "TIMESTAMP_NTZ '2020-01-01 12:00:00"
+    assert digest("0D AS a", "'x' AS b") == digest("'x' AS b", "string(NULL) AS c", "-0D AS a")
+    assert digest(f"{noon}' AS a") != digest(f"{noon}.000001' AS a")
 
 
 def test_only_a_lookup_that_measures_small_is_broadcast(spark, monkeypatch):

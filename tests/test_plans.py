@@ -1,22 +1,25 @@
 """What the batch jobs do besides computing their result: checks, reruns and failures."""
 
+import re
 from datetime import datetime
 
 import pytest
 
+from spokewatch.operators import merge
 from spokewatch.operators.cleaning import clean
 from spokewatch.plans import archive, history, sql_checks
 from spokewatch.plans.analysis import AnalysisSettings, run_reports
 from spokewatch.plans.cleaner import CleaningReport, clean_into
+from spokewatch.plans.database import ReportingDatabase
 from spokewatch.plans.group_consumer import GroupConsumer
 from spokewatch.plans.reporting_table import ReportingTable
 from spokewatch.reports.divisions import division_recovery
 from spokewatch.schema import SchemaError, Years
 from spokewatch.sources.dataset import read_path, read_table, read_thefts
-from spokewatch.sources.table import Table
+from spokewatch.sources.table import DistinctTable, Table
 from spokewatch.sources.topic import dataset_topic
 from tests import samples
-from tests.compare import assert_matches_sql, assert_same_rows, connect, rows
+from tests.compare import assert_matches_sql, assert_same_rows, connect, final_plan, rows
 
 
 @pytest.fixture
@@ -128,7 +131,8 @@ def test_a_load_with_other_columns_or_types_is_refused(spark, thefts, staged, tm
 def test_merging_run_by_run_or_twice_gives_the_same_table(
     spark, thefts, staged, awkward_dir, tmp_path, interrupted
 ):
-    table, rejects = ReportingTable(spark, tmp_path / "table"), Table(spark, tmp_path / "rejects")
+    table = ReportingTable(spark, tmp_path / "table")
+    rejects = DistinctTable(spark, tmp_path / "rejects")
     earlier = rows(table.upsert(staged.where("run_id = 1"), rejects, initial=thefts))
     interrupted(lambda: table.upsert(staged, rejects), after_writes=1)
     assert_same_rows(table.register(), earlier)
@@ -142,18 +146,72 @@ def test_merging_run_by_run_or_twice_gives_the_same_table(
     assert rows(added.select("_id", "source_run")) == [(-1, None)]
 
 
-def test_history_grows_run_by_run_and_ignores_repeats(spark, staged, awkward_dir, tmp_path):
+@pytest.mark.parametrize(("by_year", "rewritten"), [(False, [0]), (True, [2020, 2022])])
+def test_a_small_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, by_year, rewritten):
+    def merge_run(run_id, **values):
+        run = samples.frame(spark, "staged_thefts", [samples.staged(run_id, 1, **values)])
+        return table.upsert(run, DistinctTable(spark, tmp_path / "rejects"), initial=held)
+
+    years = {1: 2020, 2: 2020, 100_000: 2021, None: None}
+    held = samples.thefts(spark, [samples.theft(_id=n, occ_year=year) for n, year in years.items()])
+    table = ReportingTable(spark, tmp_path / "table", by_year=by_year)
+    merge_run(1, _id=200_000, occ_year=2021)
+    merged = merge_run(2, _id=1, occ_year=2022)
+
+    assert_same_rows(merged.select("_id", "occ_year"), (years | {1: 2022, 200_000: 2021}).items())
+    latest_write = max((tmp_path / "table").glob("commit=*"))
+    assert sorted(int(folder.name[5:]) for folder in latest_write.glob("part=*")) == rewritten
+
+
+def test_a_load_reads_only_the_digests_of_stored_rows(spark, thefts, staged, tmp_path, monkeypatch):
+    plans, join_lookup = [], merge.join_lookup
+
+    def noting(rows, *arguments):
+        plans.append(final_plan(rows))
+        return join_lookup(rows, *arguments)
+
+    monkeypatch.setattr(merge, "join_lookup", noting)
+    table = ReportingTable(spark, tmp_path, by_year=True)
+    table.create(thefts)
+    table.load(staged.where("occ_year = 2014"))
+    assert re.findall("ReadSchema: struct<(.*)>", plans[0]) == ["row digest:binary"]
+    assert re.search(r"PartitionFilters: \[[^]]*2014", plans[0])
+
+
+def test_costs_that_the_table_cannot_hold_are_set_aside(spark, tmp_path):
+    table = ReportingTable(spark, tmp_path)
+    table.create(samples.thefts(spark, []))
+    record = samples.frame(spark, "staged_thefts", [samples.staged(1, 1)]).drop("bike_cost")
+    costs = "explode(array(10.01D, NULL, 10.005D, 1e10D)) AS bike_cost"
+    added = plain_cost(table.load(record.selectExpr("*", costs)))
+    assert_same_rows(added.select("bike_cost"), [(10.01,), (None,)])
+    assert_same_rows(table.set_aside.read().select("bike_cost"), [(10.005,), (1e10,)])
+
+
+def test_a_database_shows_loads_to_other_sessions_and_survives_a_second_set_up(spark, tmp_path):
+    held = samples.thefts(spark, [samples.theft(_id=1, occ_hour=8)])
+    run = [samples.staged(1, line, _id=line, occ_hour=8) for line in (1, 2)]
+    database = ReportingDatabase(spark, "lasting")
+    for _ in range(2):
+        database.set_up(str(tmp_path), held)
+        database.load(samples.frame(spark, "staged_thefts", run))
+    assert rows(spark.newSession().sql("SELECT * FROM lasting.vw_hourly_thefts")) == [(8, 2)]
+
+
+def test_history_ignores_repeats_and_refuses_late_runs(spark, staged, awkward_dir, tmp_path):
     table = history.history_table(spark, tmp_path)
     for run_id in (1, 2, 2, 7, 1):
         history.extend_history(staged.where(f"run_id = {run_id}"), table)
-    assert_matches_sql(table.read(), sql_checks.RECORD_HISTORY, awkward_dir)
+    with pytest.raises(ValueError, match="run 5 is too late"):
+        history.extend_history(staged, table)
+    assert_matches_sql(read_path(spark, table.path), sql_checks.RECORD_HISTORY, awkward_dir)
 
 
 def test_the_refreshed_view_equals_a_count_of_the_merged_table(spark, thefts, staged, tmp_path):
     view = Table(spark, tmp_path / "view")
     history.refresh_division_view(thefts, staged, view)
     table = ReportingTable(spark, tmp_path / "table")
-    merged = table.upsert(staged, Table(spark, tmp_path / "rejects"), initial=thefts)
+    merged = table.upsert(staged, DistinctTable(spark, tmp_path / "rejects"), initial=thefts)
     assert_same_rows(view.read(), division_recovery(merged).drop("still_stolen"))
 
 

@@ -1,5 +1,6 @@
 """Reading human dates and repairing rejected records. The broken values are made up."""
 
+import re
 from datetime import datetime
 
 from spokewatch.functions.sql_checks import cleaned
@@ -7,25 +8,43 @@ from spokewatch.quality.free_dates import read_free_form_dates
 from spokewatch.quality.losses import rejected_records
 from spokewatch.quality.repair import repair_records
 from tests import samples
-from tests.compare import QUERIES, assert_same_rows, connect
+from tests.compare import QUERIES, assert_same_rows, connect, final_plan
 
 
 def test_human_spellings_are_read_month_first_and_never_from_the_clock(spark):
+    unreadable = ["Feb 30", "10:30", "2019-02-30", "n/a", "9" * 40, "3/5-2019", "3 Agust 2019"]
+    unreadable += ["1/2/0000", "3 May 2019 24:00", "3 May 2019 0pm", "3 May 2019 17:30Z", "2019-13"]
     expected = [
         (" 2020-02-03 ", datetime(2020, 2, 3), "standard"),
         ("3rd of May 2019, 5pm", datetime(2019, 5, 3, 17), "free_form"),
-        ("Sun, 10 Mar 2024 02:30:00 +0100", datetime(2024, 3, 10, 2, 30), "free_form"),
+        ("Sun, 10 Mar 2024 02:30:00+01:00", datetime(2024, 3, 10, 2, 30), "free_form"),
         ("02.03.2020", datetime(2020, 2, 3), "free_form"),
         ("13-2-2020", datetime(2020, 2, 13), "free_form"),
-        ("20200203T101112", datetime(2020, 2, 3, 10, 11, 12), "free_form"),
+        ("20200203T10:11:12.5Z", datetime(2020, 2, 3, 10, 11, 12, 500000), "free_form"),
+        ("MONDAY\xa0 Sept. 1st, 74 at 12 a.m.", datetime(2074, 9, 1), "free_form"),
+        ("3-May-75 12:05PM", datetime(1975, 5, 3, 12, 5), "free_form"),
+        ("0076.5.3", datetime(76, 5, 3), "free_form"),
+        ("2/2015", datetime(2015, 2, 1), "month_only"),
+        ("29th of Feb", None, "no_year"),
         ("Feb 2015", datetime(2015, 2, 1), "month_only"),
         ("2017", datetime(2017, 1, 1), "year_only"),
-        *[(text, None, "unreadable") for text in ("May 3", "10:30", "2019-02-30", "n/a", "9" * 40)],
+        *[(text, None, "unreadable") for text in unreadable],
         *[(text, None, "missing") for text in (None, "", "\t")],
     ]
     records = [samples.raw(occ_date=text, report_date=text) for text, _, _ in expected]
     dates = read_free_form_dates(samples.frame(spark, "export_rows", records * 2))
     assert_same_rows(dates, [("1", *reading, *reading) for reading in expected * 2])
+    assert not re.search("Python|Exchange", final_plan(dates))
+
+
+def test_typed_dates_read_as_in_sql(spark, data_dir):
+    dates = QUERIES["read_desk_report_dates"].run(spark, data_dir)
+    names_a_day = "occ_date_reading IN ('standard', 'free_form')"
+    expected = f"SELECT entry_id, {cleaned('occ_date', free_form_dates=True)} FROM desk_reports"
+    assert_same_rows(
+        dates.selectExpr("entry_id", f"IF({names_a_day}, occ_date, NULL)"),
+        connect(data_dir).execute(expected).fetchall(),
+    )
 
 
 def test_standard_spellings_are_read_as_the_cleaner_reads_them(spark, data_dir):

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from spokewatch.operators import components
+from spokewatch.dashboard.filters import drill_down, request_totals
+from spokewatch.functions.sql import array_of
+from spokewatch.operators import components, joins
+from spokewatch.sources.dataset import read_thefts
 from tests.compare import QUERIES, assert_matches_sql, final_plan, sql_checks
 
 # The queries that need one scan of the reporting table, and the number of columns that it reads.
@@ -67,6 +70,29 @@ def test_top_lists_are_cut_in_every_task(spark, awkward_dir):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_wide_selections_are_neither_spelled_out_nor_broadcast(spark, awkward_dir, monkeypatch):
+    # Without checkpoints, one plan shows both joins.
+    monkeypatch.setattr(joins, "checkpointed", lambda frame: frame)
+
+    def many(name, *values):
+        return f"concat({array_of(values)}, transform(sequence(id, id + 99), n -> string(n))) {name}"
+
+    wide = spark.range(500).selectExpr(
+        "id AS request_id",
+        "sequence(1990, 2030) AS occ_years",
+        many("divisions", "DV01"),
+        many("bike_types", "ROAD", "BMX"),
+        many("statuses", "STOLEN"),
+        many("seasons", "Spring", "Unknown"),
+        many("times_of_day", "Night"),
+    )
+    thefts = read_thefts(spark, awkward_dir)
+    totals = request_totals(thefts, wide)
+    chosen = wide.drop("request_id").first().asDict()
+    assert {row.theft_count for row in totals.collect()} == {drill_down(thefts, **chosen).count()}
+    assert "BuildLeft" not in final_plan(totals)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -80,6 +106,8 @@ def test_top_lists_are_cut_in_every_task(spark, awkward_dir):
         "resolve_make_aliases",
         "make_spelling_groups",
         "rereported_cases",
+        "match_found_bikes",
+        "consumer_group_lag",
     ],
 )
 def test_results_stand_when_nothing_is_small_enough_for_one_task(

@@ -18,7 +18,7 @@ from spokewatch.sources.topic import (
     open_topic,
     to_kafka_rows,
 )
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, final_plan, rows
 
 SCHEMA = "key int, value string"
 
@@ -65,11 +65,13 @@ def test_a_table_is_not_started_among_other_files(spark, tmp_path):
     assert read_path(spark, str(tmp_path / "plain")).count() == 3
 
 
-def test_an_append_with_other_columns_is_refused(spark, tmp_path):
+def test_an_append_may_add_columns_but_not_change_types(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.append(spark.range(1))
     with pytest.raises(SchemaError, match="id:bigint"):
         table.append(spark.range(1).selectExpr("string(id) AS id"))
+    table.append(spark.range(1).selectExpr("'x' AS commit", "id + 1 AS id"))
+    assert_same_rows(read_path(spark, table.path), [(0, None), (1, "x")])
 
 
 def test_later_upserts_override_earlier_ones_across_compaction(spark, tmp_path):
@@ -79,7 +81,7 @@ def test_later_upserts_override_earlier_ones_across_compaction(spark, tmp_path):
     table.compact(max_commits=1)
     table.upsert(spark.createDataFrame([(2, "e")], SCHEMA), "three")
 
-    assert_same_rows(table.read(), [(1, None), (2, "e"), (None, "d")])
+    assert_same_rows(read_path(spark, table.path), [(1, None), (2, "e"), (None, "d")])
     wanted = spark.createDataFrame([(1,), (1,), (9,)], "key int")
     assert rows(table.lookup(wanted)) == [(1, None)]
     assert rows(table.lookup(wanted, before="two")) == [(1, "a")]
@@ -104,6 +106,20 @@ def test_a_topic_folder_never_reuses_a_position(spark, tmp_path):
     assert topic.read(spark).select("partition_id", "msg_offset").distinct().count() == 100
 
 
+def test_a_topic_is_read_from_each_partitions_own_offset(spark, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    topic, starts = FolderTopic(str(tmp_path / "topic")), {0: 2, 1: None, 2: 99}
+    topic.publish(spark.range(0, 9, 1, 3).selectExpr("string(id) AS payload", "'file' AS origin"))
+    unread = topic.read(spark, starts).select("payload")
+    assert topic.partitions(spark) == [0, 1, 2]
+    assert_same_rows(unread, "2345")
+    assert "GreaterThanOrEqual(msg_offset,99)" in final_plan(unread)
+
+    options = KafkaTopic("one:9092", "bikes").options(spark, starts)
+    assert options["assign"] == '{"bikes": [0, 1, 2]}' and "subscribe" not in options
+    assert options["startingOffsets"] == '{"bikes": {"0": 2, "1": -2, "2": 99}}'
+
+
 def test_topics_are_opened_by_location():
     assert open_topic("kafka://one:9092,two:9092/bikes") == KafkaTopic("one:9092,two:9092", "bikes")
     assert open_topic("topics/bikes") == FolderTopic("topics/bikes")

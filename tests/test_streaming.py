@@ -1,12 +1,14 @@
 """Streaming results don't depend on batching, arrival order, restarts or failed writes."""
 
 import random
+import time
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
-from spokewatch.sources.dataset import read_thefts
+from spokewatch.operators.fields import with_extra_fields
+from spokewatch.sources.dataset import read_path, read_thefts
 from spokewatch.sources.topic import FolderTopic
 from spokewatch.streaming import monitors, records, sql_checks
 from spokewatch.streaming.consumer import CleaningConsumer
@@ -40,21 +42,21 @@ def contents(folder):
 
 
 @pytest.mark.parametrize(
-    ("job", "statement"),
+    ("job", "statement", "table"),
     [
-        (CleaningConsumer, "CONSUME_CLEAN_STORE"),
-        (ReplayFilter, "STREAM_REPLAY_FILTER"),
-        (monitors.IngestStats, "STREAM_INGEST_STATS"),
-        (monitors.ProducerBursts, "STREAM_PRODUCER_BURSTS"),
-        (monitors.HighValueWindows, "STREAM_HIGH_VALUE_WINDOWS"),
-        (records.LatestRecords, "STREAM_LATEST_RECORDS"),
-        (records.LiveDivisionRecovery, "STREAM_DIVISION_RECOVERY"),
-        (records.StatusChanges, "STREAM_STATUS_CHANGES"),
-        (records.RecoveryAlerts, "STREAM_RECOVERY_ALERTS"),
+        (CleaningConsumer, "CONSUME_CLEAN_STORE", "records"),
+        (ReplayFilter, "STREAM_REPLAY_FILTER", None),
+        (monitors.IngestStats, "STREAM_INGEST_STATS", "hours"),
+        (monitors.ProducerBursts, "STREAM_PRODUCER_BURSTS", "bursts"),
+        (monitors.HighValueWindows, "STREAM_HIGH_VALUE_WINDOWS", "windows"),
+        (records.LatestRecords, "STREAM_LATEST_RECORDS", "records"),
+        (records.LiveDivisionRecovery, "STREAM_DIVISION_RECOVERY", "report"),
+        (records.StatusChanges, "STREAM_STATUS_CHANGES", "changes"),
+        (records.RecoveryAlerts, "STREAM_RECOVERY_ALERTS", "alerts"),
     ],
 )
 def test_shuffled_batches_and_a_crash_give_the_result_of_one_pass(
-    spark, awkward, awkward_dir, tmp_path, feed, interrupted, settings, job, statement
+    spark, awkward, awkward_dir, tmp_path, feed, interrupted, settings, job, statement, table
 ):
     settings({"spark.sql.shuffle.partitions": "2"})
     source = read_thefts(spark, awkward_dir) if job is records.RecoveryAlerts else spark
@@ -72,7 +74,12 @@ def test_shuffled_batches_and_a_crash_give_the_result_of_one_pass(
     interrupted(restart, after_writes=1)
     feed.deliver()
     feed.deliver(*messages[400:])
-    assert_matches_sql(restart().result(), getattr(sql_checks, statement), awkward_dir)
+    result = restart().result()
+    if table:
+        assert_same_rows(read_path(spark, str(tmp_path / "output" / table)), result)
+    if job is CleaningConsumer:
+        result = with_extra_fields(result)
+    assert_matches_sql(result, getattr(sql_checks, statement), awkward_dir)
 
 
 def test_the_consumer_reports_copies_and_sets_aside(spark, tmp_path, feed):
@@ -90,15 +97,36 @@ def test_the_consumer_reports_copies_and_sets_aside(spark, tmp_path, feed):
         assert copy.read_text().startswith("_id,event_unique_id,")
 
 
-def test_the_consumer_can_keep_further_keys_and_read_human_dates(spark, tmp_path, feed):
-    human = raw(occ_date="3rd of May 2019, 5pm") | {"Ward Code": " w7"}
-    topic = feed.deliver(message(0, human), message(1, raw(occ_date="May 2019")), message(2, raw()))
-    consumer = CleaningConsumer(
-        spark, tmp_path / "output", extra_columns=["ward code"], free_form_dates=True
+def test_unknown_keys_become_columns_and_human_dates_are_read(spark, tmp_path, feed):
+    unknown = {"WARD CODE": "lost", "Ward Code": " w7", "payload": 1.5, "a.b`": None, "commit": ""}
+    human = raw(occ_date="3rd of May 2019, 5pm") | unknown
+    feed.deliver(message(0, raw()), message(1, raw(occ_date="May 2019")))
+    consumer = CleaningConsumer(spark, tmp_path / "output")
+    consumer.run(feed.topic)
+    consumer.run(feed.deliver(message(2, human), message(3, raw() | {"ward_code": None})))
+
+    assert consumer.result().columns[-4:] == ["a.b`", "commit", "payload", "ward_code"]
+    assert_same_rows(
+        with_extra_fields(consumer.result()).select("occ_date", "extra_fields"),
+        [(datetime(2019, 5, 3, 17), "commit=;payload=1.5;ward_code= w7"), (datetime(2020, 7, 1), "")],
     )
-    consumer.run(topic)
-    expected = [(datetime(2019, 5, 3, 17), " w7"), (datetime(2020, 7, 1), None)]
-    assert_same_rows(consumer.result().select("occ_date", "ward_code"), expected)
+    assert_same_rows(consumer.csv_copy.read(), consumer.result())
+
+
+def test_a_waiting_consumer_stops_only_after_real_idleness(spark, tmp_path, feed):
+    class SlowConsumer(CleaningConsumer):
+        def write_batch(self, batch, tag):
+            """Take longer than the idle limit, while one more message arrives."""
+            if not self.records.exists():
+                time.sleep(1.5)
+                feed.deliver(message(7, None))
+            super().write_batch(batch, tag)
+
+    consumer, started = SlowConsumer(spark, tmp_path / "output"), time.monotonic()
+    assert consumer.run_until_idle(feed.topic, 1).consumed == 0
+    assert time.monotonic() - started >= 1 and not consumer.records.exists()
+    consumer.run_until_idle(feed.deliver(message(0, raw())), 1)
+    assert rows(consumer.progress()) == [(0, 2, 1, 8)]
 
 
 def test_neither_an_idle_run_nor_a_new_group_changes_the_records(spark, tmp_path, feed):
@@ -131,6 +159,15 @@ def test_a_late_message_joins_two_bursts_across_gaps_of_exactly_the_limit(spark,
     assert rows(job.result()) == [(0, SENT, SENT + timedelta(seconds=60), 3, 0, 2)]
 
 
+def test_a_batch_rewrites_only_the_bursts_that_it_touches(spark, tmp_path, feed):
+    job = monitors.ProducerBursts(spark, tmp_path / "output")
+    job.run(feed.deliver(*(message(n, None, seconds=100 * n) for n in range(9))))
+    job.run(feed.deliver(message(9, None, seconds=110), message(10, None, seconds=710)))
+    written = job.bursts.rows_of(job.bursts.commits()[-1:])
+    assert_same_rows(written.select("min_offset", "max_offset"), [(1, 9), (7, 10)])
+    assert job.result().count() == 9
+
+
 def test_a_late_message_takes_over_a_status_change(spark, tmp_path, feed):
     job = records.StatusChanges(spark, tmp_path / "output")
     job.run(feed.deliver(message(0, raw(status="stolen")), message(1, raw(status="found"), 600)))
