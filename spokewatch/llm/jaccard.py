@@ -5,14 +5,14 @@ put into small groups, and the matrix lists the tokens of each group's union. A
 member of a group by more than it overlaps that union, so only groups that pass this bound are
 opened. How sets are grouped decides the speed, never the result.
 
-Only connectivity is wanted. Every group is therefore first compared with one central partner, and
-after that only with groups that hold sets of another class. A class of near copies costs work in
-proportion to its size, not to its pairs.
+Classes need only connectivity. Every group is therefore first compared with one central partner,
+and after that only with groups that hold sets of another class. A class of near copies costs work
+in proportion to its size, not to its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -41,8 +41,8 @@ def similar_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """The classes of documents that links of at least ``percent`` Jaccard similarity connect.
 
     A document's set is its distinct shingles of ``width`` words, or all its words as one shingle if
-    it has fewer. Words are cut at ASCII white space and A to Z is lower-cased; shingles are compared
-    by 64-bit hashes. The result has one row per input row: ``doc_id``, ``n_shingles``,
+    it has fewer. Words are cut at ASCII white space and A to Z is lower-cased; shingles are
+    compared by 64-bit hashes. The result has one row per input row: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest ``doc_id`` of the class) and ``component_size`` (its rows).
 
     A null, empty or blank text has no shingles and is a class of its own. A row with a null id
@@ -66,14 +66,36 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return once.join(classes, "row_key", "semi").select("row.*")
 
 
-def _classes(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The ``class`` of every row, and for every class its id, size and first row."""
+def count_links(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row per input row: ``doc_id`` and ``n_links``, the other sets that its own links with.
+
+    Sets and odd rows are as in :func:`similar_classes`. No pair of documents leaves a task, but
+    unlike there all qualifying groups must be opened, which takes quadratic time in a large class.
+    """
+    rows, sets, groups = _indexed(docs, width, percent)
+    pairs = _pairs_across_classes(_probes(groups, percent).withColumn("class", F.col("group")))
+    ends = pairs.columns
+    pairs = pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+    opened = _with_itself(groups).union(_side_by_side(pairs, groups))
+    degrees = _compared(opened, Group.degrees, percent).toDF("node", "links")
+    totals = written(degrees.groupBy("node").agg(*named(links="sum(links)")).join(sets, "node"))
+    counted = rows.join(totals, "digest", "left")
+    return counted.select("doc_id", *named(n_links="coalesce(links, 0)"))
+
+
+def _indexed(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A summary of every row, the distinct sets that may have a link, and their groups."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
     texts = docs.select("doc_id", row_key(), or_empty("text").cast("binary").alias("bytes"))
     rows = written(_summaries(texts, width, percent))
     sets = written(_linkable_sets(rows, percent))
-    groups = written(_groups(sets, texts, width))
+    return rows, sets, written(_groups(sets, texts, width))
+
+
+def _classes(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The ``class`` of every row, and for every class its id, size and first row."""
+    rows, sets, groups = _indexed(docs, width, percent)
     labelled = sets.join(_components(groups, percent), "node", "left")
     labelled = labelled.select("digest", F.coalesce("component", "node").alias("component"))
     members = written(
@@ -167,10 +189,12 @@ def _groups(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 def _components(groups: DataFrame, percent: int) -> DataFrame:
     """``(node, component)`` for every set that has a link."""
     probes = written(_probes(groups, percent))
-    inner = groups.select(*Group._fields, *(F.col(n).alias(f"other_{n}") for n in Group._fields))
-    central = _side_by_side(_central_pairs(probes), groups)
-    labels = connected_components(_links(inner.union(central), percent))
-    more = written(_links(_side_by_side(_unsettled_pairs(probes, labels), groups), percent))
+    central = _with_itself(groups).union(_side_by_side(_central_pairs(probes), groups))
+    labels = connected_components(_compared(central, Group.forest, percent))
+    classed = probes.join(labels, "node", "left")
+    classed = classed.withColumn("class", F.coalesce("component", "node"))
+    unsettled = _side_by_side(_pairs_across_classes(classed), groups)
+    more = written(_compared(unsettled, Group.forest, percent))
     return labels if more.isEmpty() else connected_components(more.union(labels))
 
 
@@ -203,16 +227,14 @@ def _central_pairs(probes: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled_pairs(probes: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs of groups that may still hold a link between two classes.
+def _pairs_across_classes(probes: DataFrame) -> DataFrame:
+    """All pairs of groups that may hold a link between sets of a different ``class``.
 
     At each token the largest class only answers, so it never meets itself. The smaller set of a
     link is within its own reach; two entries that both fall short of that never meet either.
     """
     entries = written(
-        probes.join(labels, "node", "left")
-        .groupBy("token", "group", F.coalesce("component", "node").alias("class"))
-        .agg(*named(size="min(size)", reach="max(reach)"))
+        probes.groupBy("token", "group", "class").agg(*named(size="min(size)", reach="max(reach)"))
     )
     largest = written(
         entries.groupBy("token", "class")
@@ -243,10 +265,16 @@ def _side_by_side(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.join(groups, "group").join(others, "other_group").drop("group", "other_group")
 
 
-def _links(pairs: DataFrame, percent: int) -> DataFrame:
+def _with_itself(groups: DataFrame) -> DataFrame:
+    return groups.select(*Group._fields, *(F.col(n).alias(f"other_{n}") for n in Group._fields))
+
+
+def _compared(pairs: DataFrame, outcome: Callable, percent: int) -> DataFrame:
+    """The pairs of numbers ``(a, b)`` that a method of :class:`Group` gives for each two groups."""
+
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         half = len(Group._fields)
         for row in rows:
-            yield from Group(*row[:half]).links(Group(*row[half:]), percent)
+            yield from outcome(Group(*row[:half]), Group(*row[half:]), percent)
 
     return map_rows(pairs, compare, "a long, b long")

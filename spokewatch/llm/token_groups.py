@@ -30,7 +30,7 @@ def shingles(text: bytes, width: int) -> np.ndarray:
 
 
 class Group(NamedTuple):
-    """Up to ``MAX_MEMBERS`` sets: their sorted union, and a bit for each member that has a token."""
+    """Up to ``MAX_MEMBERS`` sets: their sorted union, and for each token a bit per holder."""
 
     nodes: np.ndarray
     sizes: np.ndarray
@@ -62,8 +62,8 @@ class Group(NamedTuple):
             if len(rest):
                 yield node, size, own[: len(rest)], rest * (100 + percent) // percent - size
 
-    def links(self, other: Group, percent: int) -> Iterator[tuple[int, int]]:
-        """A spanning forest of the links between this group's members and the other's.
+    def links(self, other: Group, percent: int) -> np.ndarray:
+        """Whether each member of this group links with each member of the other.
 
         A member overlaps no set of the other group by more than it overlaps their union. The other
         group is opened only for the members that this bound lets through.
@@ -73,14 +73,34 @@ class Group(NamedTuple):
         ours, theirs = self.holders[common], other.holders[at[common]]
         bound = sum(bits.sum(axis=0, dtype=np.int64) for bits in self._bits(ours))
         queries = np.flatnonzero(100 * bound >= percent * self.sizes)
-        if len(queries) == 0:
-            return
-        overlap = sum(
-            (left[:, queries].T @ right).astype(np.int64)
-            for left, right in zip(self._bits(ours), other._bits(theirs))
-        )
-        union = self.sizes[queries, None] + other.sizes - overlap
-        yield from _forest(100 * overlap >= percent * union, self.nodes[queries], other.nodes)
+        linked = np.zeros((len(self.nodes), len(other.nodes)), bool)
+        if len(queries):
+            overlap = sum(
+                (left[:, queries].T @ right).astype(np.int64)
+                for left, right in zip(self._bits(ours), other._bits(theirs))
+            )
+            union = self.sizes[queries, None] + other.sizes - overlap
+            linked[queries] = 100 * overlap >= percent * union
+        return linked
+
+    def forest(self, other: Group, percent: int) -> set[tuple[int, int]]:
+        """Edges that connect what the links connect: each node to the smallest it can reach."""
+        linked, unlinked = self.links(other, percent), np.iinfo(np.int64).max
+        left, right = self.nodes, other.nodes
+        while True:
+            right = np.minimum(right, np.where(linked, left[:, None], unlinked).min(axis=0))
+            lowered = np.minimum(left, np.where(linked, right, unlinked).min(axis=1))
+            if (lowered == left).all():
+                ties = zip([*self.nodes, *other.nodes], [*left, *right])
+                return {(node, root) for node, root in ties if node != root}
+            left = lowered
+
+    def degrees(self, other: Group, percent: int) -> Iterator[tuple[int, int]]:
+        """Each node with its number of links to the other group, or within a group to itself."""
+        linked = self.links(other, percent)
+        if self.nodes[0] == other.nodes[0]:
+            return zip(self.nodes, linked.sum(axis=1) - 1)
+        return zip([*self.nodes, *other.nodes], [*linked.sum(axis=1), *linked.sum(axis=0)])
 
     def _bits(self, holders: np.ndarray) -> Iterator[np.ndarray]:
         """``holders`` as matrices of tokens by members, each of a bounded height."""
@@ -93,16 +113,3 @@ class Group(NamedTuple):
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[np.concatenate([[True], values[1:] != values[:-1]])]
-
-
-def _forest(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> set[tuple[int, int]]:
-    """Tie each node of a bipartite graph to the smallest node that it can reach."""
-    unlinked = np.iinfo(np.int64).max
-    left, right = rows, columns
-    while True:
-        right = np.minimum(right, np.where(linked, left[:, None], unlinked).min(axis=0))
-        lowered = np.minimum(left, np.where(linked, right, unlinked).min(axis=1))
-        if (lowered == left).all():
-            ties = zip([*rows.tolist(), *columns.tolist()], [*left.tolist(), *right.tolist()])
-            return {(node, root) for node, root in ties if node != root}
-        left = lowered

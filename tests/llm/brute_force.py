@@ -30,20 +30,30 @@ def repeats(docs, length):
         yield doc_id, len(text), [cut.span() for cut in re.finditer(b"x+", marks)], kept
 
 
-def similar_classes(docs, width, percent):
-    """Each document's id, set size, smallest connected id and class size."""
+def links(docs, width, percent):
+    """Each row's shingle set, and the rows that it links with, itself included."""
     sets, holders = [], defaultdict(list)
     for row, (_, text) in enumerate(docs):
         words = tuple(re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(text)))
         starts = range(max(1, len(words) - width + 1)) if words else ()
-        sets.append({words[at : at + width] for at in starts})
+        sets.append(frozenset(words[at : at + width] for at in starts))
         for shingle in sets[-1]:
             holders[shingle].append(row)
+
+    def partners(own):
+        overlaps = Counter(row for shingle in own for row in holders[shingle]).items()
+        return [row for row, n in overlaps if 100 * n >= percent * (len(own) + len(sets[row]) - n)]
+
+    return sets, list(map(partners, sets))
+
+
+def similar_classes(docs, width, percent):
+    """Each document's id, set size, smallest connected id and class size."""
+    sets, partners = links(docs, width, percent)
     classes = [{row} for row in range(len(docs))]
-    for row, own in enumerate(sets):
-        for other, common in Counter(o for shingle in own for o in holders[shingle]).items():
-            linked = 100 * common >= percent * (len(own) + len(sets[other]) - common)
-            if linked and classes[row] is not classes[other]:
+    for row, others in enumerate(partners):
+        for other in others:
+            if classes[row] is not classes[other]:
                 merged = classes[row] | classes[other]
                 for member in merged:
                     classes[member] = merged
@@ -73,9 +83,10 @@ def license_matches(text, rules):
 
 def secret_spans(text):
     """The spans of the three patterns as kind, start and end."""
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    name = "(password|passwd|secret|token|api_?key)"
+    assign = rf"""(?ai){name}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    spans = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])

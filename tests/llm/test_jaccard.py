@@ -48,6 +48,15 @@ def test_no_link_is_lost_however_sets_are_grouped(spark, monkeypatch, width, per
     assert_same_rows(found, brute_force.similar_classes(docs, width, percent))
 
 
+def test_every_single_link_is_counted(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "MAX_MEMBERS", 3)
+    docs = families() + odd_documents()
+    sets, partners = brute_force.links(docs, 5, 80)
+    others = [{sets[row] for row in rows} - {own} for own, rows in zip(sets, partners)]
+    expected = [(doc_id, len(linked)) for (doc_id, _), linked in zip(docs, others)]
+    assert_same_rows(jaccard.count_links(documents(spark, docs)), expected)
+
+
 def test_a_large_class_costs_pairs_in_proportion_to_its_size(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "MAX_MEMBERS", 4)
     opened, side_by_side = [], jaccard._side_by_side
