@@ -29,6 +29,15 @@ def written(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def dealt_out(scan: DataFrame) -> DataFrame:
+    """Spread a table over all cores if it has too few files and row groups to keep them busy."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores:
+        return scan
+    busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if busy < cores else scan
+
+
 def row_key() -> Column:
     """The column ``row_key``: a digest of ``doc_id`` and ``text``.
 

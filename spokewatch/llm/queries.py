@@ -23,6 +23,7 @@ from spokewatch.llm import (
     urls,
     warc,
 )
+from spokewatch.llm.frames import dealt_out
 from spokewatch.llm.license_rules import BASE_RULES, RULES
 from spokewatch.sources.dataset import read_table
 from spokewatch.sources.scratch import scratch_path
@@ -45,7 +46,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         n_spans="bigint(size(removed))",
         kept_sha256="sha2(kept, 256)",
     )
-    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=400)
+    cut = repeats.remove_repeats(read_documents(spark, data_dir), length=400)
     return cut.select("doc_id", "n_bytes", *totals)
 
 
@@ -68,7 +69,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         labels=labels("concat(base, standing)"),
         score="coalesce(array_max(concat(base, standing).confidence), 0D)",
     )
-    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    scanned = licenses.scan_licenses(read_documents(spark, data_dir))
     return scanned.select("doc_id", "n_words", *kinds).select("doc_id", "n_words", *summary)
 
 
@@ -80,7 +81,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     codec = bpe.compile_codec(docs, default_tokenizer())
     return bpe.encode_documents(docs, codec).select(
         "doc_id",
@@ -92,7 +93,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that never saw the held-out third of them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
     found = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
     return found.select(
@@ -102,7 +103,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document under links of 85% similarity on four-word shingles."""
-    return jaccard.similar_classes(read_table(spark, data_dir, "documents"), width=4, percent=85)
+    return jaccard.similar_classes(read_documents(spark, data_dir), width=4, percent=85)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +115,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, even with a few words replaced."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.flag_contaminated(docs, benchmark)
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(read_documents(spark, data_dir), benchmark)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = secret_scan.fit_markov(secret_scan.corpus_samples(docs))
     counts = {
         f"n_{kind}": f"bigint(size(filter(spans, s -> s.kind = '{kind}')))"
@@ -141,6 +142,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.find_secrets(docs, model).select("doc_id", *summary)
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a data folder."""
+    return dealt_out(read_table(spark, data_dir, "documents"))
+
+
 def default_tokenizer() -> str:
     """The standard tokenizer file, in the folder that the variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
