@@ -98,8 +98,9 @@ class Codec:
 def compile_codec(docs: DataFrame, tokenizer_path: str, max_words: int = 100_000) -> Codec:
     """Prepare a tokenizer file for a corpus, with a lexicon of at most ``max_words`` words.
 
-    The file must describe a lower-casing byte-level BPE with word ends; only the driver reads it.
-    An empty corpus gives a lexicon of the special tokens alone, which encodes any text all the same.
+    The file must describe a lower-casing byte-level BPE with word ends; executors don't need it.
+    An empty corpus gives a lexicon of the special tokens alone, which encodes any text all the
+    same.
     """
     splitter, vocabulary = load_tokenizer(tokenizer_path)
 

@@ -8,7 +8,6 @@ documents are joined on their seeds, and the words around each hit are compared.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -165,9 +164,7 @@ def _context(seeds: SpacedSeeds) -> Column:
 def _sifted(texts: DataFrame, items: DataFrame) -> DataFrame:
     """Drop nearly all seeds that no item has, before anything is shuffled."""
     cell = F.pmod("seed", F.lit(SIEVE_CELLS)).alias("cell")
-    bits = reduce(
-        Column.bitwiseOR, (F.expr(f"shiftleft(1L, int((seed >> {at}) & 63))") for at in (32, 40, 48))
-    )
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((seed >> {at}) & 63))" for at in (32, 40, 48)))
     sieve = items.groupBy(cell).agg(F.bit_or(bits).alias("bits"))
     return (
         texts.select("*", cell)

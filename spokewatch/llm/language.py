@@ -58,11 +58,12 @@ class LanguageModel:
     def predict(self, text: Column) -> Column:
         """A struct of ``lang``, ``score`` and ``rejected`` for a whole text.
 
-        ``lang`` is the likeliest learned language, the first in sorted order on a tie, and ``score``
-        its calibrated probability. A text is rejected if that is under ``min_score``, or if fewer
-        than ``min_familiar`` of its subwords were seen in training, as in an unknown script. A null
-        text or one without a letter is ``und`` with score 0, and rejected. A model that has learned
-        no language calls every text ``und`` and rejects only those without a letter.
+        ``lang`` is the likeliest learned language, the first in sorted order on a tie, and
+        ``score`` its calibrated probability. A text is rejected if that is under ``min_score``, or
+        if fewer than ``min_familiar`` of its subwords were seen in training, as in an unknown
+        script. A null text or one without a letter is ``und`` with score 0, and rejected. A model
+        that has learned no language calls every text ``und`` and rejects only those without a
+        letter.
         """
 
         def undetermined(rejected: Column) -> Column:
@@ -75,7 +76,8 @@ class LanguageModel:
             score = chances.max(axis=1)
             rejected = (score < self.min_score) | (familiar < self.min_familiar)
             lang = pa.array(self.languages).take(chances.argmax(axis=1))
-            return pa.StructArray.from_arrays([lang, score, rejected], ["lang", "score", "rejected"])
+            fields = {"lang": lang, "score": score, "rejected": rejected}
+            return pa.record_batch(fields).to_struct_array()
 
         if not self.languages:
             return undetermined(~_has_letter(text))

@@ -56,8 +56,8 @@ class Lexicon:
     def look_up(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Walk all words at once, a byte per step. ``bounds`` cuts ``data`` into words.
 
-        Returns whether each word is known, and the ids of the known ones beside their word's number.
-        A word's ids are in order, but not adjacent.
+        Returns whether each word is known, and the ids of the known ones beside their word's
+        number. A word's ids are in order, but not adjacent.
         """
         known = np.zeros(len(bounds) - 1, bool)
         words = np.arange(len(known) if len(self.keys) else 0)

@@ -23,8 +23,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words`` and ``matches``.
 
-    ``matches`` lists every match of every rule, sorted by place: ``start`` and exclusive ``end`` (in
-    words, from 0), ``rule`` (its index, lower is stronger), ``label``, ``confidence`` and
+    ``matches`` lists every match of every rule, sorted by place: ``start`` and exclusive ``end``
+    (in words, from 0), ``rule`` (its index, lower is stronger), ``label``, ``confidence`` and
     ``suppressed`` (whether an overlapping match beats it). The unsuppressed ones are the findings.
 
     A null text is empty and has no words. Each row is judged alone, so ids may be null or repeated.
@@ -107,7 +107,8 @@ def _beats(rival: Column, number: Column, start: Column, end: Column) -> Column:
         around = (other_start <= start) & (end <= other_end)
         inside = (start <= other_start) & (other_end <= end)
         stronger = rival["rule"]["number"] < number
-        return (at >= 0) & (start < other_end) & F.when(around == inside, stronger).otherwise(around)
+        overlaps = (at >= 0) & (start < other_end)
+        return overlaps & F.when(around == inside, stronger).otherwise(around)
 
     outer_words = F.array(start, end - 1)
     return F.exists(F.transform(outer_words, lambda word: _last_up_to(rival["starts"], word)), wins)

@@ -107,7 +107,7 @@ class MultiIndex:
         )
 
     def recall(self, queries: DataFrame, k: int = 10) -> float:
-        """The part of the queries' true neighbours that :meth:`search` finds; 1 if there are none."""
+        """The part of the true neighbours that :meth:`search` finds; 1 if there are none."""
         exact = replace(self, share=1.0).search(queries, k).select("query_id", "vec_id")
         both = exact.join(self.search(queries, k), ["query_id", "vec_id"], "left")
         return both.selectExpr("coalesce(avg(int(rank IS NOT NULL)), 1)").first()[0]
@@ -167,8 +167,8 @@ def build_index(
     small share for clustered data, and a large one for data without structure.
 
     A row takes no part if its id is null, or its vector is null, zero, has a null or non-finite
-    component, or isn't of the commonest length. Of rows with the same id, the smallest vector counts.
-    An empty index finds nothing.
+    component, or isn't of the commonest length. Of rows with the same id, the smallest vector
+    counts. An empty index finds nothing.
     """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()

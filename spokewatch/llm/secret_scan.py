@@ -18,7 +18,9 @@ from spokewatch.functions.sql import array_of, named
 from spokewatch.llm.expressions import let, or_empty, running
 from spokewatch.llm.frames import bounded_sample
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 MIN_ASSIGNED_LENGTH = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_STRING = "[0-9a-f]{24,}"
@@ -71,7 +73,7 @@ def fit_markov(samples: DataFrame) -> MarkovModel:
     """Count both models from labelled ``samples``: a string ``sample`` and a boolean ``is_random``.
 
     Nulls and characters outside the alphabet are skipped. A character that a model has never seen
-    is followed by all alike. The driver gets two numbers per pair of characters at most.
+    is followed by all alike. At most two counts per pair of characters are collected.
     """
     counts = (
         samples.where("is_random IS NOT NULL AND length(sample) > 1")
@@ -100,8 +102,8 @@ def corpus_samples(docs: DataFrame, max_documents: int = 300, max_words: int = 5
     """Labelled samples for :func:`fit_markov`, for a corpus that comes without any.
 
     Up to ``max_words`` distinct words of up to ``max_documents`` documents each give identifiers in
-    the usual styles, and digests in the usual encodings of keys. ``CODE_WORDS`` always take part, so
-    an empty corpus gives a usable model too.
+    the usual styles, and digests in the usual encodings of keys. ``CODE_WORDS`` always take part,
+    so an empty corpus gives a usable model too.
     """
     sampled = bounded_sample(docs.select("doc_id", "text"), max_documents, "doc_id")
     words = sampled.selectExpr("explode(regexp_extract_all(lower(text), '[a-z]{2,40}', 0)) AS word")
@@ -141,12 +143,13 @@ def find_secrets(docs: DataFrame, model: MarkovModel) -> DataFrame:
 
 
 def secret_spans(text: Column, model: MarkovModel) -> Column:
-    """The secrets of a text as an array of ``kind``, ``start`` and exclusive ``end`` in code points.
+    """A text's secrets: an array of ``kind``, ``start`` and exclusive ``end`` in code points.
 
-    The kinds are ``assign`` (a credential's name with a value of six characters or more), ``access``
-    (a cloud access key id), ``hex`` (24 or more lower-case hex digits) and ``random`` (a token of 16
-    or more characters that the model calls random). Matches of one kind are leftmost and don't
-    overlap; kinds may overlap. Spans are sorted by start, then kind. A null text has none.
+    The kinds are ``assign`` (a credential's name with a value of six characters or more),
+    ``access`` (a cloud access key id), ``hex`` (24 or more lower-case hex digits) and ``random`` (a
+    token of 16 or more characters that the model calls random). Matches of one kind are leftmost
+    and don't overlap; kinds may overlap. Spans are sorted by start, then kind. A null text has
+    none.
     """
 
     def has_value(match: Column) -> Column:

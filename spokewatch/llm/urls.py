@@ -60,8 +60,8 @@ class UrlModel:
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> DataFrame:
     """One row per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; the path
-    runs from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; the
+    path runs from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
 
     The longest rule that fits decides, the earlier of two equally long ones. If none fits, ``rule``
     is null and a ``score`` over one half blocks. Ids may be null or repeated.
@@ -76,8 +76,8 @@ def weak_labels(
 ) -> DataFrame:
     """``url`` and ``blocked`` for a crawl that nobody has labelled.
 
-    A URL counts as blocked if a part of its host is one of ``terms``. Otherwise it follows its rule,
-    and without a rule it has no label.
+    A URL counts as blocked if a part of its host is one of ``terms``. Otherwise it follows its
+    rule, and without a rule it has no label.
     """
     suspect = F.expr(f"arrays_overlap(split(host, '[^a-z]+'), {array_of(terms)})")
     blocked = suspect | (F.col("verdict") == BLOCK)

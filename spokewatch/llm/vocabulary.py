@@ -1,4 +1,4 @@
-"""The two halves of a byte-level BPE tokenizer with word ends, each working on a batch at a time."""
+"""The two halves of a byte-level BPE tokenizer with word ends, each working on whole batches."""
 
 from __future__ import annotations
 

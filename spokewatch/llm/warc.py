@@ -7,6 +7,7 @@ or GCS, and may be larger than a task's memory.
 from __future__ import annotations
 
 import io
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -14,7 +15,6 @@ from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ from spokewatch.llm.frames import map_rows, written
 from spokewatch.llm.warc_format import Gap, build_record, salvage
 from spokewatch.sources import files
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "manifest"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -89,9 +91,9 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(archives: DataFrame, max_record_bytes: int = 2**28) -> DataFrame:
     """One row for each sound record and each quarantined gap of the files in the column ``path``.
 
-    All rows have ``path`` and ``offset``. A record has ``record_type``, ``record_id``, ``refers_to``,
-    ``page_id``, ``url``, all its ``headers`` by lower-case name, and its ``payload``. A gap has the
-    ``record_type`` ``gap``, ``gap_bytes`` and ``gap_reason``.
+    All rows have ``path`` and ``offset``. A record has ``record_type``, ``record_id``,
+    ``refers_to``, ``page_id``, ``url``, all its ``headers`` by lower-case name, and its
+    ``payload``. A gap has the ``record_type`` ``gap``, ``gap_bytes`` and ``gap_reason``.
 
     The gzip checksum, the header, the length and the block digest are checked. Damage costs only
     the records that it touches. A record or gzip member over ``max_record_bytes`` is a gap too. An
@@ -104,6 +106,7 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 2**28) -> DataFra
             with io.BufferedReader(system.open_input_file(location), 2**22) as file:
                 for found in salvage(file, max_record_bytes):
                     if isinstance(found, Gap):
+                        log.warning("quarantined in %s: %s", path, found)
                         yield path, found.offset, None, None, found.length, found.reason
                     else:
                         yield path, found.offset, found.headers, found.payload, None, None

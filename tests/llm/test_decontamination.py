@@ -72,7 +72,8 @@ def test_empty_tables(spark):
     docs, items = [(1, prose(30, 1))], [(1, prose(30, 1))]
     flags = decontamination.flag_contaminated(documents(spark, docs), benchmark(spark, []))
     assert_same_rows(flags, [(1, False, 0, None, None, None)])
-    assert decontamination.flag_contaminated(documents(spark, []), benchmark(spark, items)).isEmpty()
+    flags = decontamination.flag_contaminated(documents(spark, []), benchmark(spark, items))
+    assert flags.isEmpty()
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
@@ -85,7 +86,7 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, data_dir):
         return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
 
     items = [line(text) for (text,) in stored(data_dir, "benchmark", "text")]
-    lines = [(doc_id, line(text)) for doc_id, text in stored(data_dir, "documents", "doc_id", "text")]
+    lines = [(n, line(text)) for n, text in stored(data_dir, "documents", "doc_id", "text")]
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in lines]
     flags = queries.benchmark_contamination(spark, data_dir)
     assert_same_rows(flags.select("doc_id", "contaminated"), expected)

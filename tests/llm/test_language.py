@@ -20,7 +20,9 @@ def labelled(spark, records):
 @pytest.fixture(scope="module")
 def training():
     records = [
-        (n, prose(40, f"{name}{n}", LETTERS[name]), name) for name in SIZES for n in range(SIZES[name])
+        (n, prose(40, f"{name}{n}", LETTERS[name]), name)
+        for name in SIZES
+        for n in range(SIZES[name])
     ]
     return records + [records[0], (None, None, "one"), (1, "12 34", "digits"), (2, "text", None)]
 

@@ -89,7 +89,8 @@ def test_the_query_keeps_every_base_phrase(spark, data_dir):
         grams = ((at, " ".join(words[at : at + n])) for at in range(len(words)) for n in (2, 3))
         found = {at: phrases[gram] for at, gram in grams if gram in phrases}
         ends = min(found, default=None), max(found, default=None)
-        expected.append((doc_id, len(words), len(found), *ends, ",".join(sorted({*found.values()}))))
+        labels = ",".join(sorted(set(found.values())))
+        expected.append((doc_id, len(words), len(found), *ends, labels))
     labelled = queries.license_labels(spark, data_dir).collect()
     assert_same_rows([row[:6] for row in labelled], expected)
     for row in labelled:

@@ -51,7 +51,8 @@ def test_unseen_keys_are_told_from_unseen_identifiers(spark, model):
 
 def test_the_models_follow_their_labelled_samples(spark):
     samples = [("abababab", True), ("aaaaaaaa", False), (None, True), ("bbbb", None), ("é ", True)]
-    model = secret_scan.fit_markov(spark.createDataFrame(samples, "sample string, is_random boolean"))
+    labelled = spark.createDataFrame(samples, "sample string, is_random boolean")
+    model = secret_scan.fit_markov(labelled)
     scores = spark.range(1).select(*(model.score(F.lit(token)) for token in ("abab", "aaaa", "zz")))
     alternating, constant, unseen = scores.first()
     assert alternating > unseen == 0 > constant
