@@ -1,44 +1,64 @@
 """From raw documents to token ids, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. Run it with ``run(spark, data_dir)``.
+but the last return the columns that they were given. Call ``run(spark, data_dir)``, or
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewatch.llm import bpe, decontamination, jaccard, language, secret_scan
 from spokewatch.llm.frames import written
-from spokewatch.llm.queries import default_tokenizer
+from spokewatch.llm.queries import default_tokenizer, read_documents
+from spokewatch.session import build_session
 from spokewatch.sources.dataset import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those in no language that the labelled documents teach."""
+    """Drop texts without a letter, and those in no language that the labelled documents teach.
+
+    Null and empty texts go. A null ``lang`` only teaches nothing, and repeated rows stay.
+    """
     return language.drop_rejected(docs, language.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class that is 80% alike on five-word shingles."""
+    """Keep the smallest id of each class that is 80% alike on five-word shingles.
+
+    Null ids rank last, one of repeated rows stays, and a text without words resembles no other.
+    """
     return jaccard.drop_near_duplicates(docs, width=5, percent=80)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that overlap the data folder's ``benchmark`` table."""
+    """Drop documents that overlap the data folder's ``benchmark`` table.
+
+    Null and empty texts are clean, and so is everything if the benchmark is empty.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and recount ``n_chars``. Every document stays."""
+    """Replace secrets by a placeholder and recount ``n_chars``. Every document stays.
+
+    A null text stays null, and so does its length.
+    """
     model = secret_scan.fit_markov(secret_scan.corpus_samples(docs))
     redacted = docs.withColumn("text", secret_scan.redact(F.col("text"), model))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, the token ``ids``, and a digest of the text that they decode to."""
+    """``doc_id``, ``n_tokens``, the token ``ids``, and a digest of the text that they decode to.
+
+    There is one row per input row. A null or blank text has no tokens.
+    """
     codec = bpe.compile_codec(docs, default_tokenizer())
     decoded = F.sha2(codec.decode(F.col("ids")), 256)
     return bpe.encode_documents(docs, codec).withColumn("decoded_sha256", decoded)
@@ -55,8 +75,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, with a Parquet copy between each two."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     *cleaning, (_, last) = STAGES
     for _, stage in cleaning:
         docs = written(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
