@@ -40,9 +40,10 @@ def first_label(conditions: Mapping[str, str], otherwise: str) -> str:
 
 
 def bound(body: str, **values: str) -> str:
-    """``body`` with each keyword standing for its value, computed once. Later ones see earlier ones.
+    """``body`` with each keyword standing for its value, computed once.
 
-    Spark generates no code for this, which suits rules that few rows need.
+    Later values see earlier ones. Spark generates no code for this, which suits rules that few rows
+    need.
     """
     for name, value in reversed(values.items()):
         body = f"transform(array({value}), {name} -> {body})[0]"

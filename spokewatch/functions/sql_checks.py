@@ -87,7 +87,7 @@ def _date(text: str) -> str:
 
 
 def _free_form_date(text: str) -> str:
-    """A complete date in any human spelling. Its day and its time are respelled for ``strptime``."""
+    """A complete date in any human spelling, with its day and time respelled for ``strptime``."""
     weekday = "((mon|tue|wed|thu|fri|sat|sun|(mon|tues|wednes|thurs|fri|satur|sun)day),? )?"
     clock = r"\d\d?:\d\d(:\d\d(\.\d{1,6})?(z| utc|[+-]\d\d(:[0-5]\d)?)?)?"
     clock += r"|(0?[1-9]|1[0-2])(:\d\d){0,2} ?([ap]m|[ap]\.m\.)"
@@ -108,7 +108,8 @@ def _free_form_date(text: str) -> str:
         date = f"regexp_replace({date}, '^{shape}$', '={order}')"
     for shape, fix in {r"^=(7[5-9]|[89]\d) ": r"=19\1 ", r"^=(\d\d) ": r"=20\1 "}.items():
         date = f"regexp_replace({date}, '{shape}', '{fix}')"
-    date = f"try_strptime(replace({date}, 'sept ', 'sep '), ['=%Y %m %d', '=%Y %b %d', '=%Y %B %d'])"
+    days = ["=%Y %m %d", "=%Y %b %d", "=%Y %B %d"]
+    date = f"try_strptime(replace({date}, 'sept ', 'sep '), {days})"
 
     time = rf"regexp_replace(regexp_extract(s, '{whole}', 7), 'z$| utc$|[+-].*| ', '', 'g')"
     time = f"coalesce(nullif(replace({time}, '.m.', 'm'), ''), '0:00')"

@@ -86,7 +86,8 @@ def _with_slots(kinds: DataFrame) -> DataFrame:
     def slot(trait: str) -> Column:
         values = F.lit([value for name, _, value in sorted(commonest) if name == trait])
         place = F.array_position(values, F.col(trait)).cast("int")
-        return F.when(place > 0, place - 1).otherwise(OWN_SLOTS + F.pmod(F.hash(trait), SHARED_SLOTS))
+        shared = OWN_SLOTS + F.pmod(F.hash(trait), SHARED_SLOTS)
+        return F.when(place > 0, place - 1).otherwise(shared)
 
     return kinds.withColumn("slots", F.array(*map(slot, _TRAITS)))
 

@@ -33,17 +33,18 @@ def row_digest(rows: DataFrame) -> Column:
         (F.col(identifier(name)) + 0.0).alias(name) if kind == "double" else identifier(name)
         for name, kind in sorted(rows.dtypes)
     ]
-    text = F.to_json(F.struct(*values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return F.unhex(F.sha2(text, 256))
+    spelling = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), spelling), 256))
 
 
 def new_rows(incoming: DataFrame, digests: DataFrame, distinct: bool = False) -> DataFrame:
     """Once each, the rows of ``incoming`` whose :func:`row_digest` isn't among ``digests``.
 
-    Stored rows take part only by their digests. If ``incoming`` is ``distinct``, and few of its rows
-    are stored already, its rows aren't shuffled either.
+    Stored rows take part only by their digests. If ``incoming`` is ``distinct``, and few of its
+    rows are stored already, its rows aren't shuffled either.
     """
     keyed = incoming.select(row_digest(incoming).alias("digest"), F.struct("*").alias("row"))
-    held = join_lookup(digests.toDF("digest"), keyed.select("digest").distinct(), ["digest"], "semi")
+    offered = keyed.select("digest").distinct()
+    held = join_lookup(digests.toDF("digest"), offered, ["digest"], "semi")
     fresh = join_lookup(keyed, held.distinct(), ["digest"], "anti").select("row.*")
     return fresh if distinct else fresh.distinct()

@@ -57,9 +57,9 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``, a struct of the ``values`` in the group's preceding row, or null.
 
-    ``order`` must be unique within a group. ``buckets`` are ever coarser expressions that never fall
-    as ``order`` rises. A bucket's first row follows the last row of the bucket before it, so only
-    those two go on to the next level.
+    ``order`` must be unique within a group. ``buckets`` are ever coarser expressions that never
+    fall as ``order`` rises. A bucket's first row follows the last row of the bucket before it, so
+    only those two go on to the next level.
     """
     current = f"struct({', '.join(values)})"
     pending, settled = rows.selectExpr("*", "true AS opens"), []

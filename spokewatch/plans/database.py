@@ -20,8 +20,8 @@ class ReportingDatabase:
     """The database ``name``, whose table and views any session of the same catalog can query.
 
     It lasts as long as the catalog does: for good with a metastore, and otherwise until the
-    application ends. The rows stay at the database's location either way. A session that was already
-    reading the table sees a later load after ``REFRESH TABLE``.
+    application ends. The rows stay at the database's location either way. A session that was
+    already reading the table sees a later load after ``REFRESH TABLE``.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:

@@ -44,11 +44,12 @@ class GroupConsumer:
         committed = dict(self._starts(commits).collect())
         starts = {partition: committed.get(partition) for partition in topic.partitions(self.spark)}
         records = decode(topic.read(self.spark, starts).drop("sent_at"))
-        figures = named(read="count(*)", usable=f"count_if({usable(records)})", last="max(msg_offset)")
+        is_usable = usable(records)
+        figures = named(read="count(*)", usable=f"count_if({is_usable})", last="max(msg_offset)")
         with cached(records):
             spans = checkpointed(records.groupBy("partition_id").agg(*figures))
             if not spans.isEmpty():
-                self.records.append_new(records.where(usable(records)).select(*RECORD_COLUMNS))
+                self.records.append_new(records.where(is_usable).select(*RECORD_COLUMNS))
                 moved = spans.selectExpr("partition_id", "last + 1 AS next_offset")
                 self.positions.upsert(moved.select(F.lit(self.group).alias("group_name"), "*"))
 

@@ -14,7 +14,8 @@ def group_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Each group's unread messages on each partition, and in total under a null partition.
 
     A group's latest commit holds, and without one everything is unread. Messages are counted, since
-    offsets have gaps. The age of the oldest is measured to the topic's latest message, not the clock.
+    offsets have gaps. The age of the oldest is measured to the topic's latest message, not the
+    clock.
     """
     positions = checkpointed(
         commits.groupBy("group_name", "partition_id").agg(
@@ -33,7 +34,8 @@ def group_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         )
     )
     groups = positions.agg(F.collect_set("group_name")).scalar()
-    grid = partitions.withColumns({"groups": groups, "now": partitions.agg(F.max("latest")).scalar()})
+    now = partitions.agg(F.max("latest")).scalar()
+    grid = partitions.withColumns({"groups": groups, "now": now})
 
     oldest = "min(IF(next_offset IS NULL, earliest, oldest))"
     figures = named(

@@ -143,8 +143,8 @@ def _indexed(chunks: DataFrame) -> DataFrame:
 def _numbered_lines(text: DataFrame) -> DataFrame:
     """Each line with the ``record_no`` of the record of its file that it is part of.
 
-    A split doesn't know whether it starts inside a quoted field, so it is worked out for both cases.
-    Chaining the splits of a file, one row each, then tells which case holds.
+    A split doesn't know whether it starts inside a quoted field, so it is worked out for both
+    cases. Chaining the splits of a file, one row each, then tells which case holds.
     """
     ends_in_quotes = literal(_ENDS_IN_QUOTES)
     lines = text.select(

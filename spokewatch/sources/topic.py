@@ -18,6 +18,9 @@ from spokewatch.sources.dataset import table_path, underfills
 
 LOG_SCHEMA = "partition_id bigint, msg_offset bigint, sent_at timestamp_ntz, payload string"
 
+# The first offset to read on each partition, or None for its earliest.
+Offsets = Mapping[int, int | None]
+
 _KAFKA_SCHEME = "kafka://"
 _KAFKA_EARLIEST = -2
 
@@ -31,11 +34,8 @@ class Topic(Protocol):
     def partitions(self, spark: SparkSession) -> list[int]:
         """The log's partitions, sorted."""
 
-    def read(self, spark: SparkSession, starts: Mapping[int, int | None] | None = None) -> DataFrame:
-        """The messages that the log holds now.
-
-        With ``starts``, only those of its partitions, each from its offset or else from the earliest.
-        """
+    def read(self, spark: SparkSession, starts: Offsets | None = None) -> DataFrame:
+        """The messages that the log holds now, or only those from ``starts`` on."""
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream that starts at the earliest one."""
@@ -64,9 +64,10 @@ class FolderTopic:
 
     def partitions(self, spark: SparkSession) -> list[int]:
         """The partitions that have messages."""
-        return sorted(row[0] for row in self._scan(spark).select("partition_id").distinct().collect())
+        listed = self._scan(spark).select("partition_id").distinct()
+        return sorted(row.partition_id for row in listed.collect())
 
-    def read(self, spark: SparkSession, starts: Mapping[int, int | None] | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, starts: Offsets | None = None) -> DataFrame:
         """The messages that the log holds now. Parquet skips what lies before ``starts``."""
         scan = self._scan(spark)
         if starts is not None:
@@ -116,7 +117,7 @@ class KafkaTopic:
         finally:
             admin.close()
 
-    def read(self, spark: SparkSession, starts: Mapping[int, int | None] | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, starts: Offsets | None = None) -> DataFrame:
         """The messages that the brokers retain now. Nothing before ``starts`` is fetched."""
         options = self.options(spark, starts)
         return from_kafka_rows(spark.read.format("kafka").options(**options).load())
@@ -126,16 +127,14 @@ class KafkaTopic:
         options = self.options(spark) | {"maxOffsetsPerTrigger": str(self.messages_per_batch)}
         return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
 
-    def options(
-        self, spark: SparkSession, starts: Mapping[int, int | None] | None = None
-    ) -> dict[str, str]:
+    def options(self, spark: SparkSession, starts: Offsets | None = None) -> dict[str, str]:
         """The options of Spark's Kafka source for reading from ``starts``."""
         # The number of tasks lets several share one busy partition.
         tasks = str(spark.sparkContext.defaultParallelism)
         options = {"kafka.bootstrap.servers": self.servers, "minPartitions": tasks}
         if starts is None:
             return options | {"subscribe": self.name, "startingOffsets": "earliest"}
-        offsets = {part: _KAFKA_EARLIEST if at is None else max(at, 0) for part, at in starts.items()}
+        offsets = {n: _KAFKA_EARLIEST if at is None else max(at, 0) for n, at in starts.items()}
         return options | {
             "assign": json.dumps({self.name: list(starts)}),
             "startingOffsets": json.dumps({self.name: offsets}),

@@ -117,7 +117,7 @@ class CleaningConsumer(StreamJob):
         return self.records.read()
 
     def progress(self) -> DataFrame:
-        """For each partition, the messages that the group has consumed and kept, and its position."""
+        """For each partition, what the group has consumed and kept, and its position."""
         own = self._positions.read().where(F.col("group_name") == self.group)
         totals = named(consumed="sum(consumed)", kept="sum(kept)", next_offset="max(next_offset)")
         return own.groupBy("partition_id").agg(*totals)

@@ -76,10 +76,12 @@ class StreamJob(ABC):
         try:
             if not idle_seconds:
                 query.awaitTermination()
-            looked_at = idle_since = time.monotonic()
-            while looked_at - idle_since < idle_seconds and not query.awaitTermination(POLL_SECONDS):
+            idle_since = time.monotonic()
+            while not query.awaitTermination(POLL_SECONDS):
                 looked_at = time.monotonic()
                 query.processAllAvailable()
+                if looked_at - idle_since >= idle_seconds:
+                    break
         finally:
             query.stop()
 

@@ -66,8 +66,8 @@ class ProducerBursts(TopicJob):
     """Splits each partition into bursts wherever it was silent for longer than ``idle_seconds``.
 
     A batch's messages are first counted in slots of that length, within which no burst can end. A
-    session window would gather a busy partition's messages in one task; its slots are bounded by the
-    time that the batch covers. They are joined with the stored bursts of that time alone.
+    session window would gather a busy partition's messages in one task; its slots are bounded by
+    the time that the batch covers. They are joined with the stored bursts of that time alone.
     """
 
     idle_seconds = 30

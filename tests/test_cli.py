@@ -106,7 +106,8 @@ def test_a_group_without_commits_resumes_from_the_start(spark, run, awkward_dir,
     topic, commits = (table_path(awkward_dir, name) for name in ("topic_messages", "group_commits"))
     run("resume", "--group", "newcomer", topic, commits, tmp_path / "resumed")
     run("consume", "--no-keep-unknown", "--no-free-form-dates", topic, tmp_path / "consumed")
-    assert_same_rows(*(read_path(spark, f"{tmp_path}/{n}/records") for n in ("resumed", "consumed")))
+    stored = (read_path(spark, f"{tmp_path}/{job}/records") for job in ("resumed", "consumed"))
+    assert_same_rows(*stored)
 
 
 def test_train_once_and_score_later(spark, run, awkward_dir, tmp_path):

@@ -191,7 +191,8 @@ def test_stray_quotes_read_as_in_python_at_any_split_size(spark, tmp_path, setti
     noise = ['"', '"', '""', ",", ",", "x", "\n", "\r\n"]
     texts = {n: "a,b,c\n" + "".join(chance.choices(noise, k=500)) + "\n" for n in range(3)}
     inches = '1,29" WHEELS,STOLEN\n2,"line one\nline two",STOLEN\n'
-    texts |= {3: "a,b,c\n" + (inches + '3,26" BMX,STOLEN\n') * 3, 4: "\n" * 300 + "a,b,c\n" + inches}
+    texts[3] = "a,b,c\n" + (inches + '3,26" BMX,STOLEN\n') * 3
+    texts[4] = "\n" * 300 + "a,b,c\n" + inches
     settings(in_splits(split_bytes))
     records = exports.read_raw_records(exports.read_chunks(spark, write_files(tmp_path, texts)))
     expected = [(record + ["", ""])[:3] for text in texts.values() for record in parse(text)[1]]

@@ -147,7 +147,7 @@ def test_merging_run_by_run_or_twice_gives_the_same_table(
 
 
 @pytest.mark.parametrize(("by_year", "rewritten"), [(False, [0]), (True, [2020, 2022])])
-def test_a_small_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, by_year, rewritten):
+def test_a_small_upsert_rewrites_only_touched_partitions(spark, tmp_path, by_year, rewritten):
     def merge_run(run_id, **values):
         run = samples.frame(spark, "staged_thefts", [samples.staged(run_id, 1, **values)])
         return table.upsert(run, DistinctTable(spark, tmp_path / "rejects"), initial=held)

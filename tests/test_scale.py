@@ -75,7 +75,8 @@ def test_wide_selections_are_neither_spelled_out_nor_broadcast(spark, awkward_di
     monkeypatch.setattr(joins, "checkpointed", lambda frame: frame)
 
     def many(name, *values):
-        return f"concat({array_of(values)}, transform(sequence(id, id + 99), n -> string(n))) {name}"
+        padding = "transform(sequence(id, id + 99), n -> string(n))"
+        return f"concat({array_of(values)}, {padding}) AS {name}"
 
     wide = spark.range(500).selectExpr(
         "id AS request_id",

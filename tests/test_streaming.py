@@ -108,7 +108,10 @@ def test_unknown_keys_become_columns_and_human_dates_are_read(spark, tmp_path, f
     assert consumer.result().columns[-4:] == ["a.b`", "commit", "payload", "ward_code"]
     assert_same_rows(
         with_extra_fields(consumer.result()).select("occ_date", "extra_fields"),
-        [(datetime(2019, 5, 3, 17), "commit=;payload=1.5;ward_code= w7"), (datetime(2020, 7, 1), "")],
+        [
+            (datetime(2019, 5, 3, 17), "commit=;payload=1.5;ward_code= w7"),
+            (datetime(2020, 7, 1), ""),
+        ],
     )
     assert_same_rows(consumer.csv_copy.read(), consumer.result())
 

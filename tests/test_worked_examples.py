@@ -120,11 +120,17 @@ def test_reconciliation_compares_sets_of_days_divisions_and_statuses(run):
     def exported(number, status="stolen", when="2020-07-01 09:00:00"):
         return raw(_id=number, division=" dv01", status=status, occ_date=when)
 
-    export = [exported("1"), exported("1.0"), exported("2", ""), exported("3"), exported("4", when="")]
+    export = [exported("1"), exported("1.0"), exported("2", ""), exported("3")]
+    export += [exported("4", when="")]
     table = [theft(_id=1), theft(_id=2, status=None), theft(_id=4), theft(_id=None)]
     assert_same_rows(
         run("reconcile_export_with_table", export_rows=export, thefts=table),
-        [(1, 2, 1, "same"), (2, 1, 1, "changed"), (3, 1, 0, "only_export"), (4, 0, 1, "only_table")],
+        [
+            (1, 2, 1, "same"),
+            (2, 1, 1, "changed"),
+            (3, 1, 0, "only_export"),
+            (4, 0, 1, "only_table"),
+        ],
     )
 
 
@@ -136,7 +142,11 @@ def test_group_lag_follows_a_rewind_and_counts_messages_not_offsets(run):
     oldest, latest = SENT + timedelta(seconds=20.5), SENT + timedelta(seconds=100)
     assert_same_rows(
         run("consumer_group_lag", topic_messages=messages, group_commits=commits),
-        [("g", 0, 5, 2, oldest, 79), ("g", 1, None, 1, latest, 0), ("g", None, None, 3, oldest, 79)],
+        [
+            ("g", 0, 5, 2, oldest, 79),
+            ("g", 1, None, 1, latest, 0),
+            ("g", None, None, 3, oldest, 79),
+        ],
     )
 
 
