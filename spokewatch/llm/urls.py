@@ -76,11 +76,14 @@ def weak_labels(
 ) -> DataFrame:
     """``url`` and ``blocked`` for a crawl that nobody has labelled.
 
-    A URL counts as blocked if a part of its host is one of ``terms``. Otherwise it follows its
-    rule, and without a rule it has no label.
+    A URL counts as blocked if a part of its host is one of ``terms``, or if a rule blocks its whole
+    host. Otherwise it counts as sound if a rule allows it. A rule that blocks one path says nothing
+    about the site, so like a missing rule it gives no label.
     """
     suspect = F.expr(f"arrays_overlap(split(host, '[^a-z]+'), {array_of(terms)})")
-    blocked = suspect | (F.col("verdict") == BLOCK)
+    whole_hosts = [rule.host + rule.path for rule in rules if rule.path in ("", "/")]
+    telling = (F.col("verdict") == ALLOW) | F.col("rule").isin(whole_hosts)
+    blocked = suspect | F.when(telling, F.col("verdict") == BLOCK)
     return _ruled(pages.select("url"), rules).select("url", blocked.alias("blocked")).dropna()
 
 

@@ -62,10 +62,11 @@ def test_suspect_hosts_and_rules_give_labels(spark):
     expected = {
         "http://best-casino.org/": True,
         "http://roads.org/": False,
-        "http://a.com/de/": True,
+        "http://www.bad.net/x": True,
     }
-    records = enumerate([*expected, "http://a.net/", None])
-    assert_same_rows(urls.weak_labels(pages(spark, records), queries.URL_RULES), expected.items())
+    records = enumerate([*expected, "http://a.net/", "http://a.com/de/", None])
+    rules = [*queries.URL_RULES, urls.UrlRule(urls.BLOCK, "bad.net", "/")]
+    assert_same_rows(urls.weak_labels(pages(spark, records), rules), expected.items())
 
 
 def test_the_query_judges_every_page(spark, data_dir):
@@ -81,3 +82,5 @@ def test_the_query_judges_every_page(spark, data_dir):
         expected.append((page_id, host, path, *best))
     judged = queries.url_verdicts(spark, data_dir).collect()
     assert_same_rows([(*row[:4], row.rule and row.verdict) for row in judged], expected)
+    # The hosts of the corpus's spam sites are the ones with a hyphen.
+    assert all((row.verdict == "block") == ("-" in row.host) for row in judged if not row.rule)
