@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from spokewatch.functions.sql import named
 from spokewatch.llm.batches import bounds_of, byte_view, each_row
-from spokewatch.llm.expressions import let, or_empty
+from spokewatch.llm.expressions import let, or_empty, running
 from spokewatch.llm.frames import row_key, written
 from spokewatch.llm.suffixes import (
     ANCHOR_BYTES,
@@ -212,16 +212,19 @@ def _refine(runs: DataFrame, length: int) -> DataFrame:
 
 
 def _merged(spans: Column) -> Column:
-    """Join sorted spans that overlap or touch. No span may lie inside an earlier one."""
+    """Join sorted spans that overlap, touch or contain each other."""
 
-    def apart(at: Column) -> Column:
-        return F.coalesce(F.get(spans, at)["end"] < F.get(spans, at + 1)["start"], F.lit(True))
+    def joined(reach: Column) -> Column:
+        def closes(at: Column) -> Column:
+            return F.coalesce(F.get(reach, at) < F.get(spans, at + 1)["start"], F.lit(True))
 
-    return F.zip_with(
-        F.filter(spans, lambda _, at: apart(at - 1)),
-        F.filter(spans, lambda _, at: apart(at)),
-        lambda first, last: F.struct(first["start"].alias("start"), last["end"].alias("end")),
-    )
+        return F.zip_with(
+            F.filter(spans, lambda _, at: closes(at - 1)),
+            F.filter(reach, lambda _, at: closes(at)),
+            lambda first, end: F.struct(first["start"].alias("start"), end.alias("end")),
+        )
+
+    return let(running(spans["end"], F.greatest), joined)
 
 
 def _without(data: Column, cuts: Column) -> Column:

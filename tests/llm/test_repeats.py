@@ -60,6 +60,11 @@ def test_a_crowded_bucket_is_split_without_losing_a_repeat(spark, monkeypatch):
     assert_exact(spark, [(n, around() + line + around()) for n in range(120)], 40)
 
 
+def test_a_partial_copy_does_not_shorten_the_cut_of_whole_copies(spark):
+    texts = [prose(12, seed) for seed in range(60)]
+    assert_exact(spark, list(enumerate(texts * 2 + [text[-44:-2] for text in texts])), 40)
+
+
 def test_no_rows_give_no_rows(spark):
     assert_exact(spark, [], 400)
 
