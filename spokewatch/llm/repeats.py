@@ -89,40 +89,62 @@ def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _anchored_runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
-    """Every run with its bucket, a digest of its bytes, and ``lead``, the offset of its anchor."""
+    """The runs, with their bucket, a digest of their bytes, and ``lead``, the offset of the anchor.
+
+    Of equal runs in one block the first counts all as its ``copies``, and the others have none.
+    """
     stride = MAX_ANCHOR_BLOCK_BYTES - length
 
+    def runs_of(block: np.ndarray, bounds: np.ndarray, keys: pa.Array) -> pa.RecordBatch:
+        count = len(block) - length + 1
+        anchor = anchors(block, count, length - gram + 1)
+        moves = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
+        edges = np.unique(np.concatenate([moves, bounds, bounds - length + 1]).clip(0, count))
+        text = np.searchsorted(bounds, edges[:-1], "right") - 1
+        inside = edges[:-1] + length <= bounds[text + 1]
+        starts, stops, text = edges[:-1][inside], edges[1:][inside], text[inside]
+
+        raw = block.tobytes()
+        wholes = (raw[a : b + length - 1] for a, b in zip(starts.tolist(), stops.tolist()))
+        digests = pa.array(map(xxh3_128_digest, wholes), pa.binary())
+        copies, kept = _combined(digests, text)
+        windows, starts, text = np.add.reduceat(stops - starts, kept), starts[kept], text[kept]
+        grams = (raw[at : at + gram] for at in anchor[starts].tolist())
+        return pa.record_batch(
+            {
+                "row_key": keys.take(text),
+                "first": pa.array(starts - bounds[text], pa.int32()),
+                "windows": pa.array(windows, pa.int32()),
+                "lead": pa.array(anchor[starts] - starts, pa.int32()),
+                "bucket": np.fromiter(map(xxh3_64_intdigest, grams), np.uint64).view(np.int64),
+                "digest": digests.take(kept),
+                "copies": copies[kept],
+            }
+        )
+
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = byte_view(batch["bytes"])
-            borders = np.sort(np.concatenate([bounds[:-1], bounds[1:] - length + 1]))
             for base in range(0, len(data) - length + 1, stride):
+                first, last = np.searchsorted(bounds, [base, base + stride], "right") - 1
                 block = data[base : base + stride + length - 1]
-                count = len(block) - length + 1
-                anchor = anchors(block, count, length - gram + 1)
-                inner = borders[slice(*np.searchsorted(borders, [base, base + count]))] - base
-                moves = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
-                edges = np.unique(np.concatenate([[0, count], inner, moves]))
-                text = np.searchsorted(bounds, base + edges[:-1], "right") - 1
-                inside = base + edges[:-1] + length <= bounds[text + 1]
-                starts, stops, text = edges[:-1][inside], edges[1:][inside], text[inside]
-
-                raw = block.tobytes()
-                grams = (raw[at : at + gram] for at in anchor[starts].tolist())
-                wholes = (raw[a : b + length - 1] for a, b in zip(starts.tolist(), stops.tolist()))
-                yield pa.record_batch(
-                    {
-                        "row_key": batch["row_key"].take(text),
-                        "first": pa.array(base + starts - bounds[text], pa.int32()),
-                        "windows": pa.array(stops - starts, pa.int32()),
-                        "lead": pa.array(anchor[starts] - starts, pa.int32()),
-                        "bucket": np.fromiter(map(xxh3_64_intdigest, grams), "u8").view("i8"),
-                        "digest": pa.array(map(xxh3_128_digest, wholes), pa.binary()),
-                    }
-                )
-
-    schema = "row_key binary, first int, windows int, lead int, bucket long, digest binary"
-    return texts.mapInArrow(cut_runs, schema)
+                yield runs_of(block, bounds[first : last + 2] - base, batch["row_key"][first:])
+
+    places = "row_key binary, first int, windows int, lead int"
+    return texts.mapInArrow(cut_runs, f"{places}, bucket long, digest binary, copies long")
+
+
+def _combined(digests: pa.Array, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each run's copies, and the runs that remain when neighbours without any are made one.
+
+    Periodic text has a run for every period, and would otherwise flood one bucket.
+    """
+    kinds = digests.dictionary_encode().indices.to_numpy()
+    _, firsts, counts = np.unique(kinds, return_index=True, return_counts=True)
+    copies = np.zeros(len(kinds), np.int64)
+    copies[firsts] = counts
+    continues = (copies == 0) & (np.roll(copies, 1) == 0) & (text == np.roll(text, 1))
+    return copies, np.flatnonzero(~continues)
 
 
 def _triage(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
@@ -131,11 +153,13 @@ def _triage(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     Equal runs are counted before the shuffle, so a passage costs a task one row however many
     documents hold it.
     """
-    shared = written(runs.groupBy("bucket").count().where("count > 1").select("bucket"))
-    runs = written(runs.join(shared, "bucket", "semi"))
+    echoes, runs = runs.where("copies = 0"), runs.where("copies > 0")
+    shared = runs.groupBy("bucket").agg(*named(size="sum(copies)")).where("size > 1")
+    runs = written(runs.join(written(shared.select("bucket")), "bucket", "semi"))
+    one = F.min(F.struct(*runs.drop("copies").columns))
     kinds = written(
         runs.groupBy("digest")
-        .agg(F.count("*").alias("copies"), F.min(F.struct(*runs.columns)).alias("run"))
+        .agg(F.sum("copies").alias("copies"), one.alias("run"))
         .select("copies", "run.*")
     )
     undecided = written(
@@ -145,7 +169,7 @@ def _triage(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
         .select("bucket", F.col("size").alias("bucket_bytes"))
     )
     copied = runs.join(kinds.where("copies > 1"), "digest", "semi").select(*_WINDOWS)
-    return copied, kinds.join(undecided, "bucket")
+    return copied.union(echoes.select(*_WINDOWS)), kinds.join(undecided, "bucket")
 
 
 def _with_bytes(runs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -168,6 +192,7 @@ def _split(runs: DataFrame, length: int, offsets: int) -> DataFrame:
         first=f"first + lead - {high}",
         windows=windows,
         lead=high,
+        copies="1L",
         bucket=f"xxhash64(bucket, low, {gram})",
         bytes=f"substring(bytes, lead - {high} + 1, {windows} + {length - 1})",
     )

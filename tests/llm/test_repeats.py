@@ -46,6 +46,8 @@ def test_odd_rows_borders_and_long_texts(spark):
         (8, "x" * 400),
         (9, "y" * 401),
         (10, long + long[64_000:67_000]),
+        (11, prose(30, 8) + "on and " * 20_000 + prose(30, 9) + "on and " * 57),
+        (12, "z" * 150_000 + prose(30, 10)),
     ]
     assert_exact(spark, docs + odd_documents(), 400)
 
