@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,21 +39,20 @@ def forecast_monthly_thefts(thefts: DataFrame, year: int = STUDY_YEARS.last) ->
     )
 
     # The calendar bounds the city's months.
-    city = monthly.where("age > 0").groupBy("age", "month_no").sum("thefts").collect()
-    history = np.zeros((max((row.age for row in city), default=1), 12))
-    for age, month_no, count in city:
-        history[-age, month_no - 1] = count
+    city = monthly.where("age > 0").groupBy("age", "month_no").sum("thefts").toArrow()
+    ages, months, counts = (column.to_numpy() for column in city.columns)
+    history = np.zeros((ages.max(initial=1), 12))
+    history[-ages, months - 1] = counts
     weights = trust(history) * _by_age(SHARE_DECAY, history)
     city_weight = (weights * history).sum()
     per_weight = forecast_city(history) / city_weight if city_weight else np.zeros(12)
     month_weights = thefts.sparkSession.createDataFrame(
-        [(age, month_no, float(weights[-age, month_no - 1])) for age, month_no, _ in city],
-        "age int, month_no int, month_weight double",
+        pa.table({"age": ages, "month_no": months, "month_weight": weights[-ages, months - 1]})
     )
 
     def counts_at(age: int) -> str:
-        months = (f"sum(IF(age = {age} AND month_no = {n}, thefts, 0))" for n in range(1, 13))
-        return f"array({', '.join(months)})"
+        sums = (f"sum(IF(age = {age} AND month_no = {n}, thefts, 0))" for n in range(1, 13))
+        return f"array({', '.join(sums)})"
 
     weight = "sum(thefts * month_weight)"
     return (
