@@ -106,6 +106,6 @@ def test_views_have_their_own_columns_and_show_later_loads(spark, tmp_path):
 def test_views_can_be_kept_in_the_catalog(spark):
     session = spark.newSession()
     thefts(session, [theft(occ_hour=7)]).write.saveAsTable("catalogued")
-    views.create_master_view(session, "default.catalogued", temporary=False)
-    views.create_summary_views(session, "default.catalogued", temporary=False)
+    views.create_master_view(session, "catalogued", database="default")
+    views.create_summary_views(session, "catalogued", database="default")
     assert rows(spark.newSession().table("vw_hourly_thefts")) == [(7, 1)]
