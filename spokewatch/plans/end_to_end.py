@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,9 +80,10 @@ def run_chain(
 
 def _load_new_commits(cleaned: Table, reporting: ReportingTable) -> int:
     """Load what the cleaned store has gained since the last load, whose tag says how far it got."""
-    tags = [commit.tag for commit in reporting.table.commits()]
-    done = [int(tag.removeprefix(_LOADED_THROUGH)) for tag in tags if _LOADED_THROUGH in tag]
-    pending = [commit for commit in cleaned.commits() if commit.number > max(done, default=0)]
+    tags = (commit.tag for commit in reporting.table.newest_first())
+    loads = (int(tag.removeprefix(_LOADED_THROUGH)) for tag in tags if _LOADED_THROUGH in tag)
+    done = next(loads, 0)
+    pending = sorted(takewhile(lambda commit: commit.number > done, cleaned.newest_first()))
     if not pending:
         reporting.create(cleaned.rows_of([]).withColumnsRenamed(REPORTING_NAMES))
         return 0

@@ -24,9 +24,12 @@ def escape_glob(path: str) -> str:
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The full paths that match a glob pattern, sorted."""
+    """The full paths that match a glob pattern, sorted. They leave the JVM as one string."""
     system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+    if not (statuses := system.globStatus(path)):
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return sorted(_java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def empty_files(spark: SparkSession, pattern: str) -> list[str]:
@@ -99,6 +102,17 @@ def delete_on_exit(spark: SparkSession, location: str) -> None:
     system.deleteOnExit(path)
 
 
+def delete_early(spark: SparkSession, location: str) -> None:
+    """Remove now what :func:`delete_on_exit` would remove later. Any other path is left alone."""
+    system, path = _locate(spark, location)
+    if system.cancelDeleteOnExit(path):
+        system.delete(path, True)
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = _java(spark, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,11 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewatch.sources import files
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
@@ -23,14 +26,28 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage of iterative jobs, survives the loss of executors, and gives the
     optimizer a true size and a columnar source for whatever follows. The copy lasts as long as the
-    application.
+    application, or as the block of :func:`short_lived_copies` that it is made in.
     """
     path = scratch_path(frame.sparkSession, "step")
     frame.write.parquet(path)
     files.delete_on_exit(frame.sparkSession, path)
+    _short_lived.get([]).append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that a block materializes when it ends, so that none pile up."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in made:
+            files.delete_early(spark, path)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize` and cheaper to write, but the optimizer must guess its size."""
     context = frame.sparkSession.sparkContext

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,17 +74,25 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        pattern = files.join(files.escape_glob(self.path), "commit=*", _FINISHED)
-        markers = files.matching(self.spark, pattern)
-        return [Commit.at(marker.rpartition("/")[0]) for marker in markers]
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self, before: str | None = None) -> Iterator[Commit]:
+        """The finished writes, or those before the one tagged ``before``, from the last one back.
+
+        Only the table's own folder is listed. A write's folder is opened when its turn comes.
+        """
+        attempts = self._attempts()
+        if tagged := self._tagged(attempts, before):
+            attempts = attempts[: attempts.index(tagged)]
+        return self._finished(attempts)
 
     def exists(self, before: str | None = None) -> bool:
         """Whether any write has finished, or had before the write tagged ``before``."""
-        return bool(self._live(before))
+        return any(self.newest_first(before))
 
     def has_write(self, tag: str) -> bool:
         """Whether the write tagged ``tag`` has finished."""
-        return any(commit.tag == tag for commit in self.commits())
+        return self._tagged(self._attempts(), tag) is not None
 
     def read(self, before: str | None = None, partitions: Sequence | None = None) -> DataFrame:
         """The current rows, or those before the write tagged ``before``, of all ``partitions``."""
@@ -105,8 +113,8 @@ class Table:
     def patch(self, rows: DataFrame, partitions: Sequence) -> None:
         """Make ``rows`` the whole content of some ``partitions``, and write no others."""
         self.compact()
-        commits = self.commits()
-        patched = [*self._layout(commits)["patched"], (commits[-1].number, partitions)]
+        last = next(self.newest_first())
+        patched = [*self._layout([last])["patched"], (last.number, partitions)]
         self._write(rows, "append", "", patched=patched)
 
     def compact(self, max_commits: int = 32) -> None:
@@ -116,7 +124,7 @@ class Table:
 
     def partitioning(self) -> str | None:
         """The expression that the table is partitioned by."""
-        return self._layout(self.commits())["partition_by"]
+        return self._current_layout()["partition_by"]
 
     def partitions_of(self, rows: DataFrame) -> list | None:
         """The partitions that ``rows`` fall in, or None if the table has none."""
@@ -129,37 +137,49 @@ class Table:
         newest = live[-1].number if live else 0
         return [old.path for old in self._attempts() if old.number < newest and old not in live]
 
+    def _entries(self, pattern: str) -> list[str]:
+        return files.matching(self.spark, files.join(files.escape_glob(self.path), pattern))
+
     def _attempts(self) -> list[Commit]:
-        entries = files.matching(self.spark, files.join(files.escape_glob(self.path), "[!_.]*"))
-        if not all(map(_FOLDER.search, entries)):
-            raise ValueError(f"{self.path} holds other files, which a table there would hide")
-        return [Commit.at(folder) for folder in entries]
+        return [Commit.at(folder) for folder in self._entries("commit=*") if _FOLDER.search(folder)]
+
+    def _finished(self, attempts: Sequence[Commit]) -> Iterator[Commit]:
+        for attempt in reversed(attempts):
+            if files.is_file(self.spark, files.join(attempt.path, _FINISHED)):
+                yield attempt
+
+    def _tagged(self, attempts: Sequence[Commit], tag: str | None) -> Commit | None:
+        return next(self._finished([one for one in attempts if tag and one.tag == tag]), None)
 
     def _live(self, before: str | None = None) -> list[Commit]:
-        live: list[Commit] = []
-        for commit in self.commits():
-            if commit.tag == before:
+        live = []
+        for commit in self.newest_first(before):
+            live.append(commit)
+            if commit.replaces:
                 break
-            live = [commit] if commit.replaces else [*live, commit]
-        return live
+        return live[::-1]
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def _write(self, rows: DataFrame, mode: str, tag: str, **changes: object) -> DataFrame:
-        commits = self.commits()
-        if done := [commit for commit in commits if tag and commit.tag == tag]:
-            return self.rows_of(done)
-
-        layout = self._layout(commits) | changes
-        if commits and mode == "append":
-            held = self.rows_of(commits[-1:]).limit(0)
+        entries = self._entries("[!_.]*")
+        if not all(map(_FOLDER.search, entries)):
+            raise ValueError(f"{self.path} holds other files, which a table there would hide")
+        attempts = list(map(Commit.at, entries))
+        if done := self._tagged(attempts, tag):
+            return self.rows_of([done])
+
+        last = list(islice(self._finished(attempts), 1))
+        layout = self._layout(last) | changes
+        if last and mode == "append":
+            held = self.rows_of(last).limit(0)
             if any(dict(held.dtypes).get(name, kind) != kind for name, kind in rows.dtypes):
                 raise SchemaError(f"{self.path} holds rows of {held.schema.simpleString()}")
             rows = held.unionByName(rows, allowMissingColumns=True)
         rows = self._stored(rows)
         layout["schema"] = rows.schema.jsonValue()
-        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
+        number = max((attempt.number for attempt in attempts), default=0) + 1
         folder = files.join(self.path, f"commit={number:010d}_{mode}_{tag}")
         if layout["partition_by"]:
             # Rebalancing gives each partition few files and still splits one that is very large.
@@ -173,6 +193,9 @@ class Table:
         files.write_text(self.spark, files.join(folder, _FINISHED), "")
         return self.rows_of([Commit.at(folder)])
 
+    def _current_layout(self) -> dict:
+        return self._layout(list(islice(self.newest_first(), 1)))
+
     def _layout(self, commits: Sequence[Commit]) -> dict:
         """How the last of ``commits`` left the table."""
         if not commits:
@@ -284,7 +307,7 @@ class KeyedTable(Table):
 def open_table(spark: SparkSession, path: str) -> Table:
     """The table at ``path``, to be read in the way that its writer meant."""
     table = Table(spark, path)
-    layout = table._layout(table.commits())
+    layout = table._current_layout()
     if "key" in layout:
         return KeyedTable(spark, path, None, layout["key"], layout["shown"])
     return table

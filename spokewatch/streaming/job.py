@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokewatch.session import overridden
 from spokewatch.sources import files
+from spokewatch.sources.scratch import short_lived_copies
 from spokewatch.sources.table import KeyedTable
 from spokewatch.sources.topic import Topic
 
@@ -61,7 +62,8 @@ class StreamJob(ABC):
             nonlocal idle_since
             # Batch numbers start again under a new checkpoint; the query's id tells them apart.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.write_batch(batch, f"{query_id}-{batch_id}")
+            with short_lived_copies(self.spark):
+                self.write_batch(batch, f"{query_id}-{batch_id}")
             idle_since = time.monotonic()
 
         polling = {"processingTime": f"{POLL_SECONDS} seconds"}

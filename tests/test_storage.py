@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from spokewatch.schema import SchemaError
+from spokewatch.sources import files
 from spokewatch.sources.dataset import read_path
-from spokewatch.sources.scratch import materialize, scratch_path
+from spokewatch.sources.scratch import materialize, scratch_path, short_lived_copies
 from spokewatch.sources.table import KeyedTable, Table
 from spokewatch.sources.topic import (
     FolderTopic,
@@ -58,6 +59,15 @@ def test_failed_and_unfinished_writes_are_invisible(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
+def test_an_append_opens_only_the_last_of_the_earlier_writes(spark, tmp_path, monkeypatch):
+    table, opened, is_file = Table(spark, tmp_path), [], files.is_file
+    for number in range(3):
+        table.append(spark.range(1), f"batch-{number}")
+    monkeypatch.setattr(files, "is_file", lambda *args: opened.append(args[1]) or is_file(*args))
+    table.append(spark.range(1), "batch-3")
+    assert [Path(marker).parent.name for marker in opened] == ["commit=0000000003_append_batch-2"]
+
+
 def test_a_table_is_not_started_among_other_files(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "plain"))
     with pytest.raises(ValueError, match="other files"):
@@ -92,6 +102,16 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(name.startswith(folder) for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_own_copies_and_nothing_else(spark, tmp_path):
+    lasting = materialize(spark.range(3))
+    with short_lived_copies(spark):
+        made = [Path(name.removeprefix("file://")) for name in materialize(lasting).inputFiles()]
+        assert made and all(path.exists() for path in made)
+    files.delete_early(spark, str(tmp_path))
+    assert not any(path.exists() for path in made)
+    assert lasting.count() == 3 and tmp_path.exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
