@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spokewatch.functions.sql import identifier, named
@@ -30,8 +30,9 @@ def join_lookup(
     move; left to adaptive execution, they would often be shuffled before that turned out. If it is
     large, both sides are shuffled, and the hot keys of ``rows`` are salted across all tasks.
     """
-    lookup = checkpointed(lookup)
-    if _size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    measured = Observation()
+    lookup = checkpointed(lookup.observe(measured, _size_in_bytes(lookup).alias("size")))
+    if measured.get["size"] <= MAX_BROADCAST_BYTES:
         return join_on(rows, F.broadcast(lookup), keys, how, null_safe)
 
     is_hot = _is_hot(rows, keys)
@@ -56,11 +57,11 @@ def join_on(
     return left.join(right.withColumnsRenamed(other), F.expr(condition), how).drop(*other.values())
 
 
-def _size_in_bytes(frame: DataFrame) -> int:
+def _size_in_bytes(frame: DataFrame) -> Column:
     texts = [name for name, kind in frame.dtypes if kind in ("string", "binary")]
     widths = [f"coalesce(octet_length({identifier(name)}), 0)" for name in texts]
     row_bytes = " + ".join([f"{8 * (len(frame.columns) + 1)}L", *widths])
-    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> str:
