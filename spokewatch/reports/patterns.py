@@ -4,8 +4,8 @@ This is the Apriori method in three passes: frequent values, frequent pairs of t
 larger combinations whose pairs are all frequent. At most ``1 / min_share`` values of a column,
 or of a pair of columns, can be frequent, which bounds what is collected between the passes.
 
-A theft's frequent values are packed into one integer, a field of bits per trait. A combination is
-then that integer under a mask, and the passes group by one number instead of six texts.
+After the first pass, each trait is a number: the value's place among the frequent ones, from 1, or
+0 for any other. So the later passes group by small integers instead of texts.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from spokewatch.sources.scratch import materialize
 
 TRAITS = ("bike_type", "bike_make", "bike_colour", "premises", "division", "occ_dow")
 
-_FIELD_BITS = 10
-_MAX_VALUES = 2**_FIELD_BITS - 1
 _PAIRS = tuple(combinations(TRAITS, 2))
 
 
@@ -38,22 +36,22 @@ def frequent_theft_patterns(
     ``lift`` says how much more often it occurs than if its traits were independent. Null and
     empty values are no trait, and columns outside a pattern are null.
     """
-    if min_share * _MAX_VALUES < 1:
-        raise ValueError(f"min_share must be at least 1/{_MAX_VALUES}")
+    if min_share <= 0:
+        raise ValueError("min_share must be positive")
     total = thefts.count()
     needed = max(min_count, math.ceil(Fraction(str(min_share)) * total))
     frequent = _frequent_values(thefts, needed)
 
-    packed = sum(
-        F.shiftleft(F.zeroifnull(F.array_position(_texts(values), F.col(trait))), _shift(trait))
+    places = (
+        F.zeroifnull(F.array_position(_texts(values), F.col(trait))).cast("int").alias(trait)
         for trait, values in frequent.items()
     )
     profiles = materialize(
-        thefts.groupBy(packed.alias("code")).agg(*named(theft_count=THEFTS, recovered=RECOVERED))
+        thefts.groupBy(*places).agg(*named(theft_count=THEFTS, recovered=RECOVERED))
     )
     patterns = (
         _candidates(profiles, _frequent_pairs(profiles, needed))
-        .groupBy("code")
+        .groupBy(*TRAITS)
         .agg(*named(theft_count="sum(theft_count)", recovered="sum(recovered)"))
         .where(f"theft_count >= {needed}")
     )
@@ -61,14 +59,13 @@ def frequent_theft_patterns(
 
 
 def _spelled_out(patterns: DataFrame, frequent: dict[str, dict[str, int]], total: int) -> DataFrame:
-    """Unpack each code into its traits. A field holds a value's place from 1, or 0 for no trait."""
+    """Turn the places back into their values, and add the lift."""
     values, fixed, by_chance = [], [], []
     for trait, counts in frequent.items():
-        field = f"int(shiftright(code, {_shift(trait)}) & {_MAX_VALUES})"
-        values.append(F.get(_texts(counts), F.expr(f"{field} - 1")).alias(trait))
-        fixed.append(f"int({field} > 0)")
+        values.append(F.get(_texts(counts), F.col(trait) - 1).alias(trait))
+        fixed.append(f"int({trait} > 0)")
         thefts_by_place = ", ".join(map(str, [total, *counts.values()]))
-        by_chance.append(f"(get(array({thefts_by_place}), {field}) / {total})")
+        by_chance.append(f"(get(array({thefts_by_place}), {trait}) / {total})")
     lift = f"theft_count / {total} / ({' * '.join(by_chance)})"
     return patterns.select(
         *values, *named(traits=" + ".join(fixed)), "theft_count", "recovered", *named(lift=lift)
@@ -90,46 +87,47 @@ def _frequent_values(thefts: DataFrame, needed: int) -> dict[str, dict[str, int]
     return {name: {row.value: row.thefts for row in rows if row.trait == name} for name in TRAITS}
 
 
-def _frequent_pairs(profiles: DataFrame, needed: int) -> list[int]:
-    """The codes of the frequent combinations of up to two traits."""
-    codes = ", ".join(f"code & {_mask(pair)}" for pair in _PAIRS)
-    pairs = (
-        profiles.selectExpr(f"explode(array({codes})) AS code", "theft_count")
-        .groupBy("code")
+def _frequent_pairs(profiles: DataFrame, needed: int) -> list[list[int]]:
+    """For each pair of traits, the codes of its frequent pairs of values."""
+    codes = ", ".join(map(_pair_code, _PAIRS))
+    rows = (
+        profiles.selectExpr(f"posexplode(array({codes})) AS (pair, code)", "theft_count")
+        .where("code > 0")
+        .groupBy("pair", "code")
         .agg(*named(thefts="sum(theft_count)"))
         .where(f"thefts >= {needed}")
+        .collect()
     )
-    return [row.code for row in pairs.collect()]
+    return [[row.code for row in rows if row.pair == pair] for pair in range(len(_PAIRS))]
 
 
-def _candidates(profiles: DataFrame, frequent_pairs: Sequence[int]) -> DataFrame:
+def _candidates(profiles: DataFrame, frequent_pairs: Sequence[Sequence[int]]) -> DataFrame:
     """Each profile once for every combination of its traits in which all pairs are frequent."""
     flags = []
-    for bit, pair in enumerate(_PAIRS):
-        codes = [code for code in frequent_pairs if all(code & _mask([trait]) for trait in pair)]
+    for bit, (pair, codes) in enumerate(zip(_PAIRS, frequent_pairs)):
         listed = ", ".join(f"{code}L" for code in codes) or "NULL"
-        flags.append(f"IF(code & {_mask(pair)} IN ({listed}), {1 << bit}, 0)")
+        flags.append(f"IF({_pair_code(pair)} IN ({listed}), {1 << bit}, 0)")
 
     subsets = []
     for size in range(2, len(TRAITS) + 1):
         for subset in combinations(TRAITS, size):
+            fixes = sum(1 << TRAITS.index(trait) for trait in subset)
             needs = sum(1 << _PAIRS.index(pair) for pair in combinations(subset, 2))
-            subsets.append(f"struct({_mask(subset)}L AS mask, {needs} AS needs)")
+            subsets.append(f"struct({fixes} AS fixes, {needs} AS needs)")
 
+    fixed = {trait: f"IF(fixes & {1 << bit} > 0, {trait}, 0)" for bit, trait in enumerate(TRAITS)}
     return (
         evaluated_once(profiles.select("*", *named(has=" + ".join(flags))))
         .selectExpr("*", f"inline(array({', '.join(subsets)}))")
         .where("has & needs = needs")
-        .selectExpr("code & mask AS code", "theft_count", "recovered")
+        .select(*named(**fixed), "theft_count", "recovered")
     )
 
 
-def _shift(trait: str) -> int:
-    return _FIELD_BITS * TRAITS.index(trait)
-
-
-def _mask(traits: Sequence[str]) -> int:
-    return sum(_MAX_VALUES << _shift(trait) for trait in traits)
+def _pair_code(pair: tuple[str, str]) -> str:
+    """One number for the places of two traits, which is 0 unless both are frequent."""
+    first, second = pair
+    return f"IF({first} > 0 AND {second} > 0, shiftleft(bigint({first}), 32) + {second}, 0)"
 
 
 def _texts(values: dict[str, int]) -> Column:

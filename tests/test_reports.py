@@ -76,6 +76,13 @@ def test_patterns_need_their_minimum_count_and_report_lift(spark):
     assert_same_rows(found, [("BMX", None, None, "PARK", None, None, 2, 5, 0, 0.5 / 0.6 / 0.9)])
 
 
+def test_patterns_may_be_so_rare_that_a_trait_has_over_a_thousand_values(spark):
+    records = [theft(bike_make=f"M{n}", bike_colour=f"C{n}", division=None) for n in range(1500)]
+    found = patterns.frequent_theft_patterns(thefts(spark, records * 2), 0.0001, min_count=2)
+    expected = [(None, f"M{n}", f"C{n}", None, None, None, 2, 2, 0, 1500.0) for n in range(1500)]
+    assert_same_rows(found, expected)
+
+
 def test_every_dashboard_filter_is_optional(spark):
     table = thefts(spark, [theft(occ_hour=7), theft(division="it's"), theft(division=None)])
     assert filters.drill_down(table).count() == filters.drill_down(table, divisions=[]).count() == 3
