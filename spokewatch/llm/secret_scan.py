@@ -34,6 +34,8 @@ KINDS = ("assign", "access", "hex", "random")
 # Each model gives this share of its belief to all characters alike, so no step is impossible.
 SMOOTHING = 0.1
 
+_BLOCK_CHARACTERS = 256
+
 # Words of source code, which prose alone wouldn't teach the model of identifiers.
 CODE_WORDS = """
     abstract access account adapter address application array authentication background binary
@@ -182,12 +184,29 @@ def redact(text: Column, model: MarkovModel, placeholder: str = "[REDACTED]") ->
             lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")),
         )
         shown = F.filter(gaps, lambda gap, at: (gap["length"] > 0) | at.isin(0, F.size(spans)))
-        pieces = F.transform(shown, lambda gap: F.substring(text, gap["start"] + 1, gap["length"]))
-        return F.when(F.size(spans) > 0, F.array_join(pieces, placeholder)).otherwise(text)
+        redacted = F.array_join(_substrings(text, shown), placeholder)
+        return F.when(F.size(spans) > 0, redacted).otherwise(text)
 
     return let(secret_spans(text, model), kept)
 
 
+def _substrings(text: Column, stretches: Column) -> Column:
+    """The text of each stretch of ``start`` and ``length``.
+
+    Finding a character in UTF-8 means walking up to it, so each walk begins at a nearby block.
+    """
+
+    def cut(blocks: Column, start: Column, length: Column) -> Column:
+        first, lead = (start / _BLOCK_CHARACTERS).cast("int"), start % _BLOCK_CHARACTERS
+        count = ((lead + length) / _BLOCK_CHARACTERS).cast("int") + 1
+        return F.substring(F.array_join(F.slice(blocks, first + 1, count), ""), lead + 1, length)
+
+    return let(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}"), 0),
+        lambda blocks: F.transform(stretches, lambda own: cut(blocks, own["start"], own["length"])),
+    )
+
+
 def _matches(text: Column, pattern: str, kind: str) -> Column:
     """The matches of a pattern with their places, which follow from the gaps between them."""
 

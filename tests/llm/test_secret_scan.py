@@ -72,6 +72,15 @@ def test_redaction_covers_overlapping_spans_once(spark, model):
     assert secret_scan.find_secrets(docs.limit(0), model).isEmpty()
 
 
+def test_a_long_text_full_of_secrets_is_redacted_in_place(spark, model):
+    chance = random.Random(7)
+    sizes = chance.choices([0, 3, 254, 700], weights=[50, 50, 1, 1], k=30_000)
+    between = [f" {''.join(chance.choices('é🚲\n ', k=size))} " for size in sizes]
+    docs = documents(spark, [(1, "token=abcdefg".join(between))])
+    (redacted,) = docs.select(secret_scan.redact(F.col("text"), model)).first()
+    assert redacted.split("[REDACTED]") == between
+
+
 def test_the_query_finds_the_planted_secrets_and_leaves_prose_alone(spark, data_dir):
     texts = dict(stored(data_dir, "documents", "doc_id", "text"))
     findings = queries.secret_findings(spark, data_dir).collect()
