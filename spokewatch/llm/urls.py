@@ -168,11 +168,17 @@ def _features(suffix_rates: dict[str, float], base_rate: float) -> Column:
 
 
 def _entropy(text: Column) -> Column:
-    """Shannon entropy of the characters, in bits."""
+    """Shannon entropy of the characters, in bits. Their counts are the runs of the sorted text."""
 
-    def plus_term(total: Column, char: Column) -> Column:
-        share = 1 - F.length(F.replace(text, char)) / F.length(text)
-        return total - let(share, lambda p: p * F.log2(p))
+    def run_ends(chars: Column) -> Column:
+        ends = F.transform(
+            chars, lambda char, at: F.when(~char.eqNullSafe(F.get(chars, at + 1)), at + 1)
+        )
+        return F.array_compact(ends)
+
+    def shares(ends: Column) -> Column:
+        size = F.element_at(ends, -1)
+        return F.transform(ends, lambda end, at: (end - F.zeroifnull(F.get(ends, at - 1))) / size)
 
-    chars = F.array_remove(F.array_distinct(F.split(text, "")), "")
-    return F.coalesce(F.aggregate(chars, F.lit(0.0), plus_term), F.lit(0.0))
+    ends = let(F.sort_array(F.split(text, "")), run_ends)
+    return F.aggregate(let(ends, shares), F.lit(0.0), lambda total, p: total - p * F.log2(p))

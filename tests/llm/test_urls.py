@@ -3,6 +3,8 @@
 import random
 from urllib.parse import urlsplit
 
+from pyspark.sql import functions as F
+
 from spokewatch.llm import queries, urls
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, stored, words
@@ -51,6 +53,13 @@ def test_trees_judge_unseen_urls_and_rules_overrule_them(spark):
     assert all(row.verdict in ("allow", "block") and 0 <= row.score <= 1 for row in judged)
 
 
+def test_entropy_of_short_texts_and_of_one_with_many_characters(spark):
+    varied = "".join(map(chr, range(0x4E00, 0x4E00 + 2**14))) * 5
+    expected = {"": 0.0, "aaa": 0.0, "abab": 1.0, "a🚲aé": 1.5, varied: 14.0}
+    found = pages(spark, enumerate(expected)).select("page_id", urls._entropy(F.col("url")))
+    assert_same_rows(found, list(enumerate(expected.values())))
+
+
 def test_without_examples_everything_is_allowed(spark):
     model = urls.fit_url_model(urls.weak_labels(pages(spark, []), []))
     judged = urls.judge_urls(pages(spark, [(1, "http://a/")]), [], model)
