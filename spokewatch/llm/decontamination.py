@@ -3,6 +3,10 @@
 A spaced seed (Ma, Tromp and Li, "PatternHunter", 2002) hashes the words under the ones of a mask
 and ignores those under its zeros, so it still hits when a few words were replaced. Benchmark and
 documents are joined on their seeds, and the words around each hit are compared.
+
+A seed that many items share, such as a stock instruction, would pair all of them with every
+document that has it. Around such a hit, masks as long as the window are joined instead. These hit
+only where there is an overlap, and find the same ones.
 """
 
 from __future__ import annotations
@@ -23,6 +27,9 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # benchmark lets more seeds through to the join, but never grows the broadcast.
 SIEVE_CELLS = 2**21
 
+# A seed is crowded if the benchmark has it in more surroundings than this.
+MAX_CONTEXTS_PER_SEED = 64
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -76,57 +83,27 @@ def find_overlaps(
 
     Null and empty texts overlap nothing. Null ids are reported as they are, repeated rows once.
     """
-    items = _seeded(benchmark.select("item_id", "text").distinct(), seeds)
-    items = written(
-        items.select(
-            "item_id",
-            "seed",
-            _context(seeds).alias("item_words"),
-            F.least(F.size("words") - 2 * seeds.margin, F.lit(seeds.window)).alias("window"),
-        ).distinct()
-    )
-    texts = _seeded(docs.select("doc_id", row_key(), "text"), seeds)
-    hits = _sifted(texts, items).select(
-        "row_key", "doc_id", "at", "seed", _context(seeds).alias("doc_words")
-    )
-
-    shift = f"explode(sequence(0, {seeds.margin})) AS shift"
-    agree = "slice(zip_with(doc_words, item_words, (a, b) -> a = b), shift + 1, window)"
-    # A window that leaves either text meets a null, which makes its sum null.
-    replaced = f"aggregate({agree}, 0, (total, same) -> total + int(NOT same))"
-    ends = named(
-        first_word="min(start)", last_word="max(start + window - 1)", substitutions="min(replaced)"
-    )
-    return (
-        hits.join(items, "seed")
-        .selectExpr("*", shift)
-        .select("*", *named(start=f"at + shift - {seeds.margin}L", replaced=replaced))
-        .where(f"replaced <= IF(window = {seeds.window}, {seeds.substitutions}, 0)")
-        .groupBy("row_key", "doc_id", "item_id")
-        .agg(*ends)
-    )
+    windows = _overlapping_windows(docs, benchmark, seeds, every_item=True)
+    return windows.groupBy("row_key", "doc_id", "item_id").agg(*_extent())
 
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``contaminated``, ``n_items`` and where they stand.
+    """One row per input row: ``doc_id``, ``contaminated``, and how much overlaps and where.
 
-    ``first_word``, ``last_word`` and ``substitutions`` sum up :func:`find_overlaps`, and are null
-    for a clean document. With an empty benchmark every document is clean.
+    ``n_windows`` counts the words at which an overlap starts. ``first_word``, ``last_word``,
+    ``substitutions`` and the smallest ``item_id`` sum up :func:`find_overlaps` without listing its
+    pairs, and are null for a clean document. With an empty benchmark every document is clean.
     """
-    totals = named(
-        items="count(*)",
-        first_word="min(first_word)",
-        last_word="max(last_word)",
-        substitutions="min(substitutions)",
-    )
-    found = written(find_overlaps(docs, benchmark, seeds).groupBy("row_key").agg(*totals))
-    verdict = named(contaminated="items IS NOT NULL", n_items="coalesce(items, 0)")
+    windows = _overlapping_windows(docs, benchmark, seeds, every_item=False)
+    totals = named(starts="count(DISTINCT start)", item_id="min(item_id)")
+    found = written(windows.groupBy("row_key").agg(*totals, *_extent()))
+    verdict = named(contaminated="starts IS NOT NULL", n_windows="coalesce(starts, 0)")
     return (
         docs.select("doc_id", row_key())
         .join(found, "row_key", "left")
-        .select("doc_id", *verdict, "first_word", "last_word", "substitutions")
+        .select("doc_id", *verdict, "first_word", "last_word", "substitutions", "item_id")
     )
 
 
@@ -134,10 +111,104 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows that overlap no benchmark item, with all their columns and repeats."""
-    found = written(find_overlaps(docs, benchmark, seeds).select("row_key"))
+    windows = _overlapping_windows(docs, benchmark, seeds, every_item=False)
+    found = written(windows.select("row_key").distinct())
     return keyed_rows(docs).join(found, "row_key", "anti").select("row.*")
 
 
+def _extent() -> list[Column]:
+    return named(
+        first_word="min(start)", last_word="max(start + window - 1)", substitutions="min(replaced)"
+    )
+
+
+def _overlapping_windows(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, every_item: bool
+) -> DataFrame:
+    """Each overlap: ``window`` words from ``start`` of a document, at most ``replaced`` differing.
+
+    Unless ``every_item`` is wanted, the smallest id stands for all items with the same words.
+    """
+
+    def once_each(items: DataFrame) -> DataFrame:
+        smallest = items.groupBy(items.drop("item_id").columns).agg(*named(item_id="min(item_id)"))
+        return written(items.distinct() if every_item else smallest)
+
+    def hits_of(items: DataFrame) -> DataFrame:
+        texts = _sifted(_seeded(docs.select("doc_id", row_key(), "text"), seeds), items)
+        return texts.select("row_key", "doc_id", "at", "seed", _context(seeds).alias("context"))
+
+    def placed(matches: DataFrame) -> DataFrame:
+        start = named(start=f"at + shift - {seeds.margin}L")
+        return matches.select("row_key", "doc_id", "item_id", *start, "window", "replaced")
+
+    items = once_each(
+        _seeded(benchmark.select("item_id", "text").distinct(), seeds).select(
+            "item_id",
+            "seed",
+            _context(seeds).alias("context"),
+            F.least(F.size("words") - 2 * seeds.margin, F.lit(seeds.window)).alias("window"),
+        )
+    )
+    crowded = items.groupBy("seed").count().where(F.col("count") > MAX_CONTEXTS_PER_SEED)
+    if crowded.isEmpty():
+        return placed(_verified(hits_of(items), items, seeds))
+
+    crowded = written(crowded)
+    rare = written(items.join(crowded, "seed", "anti"))
+    common = _window_seeds(items.join(crowded, "seed", "semi"), seeds)
+    common = once_each(common.select("item_id", "seed"))
+    lengths = f"explode(sequence({seeds.span}, {seeds.window})) AS window"
+    around = _window_seeds(hits_of(crowded).selectExpr("*", lengths), seeds)
+    matched = _sifted(around, common).join(common, "seed")
+    return placed(_verified(hits_of(rare), rare, seeds)).union(placed(matched))
+
+
+def _verified(hits: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The windows around each hit that are close enough to those of an item with its seed."""
+    # A window that leaves either text meets a null, which makes its sum null.
+    replaced = " + ".join(
+        f"IF({at} < window, int(context[shift + {at}] <> item_context[shift + {at}]), 0)"
+        for at in range(seeds.window)
+    )
+    return (
+        hits.join(items.withColumnRenamed("context", "item_context"), "seed")
+        .selectExpr("*", f"explode(sequence(0, {seeds.margin})) AS shift")
+        .select("*", *named(replaced=replaced))
+        .where(f"replaced <= {_allowed(seeds)}")
+    )
+
+
+def _window_seeds(contexts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """A new ``seed`` for each window of a context and each choice of ``replaced`` words to ignore.
+
+    A window's hash is the exclusive or of one term per word, so a word is easily taken out again.
+    """
+    choices = ", ".join(
+        f"array({', '.join(map(str, ignored))})"
+        for count in range(seeds.substitutions + 1)
+        for ignored in combinations(range(seeds.window), count)
+    )
+    taken_out = (f"nvl(get(terms, get(ignored, {at})), 0)" for at in range(seeds.substitutions))
+    terms = "transform(slice(context, shift + 1, window), (word, at) -> xxhash64(window, at, word))"
+    return (
+        contexts.drop("seed")
+        .selectExpr("*", f"explode(sequence(0, {seeds.margin})) AS shift")
+        .where("context[shift] IS NOT NULL AND context[shift + window - 1] IS NOT NULL")
+        .select("*", *named(terms=terms))
+        .select("*", *named(whole="aggregate(terms, 0L, (total, term) -> total ^ term)"))
+        .selectExpr(
+            "*", f"explode(IF({_allowed(seeds)} > 0, array({choices}), array(array()))) AS ignored"
+        )
+        .select("*", *named(replaced="size(ignored)", seed=" ^ ".join(["whole", *taken_out])))
+    )
+
+
+def _allowed(seeds: SpacedSeeds) -> str:
+    """How many words of a ``window`` may be replaced."""
+    return f"IF(window = {seeds.window}, {seeds.substitutions}, 0)"
+
+
 def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """A row for each mask at each word ``at``. ``words`` are hashes, with a margin of nulls."""
     words = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(WORD), 0)

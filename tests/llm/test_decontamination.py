@@ -21,7 +21,9 @@ def replaced(item, places):
     return " ".join("other" if at in places else word for at, word in enumerate(item))
 
 
-def test_every_pair_of_substitutions_is_caught_and_no_triple(spark):
+@pytest.mark.parametrize("contexts", [decontamination.MAX_CONTEXTS_PER_SEED, 0])
+def test_every_pair_of_substitutions_is_caught_and_no_triple(spark, monkeypatch, contexts):
+    monkeypatch.setattr(decontamination, "MAX_CONTEXTS_PER_SEED", contexts)
     item = words(13, "item")
     texts = [replaced(item, places) for size in (2, 3) for places in combinations(range(13), size)]
     flags = decontamination.flag_contaminated(
@@ -31,11 +33,12 @@ def test_every_pair_of_substitutions_is_caught_and_no_triple(spark):
     assert_same_rows(flags.select("doc_id", "contaminated"), expected)
 
 
-@pytest.mark.parametrize("cells", [decontamination.SIEVE_CELLS, 1])
-def test_overlaps_equal_brute_force_even_with_a_full_sieve(
-    spark, monkeypatch, without_broadcasts, cells
+@pytest.mark.parametrize("limits", [{}, {"SIEVE_CELLS": 1}, {"MAX_CONTEXTS_PER_SEED": 0}])
+def test_overlaps_equal_brute_force_even_with_a_full_sieve_or_crowded_seeds(
+    spark, monkeypatch, without_broadcasts, limits
 ):
-    monkeypatch.setattr(decontamination, "SIEVE_CELLS", cells)
+    for name, value in limits.items():
+        monkeypatch.setattr(decontamination, name, value)
     chance = random.Random(2)
     worded = [words(size, size) for size in (7, 8, 12, 14, 30)]
     items = [(len(item), " ".join(item)) for item in worded]
@@ -59,6 +62,21 @@ def test_overlaps_equal_brute_force_even_with_a_full_sieve(
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(overlaps))
 
 
+def test_an_instruction_that_all_items_share_pairs_nothing(spark):
+    def texts(name, *parts):
+        text = f"concat_ws(' ', {', '.join(parts)}) AS text"
+        return spark.range(3000).selectExpr(f"id AS {name}", text)
+
+    instruction = words(13, "instruction")
+    whole, start = (f"'{' '.join(part)}'" for part in (instruction, instruction[:10]))
+    items = texts("item_id", whole, "'question' || id")
+    docs = texts("doc_id", f"IF(id % 2 = 0, {whole}, {start})", "'x y z page' || id")
+    # The second window ends on the one word in which a page differs from the items.
+    verdicts = [(True, 2, 0, 13, 0, 0), (False, 0, None, None, None, None)]
+    expected = [(doc_id, *verdicts[doc_id % 2]) for doc_id in range(3000)]
+    assert_same_rows(decontamination.flag_contaminated(docs, items), expected)
+
+
 def test_dropping_keeps_clean_rows_as_they_are_and_reads_to_the_end(spark):
     item = prose(15, "late")
     clean = documents(spark, odd_documents())
@@ -71,7 +89,7 @@ def test_dropping_keeps_clean_rows_as_they_are_and_reads_to_the_end(spark):
 def test_empty_tables(spark):
     docs, items = [(1, prose(30, 1))], [(1, prose(30, 1))]
     flags = decontamination.flag_contaminated(documents(spark, docs), benchmark(spark, []))
-    assert_same_rows(flags, [(1, False, 0, None, None, None)])
+    assert_same_rows(flags, [(1, False, 0, None, None, None, None)])
     flags = decontamination.flag_contaminated(documents(spark, []), benchmark(spark, items))
     assert flags.isEmpty()
 
