@@ -91,8 +91,9 @@ class MultiIndex:
         queries = written(_one_per_id(_usable(queries).where(F.size("vector") == dimensions)))
         blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
         block = F.pmod(F.hash("vec_id"), F.lit(blocks))
-        probes = self._probes(queries, k).withColumn("block", block)
-        entries = self._sharded().selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+        index = self._contenders(k)
+        probes = index._probes(queries, k).withColumn("block", block)
+        entries = index._sharded().selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
 
         def rerank(asking: pa.Table, held: pa.Table) -> pa.Table:
             return _rerank(asking, held, k)
@@ -112,6 +113,18 @@ class MultiIndex:
         both = exact.join(self.search(queries, k), ["query_id", "vec_id"], "left")
         return both.selectExpr("coalesce(avg(int(rank IS NOT NULL)), 1)").first()[0]
 
+    def _contenders(self, k: int) -> MultiIndex:
+        """The entries that can be among any query's ``k`` nearest.
+
+        Equal vectors tie for every query, so all but their ``k + 1`` smallest ids always lose.
+        Spark settles that in each task before it shuffles. Without it, the queries in a pile of
+        copies would each rerank the whole pile.
+        """
+        place = F.row_number().over(Window.partitionBy("cell", "vector").orderBy("vec_id"))
+        placed = self.entries.withColumn("place", place)
+        entries = written(placed.where(F.col("place") <= k + 1).drop("place"))
+        return replace(self, entries=entries, cell_sizes=_cell_sizes(entries, self.codebooks))
+
     def _shard_size(self) -> int:
         tasks = int(self.entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return min(max(self.cell_sizes.sum() // tasks + 1, MIN_SHARD_ENTRIES), MAX_SHARD_ENTRIES)
@@ -138,7 +151,7 @@ class MultiIndex:
             for cell in codebooks.traverse(query):
                 if sizes[cell]:
                     cells.append(cell)
-                    # A pile of copies in one cell must not use up the search.
+                    # A pile of near copies in one cell must not use up the search.
                     found += min(sizes[cell], wanted / 10)
                     if found >= wanted:
                         break
@@ -186,10 +199,15 @@ def build_index(
         return pa.array(codebooks.cells(_matrix(batch)))
 
     entries = written(usable.withColumn("cell", cell("vector")))
+    share = _needed_share(codebooks, sample, recall, k)
+    return MultiIndex(entries, codebooks, _cell_sizes(entries, codebooks), share)
+
+
+def _cell_sizes(entries: DataFrame, codebooks: Codebooks) -> np.ndarray:
     counted = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(len(codebooks.front) * len(codebooks.back), np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    return MultiIndex(entries, codebooks, sizes, _needed_share(codebooks, sample, recall, k))
+    return sizes
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

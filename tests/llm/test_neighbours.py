@@ -41,6 +41,14 @@ def test_clusters_need_a_small_share_and_a_pile_of_copies_is_spread(spark, monke
     assert index.recall(asked) >= 0.95
 
 
+def test_a_pile_of_copies_is_searched_through_its_smallest_ids(spark):
+    points = {n: [1.0, 1.0 if n >= 5 else n + 2.0] for n in range(400)}
+    table = vectors(spark, points.items())
+    index = neighbours.build_index(table)
+    assert index._contenders(3).cell_sizes.sum() == 5 + 4
+    assert_same_rows(index.search(table, k=3), brute_force.neighbours(points, points, k=3))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     sound = {4: [1.0, 0.0], 3: [0.0, 1.0], 2: [0.0, -1.0], 1: [1.0, 0.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 0.0, 0.0]]
