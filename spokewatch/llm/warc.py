@@ -96,8 +96,10 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 2**28) -> DataFra
     ``payload``. A gap has the ``record_type`` ``gap``, ``gap_bytes`` and ``gap_reason``.
 
     The gzip checksum, the header, the length and the block digest are checked. Damage costs only
-    the records that it touches. A record or gzip member over ``max_record_bytes`` is a gap too. An
-    empty file or a null path has no rows; a missing file fails the job.
+    the records that it touches, or the rest of their gzip member if it breaks the compression. Such
+    a member is logged whole, also if its first records were saved. A record of more than
+    ``max_record_bytes`` is a gap too. An empty file or a null path has no rows; a missing file
+    fails the job.
     """
 
     def read_files(rows: Iterator[tuple]) -> Iterator[tuple]:

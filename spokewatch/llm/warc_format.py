@@ -9,6 +9,8 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
+from itertools import chain, islice
 from typing import BinaryIO, NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -19,7 +21,10 @@ _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _VERSION_BYTES = 10
 _RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([!-9;-~]+):[ \t]*(.*)\r\n")
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _CHUNK_BYTES = 2**13
+# A gzip member with more content is inflated twice: to check it, and to stream its records.
+_HELD_MEMBER_BYTES = 2**24
 
 
 class Record(NamedTuple):
@@ -38,7 +43,11 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """A stretch of a file that was skipped, and the check that failed at its start."""
+    """A stretch of a file that was skipped, and the check that failed at its start.
+
+    A gap between the records of one gzip member has the member's ``offset``, counts inflated
+    bytes, and names its place in the ``reason``.
+    """
 
     offset: int
     length: int
@@ -49,6 +58,58 @@ class _Damaged(ValueError):
     """A record failed a check."""
 
 
+class _Member:
+    """The content of one gzip member as a file, which forgets what lies before each seek.
+
+    Once all is read, ``end`` is where the member ends, or ``damage`` says why it doesn't.
+    """
+
+    def __init__(self, file: BinaryIO, offset: int) -> None:
+        self._file, self._inflater = file, zlib.decompressobj(wbits=31)
+        self._held, self._base, self._used = bytearray(), 0, 0
+        self.end, self.damage = offset, None
+
+    def tell(self) -> int:
+        return self._base + self._used
+
+    def seek(self, position: int) -> None:
+        del self._held[: position - self._base]
+        self._base, self._used = position, 0
+
+    def read(self, size: int) -> bytes:
+        while len(self._held) < self._used + size and self._inflate_more():
+            pass
+        content = bytes(self._held[self._used : self._used + size])
+        self._used += len(content)
+        return content
+
+    def readline(self, size: int) -> bytes:
+        searched, stop = self._used, self._used + size
+        while (found := self._held.find(b"\n", searched, stop)) < 0:
+            searched = len(self._held)
+            if searched >= stop or not self._inflate_more():
+                return self.read(size)
+        return self.read(found + 1 - self._used)
+
+    def skip_rest(self) -> None:
+        """Read to the end, where zlib verifies the checksum and the length."""
+        while self.read(_HELD_MEMBER_BYTES):
+            self.seek(self.tell())
+
+    def _inflate_more(self) -> bool:
+        if self._inflater.eof or self.damage:
+            return False
+        self._file.seek(self.end)
+        if not (chunk := self._file.read(_CHUNK_BYTES)):
+            self.damage = "truncated gzip member"
+        try:
+            self._held += self._inflater.decompress(chunk)
+        except zlib.error:
+            self.damage = "corrupt gzip member"
+        self.end += len(chunk) - len(self._inflater.unused_data)
+        return True
+
+
 def build_record(headers: Mapping[str, str], block: bytes, compress: bool) -> bytes:
     """A record with its length and block digest; as a gzip member of its own if ``compress``."""
     fields = {
@@ -65,52 +126,64 @@ def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Record | Gap]:
     """All sound records of a seekable file, compressed or not, and the gaps between them.
 
     After a failed check the reader looks for the next gzip member or version line, and goes on from
-    the first one that passes. It holds one record or member at a time.
+    the first one that passes. It does the same inside a member of many records, such as a file that
+    was compressed as a whole, and holds only a few records at a time.
     """
-    size = file.seek(0, io.SEEK_END)
+    return _scan(file, max_record_bytes, members=True)
+
+
+def _scan(file: BinaryIO, limit: int, members: bool) -> Iterator[Record | Gap]:
     offset, gap = 0, None
-    while offset < size:
+    while start := _peek(file, offset, len(GZIP_MAGIC)):
         try:
-            records, end = _read_at(file, offset, max_record_bytes)
+            compressed = members and start == GZIP_MAGIC
+            found = _in_member(file, offset, limit) if compressed else [_parse(file, offset, limit)]
+            for item in found:
+                if gap:
+                    yield gap._replace(length=offset - gap.offset)
+                    gap = None
+                yield item
+            offset = file.tell()
         except _Damaged as damage:
-            gap = gap or Gap(offset, size - offset, str(damage))
-            offset = _next_start(file, offset + 1, size)
-            continue
-        if gap:
-            yield gap._replace(length=offset - gap.offset)
-        yield from records
-        offset, gap = end, None
+            gap = gap or Gap(offset, 0, str(damage))
+            offset = _next_start(file, offset + 1)
     if gap:
-        yield gap
+        yield gap._replace(length=offset - gap.offset)
+
+
+def _in_member(file: BinaryIO, offset: int, limit: int) -> Iterator[Record | Gap]:
+    """What the gzip member at ``offset`` holds. The file is left at the member's end."""
+    member = _Member(file, offset)
+    held = member.read(_HELD_MEMBER_BYTES)
+    member.skip_rest()
+    content = io.BytesIO(held) if member.tell() == len(held) else _Member(file, offset)
+    if member.damage:
+        yield from _before_damage(content, offset, limit)
+        raise _Damaged(member.damage)
+
+    found = _scan(content, limit, members=False)
+    first = list(islice(found, 2))
+    if len(first) == 1 and isinstance(first[0], Gap):
+        raise _Damaged(first[0].reason)
+    for item in chain(first, found):
+        if isinstance(item, Gap):
+            yield Gap(offset, item.length, f"{item.reason} at byte {item.offset} of the member")
+        else:
+            yield item._replace(offset=offset)
+    file.seek(member.end)
 
 
-def _read_at(file: BinaryIO, offset: int, limit: int) -> tuple[list[Record], int]:
-    """The record or the member's records at ``offset``, and where they end."""
-    file.seek(offset)
-    compressed = file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
-    file.seek(offset)
-    if not compressed:
-        return [_parse(file, offset, limit)], file.tell()
-    content, end = _inflate(file, limit)
-    member, records = io.BytesIO(content), []
-    while member.tell() < len(content):
-        records.append(_parse(member, offset, limit))
-    return records, end
-
-
-def _inflate(file: BinaryIO, limit: int) -> tuple[bytes, int]:
-    """The content of one gzip member, whose checksum and length zlib verifies, and its end."""
-    inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
-    while not inflater.eof:
-        if not (chunk := file.read(_CHUNK_BYTES)):
-            raise _Damaged("truncated gzip member")
-        try:
-            content.write(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise _Damaged("corrupt gzip member") from error
-        if content.tell() > limit:
-            raise _Damaged("record too large")
-    return content.getvalue(), file.tell() - len(inflater.unused_data)
+def _before_damage(content: BinaryIO, offset: int, limit: int) -> Iterator[Record]:
+    """The first records of a damaged member, as far as they can do without its checksum.
+
+    Such a record has a block digest, and the next record starts right after it.
+    """
+    with suppress(_Damaged):
+        record = _parse(content, offset, limit)
+        while _VERSION_LINE.fullmatch(_peek(content, content.tell(), _VERSION_BYTES)):
+            if record.headers.get("warc-block-digest", "").lower().split(":")[0] in _ALGORITHMS:
+                yield record
+            record = _parse(content, offset, limit)
 
 
 def _parse(file: BinaryIO, offset: int, limit: int) -> Record:
@@ -152,7 +225,7 @@ def _headers(file: BinaryIO) -> dict[str, str]:
 def _digest_fits(stated: str, block: bytes) -> bool:
     """Whether a digest in hex or base 32 is right. One of an unknown kind can't be held against."""
     algorithm, _, value = stated.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, block).digest()
     return value == digest.hex() or (
@@ -160,10 +233,20 @@ def _digest_fits(stated: str, block: bytes) -> bool:
     )
 
 
-def _next_start(file: BinaryIO, offset: int, size: int) -> int:
-    """The first place from ``offset`` on that looks like the start of a record, else ``size``."""
-    for start in range(offset, size, _CHUNK_BYTES):
-        file.seek(start)
-        if match := _RECORD_START.search(file.read(_CHUNK_BYTES + _VERSION_BYTES)):
-            return start + match.start()
-    return size
+def _next_start(file: BinaryIO, offset: int) -> int:
+    """The first place from ``offset`` on that looks like the start of a record, else the end."""
+    while True:
+        chunk = _peek(file, offset, _CHUNK_BYTES + _VERSION_BYTES)
+        if match := _RECORD_START.search(chunk):
+            return offset + match.start()
+        if len(chunk) <= _CHUNK_BYTES:
+            return offset + len(chunk)
+        offset += _CHUNK_BYTES
+
+
+def _peek(file: BinaryIO, offset: int, size: int) -> bytes:
+    """The bytes at ``offset``, where the file is left."""
+    file.seek(offset)
+    content = file.read(size)
+    file.seek(offset)
+    return content

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from spokewatch.llm import queries, sql_checks, warc
+from spokewatch.llm import queries, sql_checks, warc, warc_format
 from spokewatch.llm.warc_format import Gap, Record, build_record, salvage
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.llm.brute_force import sha256
@@ -62,6 +62,27 @@ def test_oversized_records_are_quarantined():
     assert numbers == [2] and gaps[0].reason == "record too large"
 
 
+@pytest.mark.parametrize("held_bytes", [2**24, 100])
+def test_a_file_compressed_as_a_whole_is_salvaged_inside(monkeypatch, held_bytes):
+    monkeypatch.setattr(warc_format, "_HELD_MEMBER_BYTES", held_bytes)
+    plain = [record(number, False) for number in range(400)]
+    plain[1], plain[399] = plain[1][:-30] + bytes(20_000), plain[399][:50]
+    first = record(-1, True)
+    numbers, gaps = read(first + gzip.compress(b"".join(plain)) + record(400, True), limit=4000)
+    assert numbers == [-1, 0, *range(2, 399), 400]
+    assert [gap[:2] for gap in gaps] == [(len(first), len(plain[1])), (len(first), 50)]
+    assert gaps[0].reason.endswith(f"at byte {len(plain[0])} of the member")
+
+
+@pytest.mark.parametrize("held_bytes", [2**24, 100])
+def test_a_member_that_is_cut_off_keeps_the_records_that_digests_prove(monkeypatch, held_bytes):
+    monkeypatch.setattr(warc_format, "_HELD_MEMBER_BYTES", held_bytes)
+    plain = [record(number, False) for number in range(100)]
+    plain[3] = plain[3].replace(b"WARC-Block-Digest", b"Note")
+    cut = gzip.compress(b"".join(plain))[:-30]
+    assert read(cut) == ([0, 1, 2, *range(4, 99)], [Gap(0, len(cut), "truncated gzip member")])
+
+
 def test_other_writers_spellings_are_read():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     plain = (
