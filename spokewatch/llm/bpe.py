@@ -61,26 +61,22 @@ class Codec:
         return encode_texts.asNondeterministic()(_valid(text))
 
     def decode(self, ids: Column) -> Column:
-        """The tokens of ``ids``, special ones too, joined by spaces as that library joins them.
+        """What that library decodes ``ids`` to, special tokens included.
 
-        Null and unknown ids are skipped, and a null array gives the empty text.
+        That is the text itself for a lossless tokenizer, and the tokens joined by spaces for one
+        with word ends. Null and unknown ids are skipped, and a null array gives the empty text.
         """
-        tokens = self.vocabulary.tokens
+        if self.vocabulary.word_end:
+            return _joined(ids, self.vocabulary.tokens.cast(pa.binary()), b" ")
+        return self.to_text(ids)
 
-        def joined(lists: pa.Array) -> pa.Array:
-            numbers = lists.flatten().fill_null(-1).to_numpy()
-            found = tokens.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(tokens))))
-            bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-            bounds -= np.searchsorted(pc.indices_nonzero(found.is_null()).to_numpy(), bounds)
-            return pc.binary_join(pa.ListArray.from_arrays(bounds, found.drop_null()), " ")
+    def to_text(self, ids: Column) -> Column:
+        """The readable text of ``ids``: the original, or its lower-cased words between spaces.
 
-        @F.arrow_udf("string")
-        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                for start in range(0, len(batch), SLICE_ROWS):
-                    yield joined(batch.slice(start, SLICE_ROWS))
-
-        return decode_ids(ids)
+        Odd ids count as in :meth:`decode`. Bytes that make no character become U+FFFD.
+        """
+        text = F.make_valid_utf8(_joined(ids, self.vocabulary.spellings(), b""))
+        return F.rtrim(text) if self.vocabulary.word_end else text
 
     def _ids(self, texts: pa.Array, lexicon: Lexicon) -> pa.Array:
         """Encode each distinct word of the texts once, and repeat its ids wherever it stands."""
@@ -98,9 +94,9 @@ class Codec:
 def compile_codec(docs: DataFrame, tokenizer_path: str, max_words: int = 100_000) -> Codec:
     """Prepare a tokenizer file for a corpus, with a lexicon of at most ``max_words`` words.
 
-    The file must describe a lower-casing byte-level BPE with word ends; executors don't need it.
-    An empty corpus gives a lexicon of the special tokens alone, which encodes any text all the
-    same.
+    The file must describe a byte-level BPE that is lossless, or lower-cases and marks word ends;
+    executors don't need it. An empty corpus gives a lexicon of the special tokens alone, which
+    encodes any text all the same.
     """
     splitter, vocabulary = load_tokenizer(tokenizer_path)
 
@@ -152,6 +148,25 @@ def _frequent_words(docs: DataFrame, splitter: WordSplitter, max_words: int) ->
     return counts
 
 
+def _joined(ids: Column, pieces: pa.Array, separator: bytes) -> Column:
+    """The string made of the piece of each id."""
+
+    def joined(lists: pa.Array) -> pa.Array:
+        numbers = lists.flatten().fill_null(-1).to_numpy()
+        found = pieces.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(pieces))))
+        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        bounds -= np.searchsorted(pc.indices_nonzero(found.is_null()).to_numpy(), bounds)
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, found.drop_null()), separator)
+
+    @F.arrow_udf("binary")
+    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), SLICE_ROWS):
+                yield joined(batch.slice(start, SLICE_ROWS))
+
+    return decode_ids(ids).cast("string")
+
+
 def _valid(text: Column) -> Column:
     return F.make_valid_utf8(or_empty(text))
 

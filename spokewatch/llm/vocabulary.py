@@ -1,4 +1,4 @@
-"""The two halves of a byte-level BPE tokenizer with word ends, each working on whole batches."""
+"""The two halves of a byte-level BPE tokenizer, each working on whole batches."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import heapq
 import json
 import re
 import unicodedata
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
@@ -17,34 +18,35 @@ from tokenizers import Tokenizer
 
 from spokewatch.llm.batches import bounds_of
 
-# The one way of cutting words that is supported, as tokenizer files spell it.
+# How tokenizers with word ends cut words, as their files spell it.
 CONTRACTION = "'s|'t|'re|'ve|'m|'ll|'d"
 SPLIT_PATTERN = CONTRACTION + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Longer words are merged one by one with a heap, since merging in step takes quadratic time.
 MAX_SHORT_WORD_BYTES = 48
 
-_UNKNOWN, _SPACE, _LETTER, _DIGIT, _SIGN = range(5)
+_UNKNOWN, _SPACE, _LETTER, _DIGIT, _SIGN, _DROPPED = range(6)
 _BEYOND_LATIN = re.compile("[^\x00-˿]")
 
 
 def load_tokenizer(path: str) -> tuple[WordSplitter, Vocabulary]:
-    """Read a file of the ``tokenizers`` library. Other kinds of tokenizer raise ``ValueError``."""
+    """Read a byte-level BPE file of the ``tokenizers`` library.
+
+    It must either keep every byte, or lower-case, drop white space and mark the ends of words.
+    Other kinds of tokenizer raise ``ValueError``.
+    """
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
-    splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
-    steps = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
-    if (
-        not spec["model"].get("end_of_word_suffix")
-        or splits[0].get("pattern") != {"Regex": SPLIT_PATTERN}
-        or steps != ["NFC", "Replace", "Lowercase"]
-        or spec["decoder"]
-    ):
-        raise ValueError(f"{path} is not a lower-casing byte-level BPE with word ends")
-    specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    return WordSplitter(Tokenizer.from_file(path), specials), Vocabulary(spec["model"], specials)
-
-
-class WordSplitter:
+    model, added = spec["model"], spec["added_tokens"]
+    options = [model.get(key) for key in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options += [t[key] for t in added for key in ("single_word", "lstrip", "rstrip", "normalized")]
+    specials = {token["content"]: token["id"] for token in added}
+    for splitter in (LosslessSplitter, LowerCaseSplitter):
+        if model["type"] == "BPE" and not any(options) and splitter.fits(spec):
+            return splitter(Tokenizer.from_file(path), specials), Vocabulary(model, specials)
+    raise ValueError(f"{path} is no byte-level BPE that is lossless or lower-cases with word ends")
+
+
+class WordSplitter(ABC):
     """Normalises texts and cuts them into words.
 
     The tokenizer file's own rules classify each character the first time it is seen, so the result
@@ -68,8 +70,10 @@ class WordSplitter:
         joined = " ".join([*parts, ""])
         places = bounds_of([len(part) + 1 for part in parts])
 
-        kinds = self._kinds_of(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
-        opens = np.concatenate([[True], kinds[1:] != kinds[:-1]]) | (kinds == _DIGIT)
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        kinds = self._kinds_of(points)
+        kinds[places[1:] - 1] = _DROPPED
+        opens = self._opens(np.concatenate([[True], kinds[1:] != kinds[:-1]]), kinds, points)
         for match in re.finditer(CONTRACTION, joined):
             if opens[match.start()]:
                 opens[match.start() + 1], opens[match.end()] = False, True
@@ -80,18 +84,28 @@ class WordSplitter:
         data = joined.encode()
         byte_starts = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)[starts]
         buffers = [None, pa.py_buffer(np.append(byte_starts, len(data))), pa.py_buffer(data)]
-        is_word = kinds[starts] != _SPACE
+        is_word = kinds[starts] != _DROPPED
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).filter(is_word)
         return words.dictionary_encode(), np.searchsorted(starts[is_word], places[[*firsts, -1]])
 
+    @staticmethod
+    @abstractmethod
+    def fits(spec: dict) -> bool:
+        """Whether a tokenizer file cuts its words in this way."""
+
+    @abstractmethod
+    def _kind(self, char: str) -> int:
+        """The kind of a character, found by having the tokenizer cut a text with it."""
+
+    @abstractmethod
+    def _opens(self, changes: np.ndarray, kinds: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Where words start, contractions apart, given where the kind of character changes."""
+
     def _normalised(self, text: str) -> str:
-        """Python lower-cases as the tokenizer does, but for final sigma and the newest letters."""
-        rare = set() if text.isascii() else set(_BEYOND_LATIN.findall(text))
-        if "Σ" in rare or "Cn" in map(unicodedata.category, rare):
-            return self._normalizer.normalize_str(text)
-        if rare and not unicodedata.is_normalized("NFC", text):
-            return self._normalizer.normalize_str(text)
-        return text.lower()
+        return text
+
+    def _pieces(self, text: str) -> int:
+        return len(self._pre_tokenizer.pre_tokenize_str(text))
 
     @cached_property
     def _kinds(self) -> np.ndarray:
@@ -101,11 +115,62 @@ class WordSplitter:
         kinds = self._kinds.take(points)
         new = np.unique(points[kinds == _UNKNOWN])
         for point in new.tolist():
-            pieces = self._pre_tokenizer.pre_tokenize_str(f"a{chr(point) * 2}a")
-            self._kinds[point] = {1: _LETTER, 2: _SPACE, 3: _SIGN, 4: _DIGIT}[len(pieces)]
+            self._kinds[point] = self._kind(chr(point))
         return self._kinds.take(points) if len(new) else kinds
 
 
+class LosslessSplitter(WordSplitter):
+    """Keeps every byte. A word takes the one space before it, and other white space is a word."""
+
+    @staticmethod
+    def fits(spec: dict) -> bool:
+        cutter = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        return (
+            cutter.items() <= (spec["pre_tokenizer"] or {}).items()
+            and (spec["decoder"] or {}).get("type") == "ByteLevel"
+            and not (spec["normalizer"] or spec["model"].get("end_of_word_suffix"))
+        )
+
+    def _kind(self, char: str) -> int:
+        samples = {"a": _LETTER, "1": _DIGIT, "!": _SIGN}
+        return next((samples[own] for own in samples if self._pieces(own + char) == 1), _SPACE)
+
+    def _opens(self, changes: np.ndarray, kinds: np.ndarray, points: np.ndarray) -> np.ndarray:
+        leading = np.flatnonzero((kinds[:-1] == _SPACE) & changes[1:] & (kinds[1:] != _DROPPED))
+        changes[leading], changes[leading + 1] = True, points[leading] != ord(" ")
+        return changes
+
+
+class LowerCaseSplitter(WordSplitter):
+    """Lower-cases, drops white space, and makes each digit a word."""
+
+    @staticmethod
+    def fits(spec: dict) -> bool:
+        splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        steps = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
+        return (
+            bool(spec["model"].get("end_of_word_suffix"))
+            and splits[0].get("pattern") == {"Regex": SPLIT_PATTERN}
+            and steps == ["NFC", "Replace", "Lowercase"]
+            and not spec["decoder"]
+        )
+
+    def _kind(self, char: str) -> int:
+        return {1: _LETTER, 2: _DROPPED, 3: _SIGN, 4: _DIGIT}[self._pieces(f"a{char * 2}a")]
+
+    def _opens(self, changes: np.ndarray, kinds: np.ndarray, points: np.ndarray) -> np.ndarray:
+        return changes | (kinds == _DIGIT)
+
+    def _normalised(self, text: str) -> str:
+        """Python lower-cases as the tokenizer does, but for final sigma and the newest letters."""
+        rare = set() if text.isascii() else set(_BEYOND_LATIN.findall(text))
+        if "Σ" in rare or "Cn" in map(unicodedata.category, rare):
+            return self._normalizer.normalize_str(text)
+        if rare and not unicodedata.is_normalized("NFC", text):
+            return self._normalizer.normalize_str(text)
+        return text.lower()
+
+
 class Vocabulary:
     """The tokens by id, and the ranked merges that lead from a word's bytes to them."""
 
@@ -114,12 +179,25 @@ class Vocabulary:
         by_id = {number: token for token, number in ids.items()}
         self.tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)])
         self.specials = {token.encode(): [number] for token, number in specials.items()}
+        self.word_end = model.get("end_of_word_suffix") or ""
         letters = _byte_letters()
         self._inner = np.array([ids[letter] for letter in letters])
-        self._last = np.array([ids[letter + model["end_of_word_suffix"]] for letter in letters])
+        self._last = np.array([ids[letter + self.word_end] for letter in letters])
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in model["merges"]])
         self._merged = np.array([ids[left + right] for left, right in model["merges"]])
 
+    def spellings(self) -> pa.Array:
+        """The bytes of text that each id stands for. A word's end is a space."""
+        to_byte = {ord(letter): byte for byte, letter in enumerate(_byte_letters())}
+
+        def spelling(token: str) -> bytes:
+            if token.encode() in self.specials:
+                return token.encode() + b" " * bool(self.word_end)
+            stem = token.removesuffix(self.word_end)
+            return stem.translate(to_byte).encode("latin-1") + b" " * (stem != token)
+
+        return pa.array([token and spelling(token) for token in self.tokens.to_pylist()])
+
     def merge(
         self, data: np.ndarray, bounds: np.ndarray, words: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

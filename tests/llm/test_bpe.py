@@ -1,6 +1,8 @@
 """BPE encoding and decoding against the tokenizers library."""
 
+import json
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -77,9 +79,35 @@ def test_an_empty_corpus_and_ids_that_are_no_tokens(spark):
     assert rows(ids.coalesce(1).select(codec.decode(F.col("ids")))) == [('! "',), ("",), ("#",)]
 
 
-def test_another_kind_of_tokenizer_is_refused():
+def test_a_lossless_tokenizer_gives_the_librarys_ids_and_the_text_back(spark):
+    path = queries.default_tokenizer().replace("word_bpe_49k", "byte_bpe_50k")
+    pieces = ["'", "'s", "'RE", "ll", "The", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\0"]
+    pieces += ["7", "2024", "½", "!", "é", "한", "🚲", "<|endoftext|>", "<|"]
+    chance = random.Random(8)
+    texts = ["".join(chance.choices(pieces, k=chance.randint(1, 12))) for _ in range(3000)]
+    texts += ["".join(map(chr, range(at, at + 8))) for at in range(0, 0x3008, 8)]
+    records = list(enumerate([*texts, " " * 3001 + "a", prose(50_000, 3)])) + odd_documents()
+
+    docs, library = documents(spark, records), Tokenizer.from_file(path)
+    codec = bpe.compile_codec(docs, path)
+    encoded = bpe.encode_documents(docs, codec).select("doc_id", "ids", codec.decode(F.col("ids")))
+    expected = [(doc_id, round_trip(library, text)[0], text or "") for doc_id, text in records]
+    assert_same_rows(encoded, expected)
+
+
+def test_word_ends_read_back_as_spaces(spark):
+    docs = documents(spark, [(1, "Grüße,\n 42 🚲<|endoftext|>Unicyclists"), (2, None)])
+    codec = bpe.compile_codec(docs, queries.default_tokenizer())
+    texts = bpe.encode_documents(docs, codec).select("doc_id", codec.to_text(F.col("ids")))
+    assert_same_rows(texts, [(1, "grüße , 4 2 🚲 <|endoftext|> unicyclists"), (2, "")])
+
+
+@pytest.mark.parametrize("change", [{"normalizer": None}, {"pre_tokenizer": {"type": "Metaspace"}}])
+def test_another_kind_of_tokenizer_is_refused(tmp_path, change):
+    spec = json.loads(Path(queries.default_tokenizer()).read_text(encoding="utf-8"))
+    (tmp_path / "other.json").write_text(json.dumps(spec | change))
     with pytest.raises(ValueError, match="word ends"):
-        load_tokenizer(queries.default_tokenizer().replace("word_bpe_49k", "byte_bpe_50k"))
+        load_tokenizer(str(tmp_path / "other.json"))
 
 
 def test_the_query_over_a_corpus(spark, data_dir, library):
