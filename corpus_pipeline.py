@@ -59,9 +59,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     There is one row per input row. A null or blank text has no tokens.
     """
-    codec = bpe.compile_codec(docs, default_tokenizer())
-    decoded = F.sha2(codec.decode(F.col("ids")), 256)
-    return bpe.encode_documents(docs, codec).withColumn("decoded_sha256", decoded)
+    return bpe.round_trip_documents(docs, bpe.compile_codec(docs, default_tokenizer()))
 
 
 STAGES = [

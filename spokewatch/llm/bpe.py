@@ -53,9 +53,7 @@ class Codec:
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            lexicon = Lexicon(SparkFiles.get(basename(self.lexicon_path)))
-            for batch in batches:
-                yield from (self._ids(texts, lexicon) for texts in slices(batch, SLICE_BYTES))
+            yield from self._encoded(batches)
 
         # The mark keeps the optimizer from encoding a text again for each use of its ids.
         return encode_texts.asNondeterministic()(_valid(text))
@@ -66,18 +64,42 @@ class Codec:
         That is the text itself for a lossless tokenizer, and the tokens joined by spaces for one
         with word ends. Null and unknown ids are skipped, and a null array gives the empty text.
         """
-        if self.vocabulary.word_end:
-            return _joined(ids, self.vocabulary.tokens.cast(pa.binary()), b" ")
-        return self.to_text(ids)
+        return _decoded(ids, *self._library_pieces())
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ``ids`` of :meth:`encode` and the bytes that they are ``decoded`` to.
+
+        One Python worker does both. Separate calls would keep two workers alive for every task.
+        """
+        pieces, separator = self._library_pieces()
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+        def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in self._encoded(batches):
+                fields = {"ids": ids, "decoded": _joined(ids, pieces, separator)}
+                yield pa.record_batch(fields).to_struct_array()
+
+        return there_and_back.asNondeterministic()(_valid(text))
 
     def to_text(self, ids: Column) -> Column:
         """The readable text of ``ids``: the original, or its lower-cased words between spaces.
 
         Odd ids count as in :meth:`decode`. Bytes that make no character become U+FFFD.
         """
-        text = F.make_valid_utf8(_joined(ids, self.vocabulary.spellings(), b""))
+        text = _decoded(ids, self.vocabulary.spellings(), b"")
         return F.rtrim(text) if self.vocabulary.word_end else text
 
+    def _library_pieces(self) -> tuple[pa.Array, bytes]:
+        """What the library decodes each id to, and what it puts between two of them."""
+        if self.vocabulary.word_end:
+            return self.vocabulary.tokens.cast(pa.binary()), b" "
+        return self.vocabulary.spellings(), b""
+
+    def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        lexicon = Lexicon(SparkFiles.get(basename(self.lexicon_path)))
+        for batch in batches:
+            yield from (self._ids(texts, lexicon) for texts in slices(batch, SLICE_BYTES))
+
     def _ids(self, texts: pa.Array, lexicon: Lexicon) -> pa.Array:
         """Encode each distinct word of the texts once, and repeat its ids wherever it stands."""
         words, text_bounds = self.splitter.split(texts)
@@ -121,6 +143,17 @@ def encode_documents(docs: DataFrame, codec: Codec) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
+def round_trip_documents(docs: DataFrame, codec: Codec) -> DataFrame:
+    """:func:`encode_documents` with ``decoded_sha256``, a digest of what the ids decode to."""
+    trips = docs.select("doc_id", codec.round_trip(F.col("text")).alias("trip"))
+    return trips.select(
+        "doc_id",
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        "trip.ids",
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _frequent_words(docs: DataFrame, splitter: WordSplitter, max_words: int) -> DataFrame:
     """All repeated words above the lowest count that leaves at most ``max_words`` of them."""
 
@@ -148,23 +181,23 @@ def _frequent_words(docs: DataFrame, splitter: WordSplitter, max_words: int) ->
     return counts
 
 
-def _joined(ids: Column, pieces: pa.Array, separator: bytes) -> Column:
-    """The string made of the piece of each id."""
-
-    def joined(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(-1).to_numpy()
-        found = pieces.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(pieces))))
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        bounds -= np.searchsorted(pc.indices_nonzero(found.is_null()).to_numpy(), bounds)
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, found.drop_null()), separator)
-
+def _decoded(ids: Column, pieces: pa.Array, separator: bytes) -> Column:
     @F.arrow_udf("binary")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), SLICE_ROWS):
-                yield joined(batch.slice(start, SLICE_ROWS))
+                yield _joined(batch.slice(start, SLICE_ROWS), pieces, separator)
+
+    return F.make_valid_utf8(decode_ids(ids).cast("string"))
+
 
-    return decode_ids(ids).cast("string")
+def _joined(lists: pa.Array, pieces: pa.Array, separator: bytes) -> pa.Array:
+    """For each list of ids, the bytes made of the piece of each id."""
+    numbers = lists.flatten().fill_null(-1).to_numpy()
+    found = pieces.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(pieces))))
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    bounds -= np.searchsorted(pc.indices_nonzero(found.is_null()).to_numpy(), bounds)
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, found.drop_null()), separator)
 
 
 def _valid(text: Column) -> Column:

@@ -83,11 +83,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_documents(spark, data_dir)
     codec = bpe.compile_codec(docs, default_tokenizer())
-    return bpe.encode_documents(docs, codec).select(
-        "doc_id",
-        "n_tokens",
-        _ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    return bpe.round_trip_documents(docs, codec).select(
+        "doc_id", "n_tokens", _ids_digest(F.col("ids")).alias("ids_sha256"), "decoded_sha256"
     )
 
 

@@ -93,6 +93,9 @@ def test_a_lossless_tokenizer_gives_the_librarys_ids_and_the_text_back(spark):
     encoded = bpe.encode_documents(docs, codec).select("doc_id", "ids", codec.decode(F.col("ids")))
     expected = [(doc_id, round_trip(library, text)[0], text or "") for doc_id, text in records]
     assert_same_rows(encoded, expected)
+    trips = bpe.round_trip_documents(docs, codec)
+    assert_same_rows(trips, [(n, len(ids), ids, sha256(text)) for n, ids, text in expected])
+    assert bpe.round_trip_documents(documents(spark, []), codec).collect() == []
 
 
 def test_word_ends_read_back_as_spaces(spark):
