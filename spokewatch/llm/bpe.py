@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spokewatch.llm.batches import bounds_of, byte_view, ranges, slices
 from spokewatch.llm.expressions import or_empty
-from spokewatch.llm.frames import written
+from spokewatch.llm.frames import in_small_batches, written
 from spokewatch.llm.lexicon import Lexicon, compile_lexicon
 from spokewatch.llm.vocabulary import (
     MAX_SHORT_WORD_BYTES,
@@ -165,7 +165,8 @@ def _frequent_words(docs: DataFrame, splitter: WordSplitter, max_words: int) ->
                 yield pa.record_batch({"word": words.dictionary.cast(pa.binary()), "uses": counts})
 
     counts = written(
-        docs.select(_valid(F.col("text")).alias("text"))
+        in_small_batches(docs)
+        .select(_valid(F.col("text")).alias("text"))
         .mapInArrow(count_words, "word binary, uses long")
         .where(F.length("word") <= MAX_SHORT_WORD_BYTES)
         .groupBy("word")

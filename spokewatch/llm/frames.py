@@ -16,6 +16,9 @@ from spokewatch.llm.expressions import or_empty
 from spokewatch.session import overridden
 from spokewatch.sources.scratch import materialize
 
+MAX_BATCH_BYTES = 2**21
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -29,6 +32,20 @@ def written(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """``frame``, with its session set to hand Python about ``MAX_BATCH_BYTES`` at a time.
+
+    Whole texts fill Spark's default batch of 64 MB, and a task holds it several times outside the
+    heap: as Arrow vectors, on its way to the worker, and in the worker. The setting is read when a
+    result is computed, so it stays in the session. A value that the caller has set is kept, and a
+    row that is larger than the bound still arrives whole.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, str(MAX_BATCH_BYTES))
+    return frame
+
+
 def dealt_out(scan: DataFrame) -> DataFrame:
     """Spread a table over all cores if it has too few files and row groups to keep them busy."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -76,4 +93,4 @@ def map_rows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return in_batches(step(each_row(batches)), arrow_schema)
 
-    return frame.mapInArrow(run, schema)
+    return in_small_batches(frame).mapInArrow(run, schema)

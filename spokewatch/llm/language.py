@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spokewatch.llm.batches import bounds_of, byte_view, ranges
 from spokewatch.llm.expressions import or_empty
-from spokewatch.llm.frames import written
+from spokewatch.llm.frames import in_small_batches, written
 
 UNDETERMINED = "und"
 
@@ -122,12 +122,12 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: ``doc_id`` and the three fields of :meth:`LanguageModel.predict`."""
     predicted = docs.select("doc_id", model.predict(F.col("text")).alias("prediction"))
-    return predicted.select("doc_id", "prediction.*")
+    return in_small_batches(predicted).select("doc_id", "prediction.*")
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows whose language the model can tell, with all their columns and repeats."""
-    return docs.where(~model.predict(F.col("text"))["rejected"])
+    return in_small_batches(docs).where(~model.predict(F.col("text"))["rejected"])
 
 
 def _has_letter(text: Column) -> Column:

@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from spokewatch.functions.sql import named
 from spokewatch.llm.batches import bounds_of, byte_view, each_row
 from spokewatch.llm.expressions import let, or_empty, running
-from spokewatch.llm.frames import row_key, written
+from spokewatch.llm.frames import in_small_batches, row_key, written
 from spokewatch.llm.suffixes import (
     ANCHOR_BYTES,
     MAX_ANCHOR_BLOCK_BYTES,
@@ -131,7 +131,8 @@ def _anchored_runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
                 yield runs_of(block, bounds[first : last + 2] - base, batch["row_key"][first:])
 
     places = "row_key binary, first int, windows int, lead int"
-    return texts.mapInArrow(cut_runs, f"{places}, bucket long, digest binary, copies long")
+    schema = f"{places}, bucket long, digest binary, copies long"
+    return in_small_batches(texts).mapInArrow(cut_runs, schema)
 
 
 def _combined(digests: pa.Array, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
