@@ -7,8 +7,9 @@ steps but the removal of repeats work row by row, so they serve streams as well
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spokewatch.functions.parsing import typed
@@ -72,8 +73,19 @@ def missing_values(records: DataFrame) -> DataFrame:
     return records.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
 
 
-def count_missing(records: DataFrame) -> tuple[int, dict[str, int]]:
-    """The number of records and the number of nulls in each column, for a job's report."""
-    counts = [F.count(identifier(name)) for name in records.columns]
-    total, *present = records.select(F.count("*"), *counts).first()
+def count_missing(
+    records: DataFrame, write: Callable[[DataFrame], object] | None = None
+) -> tuple[int, dict[str, int]]:
+    """The number of records and the number of nulls in each column, for a job's report.
+
+    If ``write`` is given, it stores the records, and they are counted on their way through it.
+    """
+    counted = ["*", *map(identifier, records.columns)]
+    counts = [F.count(column).alias(f"count_{at}") for at, column in enumerate(counted)]
+    if write is None:
+        total, *present = records.select(*counts).first()
+    else:
+        seen = Observation()
+        write(records.observe(seen, *counts))
+        total, *present = seen.get.values()
     return total, {name: total - count for name, count in zip(records.columns, present)}

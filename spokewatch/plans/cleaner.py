@@ -30,9 +30,7 @@ def clean_into(raw: DataFrame, table: Table, free_form_dates: bool = False) -> C
     """Replace ``table`` by the cleaned records of ``raw``. Empty input leaves it as it is."""
     cleaned = clean(raw, free_form_dates=free_form_dates)
     raw_rows = raw.count()
-    if raw_rows:
-        cleaned = table.replace(cleaned)
-    rows, missing = count_missing(cleaned)
+    rows, missing = count_missing(cleaned, write=table.replace if raw_rows else None)
     report = CleaningReport(raw_rows, len(raw.columns), rows, len(cleaned.columns), missing)
     log.info("cleaned into %s: %s", table.path, report)
     return report

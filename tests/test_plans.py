@@ -48,6 +48,21 @@ def test_cleaning_renames_skips_absent_rules_and_keeps_unknown_columns(spark, tm
     assert rows(table.read()) == [(datetime(2020, 7, 1), None, " w1")]
 
 
+def test_cleaning_reports_a_batch_of_which_nothing_is_usable(spark, tmp_path):
+    raw = spark.createDataFrame([("n/a", "STOLEN")] * 2, ["occ_date", "status"])
+    table = Table(spark, tmp_path)
+    assert clean_into(raw, table) == CleaningReport(2, 2, 0, 2, {"occ_date": 0, "status": 0})
+    assert table.read().isEmpty()
+
+
+def test_the_counts_taken_while_writing_are_those_of_the_stored_rows(spark, awkward_dir, tmp_path):
+    table = Table(spark, tmp_path)
+    report = clean_into(read_table(spark, awkward_dir, "export_rows"), table)
+    stored = table.read().toArrow()
+    assert report.cleaned_rows == len(stored) > 0
+    assert report.missing == {name: stored[name].null_count for name in stored.column_names}
+
+
 def test_empty_text_differs_from_null_unless_asked(spark):
     raw = spark.createDataFrame([(" ",), (None,)], "status string")
     assert_same_rows(clean(raw), [("",), (None,)])
