@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextvars import copy_context
 from functools import wraps
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -14,7 +15,7 @@ from pyspark.sql.types import DataType
 from spokewatch.llm.batches import each_row, in_batches
 from spokewatch.llm.expressions import or_empty
 from spokewatch.session import overridden
-from spokewatch.sources.scratch import materialize
+from spokewatch.sources.scratch import materialize, short_lived_copies
 
 MAX_BATCH_BYTES = 2**21
 
@@ -32,6 +33,13 @@ def written(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def written_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``written(build())``, after which the copies that ``build`` made on its way are removed."""
+    outside = copy_context()
+    with short_lived_copies(spark):
+        return outside.run(written, build())
+
+
 def in_small_batches(frame: DataFrame) -> DataFrame:
     """``frame``, with its session set to hand Python about ``MAX_BATCH_BYTES`` at a time.
 

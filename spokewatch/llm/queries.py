@@ -40,13 +40,21 @@ URL_RULES = (
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that occur more than once."""
+    """What is left of each document without the 400-byte strings that occur more than once.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, cut or not.
+    """
+
+    def covered(spans: str) -> str:
+        return f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)"
+
     totals = named(
-        n_removed="aggregate(removed, 0L, (total, cut) -> total + cut.end - cut.start)",
+        n_removed=covered("removed"),
         n_spans="bigint(size(removed))",
         kept_sha256="sha2(kept, 256)",
+        n_repeated_words=covered("passages"),
     )
-    cut = repeats.remove_repeats(read_documents(spark, data_dir), length=400)
+    cut = repeats.remove_repeats(read_documents(spark, data_dir), length=400, passage_words=51)
     return cut.select("doc_id", "n_bytes", *totals)
 
 

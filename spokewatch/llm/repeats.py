@@ -5,6 +5,9 @@ q-gram at the anchor names their bucket, so the corpus's suffix array falls into
 refined apart. Neighbouring windows with one anchor travel together as a *run*, which makes about
 one row per 150 bytes instead of one per byte. Only runs that share a bucket with a different run
 fetch their bytes; tasks then settle them by bucket-pointer refinement.
+
+Repeated passages of words are found by the same sort, over texts in which every word is replaced by
+a code of a fixed size.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from spokewatch.functions.sql import named
 from spokewatch.llm.batches import bounds_of, byte_view, each_row
 from spokewatch.llm.expressions import let, or_empty, running
-from spokewatch.llm.frames import in_small_batches, row_key, written
+from spokewatch.llm.frames import in_small_batches, map_rows, row_key, written, written_alone
 from spokewatch.llm.suffixes import (
     ANCHOR_BYTES,
     MAX_ANCHOR_BLOCK_BYTES,
@@ -36,11 +39,15 @@ from spokewatch.llm.suffixes import (
 MAX_BUCKET_BYTES = MAX_BLOCK_BYTES // 2
 # Small buckets are sorted together, in blocks that fit the processor's cache.
 BLOCK_BYTES = 2**15
+# A word's code is this many bytes of its hash.
+WORD_BYTES = 6
 
 _WINDOWS = ("row_key", "first", "windows")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, passage_words: int | None = None
+) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts anywhere else.
 
     Texts are taken as UTF-8 bytes. All occurrences go, also overlapping ones and those within one
@@ -48,27 +55,61 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     ``n_bytes``, ``removed`` (the maximal cuts as byte ``start`` and exclusive ``end``) and ``kept``
     (the other bytes; binary, since a cut may fall inside a character).
 
+    A passage of many short words can repeat and yet have too few bytes to be cut. With
+    ``passage_words``, the further column ``passages`` shows all words, cut or not, that lie in so
+    many consecutive words which also start anywhere else, as maximal spans of word ``start`` and
+    exclusive ``end``. Words are cut at ASCII white space and compared by 48-bit hashes.
+
     A null text is empty, and a text shorter than ``length`` stays whole. Ids play no part: they may
     be null, and a repeated row is a second occurrence of its text. No rows give no rows.
     """
-    if not ANCHOR_BYTES <= length <= MAX_ANCHOR_BLOCK_BYTES // 2:
-        raise ValueError(f"length must be from {ANCHOR_BYTES} to {MAX_ANCHOR_BLOCK_BYTES // 2}")
+    longest = MAX_ANCHOR_BLOCK_BYTES // 2
+    if not ANCHOR_BYTES <= length <= longest:
+        raise ValueError(f"length must be from {ANCHOR_BYTES} to {longest}")
+    if passage_words is not None and not 2 <= passage_words <= longest // WORD_BYTES:
+        raise ValueError(f"passage_words must be from 2 to {longest // WORD_BYTES}")
     texts = docs.select("doc_id", row_key(), or_empty("text").cast("binary").alias("bytes"))
-    span = F.expr(f"named_struct('start', first, 'end', first + windows + {length - 1})")
-    cuts = (
-        _repeated_windows(texts.drop("doc_id").where(f"length(bytes) >= {length}"), length)
-        .groupBy("row_key")
-        .agg(let(F.sort_array(F.collect_set(span)), _merged).alias("removed"))
-    )
+    keyed, further = texts.drop("doc_id"), []
+    if passage_words is not None:
+        passages = written_alone(docs.sparkSession, lambda: _passages(keyed, passage_words))
+        texts = texts.join(passages, "row_key", "left")
+        further.append(F.coalesce("passages", F.array()).alias("passages"))
+    windows = _repeated_windows(keyed.where(f"length(bytes) >= {length}"), length)
+    cuts = _spans(windows, "first", f"first + windows + {length - 1}", "removed")
     removed = F.coalesce("removed", F.array())
     return texts.join(written(cuts), "row_key", "left").select(
         "doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         removed.alias("removed"),
         let(F.col("bytes"), lambda data: _without(data, removed)).alias("kept"),
+        *further,
     )
 
 
+def _passages(texts: DataFrame, words: int) -> DataFrame:
+    """Each text's ``passages``: the spans of words that repeated windows of ``words`` cover."""
+
+    def code_words(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, text in rows:
+            hashes = np.fromiter(map(xxh3_64_intdigest, text.split()), "<u8")
+            if len(hashes) >= words:
+                yield key, hashes.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].tobytes()
+
+    coded = map_rows(texts, code_words, "row_key binary, bytes binary")
+    # Only a window that starts where a code starts is one of whole words.
+    first = f"int((first + {WORD_BYTES - 1}) div {WORD_BYTES})"
+    last = f"int((first + windows - 1) div {WORD_BYTES})"
+    windows = _repeated_windows(coded, words * WORD_BYTES).where(f"{first} <= {last}")
+    return _spans(windows, first, f"{last} + {words}", "passages")
+
+
+def _spans(windows: DataFrame, start: str, end: str, name: str) -> DataFrame:
+    """For each text, the maximal spans that its stretches from ``start`` to ``end`` cover."""
+    span = F.expr(f"named_struct('start', {start}, 'end', {end})")
+    merged = let(F.sort_array(F.collect_set(span)), _merged)
+    return windows.groupBy("row_key").agg(merged.alias(name))
+
+
 def _repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     """Stretches of ``windows`` repeated windows, from byte ``first`` of the text ``row_key``."""
     gram = max(ANCHOR_BYTES, length // 4)

@@ -30,6 +30,18 @@ def repeats(docs, length):
         yield doc_id, len(text), [cut.span() for cut in re.finditer(b"x+", marks)], kept
 
 
+def passages(docs, width):
+    """For each document, the spans of words that lie in ``width`` words which occur twice."""
+    texts = [tuple(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for _, text in docs]
+    uses = Counter(text[at : at + width] for text in texts for at in range(len(text) - width + 1))
+    for text in texts:
+        marks = bytearray(len(text))
+        for at in range(len(text) - width + 1):
+            if uses[text[at : at + width]] > 1:
+                marks[at : at + width] = b"x" * width
+        yield [passage.span() for passage in re.finditer(b"x+", marks)]
+
+
 def links(docs, width, percent):
     """Each row's shingle set, and the rows that it links with, itself included."""
     sets, holders = [], defaultdict(list)

@@ -1,6 +1,10 @@
 """The steps that several corpus operators share."""
 
-from spokewatch.llm.frames import MAX_BATCH_BYTES, in_small_batches
+from pathlib import Path
+from urllib.parse import urlparse
+
+from spokewatch.llm.frames import MAX_BATCH_BYTES, in_small_batches, written, written_alone
+from spokewatch.sources.scratch import short_lived_copies
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -29,3 +33,21 @@ def test_a_bound_that_the_caller_set_is_kept(spark):
     session = spark.newSession()
     session.conf.set(BATCH_BYTES, "32m")
     assert batch_sizes(session, [100_000] * 100) == [10_000_000]
+
+
+def test_a_result_written_alone_outlives_its_steps_but_not_the_block_around_it(spark):
+    steps = []
+
+    def place(copy):
+        return Path(urlparse(copy.inputFiles()[0]).path)
+
+    def build():
+        step = written(spark.range(10))
+        steps.append(place(step))
+        return step.where("id < 3")
+
+    with short_lived_copies(spark):
+        result = written_alone(spark, build)
+        assert not steps[0].exists() and place(result).exists()
+        assert sorted(row.id for row in result.collect()) == [0, 1, 2]
+    assert not place(result).exists()

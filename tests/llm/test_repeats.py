@@ -12,7 +12,7 @@ from spokewatch.llm.batches import bounds_of
 from spokewatch.llm.suffixes import repeated_starts
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpora import documents, odd_documents, prose, stored
+from tests.llm.corpora import documents, odd_documents, prose, stored, words
 
 
 def assert_exact(spark, docs, length):
@@ -21,6 +21,13 @@ def assert_exact(spark, docs, length):
     assert_same_rows(found, brute_force.repeats(docs, length))
 
 
+def assert_exact_passages(spark, docs, width):
+    cut = repeats.remove_repeats(documents(spark, docs), 400, passage_words=width).collect()
+    found = [(r.doc_id, bytes(r.kept), list(map(tuple, r.passages))) for r in cut]
+    both = zip(brute_force.repeats(docs, 400), brute_force.passages(docs, width))
+    assert_same_rows(found, [(doc_id, kept, spans) for (doc_id, _, _, kept), spans in both])
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("ab\xff", max_size=60), max_size=5), st.integers(5, 23))
 def test_refinement_ties_exactly_the_equal_windows(texts, depth):
@@ -76,11 +83,54 @@ def test_a_length_that_anchors_cannot_serve_is_refused(spark):
         repeats.remove_repeats(documents(spark, []), 7)
 
 
+@pytest.mark.parametrize("width", [0, 1, 10_000])
+def test_a_passage_size_that_anchors_cannot_serve_is_refused(spark, width):
+    with pytest.raises(ValueError, match="passage_words"):
+        repeats.remove_repeats(documents(spark, []), passage_words=width)
+
+
+def test_over_fifty_repeated_words_are_counted_even_if_too_short_to_cut(spark, tmp_path):
+    over, fifty = prose(51, 1), prose(50, 2)
+    assert len(over) < 400
+    docs = [
+        (1, f"{prose(80, 3)} {over} {prose(80, 4)}"),
+        (2, over.replace(" ", "\n")),
+        (3, f"{prose(80, 5)} {fifty}"),
+        (4, f"{fifty} {prose(80, 6)}"),
+    ]
+    documents(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert_same_rows(
+        found.select("doc_id", "n_removed", "n_repeated_words"),
+        [(1, 0, 51), (2, 0, 51), (3, 0, 0), (4, 0, 0)],
+    )
+
+
+def test_passages_in_odd_rows_at_borders_and_in_long_texts(spark):
+    halves, long = words(60, 1), words(30_000, 2)
+    docs = [
+        (1, " ".join(words(40, 3) + halves[:30])),
+        (2, " ".join(halves[30:] + words(40, 4))),
+        (3, " ".join(halves)),
+        (4, " ".join(halves).upper()),
+        (5, "\u00a0".join(halves)),
+        (6, "x " * 51),
+        (7, "y " * 52),
+        (8, " ".join(long + long[10_850:10_950])),
+        (9, f"{prose(30, 5)} {'on and ' * 20_000}{prose(30, 6)}"),
+    ]
+    assert_exact_passages(spark, docs + odd_documents(), 51)
+
+
+def test_no_rows_give_no_passages(spark):
+    assert_exact_passages(spark, [], 51)
+
+
 def test_the_query_over_a_corpus(spark, data_dir):
+    docs = stored(data_dir, "documents", "doc_id", "text")
+    counts = (sum(end - start for start, end in spans) for spans in brute_force.passages(docs, 51))
     expected = [
-        (doc_id, size, size - len(kept), len(cuts), brute_force.sha256(kept))
-        for doc_id, size, cuts, kept in brute_force.repeats(
-            stored(data_dir, "documents", "doc_id", "text"), 400
-        )
+        (doc_id, size, size - len(kept), len(cuts), brute_force.sha256(kept), count)
+        for (doc_id, size, cuts, kept), count in zip(brute_force.repeats(docs, 400), counts)
     ]
     assert_same_rows(queries.repeated_passages(spark, data_dir), expected)
