Shuffle near_repeat_thefts by tile instead of by bucket

Symptom: near_repeat_thefts wrote and read 450 MB of shuffle for a 50 MB table.
Evidence: 356 MB went into the bucket join, six copies of every place-day with a hash and x, y, z on each, and 51 MB more into summing the pairs.
Fix: Send narrow place-days to tiles of space and time, repeating only those near an edge, then make the bucket copies, join and sum in one stage whose task count follows the data; tiles that a crowd reaches still go by bucket.
Effect: at 1 GB of input CPU 491 -> 473 s, shuffle 4.16 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 154 MB; at 6 GB of input CPU 2058 -> 1829 s, shuffle 16.84 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 39 -> 11 s, peak JVM execution memory of a task 235 -> 436 MB; with hot keys, at 1 GB of input CPU 518 -> 510 s, shuffle 4.16 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 154 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,14 @@ from spokewatch.sources.scratch import checkpointed, materialize
 MAX_BUCKET_SIZE = 2048
 MAX_BOX_SIZE = 256
 
+# A tile is so many radii wide and so many periods long. Larger tiles would share fewer sites with
+# their neighbours, but fill the tasks less evenly.
+TILE_RADII = 16
+TILE_PERIODS = 4
+
+# A task that searches tiles sorts about eight copies of each of its sites.
+SITES_PER_TASK = 30_000
+
 # Distances closer than this many metres to the radius are never decided for a whole box at once,
 # and boxes aren't cut finer.
 _MARGIN_M = 1e-5
@@ -25,6 +34,7 @@ _MARGIN_M = 1e-5
 _AXES = ("x", "y", "z")
 _PLACE_DAY = ("latitude", "longitude", "theft_day")
 _SEEKER = (*_PLACE_DAY, *_AXES)
+_SUMS = {name: f"sum({name})" for name in ("theft_count", "prior_here", "prior_nearby")}
 
 
 def repeat_locations(thefts: DataFrame, within_days: int = 30) -> DataFrame:
@@ -59,20 +69,59 @@ def near_repeats(thefts: DataFrame, radius_m: float = 200, days: int = 14) -> Da
     """For each position and day with thefts, those in the ``days`` before, there and nearby.
 
     Every place-day is filed in buckets of map cell and time, and looks into the four buckets that
-    its circle can reach. A bucket of ordinary size is searched directly. A crowded one is cut into
-    boxes: a box wholly inside the circle adds its total, one wholly outside adds nothing, and only
-    the boxes on the rim are opened in turn. The counts are exact, yet a crowded square never
-    yields all its pairs.
+    its circle can reach. Sites travel by tiles, which span many buckets, so most of these copies
+    are made after the shuffle. A tile that a crowd reaches could be too large for one task; its
+    sites travel by bucket instead. The counts are exact either way.
     """
-    sites = materialize(_place_days(thefts).select("*", *named(**in_space(EARTH_RADIUS_M))))
-    chord = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
+    sites = materialize(_located(_place_days(thefts)))
+    cores = thefts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(sites.count() / SITES_PER_TASK))
+    residents, in_reach = _in_tiles(sites, radius_m, days)
+
+    filed, _ = _file_and_aim(sites, radius_m, days)
+    crowded = _crowded(filed, MAX_BUCKET_SIZE)
+    if crowded.isEmpty():
+        return _count_by_tile(residents, in_reach, tasks, radius_m, days)
+
+    crowds = join_lookup(filed, crowded, ["bucket"], "left_semi")
+    crowds = crowds.select(*named(**{name: f"other_{name}" for name in _SEEKER}))
+    _, reached = _in_tiles(crowds, radius_m, days)
+    busy = materialize(reached.select("tile").distinct())
 
-    filed, seekers = _file_and_aim(sites, radius_m, days)
+    calm = [join_lookup(side, busy, ["tile"], "left_anti") for side in (residents, in_reach)]
+    _, seekers = _file_and_aim(join_lookup(residents, busy, ["tile"], "left_semi"), radius_m, days)
+    sought = join_lookup(filed, seekers.select("bucket").distinct(), ["bucket"], "left_semi")
+    near_crowds = _count_by_bucket(seekers, materialize(sought), radius_m, days)
+    return _count_by_tile(*calm, tasks, radius_m, days).union(near_crowds)
+
+
+def _count_by_tile(
+    residents: DataFrame, in_reach: DataFrame, tasks: int, radius_m: float, days: int
+) -> DataFrame:
+    """The counts of each tile's residents, from the sites in reach of that tile."""
+    # Spark joins on tile and bucket without shuffling again if both sides are dealt out by id,
+    # but not after a plain repartition by tile.
+    residents, in_reach = (
+        _located(side.drop(*_AXES).repartitionById(tasks, "tile")) for side in (residents, in_reach)
+    )
+    filed, _ = _file_and_aim(in_reach, radius_m, days, "tile")
+    _, seekers = _file_and_aim(residents, radius_m, days, "tile")
+    found = _search(seekers, filed.hint("merge"), _chord(radius_m), days, "tile")
+    return found.groupBy("tile", *_PLACE_DAY).agg(*named(**_SUMS)).drop("tile")
+
+
+def _count_by_bucket(seekers: DataFrame, filed: DataFrame, radius_m: float, days: int) -> DataFrame:
+    """The counts of seekers whose buckets may be of any size.
+
+    A bucket of ordinary size is searched directly. A crowded one is cut into boxes: a box wholly
+    inside the circle adds its total, one wholly outside adds nothing, and only the boxes on the
+    rim are opened in turn. A crowded square therefore never yields all its pairs.
+    """
+    chord = _chord(radius_m)
     box_size, limit = radius_m / 2, MAX_BUCKET_SIZE
     parts = []
     while box_size > _MARGIN_M:
-        sizes = filed.groupBy("bucket").count()
-        crowded = checkpointed(sizes.where(f"count > {limit}").drop("count"))
+        crowded = _crowded(filed, limit)
         if crowded.isEmpty():
             break
         ordinary, dense = (
@@ -84,9 +133,7 @@ def near_repeats(thefts: DataFrame, radius_m: float = 200, days: int = 14) -> Da
         parts.append(enclosed)
         box_size, limit = box_size / 4, MAX_BOX_SIZE
     parts.append(_search(seekers, filed, chord, days))
-
-    sums = {name: f"sum({name})" for name in ("theft_count", "prior_here", "prior_nearby")}
-    return reduce(DataFrame.union, parts).groupBy(*_PLACE_DAY).agg(*named(**sums))
+    return reduce(DataFrame.union, parts).groupBy(*_PLACE_DAY).agg(*named(**_SUMS))
 
 
 def _place_days(thefts: DataFrame) -> DataFrame:
@@ -97,7 +144,39 @@ def _place_days(thefts: DataFrame) -> DataFrame:
     )
 
 
-def _file_and_aim(sites: DataFrame, radius_m: float, days: int) -> tuple[DataFrame, DataFrame]:
+def _located(sites: DataFrame) -> DataFrame:
+    return sites.select("*", *named(**in_space(EARTH_RADIUS_M)))
+
+
+def _crowded(filed: DataFrame, limit: int) -> DataFrame:
+    return checkpointed(filed.groupBy("bucket").count().where(f"count > {limit}").drop("count"))
+
+
+def _in_tiles(sites: DataFrame, radius_m: float, days: int) -> tuple[DataFrame, DataFrame]:
+    """The sites under the tiles that hold them, and under all tiles from which they may be seen.
+
+    A tile is a cube of space during a span of time. A site's reach is smaller than that, so its
+    corners touch every tile that it enters. Tiles whose ids happen to be equal act as one.
+    """
+
+    def tile(*point: str) -> str:
+        *position, day = point
+        cube = ", ".join(f"floor(({axis}) / {TILE_RADII * reach}D)" for axis in position)
+        return f"hash({cube}, {_period(day, TILE_PERIODS * days)})"
+
+    reach = radius_m + _MARGIN_M
+    sides = [(f"{axis} - {reach}D", f"{axis} + {reach}D") for axis in _AXES]
+    corners = product(*sides, ("theft_day", f"theft_day + {days:d}"))
+    reached = f"array_distinct(array({', '.join(tile(*corner) for corner in corners)}))"
+    return (
+        sites.select("*", *named(tile=tile(*_AXES, "theft_day"))),
+        sites.select("*", *named(tile=f"explode({reached})")),
+    )
+
+
+def _file_and_aim(
+    sites: DataFrame, radius_m: float, days: int, *kept: str
+) -> tuple[DataFrame, DataFrame]:
     """The sites under the buckets that hold them, and under the buckets that they must search.
 
     Cells are at least a diameter wide: bands of latitude, each cut into fewer columns toward the
@@ -121,6 +200,7 @@ def _file_and_aim(sites: DataFrame, radius_m: float, days: int) -> tuple[DataFra
             "period",
             "thefts",
             *(f"{name} AS other_{name}" for name in _SEEKER),
+            *kept,
         )
     )
     lower_band, left_column = f"floor(latitude / {height}D - 0.5)", f"floor({across} - 0.5)"
@@ -128,20 +208,21 @@ def _file_and_aim(sites: DataFrame, radius_m: float, days: int) -> tuple[DataFra
         sites.selectExpr("*", f"explode(array({lower_band}, {lower_band} + 1)) AS band")
         .selectExpr("*", f"{columns} AS columns")
         .selectExpr("*", f"explode(array({left_column}, {left_column} + 1)) AS cell")
-        .selectExpr(f"xxhash64(band, pmod(cell, columns), {period}) AS bucket", *_SEEKER)
+        .selectExpr(f"xxhash64(band, pmod(cell, columns), {period}) AS bucket", *_SEEKER, *kept)
     )
     return filed, seekers
 
 
-def _search(seekers: DataFrame, filed: DataFrame, chord: float, days: int) -> DataFrame:
-    """What each seeker finds among the sites of a bucket, itself included."""
+def _search(seekers: DataFrame, filed: DataFrame, chord: float, days: int, *keys: str) -> DataFrame:
+    """What each seeker finds among the sites with its bucket and ``keys``, itself included."""
     age = "datediff(theft_day, other_theft_day)"
     here = "(latitude = other_latitude AND longitude = other_longitude)"
     near = f"{_squared_length('{0} - other_{0}')} <= {chord**2}D"
     return (
-        seekers.join(filed, "bucket")
+        seekers.join(filed, ["bucket", *keys])
         .where(f"{age} BETWEEN 0 AND {days:d} AND {near}")
         .select(
+            *keys,
             *_PLACE_DAY,
             *named(
                 theft_count=f"IF({age} = 0 AND {here}, thefts, 0)",
@@ -183,6 +264,10 @@ def _subdivide(
     )
 
 
+def _chord(radius_m: float) -> float:
+    return 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
+
+
 def _period(day: str, days: int) -> str:
     return f"floor(unix_date({day}) / {days:d})"
 

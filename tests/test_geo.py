@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -20,6 +21,7 @@ from tests.compare import (
     assert_matches_sql,
     assert_same_rows,
     connect,
+    final_plan,
     in_every_folder,
     rows,
 )
@@ -82,6 +84,47 @@ def test_near_repeats_in_crowds_at_the_pole_and_on_the_date_line(
     assert_matches_sql(counted, sql_checks.NEAR_REPEAT_THEFTS, folder)
 
 
+def test_near_repeats_are_paired_and_summed_within_their_tiles(spark, awkward_dir):
+    plan = final_plan(repeats.near_repeats(read_thefts(spark, awkward_dir)))
+    exchanges = re.findall("Exchange .*", plan)
+    assert len(exchanges) == 2
+    assert all("tile" in exchange and "bucket" not in exchange for exchange in exchanges)
+
+
+@pytest.mark.parametrize("bucket_size", [10**6, 100])
+def test_near_repeats_reach_across_tiles_and_out_of_a_crowd(
+    spark, tmp_path, monkeypatch, without_broadcasts, bucket_size
+):
+    monkeypatch.setattr(repeats, "MAX_BUCKET_SIZE", bucket_size)
+    monkeypatch.setattr(repeats, "SITES_PER_TASK", 200)
+    chance = random.Random(7)
+
+    def on_a_road(length, days):
+        step, day = round(chance.uniform(-length, length), 7), chance.randrange(-days, days)
+        return at((41.3 + step, -52.3 + step), occ_date=datetime(1970, 1, 1) + timedelta(day))
+
+    records = [on_a_road(0.04, 70) for _ in range(3000)] + [on_a_road(0.001, 5) for _ in range(300)]
+    folder = samples.write_data_dir(tmp_path, {"thefts": records})
+    counted = repeats.near_repeats(read_thefts(spark, folder))
+    assert_matches_sql(counted, sql_checks.NEAR_REPEAT_THEFTS, folder)
+    assert counted.rdd.getNumPartitions() >= len(records) / 200
+
+
+def test_near_repeats_count_copies_and_skip_rows_without_place_or_day(spark):
+    first, later = datetime(2020, 7, 1), datetime(2020, 7, 15, 23)
+    records = [at((0.0, 10.0), occ_date=first), at((-0.0, 10.0), occ_date=first)] * 2
+    records += [at((0.0, 10.0), occ_date=later), at((0.001, 10.0), occ_date=later)]
+    unplaced = [(0.0, 0.0), (None, 10.0), (0.0, None), (math.nan, 10.0), (91.0, 10.0)]
+    unusable = [at((0.0, 10.0), occ_date=None), *map(at, unplaced)]
+    expected = [
+        (0.0, 10.0, first.date(), 4, 0, 0),
+        (0.0, 10.0, later.date(), 1, 4, 0),
+        (0.001, 10.0, later.date(), 1, 0, 4),
+    ]
+    assert_same_rows(repeats.near_repeats(thefts(spark, records + unusable)), expected)
+    assert_same_rows(repeats.near_repeats(thefts(spark, unusable)), [])
+
+
 def test_a_region_follows_a_long_diagonal_across_zero(spark):
     diagonal = [at(((n + 0.5) / 500, (0.5 - n) / 500)) for n in range(-150, 150)]
     regions = hotspot_regions(thefts(spark, [*diagonal, at((10.001, 10.001))]))
