Shuffle only what finds can match in match_found_bikes

Symptom: match_found_bikes wrote and read 148 MB of shuffle for a 50 MB table, and broadcast 90 MB.
Evidence: Four shuffles of 24 to 38 MB each carried make, model and colour for every described bike, although only 2% of the rows are finds.
Fix: Keep only descriptions that have a find and move them as ids, number their losses in one window, and pass on only the latest losses of days with finds.
Effect: at 1 GB of input CPU 632 -> 389 s, shuffle 2.57 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.33 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 201 -> 166 MB; at 6 GB of input CPU 2486 -> 1249 s, shuffle 16.36 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.61 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 537 -> 780 MB; with hot keys, at 1 GB of input CPU 740 -> 361 s, shuffle 2.69 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.33 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from spokewatch.functions.sql import named, one_of
 from spokewatch.functions.text import filled, fold
 from spokewatch.operators.joins import join_lookup
-from spokewatch.sources.scratch import materialize
+from spokewatch.sources.scratch import checkpointed, materialize
 
 DESCRIPTION = ("bike_make", "bike_model", "bike_colour")
 FIND_OFFENCES = ("FOUND ABANDONED", "SEIZED IN SEARCH")
 
+# Reports compress so well that tasks sized by bytes would each get too many to sort.
+REPORTS_PER_TASK = 250_000
+
+_DAILY = ("description_id", "day")
+
 
 def match_found_bikes(thefts: DataFrame, matches: int = 5) -> DataFrame:
     """For each find, the latest open thefts of a bike with its make, model and colour.
@@ -19,63 +26,102 @@ def match_found_bikes(thefts: DataFrame, matches: int = 5) -> DataFrame:
     A candidate is still stolen, has another record number, and was lost no later than the find.
     Ties go to the smaller record number, and ``candidates`` counts them all.
 
-    Finds and losses are never paired up. The losses of a description are numbered in time, from
-    counts per day; a find then knows the numbers of its latest candidates and looks them up.
+    Finds and losses are never paired up. The losses of a description are numbered in time; a find
+    then knows the numbers of its latest candidates and looks them up. Only descriptions that some
+    find has take part, and they travel as ids.
     """
-    reports = materialize(_reports(thefts))
-    described, daily = ", ".join(DESCRIPTION), [*DESCRIPTION, "day"]
-    so_far = f"sum(losses) OVER (PARTITION BY {described} ORDER BY day)"
-    totals = materialize(
-        reports.groupBy(*daily)
-        .agg(*named(losses="count_if(NOT is_find)", finds="count_if(is_find)"))
-        .select(*daily, *named(so_far=so_far, finds=f"sum(finds) OVER (PARTITION BY {described})"))
-        .where("so_far > 0 AND finds > 0")
-        .drop("finds")
+    # The ids depend on the order of rows, so they must be written before anything refers to them.
+    sought = materialize(
+        _described(thefts)
+        .where("is_find")
+        .select(*DESCRIPTION)
+        .distinct()
+        .select("*", *named(description_id="monotonically_increasing_id()"))
     )
+    # A checkpoint keeps its partitions; a scan would pack several of them into one task.
+    reports = checkpointed(_reports(thefts, sought))
     # One more than is wanted, in case one of them is the find's own record.
-    depth = matches + 1
-    in_day = f"row_number() OVER (PARTITION BY {described}, day ORDER BY _id)"
-    leading = reports.where("NOT is_find").select("*", *named(in_day=in_day))
-    losses = join_lookup(leading.where(f"in_day <= {depth}"), totals, daily).select(
-        *DESCRIPTION, *named(place="so_far - in_day + 1", stolen_id="_id", stolen_on="day")
+    totals, losses = _number_losses(reports, depth=matches + 1)
+    places = f"explode(sequence(greatest(last_place - {matches}, 1), last_place))"
+    # The calendar bounds the rows of a place, so this join has no hot key.
+    latest = totals.select(*_DAILY, "so_far", *named(place=places)).join(
+        losses.hint("merge"), ["description_id", "place"]
     )
-    finds = join_lookup(reports.where("is_find"), totals, daily).select(
-        *DESCRIPTION,
-        *named(
-            found_id="_id",
-            found_on="day",
-            candidates="so_far - IF(lost_on <= day, 1, 0)",
-            place=f"explode(sequence(greatest(so_far - {matches}, 1), so_far))",
-        ),
-    )
-    rank = f"row_number() OVER (PARTITION BY found_id, {described} ORDER BY place DESC)"
-    match = (*named(match_rank=rank), "stolen_id", "stolen_on", "candidates")
-    return (
-        join_lookup(finds, losses, [*DESCRIPTION, "place"])
-        .where("stolen_id <> found_id")
-        .select("found_id", *DESCRIPTION, "found_on", *match)
+    rank = "row_number() OVER (PARTITION BY _id, description_id ORDER BY place DESC)"
+    ranked = (
+        join_lookup(reports.where("is_find"), latest, _DAILY)
+        .where("stolen_id <> _id")
+        .select("*", *named(match_rank=rank, candidates="so_far - IF(lost_on <= day, 1, 0)"))
         .where(f"match_rank <= {matches}")
+        .withColumnsRenamed({"_id": "found_id", "day": "found_on"})
+    )
+    return join_lookup(ranked, sought, ["description_id"]).select(
+        "found_id", *DESCRIPTION, "found_on", "match_rank", "stolen_id", "stolen_on", "candidates"
     )
 
 
-def _reports(thefts: DataFrame) -> DataFrame:
-    """Each find and each open loss once, on its first ``day``, with its record's ``lost_on``."""
-    recovered = thefts.where("status = 'RECOVERED'").selectExpr("_id", "true AS is_back").distinct()
-    rows = thefts.select(
+def _described(thefts: DataFrame) -> DataFrame:
+    return thefts.select(
         "_id",
-        "status",
         *named(**{name: fold(name) for name in DESCRIPTION}, day="date(occ_date)"),
         *named(is_find=f"{one_of('primary_offence', FIND_OFFENCES)} IS TRUE"),
+        *named(is_stolen="status = 'STOLEN'"),
     ).where(f"_id IS NOT NULL AND {filled(*DESCRIPTION)}")
+
+
+def _reports(thefts: DataFrame, sought: DataFrame) -> DataFrame:
+    """Each find and each open loss once, on its first ``day``, with its record's ``lost_on``."""
+    recovered = thefts.where("status = 'RECOVERED'").selectExpr("_id", "true AS is_back").distinct()
+    rows = join_lookup(_described(thefts), sought, DESCRIPTION)
     first_days = named(
         found_on="min(IF(is_find, day, NULL))",
-        lost_on="min(IF(NOT is_find AND status = 'STOLEN' AND is_back IS NULL, day, NULL))",
+        lost_on="min(IF(NOT is_find AND is_stolen AND is_back IS NULL, day, NULL))",
     )
     return (
         join_lookup(rows, recovered, ["_id"], "left")
-        .groupBy("_id", *DESCRIPTION)
+        .groupBy("_id", "description_id")
         .agg(*first_days)
         .selectExpr("*", "stack(2, true, found_on, false, lost_on) AS (is_find, day)")
         .where("day IS NOT NULL")
         .drop("found_on")
     )
+
+
+def _number_losses(reports: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """Give the ``depth`` leading losses of each day a ``place`` in their description's history.
+
+    Returns the days with finds, each with all losses ``so_far`` and the ``last_place`` given, and
+    the losses that are among the ``depth`` latest on such a day. A day's other losses are only
+    counted, so the calendar bounds the window of even the commonest description.
+    """
+    in_day = "row_number() OVER (PARTITION BY description_id, day ORDER BY _id)"
+    leading = (
+        reports.where("NOT is_find")
+        .select(*_DAILY, "_id", *named(in_day=in_day))
+        .where(f"in_day <= {depth}")
+        .drop("in_day")
+    )
+    surplus = f"greatest(count_if(NOT is_find) - {depth}, 0)"
+    day_ends = (
+        reports.groupBy(*_DAILY)
+        .agg(*named(has_finds="bool_or(is_find)", surplus=surplus))
+        .where("has_finds OR surplus > 0")
+    )
+    cores = reports.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(reports.count() / REPORTS_PER_TASK))
+    # A day's end has no record number, and so follows the losses of that day.
+    in_time = "OVER (PARTITION BY description_id ORDER BY day, _id DESC NULLS LAST)"
+    place = f"count(_id) {in_time}"
+    history = materialize(
+        leading.unionByName(day_ends, allowMissingColumns=True)
+        .repartition(tasks, "description_id")
+        .select("*", *named(place=place, so_far=f"{place} + sum(surplus) {in_time}"))
+        .select("*", *named(next_find=f"lead(IF(has_finds, place, NULL)) IGNORE NULLS {in_time}"))
+        .where(f"IF(_id IS NULL, has_finds AND place > 0, next_find - place < {depth})")
+        .select(*_DAILY, "_id", "place", "so_far")
+    )
+    totals = history.where("_id IS NULL").select(*_DAILY, "so_far", *named(last_place="place"))
+    losses = history.where("_id IS NOT NULL").select(
+        "description_id", "place", *named(stolen_id="_id", stolen_on="day")
+    )
+    return totals, losses

@@ -1,13 +1,20 @@
 """Chains, circles and near misses in the linking jobs. All makes and incidents are made up."""
 
+import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
 from spokewatch.linking.cases import rereported_cases
+from spokewatch.linking.finds import FIND_OFFENCES, match_found_bikes
 from spokewatch.linking.makes import resolve_aliases, spelling_groups
+from spokewatch.linking.sql_checks import MATCH_FOUND_BIKES
+from spokewatch.operators import joins
+from spokewatch.sources.dataset import read_thefts
+from spokewatch.sources.scratch import checkpointed
 from tests import samples
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, final_plan
 from tests.samples import theft, thefts
 
 
@@ -52,3 +59,44 @@ def test_cases_chain_over_days_and_through_shared_incidents(spark):
     apart = [report("E", 4), report("E", 5), report("F", 1, ""), report("G", 1, "")]
     cases = rereported_cases(thefts(spark, chained + second_bike + apart))
     assert_same_rows(cases, [(event, "A", 4) for event in "ABCD"])
+
+
+def test_finds_look_up_only_their_latest_losses_and_shuffle_no_description(spark, monkeypatch):
+    def bike(number, colour="RED", **values):
+        described = {"bike_make": "ZORVA", "bike_model": "ONE", "bike_colour": colour}
+        day = datetime(2020, 1, 1) + timedelta(number)
+        return theft(_id=number, occ_date=day, **described, **values)
+
+    def measured(lookup):
+        sizes.append(lookup.count())
+        return checkpointed(lookup)
+
+    sizes = []
+    monkeypatch.setattr(joins, "checkpointed", measured)
+    records = [bike(number, colour) for number in range(100) for colour in ("RED", "BLUE")]
+    records.append(bike(50, primary_offence="FOUND ABANDONED"))
+    matched = match_found_bikes(thefts(spark, records), matches=3)
+    expected = [(1, 49, 50), (2, 48, 50), (3, 47, 50)]
+    assert_same_rows(matched.select("match_rank", "stolen_id", "candidates"), expected)
+    assert max(sizes) == 4
+    assert not re.search(r"Exchange hashpartitioning.*bike_make", final_plan(matched))
+
+
+@pytest.mark.parametrize("days", [3, 200])
+def test_finds_match_among_nulls_copies_and_reused_record_numbers(spark, tmp_path, days):
+    chance = random.Random(days)
+    dates = [datetime(2020, 1, 1) + timedelta(hours=6 * step) for step in range(4 * days)]
+    records = [
+        theft(
+            _id=chance.choice([None, *chance.sample(range(-50, 400), 9)]),
+            occ_date=chance.choice([None, *chance.sample(dates, 9)]),
+            primary_offence=chance.choice([*FIND_OFFENCES, None, *["BREAK-IN"] * 12]),
+            status=chance.choice(["RECOVERED", "stolen", None, *["STOLEN"] * 20]),
+            bike_make=chance.choice(["ZORVA", " zorva ", "VELO", None]),
+            bike_model=chance.choice(["ONE", "one", "One", " ", str(chance.randrange(60))]),
+            bike_colour=chance.choice(["RED", "red", "Red", "BLUE", ""]),
+        )
+        for _ in range(3000)
+    ]
+    folder = samples.write_data_dir(tmp_path, {"thefts": records + records[:500]})
+    assert_matches_sql(match_found_bikes(read_thefts(spark, folder)), MATCH_FOUND_BIKES, folder)
